@@ -16,12 +16,21 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+_HOURS_IN_400_YEARS = 146_097 * 24
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC. A moment without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def calendar_of(hour: int) -> tuple[int, int, int, int]:
+    """The year, month, day and hour of an hour counted from the epoch, also beyond Python's year 9999."""
+    cycles, rest = divmod(hour, _HOURS_IN_400_YEARS)
+    moment = EPOCH + rest * HOUR
+    return moment.year + 400 * cycles, moment.month, moment.day, moment.hour
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.lit(as_utc(moment))

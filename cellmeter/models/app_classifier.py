@@ -9,7 +9,6 @@ user has used, or the best one for that size alone.
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,12 +41,9 @@ def _with_features(events: DataFrame) -> DataFrame:
 
 def _app_profiles(examples: DataFrame) -> DataFrame:
     """One row per app: its smoothing ``prior``, and the ``likelihoods`` of all size classes."""
-    apps = materialize(
-        examples.groupBy("app", "size_class")
-        .count()
-        .groupBy("app")
-        .agg(F.sum("count").alias("events"), F.map_from_entries(F.collect_list(F.struct("size_class", "count"))).alias("sizes"))
-    )
+    counts = examples.groupBy("app", "size_class").count()
+    sizes = F.map_from_entries(F.collect_list(F.struct("size_class", "count")))
+    apps = materialize(counts.groupBy("app").agg(F.sum("count").alias("events"), sizes.alias("sizes")))
 
     def likelihood(size_class: Column) -> Column:
         seen = F.zeroifnull(F.try_element_at("sizes", size_class))
@@ -60,12 +56,12 @@ def _app_profiles(examples: DataFrame) -> DataFrame:
     )
 
 
-def _best_apps(examples: DataFrame, events: DataFrame, profiles: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _best_apps(examples: DataFrame, events: DataFrame, profiles: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The best-scoring app among those seen under a key, for each key and size class that the events have."""
     usage = with_known(examples, *keys).groupBy(*keys, "app").count().join(profiles, "app")
     wanted = events.select(*keys, "size_class").distinct()
     score = (F.col("count") + F.col("prior")) * F.get("likelihoods", "size_class")
-    return wanted.join(usage, list(keys)).groupBy(*keys, "size_class").agg(_best(score).alias(name))
+    return wanted.join(usage, keys).groupBy(*keys, "size_class").agg(_best(score).alias(name))
 
 
 def _best(score: Column) -> Column:

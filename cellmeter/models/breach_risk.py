@@ -95,7 +95,9 @@ def area_under_roc(scores: DataFrame) -> float:
     return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
 
 
-def breach_risk_model(spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 3, 2, tzinfo=UTC)) -> DataFrame:
+def breach_risk_model(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2024, 3, 2, tzinfo=UTC)
+) -> DataFrame:
     """Each user's risk of a breach in the two days from ``now``. Logs how well it ranks on those days."""
     tables = Tables(spark, data_dir)
     scores = score_breach_risk(tables.usage_archive, tables.user_metadata, now)

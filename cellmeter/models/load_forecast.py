@@ -54,7 +54,8 @@ def forecast_loads(
         profiles.withColumn("hour", F.explode(coming))
         .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
         .join(loads, ["antenna_id", "hour_start"], "left")
-        .select("antenna_id", "hour_start", F.zeroifnull("actual_bytes").alias("actual_bytes"), forecast.alias("forecast_bytes"))
+        .fillna({"actual_bytes": 0})
+        .select("antenna_id", "hour_start", "actual_bytes", forecast.alias("forecast_bytes"))
     )
 
 
@@ -84,8 +85,9 @@ def _daily_profiles(past: DataFrame, day_count: int) -> DataFrame:
 
 
 def _network_rhythm(past: DataFrame, days: list[date], antenna_count: int) -> tuple[list[float], list[float]]:
-    """How far the mean antenna is above its level: for 24 hours of any day, and for 24 working then 24 weekend hours."""
-    sums = {(weekend, hour): load for weekend, hour, load in past.groupBy("weekend", "time_of_day").sum("load").collect()}
+    """The mean antenna's load above its level: for the 24 hours of any day; for 24 working, then 24 weekend hours."""
+    cells = past.groupBy("weekend", "time_of_day").sum("load").collect()
+    sums = {(weekend, hour): load for weekend, hour, load in cells}
 
     def means(*kinds: bool) -> list[float]:
         samples = antenna_count * sum((day.weekday() >= _SATURDAY) in kinds for day in days)

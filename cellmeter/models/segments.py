@@ -27,10 +27,11 @@ def daily_habits(archive: DataFrame) -> DataFrame:
 def segment_users(archive: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Adds a k-means ``segment`` to each user's daily habits. Segments are numbered from early to late in the day."""
     habits = materialize(daily_habits(archive))
-    if habits.isEmpty():
+    patterns = materialize(habits.groupBy(*DAY_PARTS).agg(F.count("*").alias("users")))
+    if patterns.count() < 2:
         return habits.withColumn("segment", F.lit(0))
-    points = habits.select(array_to_vector(F.array(*DAY_PARTS)).alias("features"))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=2e-3).fit(points)
+    points = patterns.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
+    model = KMeans(k=segments, weightCol="users", seed=seed, maxIter=50, tol=2e-3).fit(points)
     centres = sorted(model.clusterCenters(), key=lambda centre: centre.dot(list(DAY_PARTS.values())))
 
     def distance_to(centre) -> Column:

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.session import materialize
+from cellmeter.session import SHUFFLE_PARTITIONS, materialize, overridden
 
 _STEPS_PER_PASS = 14
+_EDGES_PER_TASK = 50_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -81,20 +82,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     )
     # A row from each node to itself takes its current score through the same shuffle as its inflow.
     flows = materialize(flows.unionByName(nodes.select("node", F.col("node").alias("target")), True))
+    # Every step has the same known size, so a pass runs as one job instead of being replanned after each shuffle.
+    tasks = min(1 + flows.count() // _EDGES_PER_TASK, int(flows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(tasks)}
+
+    own = F.sum(F.when(F.col("passed_on").isNull(), F.col("score")))
+    inflow = F.sum(F.col("score") * F.coalesce("passed_on", F.lit(0.0)))
+    measures = [own.alias("score"), (1 - damping + inflow - own).alias("residual")]
+    receiver = F.col("target").alias("node")
 
     def with_residual(scores: DataFrame) -> DataFrame:
-        own = F.sum(F.when(F.col("passed_on").isNull(), F.col("score")))
-        inflow = F.sum(F.col("score") * F.coalesce("passed_on", F.lit(0.0)))
-        return (
-            scores.join(flows, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(own.alias("score"), (1 - damping + inflow - own).alias("residual"))
-        )
+        return scores.hint("shuffle_hash").join(flows, "node").groupBy(receiver).agg(*measures)
 
     def advance(state: DataFrame, step_lengths: Sequence[float]) -> tuple[DataFrame, float, float]:
         for length in step_lengths:
-            state = with_residual(state.select("node", (F.col("score") + length * F.col("residual")).alias("score")))
-        state = materialize(state)
+            state = with_residual(state.selectExpr("node", f"score + {length!r}D * residual AS score"))
+        with overridden(state.sparkSession, fixed_plan):
+            state = materialize(state)
         error = F.abs("residual")
         overall, worst = state.agg(F.sum(error), F.max(error / F.greatest(F.abs("score"), F.lit(1 - damping)))).first()
         return state, overall or 0.0, worst or 0.0

@@ -9,7 +9,8 @@ from cellmeter.functions.numbers import total
 from cellmeter.session import materialize
 
 BROADCAST_BYTES = 32 << 20
-MAX_HOT_KEYS = 1000
+MAX_HOT_KEYS = 50_000
+MIN_HOT_ROWS = 2_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,22 +20,38 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The hashes of the keys that have too many rows for one task, as ``hot_key``.
+
+    A hot key has more than one in ``MAX_HOT_KEYS`` of all rows, so there are fewer than that many,
+    and the result can be broadcast whatever the size of the data.
+    """
+    counts = rows.groupBy(F.xxhash64(*on).alias("hot_key")).count()
+    is_hot = F.col("count") > F.greatest(counts.agg(F.sum("count")).scalar() / MAX_HOT_KEYS, F.lit(MIN_HOT_ROWS))
+    return F.broadcast(materialize(counts.where(is_hot).select("hot_key")))
+
+
+def split_hot(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the ``hot_keys``, and all others. Neither part is shuffled."""
+    is_hot = F.xxhash64(*on) == F.col("hot_key")
+    return rows.join(hot, is_hot, "semi"), rows.join(hot, is_hot, "anti")
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Joins unaggregated rows, null-safely, to a lookup that has one row per key.
+    """Joins unaggregated rows, null-safely, to a lookup that has one row per key and the same key types.
 
-    The lookup is measured, and broadcast if it is small. Otherwise the rows are split: those of hot
-    keys stay where they are and meet their few lookup rows by broadcast, and the rest are shuffled.
-    A key is hot if it has more than one in ``MAX_HOT_KEYS`` rows, which bounds that broadcast.
+    The lookup is measured, and broadcast if it is small. Otherwise the rows of hot keys stay where
+    they are and meet their bounded number of lookup rows by broadcast, and only the rest are shuffled.
     """
     lookup = materialize(lookup)
     if lookup.select(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= broadcast_bytes:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
 
-    key_counts = rows.groupBy(*on).agg(F.count("*").alias("key_rows"))
-    hot_keys = F.broadcast(materialize(key_counts.where(F.col("key_rows") * MAX_HOT_KEYS > rows.count()).select(*on)))
-    hot_lookup = F.broadcast(join_null_safe(lookup, hot_keys, on, "semi"))
-    hot = join_null_safe(join_null_safe(rows, hot_keys, on, "semi"), hot_lookup, on, how)
-    others = join_null_safe(join_null_safe(rows, hot_keys, on, "anti"), lookup, on, how)
-    return hot.unionByName(others)
+    hot = hot_keys(rows, on)
+    hot_rows, other_rows = split_hot(rows, on, hot)
+    hot_lookup, other_lookup = split_hot(lookup, on, hot)
+    return join_null_safe(hot_rows, F.broadcast(hot_lookup), on, how).unionByName(
+        join_null_safe(other_rows, other_lookup.hint("merge"), on, how)
+    )

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column, carried: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column | None, carried: Sequence[str]
 ) -> DataFrame:
     """Adds ``previous`` and ``following``: the carried columns of the key's adjacent rows, as structs.
 
-    Rows must be unique in ``keys`` and ``order_by``, and ``block`` must never fall along that order.
+    ``block`` must never fall along the order, and rows must then be unique in ``keys`` and
+    ``order_by``. If no key has many rows, pass no block and save a shuffle.
     """
     row = F.struct(*carried)
-    in_block = Window.partitionBy(*keys, block).orderBy(*order_by)
+    in_block = Window.partitionBy(*keys, F.lit(block)).orderBy(*order_by)
     linked = rows.withColumns({"previous": F.lag(row).over(in_block), "following": F.lead(row).over(in_block)})
+    if block is None:
+        return linked
 
     at_edge = F.col("previous").isNull() | F.col("following").isNull()
     along_edges = Window.partitionBy(*keys).orderBy(*order_by)
@@ -44,8 +47,11 @@ SUM = Fold(F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 
+# The name of each result, with its fold and the column to fold.
+Folds = Mapping[str, tuple[Fold, str]]
 
-def fold_preceding(rows: DataFrame, position: Column, block: Column, folds: Mapping[str, tuple[Fold, str]]) -> DataFrame:
+
+def fold_preceding(rows: DataFrame, position: Column, block: Column, folds: Folds) -> DataFrame:
     """Adds, under each name in ``folds``, a fold of a column over all rows at a lower position.
 
     Positions must be unique and not null. ``block`` must never fall as the position rises, and must

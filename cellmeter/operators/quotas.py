@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE, floor_time, slot
 from cellmeter.operators.events import with_hour_start, with_known
+from cellmeter.operators.joins import look_up
 from cellmeter.schemas import PERIOD_LABEL
 
 USER_HOUR = ["id", "hour_start"]
 
+_SEARCH_SPAN = 5 * MINUTE
+
 
 def find_breaches(totals: DataFrame, users: DataFrame) -> DataFrame:
     """The quota report: one row per user total and user row whose quota it exceeds.
@@ -43,38 +46,48 @@ def hourly_usage(archive: DataFrame) -> DataFrame:
 def first_crossings(charges: DataFrame, quotas: DataFrame) -> DataFrame:
     """Finds the first moment at which each user's running usage in an hour is above the quota.
 
-    ``charges`` has ``id, hour_start, moment, bytes``. Charges at one moment count together. Those
-    with a null moment are an opening balance: they count first, but cannot be the crossing.
+    ``charges`` has ``id, hour_start, moment, bytes``, and charges at one moment count together. If
+    they are only the latest of their hour, a row with a null moment gives its total, these included.
     Returns ``id, hour_start, quota, moment``, the running ``usage`` then, and the ``hour_total``.
 
     Negative corrections mean that usage can cross and fall back, so the hour's total doesn't tell.
-    Sums per minute show in which minutes the first crossing can lie, and only those are put in order.
+    Sums per short span show in which spans the first crossing can lie, and only those are put in order.
     """
-    steps = (
-        charges.groupBy(*USER_HOUR, "moment")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("minute", slot("moment", MINUTE))
-    )
-    minutes = steps.groupBy(*USER_HOUR, "minute").agg(
+    charges = charges.withColumn("span", slot("moment", _SEARCH_SPAN))
+    user_span = [*USER_HOUR, "span"]
+    spans = charges.groupBy(*user_span).agg(
         F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise")
     )
 
-    by_minute = Window.partitionBy(*USER_HOUR).orderBy("minute")
-    closing = F.sum("net").over(by_minute)
-    ends_above = F.when(F.col("closing") > F.col("quota"), F.col("minute"))
+    whole_hour = Window.partitionBy(*USER_HOUR)
+    so_far = whole_hour.orderBy("span")
+    is_charge = F.col("span").isNotNull()
+    charged = F.sum(F.when(is_charge, F.col("net"))).over(whole_hour)
+    hour_figures = {
+        "hour_total": F.coalesce(F.sum(F.when(~is_charge, F.col("net"))).over(whole_hour), charged),
+        "charged": charged,
+        "hour_rise": F.sum(F.when(is_charge, F.col("rise"))).over(whole_hour),
+    }
+    before_charges = F.col("hour_total") - F.col("charged")
+    ends_above = F.when(F.col("closing") > F.col("quota"), F.col("span"))
     candidates = (
-        minutes.join(quotas, "id")
-        .withColumns({"closing": closing, "hour_total": F.sum("net").over(Window.partitionBy(*USER_HOUR))})
-        .withColumns({"opening": F.col("closing") - F.col("net"), "first_above": F.min(ends_above).over(by_minute)})
+        spans.join(quotas, "id")
+        .withColumns(hour_figures)
+        .where(is_charge & (before_charges + F.col("hour_rise") > F.col("quota")))
+        .withColumn("closing", before_charges + F.sum("net").over(so_far))
+        .withColumn("opening", F.col("closing") - F.col("net"))
         .where(F.col("opening") + F.col("rise") > F.col("quota"))
-        .where(F.coalesce("first_above", "minute") == F.col("minute"))
-        .select(*USER_HOUR, "minute", "quota", "opening", "hour_total")
+        .withColumn("first_above", F.min(ends_above).over(so_far))
+        .where(F.coalesce("first_above", "span") == F.col("span"))
+        .select(*user_span, "quota", "opening", "hour_total")
     )
 
-    by_moment = Window.partitionBy(*USER_HOUR, "minute").orderBy("moment")
+    within_span = Window.partitionBy(*user_span).orderBy("moment")
     return (
-        steps.join(candidates, [*USER_HOUR, "minute"])
-        .withColumn("usage", F.col("opening") + F.sum("bytes").over(by_moment))
+        look_up(charges, candidates, user_span, "inner")
+        .groupBy(*candidates.columns, "moment")
+        .agg(F.sum("bytes").alias("bytes"))
+        .withColumn("usage", F.col("opening") + F.sum("bytes").over(within_span))
         .where(F.col("usage") > F.col("quota"))
         .groupBy(*USER_HOUR, "quota", "hour_total")
         .agg(F.min("moment").alias("moment"), F.min_by("usage", "moment").alias("usage"))

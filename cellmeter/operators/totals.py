@@ -11,8 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, duration, instant
-from cellmeter.operators.events import with_hour_start
+from cellmeter.functions.clock import HOUR, MINUTE, duration, floor_time, instant
+from cellmeter.operators.events import with_hour_start, with_known
 from cellmeter.schemas import ALL_DIMENSIONS, PERIOD_LABEL, WINDOW_LABEL, Dimensions
 
 WINDOW = 5 * MINUTE
@@ -52,10 +52,16 @@ def totals_per_window(
     return as_metrics(sums, F.col("window.start"), label)
 
 
-def totals_per_hour(archive: DataFrame, dimensions: Dimensions = ALL_DIMENSIONS) -> DataFrame:
-    """Totals per archived hour. Rows that name no real hour are skipped."""
+def totals_per_hour(
+    archive: DataFrame, dimensions: Dimensions = ALL_DIMENSIONS, unarchived: DataFrame | None = None
+) -> DataFrame:
+    """Totals per hour of archive rows, plus any ``unarchived`` events. Rows without a real hour are skipped."""
+    traffic = with_hour_start(archive)
+    if unarchived is not None:
+        events = with_known(unarchived, "timestamp").withColumn("hour_start", floor_time("timestamp", HOUR))
+        traffic = traffic.unionByName(events, allowMissingColumns=True)
     sums = (
-        by_dimension(with_hour_start(archive), ["hour_start", "bytes"], dimensions)
+        by_dimension(traffic, ["hour_start", "bytes"], dimensions)
         .groupBy("hour_start", "dimension", "id")
         .agg(F.sum("bytes").alias("value"))
     )

@@ -28,7 +28,7 @@ def latest_changes(updates: DataFrame, *within: str) -> DataFrame:
 
 def closed_accounts(updates: DataFrame) -> DataFrame:
     """The ids whose latest change is a deletion."""
-    return latest_changes(updates.select("id", "changed_at", "update_id", "is_deleted")).where("is_deleted").select("id")
+    return latest_changes(updates.drop("name", "email", "quota")).where("is_deleted").select("id")
 
 
 def quota_periods(users: DataFrame, updates: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def census(rows: DataFrame, hour: list[str]) -> DataFrame:
         F.sum(F.hash(*rows.columns).cast("decimal(18, 0)")).alias("checksum"),
     )
     content = F.struct(*(F.sum(name).alias(name) for name in ("row_count", "total_bytes", "checksum")))
-    return files.groupBy(*hour).agg(F.count("*").alias("files"), F.sum("file_size").alias("size"), content.alias("content"))
+    return files.groupBy(*hour).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("size"), content.alias("content")
+    )
 
 
 def compact(source: PartitionedTable, target: PartitionedTable, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -38,7 +40,8 @@ def compact(source: PartitionedTable, target: PartitionedTable, file_bytes: int
     before = materialize(census(rows, hour))
 
     file_counts = before.select(*hour, ceil_div(F.col("size"), file_bytes).alias("file_count"))
-    placed = look_up(rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index")), file_counts, hour)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    placed = look_up(rows.withColumn("place", place), file_counts, hour)
     tasks = source.spark.sparkContext.defaultParallelism + before.agg(total("size")).first()[0] // file_bytes
     dealt = placed.repartition(tasks, *hour, F.pmod("place", "file_count")).select(*rows.columns)
     dealt.write.option("maxRecordsPerFile", 0).partitionBy(*hour).parquet(target.path)

@@ -9,14 +9,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import calendar_hour, instant
-from cellmeter.operators.events import hour_slice, to_archive_rows
+from cellmeter.functions.clock import calendar_of, instant
+from cellmeter.operators.events import hour_slice, with_hour_start
 from cellmeter.operators.quotas import find_breaches
 from cellmeter.operators.totals import totals_of_period, totals_per_hour
 from cellmeter.plans.provisioning import provision
-from cellmeter.serving.store import Hours, ServingStore, hours_of, in_hours
+from cellmeter.schemas import CALENDAR
+from cellmeter.serving.store import Hours, ServingStore, hours_of
 from cellmeter.serving.tables import FINISHED_HOURS, HOURLY_METRICS, QUOTA_REPORT, USERS
 from cellmeter.session import cached
+from cellmeter.sources.partitioned import in_partitions
 from cellmeter.sources.tables import Tables
 from cellmeter.workspace import Workspace
 
@@ -34,39 +36,39 @@ def run_hour(archive: DataFrame, store: ServingStore, run_time: datetime) -> Non
         store.append(QUOTA_REPORT, find_breaches(totals, store.read(USERS)))
 
 
-def refresh_totals(archive: DataFrame, store: ServingStore, hours: Hours) -> None:
-    """Replaces the served totals of the given hours. Breaches that were reported stay as they are."""
-    store.replace_hours(HOURLY_METRICS, _totals_of_hours(archive, hours), hours)
+def correct_totals(archive: DataFrame, events: DataFrame, store: ServingStore) -> None:
+    """Replaces the served totals of the hours that further events touch. Reported breaches stay as they are."""
+    touched = hours_of(events, "timestamp") - {None}
+    store.replace_hours(HOURLY_METRICS, totals_per_hour(_rows_of_hours(archive, touched), unarchived=events), touched)
 
 
 def rerun_hours(archive: DataFrame, store: ServingStore, hours: Hours) -> None:
     """Replaces the totals and breaches of the given hours in one pass, then marks the hours finished."""
     store.create(FINISHED_HOURS)
-    with cached(_totals_of_hours(archive, hours)) as totals:
+    with cached(totals_per_hour(_rows_of_hours(archive, hours))) as totals:
         store.replace_hours(HOURLY_METRICS, totals, hours)
         store.replace_hours(QUOTA_REPORT, find_breaches(totals, store.read(USERS)), hours)
         store.append_missing(FINISHED_HOURS, totals.select(F.col("timestamp").alias("hour_start")).distinct())
 
 
-def backfill(archive: DataFrame, store: ServingStore, step_hours: int = BACKFILL_STEP_HOURS) -> int:
-    """Runs every archived hour that is not finished yet, oldest first, and tells how many there were.
+def backfill(
+    archive: DataFrame, store: ServingStore, before: datetime | None = None, step_hours: int = BACKFILL_STEP_HOURS
+) -> int:
+    """Runs the unfinished hours that start before a time, or all, oldest first. Tells how many there were.
 
     An interruption costs at most one step, whose hours the next run replaces rather than adds.
     """
     store.create(FINISHED_HOURS)
-    pending = archived_hours(archive) - hours_of(store.read(FINISHED_HOURS), "hour_start")
+    archived = with_hour_start(archive.select(*CALENDAR).distinct())
+    due = archived if before is None else archived.where(F.col("hour_start") < instant(before))
+    pending = hours_of(due, "hour_start") - hours_of(store.read(FINISHED_HOURS), "hour_start")
     for hours in itertools.batched(sorted(pending), step_hours):
         rerun_hours(archive, store, hours)
     return len(pending)
 
 
-def archived_hours(archive: DataFrame) -> set[int]:
-    """The real hours that archive rows name."""
-    return hours_of(archive, calendar_hour()) - {None}
-
-
-def _totals_of_hours(archive: DataFrame, hours: Hours) -> DataFrame:
-    return totals_per_hour(archive.where(in_hours(calendar_hour(), hours)))
+def _rows_of_hours(archive: DataFrame, hours: Hours) -> DataFrame:
+    return archive.where(in_partitions([calendar_of(hour) for hour in hours]))
 
 
 def _provisioned_store(tables: Tables) -> ServingStore:
@@ -97,7 +99,7 @@ def hourly_backfill_resume(
     """Backfills the hours before ``stop_at``, resumes over the whole archive, and returns all breaches."""
     tables = Tables(spark, data_dir)
     store = _provisioned_store(tables)
-    backfill(tables.usage_archive.where(calendar_hour() < instant(stop_at)), store)
+    backfill(tables.usage_archive, store, before=stop_at)
     backfill(tables.usage_archive, store)
     return store.read(QUOTA_REPORT)
 
@@ -108,9 +110,6 @@ def hourly_rerun_upsert(spark: SparkSession, data_dir: str, reruns: int = 2) ->
     store = Workspace.fresh(spark).store
     store.create(HOURLY_METRICS)
     store.append(HOURLY_METRICS, totals_per_hour(tables.usage_archive))
-
-    arrivals = to_archive_rows(tables.usage_events)
-    touched = archived_hours(arrivals)
     for _ in range(reruns):
-        refresh_totals(tables.usage_archive.unionByName(arrivals), store, touched)
+        correct_totals(tables.usage_archive, tables.usage_events, store)
     return store.read(HOURLY_METRICS)

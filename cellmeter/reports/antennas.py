@@ -34,7 +34,7 @@ def app_mix(archive: DataFrame) -> DataFrame:
     return (
         pairs.join(antennas, "antenna_id")
         .join(apps, "app")
-        .select("antenna_id", "app", "total_bytes", "active_users", antenna_share.alias("antenna_share"), lift.alias("lift"))
+        .select(*pairs.columns, antenna_share.alias("antenna_share"), lift.alias("lift"))
     )
 
 
@@ -81,10 +81,10 @@ def silences(events: DataFrame, at_least: timedelta = MIN_SILENCE) -> DataFrame:
     No such stretch fits inside a slot of that length, so each slot's first and last event are all
     that is needed. Events dated more than a week from their arrival are taken to have a wrong clock.
     """
-    credible = F.col("timestamp").between(shifted("received_at", -MAX_CLOCK_ERROR), shifted("received_at", MAX_CLOCK_ERROR))
+    earliest, latest = shifted("received_at", -MAX_CLOCK_ERROR), shifted("received_at", MAX_CLOCK_ERROR)
     slots = materialize(
         with_known(events, "antenna_id")
-        .where(credible)
+        .where(F.col("timestamp").between(earliest, latest))
         .groupBy("antenna_id", slot("timestamp", at_least).alias("slot"))
         .agg(F.min("timestamp").alias("first_event"), F.max("timestamp").alias("silent_from"))
     )

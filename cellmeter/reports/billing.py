@@ -48,6 +48,9 @@ def rollover_ledger(archive: DataFrame, users: DataFrame, carry_limit: int = CAR
     def after_hour(credit: Column, hour: Column) -> Column:
         return clamp(available(credit, hour) - hour["usage"], no_credit, full_credit)
 
+    def with_next_credit(credits: Column, hour: Column) -> Column:
+        return F.array_append(credits, after_hour(F.element_at(credits, -1), hour))
+
     def after_page(credit: Column, effect: Column) -> Column:
         return clamp(credit + effect["change"], effect["low"], effect["high"])
 
@@ -72,9 +75,7 @@ def rollover_ledger(archive: DataFrame, users: DataFrame, carry_limit: int = CAR
     )
     earlier_pages = Window.partitionBy("id").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
     opening = F.aggregate("earlier_effects", no_credit, after_page)
-    credits = F.aggregate(
-        "hours", F.array(opening), lambda so_far, hour: F.array_append(so_far, after_hour(F.element_at(so_far, -1), hour))
-    )
+    credits = F.aggregate("hours", F.array(opening), with_next_credit)
     lines = (
         pages.withColumn("earlier_effects", F.collect_list(effect).over(earlier_pages))
         .withColumn("credits", credits)

@@ -60,7 +60,8 @@ def crossing_moments(events: DataFrame, users: DataFrame) -> DataFrame:
 def sliding_breaches(events: DataFrame, users: DataFrame, step: timedelta = WINDOW) -> DataFrame:
     """Per user, the 60-minute windows over quota, where a window starts every ``step``, which divides an hour."""
     steps_per_hour = HOUR // step
-    slots = billable_events(events).groupBy("id", slot("timestamp", step).alias("slot")).agg(F.sum("bytes").alias("bytes"))
+    slotted = billable_events(events).withColumn("slot", slot("timestamp", step))
+    slots = slotted.groupBy("id", "slot").agg(F.sum("bytes").alias("bytes"))
     # Slots are spread over their windows after the last shuffle, so the copies never cross the network.
     windows = (
         slots.repartition("id")

@@ -6,25 +6,48 @@ from pyspark.sql import functions as F
 from cellmeter.functions.clock import utc_date
 from cellmeter.functions.payload import body_text, json_kind, mark_strings, unmarked
 from cellmeter.operators.events import decode_events, with_parsed_object
+from cellmeter.operators.joins import look_up
 from cellmeter.operators.ordering import with_neighbours
 from cellmeter.schemas import EVENT_FIELDS
+from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 
-_OFFSET_BLOCK_BITS = 14
+_BLOCK_BITS = 10
+_REGION_BITS = 16
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """One row per run of offsets that is absent between two stored messages of a topic partition."""
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    linked = with_neighbours(messages, ["partition_id"], ["msg_offset"], block, ["msg_offset", "received_at"])
-    first_missing = F.col("msg_offset") + 1
-    return linked.where(F.col("following.msg_offset") - 1 > F.col("msg_offset")).select(
+    """One row per run of offsets that is absent between two stored messages of a topic partition.
+
+    Offsets are counted in blocks. A block without a hole stands as one stretch, so only the messages
+    of the few other blocks are ever shuffled.
+    """
+    block = ["partition_id", "block"]
+    messages = messages.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
+    blocks = materialize(
+        messages.groupBy(*block).agg(
+            F.min("msg_offset").alias("first"),
+            F.min_by("received_at", "msg_offset").alias("first_at"),
+            F.max("msg_offset").alias("last"),
+            F.max_by("received_at", "msg_offset").alias("last_at"),
+            (F.max("msg_offset") - F.min("msg_offset") >= F.count("*")).alias("has_hole"),
+        )
+    )
+    as_stretch = {"first": "msg_offset", "first_at": "received_at", "last": "msg_offset", "last_at": "received_at"}
+    singles = look_up(messages, blocks.where("has_hole").select(*block), block, "semi").select(
+        "partition_id", *(F.col(column).alias(name) for name, column in as_stretch.items())
+    )
+    stretches = singles.unionByName(blocks.where(~F.col("has_hole")).select(*singles.columns))
+
+    region = F.shiftright("first", _REGION_BITS)
+    linked = with_neighbours(stretches, ["partition_id"], ["first"], region, ["first", "first_at"])
+    return linked.where(F.col("following.first") - 1 > F.col("last")).select(
         "partition_id",
-        first_missing.alias("first_missing"),
-        (F.col("following.msg_offset") - 1).alias("last_missing"),
-        (F.col("following.msg_offset") - first_missing).alias("missing_count"),
-        F.col("received_at").alias("received_before"),
-        F.col("following.received_at").alias("received_after"),
+        (F.col("last") + 1).alias("first_missing"),
+        (F.col("following.first") - 1).alias("last_missing"),
+        (F.col("following.first") - 1 - F.col("last")).alias("missing_count"),
+        F.col("last_at").alias("received_before"),
+        F.col("following.first_at").alias("received_after"),
     )
 
 

@@ -16,6 +16,7 @@ from cellmeter.operators.events import with_known
 from cellmeter.operators.joins import look_up
 from cellmeter.operators.ordering import MAX, fold_preceding
 from cellmeter.operators.totals import ALLOWANCE, WINDOW
+from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 
 ALLOWANCE_MINUTES = (1, 5, 15, 60, 360, 1440)
@@ -24,7 +25,7 @@ ALLOWANCE_MINUTES = (1, 5, 15, 60, 360, 1440)
 def with_stream_time(events: DataFrame) -> DataFrame:
     """The events that have a timestamp, each with ``stream_time``: the greatest one of all earlier deliveries."""
     delivered = with_known(events, "timestamp").withColumn("delivery", floor_time("received_at", MINUTE))
-    deliveries = delivered.groupBy("delivery").agg(F.max("timestamp").alias("newest"))
+    deliveries = materialize(delivered.groupBy("delivery").agg(F.max("timestamp").alias("newest")))
     so_far = fold_preceding(deliveries, F.col("delivery"), slot("delivery", DAY), {"stream_time": (MAX, "newest")})
     return look_up(delivered, so_far.select("delivery", "stream_time"), ["delivery"])
 
@@ -46,11 +47,12 @@ def reconcile_windows(events: DataFrame, allowance: timedelta = ALLOWANCE) -> Da
         total(F.when(F.col("fate") == kind, F.col("bytes"))).alias(f"{kind}_bytes")
         for kind in ("served", "dropped", "pending")
     ]
+    dropped_events = F.count_if(F.col("fate") == "dropped").alias("dropped_events")
     return (
         with_stream_time(events)
         .withColumn("fate", fate)
         .groupBy(floor_time("timestamp", HOUR).alias("hour_start"), "antenna_id")
-        .agg(total("bytes").alias("total_bytes"), *parts, F.count_if(F.col("fate") == "dropped").alias("dropped_events"))
+        .agg(total("bytes").alias("total_bytes"), *parts, dropped_events)
     )
 
 

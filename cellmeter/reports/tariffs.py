@@ -4,15 +4,13 @@ Nothing limits how many of those there are, so usage is never paired with every
 out along one line of byte amounts instead, and running totals down that line give the answers.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.numbers import ceil_div, floor_div, magnitude_band, share, total
 from cellmeter.operators.events import with_known
 from cellmeter.operators.joins import look_up
-from cellmeter.operators.ordering import MIN, SUM, Fold, fold_preceding
+from cellmeter.operators.ordering import MIN, SUM, Folds, fold_preceding
 from cellmeter.operators.quotas import hourly_usage, user_quotas
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
@@ -24,7 +22,7 @@ def _offers(users: DataFrame) -> DataFrame:
     return users.where(F.col("quota") > 0).select(F.col("quota").alias("amount"), "quota").distinct()
 
 
-def _fold_above(amounts: DataFrame, folds: Mapping[str, tuple[Fold, str]]) -> DataFrame:
+def _fold_above(amounts: DataFrame, folds: Folds) -> DataFrame:
     """Folds columns over all rows with a greater ``amount``."""
     return fold_preceding(amounts, F.col("amount").desc(), -magnitude_band("amount"), folds)
 
@@ -36,9 +34,9 @@ def breaches_per_offer(archive: DataFrame, users: DataFrame) -> DataFrame:
     hours = hourly_usage(archive).withColumns({"is_peak": is_peak, "band": magnitude_band("usage")})
 
     # Amounts need telling apart only within the bands that hold an offer; there are at most 16,500 of those.
-    offer_bands = F.broadcast(offers.select(magnitude_band("amount").alias("band"), F.lit(True).alias("fine")).distinct())
+    offer_bands = offers.select(magnitude_band("amount").alias("band"), F.lit(True).alias("fine")).distinct()
     piles = (
-        hours.join(offer_bands, "band", "left")
+        hours.join(F.broadcast(offer_bands), "band", "left")
         .groupBy("band", F.when(F.col("fine"), F.col("usage")))
         .agg(
             F.min("usage").alias("amount"),

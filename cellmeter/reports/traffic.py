@@ -55,8 +55,9 @@ def calendar_rollup(archive: DataFrame) -> DataFrame:
         .groupBy("hour_start", "app")
         .agg(*sums, *(F.count_if(is_first(*key)).alias(name) for name, key in groupings.items()))
     )
+    every_grouping = F.inline(F.array(*(grouping(name, *key) for name, key in groupings.items())))
     return (
-        cells.select("row_count", "total_bytes", F.inline(F.array(*(grouping(n, *key) for n, key in groupings.items()))))
+        cells.select("row_count", "total_bytes", every_grouping)
         .groupBy("grain", "period_start", "all_apps", "app")
         .agg(*sums, F.sum("active_users").alias("active_users"))
     )

@@ -17,6 +17,7 @@ TRAFFIC_FIELDS = {"id": "string", "antenna_id": "string", "bytes": "long", "app"
 EVENT_FIELDS = {"timestamp": "timestamp", **TRAFFIC_FIELDS}
 CALENDAR = ("year", "month", "day", "hour")
 
+MESSAGE = schema_of(partition_id="long", msg_offset="long", received_at="timestamp", value="binary")
 ARCHIVE = schema_of(**TRAFFIC_FIELDS, **dict.fromkeys(CALENDAR, "integer"))
 
 # Metrics are kept in long form: ``type`` names the dimension and ``id`` holds its value.

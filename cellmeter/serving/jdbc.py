@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from cellmeter.functions.clock import EPOCH, HOUR
-from cellmeter.serving.store import Hours, ServingStore
+from cellmeter.functions.clock import calendar_of
+from cellmeter.serving.store import Hours, ServingStore, as_changes
 from cellmeter.serving.tables import ServingTable
 from cellmeter.session import materialize
 
@@ -66,11 +66,8 @@ class JdbcStore(ServingStore):
             self._transact(self._insert(table, staged))
 
     def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        changes = rows.select(*table.schema.names, F.lit(1).alias("stays"))
-        if deleted is not None:
-            changes = changes.unionByName(deleted.select(*table.key, F.lit(0).alias("stays")), True)
         name = self._name(table)
-        with self._staged(changes) as staged:
+        with self._staged(as_changes(table, rows, deleted)) as staged:
             same_key = " AND ".join(self._same_value(name, table.schema[column]) for column in table.key)
             self._transact(
                 f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {staged} staged WHERE {same_key})",
@@ -171,7 +168,7 @@ def _column_list(schema: StructType) -> str:
 
 
 def _hour_literal(hour: int) -> str:
-    return f"CAST('{(EPOCH + hour * HOUR).replace(tzinfo=None)}' AS TIMESTAMP)"
+    return "CAST('{:04d}-{:02d}-{:02d} {:02d}:00:00' AS TIMESTAMP)".format(*calendar_of(hour))
 
 
 def _in_hours(column: str, hours: Hours) -> str:

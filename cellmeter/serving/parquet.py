@@ -4,24 +4,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cellmeter.functions.clock import HOUR, slot
+from cellmeter.functions.clock import calendar_of, calendar_parts
 from cellmeter.operators.joins import join_null_safe
-from cellmeter.serving.store import Hours, ServingStore, in_hours
+from cellmeter.schemas import CALENDAR, schema_of
+from cellmeter.serving.store import Hours, ServingStore, as_changes, in_hours
 from cellmeter.serving.tables import ServingTable
 from cellmeter.session import materialize
 from cellmeter.sources.partitioned import Partition, PartitionedTable, partitions_of
 
-_SHARD = ("shard",)
-
 
 @dataclass(frozen=True)
 class ParquetStore(ServingStore):
-    """Keeps each table in a folder of shards, so that a change reads and rewrites only those it touches.
+    """Divides each table into folders, so that a change reads and rewrites only those it touches.
 
-    A table with a time column has a shard per span of time; any other has ``key_shards`` of them,
-    by a hash of its key. That number must stay the same for the life of the folder.
+    A table with a time column is divided by the calendar. Any other has ``key_shards`` folders, by
+    a hash of its key; that number must stay the same for the life of the store.
     """
 
     spark: SparkSession
@@ -33,51 +32,58 @@ class ParquetStore(ServingStore):
 
     def read(self, table: ServingTable, hours: Hours | None = None) -> DataFrame:
         if hours is None:
-            return self._files(table).read().drop(*_SHARD)
-        return self._files(table).read(_shards_of(table, hours)).where(in_hours(table.time_column, hours)).drop(*_SHARD)
+            return self._files(table).read().select(*table.schema.names)
+        rows = self._files(table).read(_periods(table, hours))
+        return rows.where(in_hours(table.time_column, hours)).select(*table.schema.names)
 
     def is_empty(self, table: ServingTable) -> bool:
-        return not self._files(table).partitions() or super().is_empty(table)
+        return self._files(table).is_empty()
 
     def append(self, table: ServingTable, rows: DataFrame) -> None:
-        self._files(table).append(self._sharded(table, rows))
+        self._files(table).append(self._with_folder(table, rows))
 
     def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        changes = rows.select(*table.schema.names, F.lit(True).alias("stays"))
-        if deleted is not None:
-            changes = changes.unionByName(deleted.select(*table.key, F.lit(False).alias("stays")), True)
-        changes = materialize(self._sharded(table, changes))
-        gains_rows = {(shard,): gains for shard, gains in changes.groupBy(*_SHARD).agg(F.max("stays")).collect()}
-        stored = self._files(table).read(gains_rows)
-        kept = join_null_safe(stored, changes.select(*table.key), table.key, "anti")
-        at_risk = {shard for shard, gains in gains_rows.items() if not gains}
-        self._rewrite(table, kept.unionByName(changes.where("stays").drop("stays")), at_risk)
+        files = self._files(table)
+        changes = materialize(self._with_folder(table, as_changes(table, rows, deleted)))
+        gains_rows = {row[:-1]: row[-1] for row in changes.groupBy(*files.partition_by).agg(F.max("stays")).collect()}
+        content = changes.where(F.col("stays") == 1).drop("stays")
+        if not files.is_empty():
+            kept = join_null_safe(files.read(gains_rows), changes.select(*table.key), table.key, "anti")
+            content = content.unionByName(kept)
+        _rewrite(files, content, {partition for partition, gains in gains_rows.items() if not gains})
 
     def replace_hours(self, table: ServingTable, rows: DataFrame, hours: Hours) -> None:
         files = self._files(table)
-        shards = _shards_of(table, hours) & files.partitions()
-        content = self._sharded(table, rows.select(*table.schema.names))
-        if shards and table.shard_hours > 1:
-            content = content.unionByName(files.read(shards).where(~in_hours(table.time_column, hours)))
-        self._rewrite(table, content, shards)
-
-    def _rewrite(self, table: ServingTable, content: DataFrame, at_risk: set[Partition]) -> None:
-        """Gives shards their new content. Those ``at_risk`` may have none, and are then emptied."""
-        if at_risk:
-            content = materialize(content)
-            at_risk = at_risk - set(partitions_of(content, _SHARD))
-        self._files(table).replace_partitions(content)
-        self._files(table).empty_partitions(at_risk)
+        stored = _periods(table, hours) & files.partitions()
+        content = self._with_folder(table, rows.select(*table.schema.names))
+        if stored and table.period != "hour":
+            content = content.unionByName(files.read(stored).where(~in_hours(table.time_column, hours)))
+        _rewrite(files, content, stored)
 
     def _files(self, table: ServingTable) -> PartitionedTable:
-        schema = StructType([*table.schema, StructField("shard", LongType())])
-        return PartitionedTable(self.spark, f"{self.folder}/{table.name}", schema, _SHARD)
+        columns = _folder_columns(table)
+        schema = StructType([*table.schema, *schema_of(**dict.fromkeys(columns, "integer"))])
+        return PartitionedTable(self.spark, f"{self.folder}/{table.name}", schema, columns, table.time_column)
 
-    def _sharded(self, table: ServingTable, rows: DataFrame) -> DataFrame:
+    def _with_folder(self, table: ServingTable, rows: DataFrame) -> DataFrame:
         if table.time_column:
-            return rows.withColumn("shard", slot(table.time_column, table.shard_hours * HOUR))
-        return rows.withColumn("shard", F.pmod(F.xxhash64(*table.key), F.lit(self.key_shards)))
+            return rows.select("*", *calendar_parts(table.time_column)[: len(_folder_columns(table))])
+        return rows.withColumn("shard", F.pmod(F.hash(*table.key), F.lit(self.key_shards)))
+
+
+def _folder_columns(table: ServingTable) -> tuple[str, ...]:
+    return CALENDAR[: CALENDAR.index(table.period) + 1] if table.time_column else ("shard",)
+
+
+def _periods(table: ServingTable, hours: Hours) -> set[Partition]:
+    depth = len(_folder_columns(table))
+    return {(None,) * depth if hour is None else calendar_of(hour)[:depth] for hour in hours}
 
 
-def _shards_of(table: ServingTable, hours: Hours) -> set[Partition]:
-    return {(None if hour is None else hour // table.shard_hours,) for hour in hours}
+def _rewrite(files: PartitionedTable, content: DataFrame, at_risk: set[Partition]) -> None:
+    """Gives partitions their new content. Those ``at_risk`` may have none, and are then emptied."""
+    if at_risk:
+        content = materialize(content)
+        at_risk = at_risk - set(partitions_of(content, files.partition_by))
+    files.replace_partitions(content)
+    files.empty_partitions(at_risk)

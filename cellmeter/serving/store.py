@@ -26,6 +26,14 @@ def in_hours(time: Column | str, hours: Hours) -> Column:
     return F.when(hour.isNull(), None in hours).otherwise(hour.isin([known for known in hours if known is not None]))
 
 
+def as_changes(table: ServingTable, rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
+    """The rows to store and the keys to delete in one DataFrame, with ``stays`` 1 for the former and 0 for the rest."""
+    changes = rows.select(*table.schema.names, F.lit(1).alias("stays"))
+    if deleted is None:
+        return changes
+    return changes.unionByName(deleted.select(*table.key, F.lit(0).alias("stays")), allowMissingColumns=True)
+
+
 class ServingStore(ABC):
     """Holds serving tables. Each table has one writer at a time."""
 

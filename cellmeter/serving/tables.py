@@ -13,21 +13,21 @@ class ServingTable:
 
     ``key`` holds the columns by which a row is replaced or known again; null equals null in it.
     ``time_column`` is what reads are narrowed by, and is part of the key if there is one. A store
-    made of files puts ``shard_hours`` of it in one folder.
+    made of files has a folder for each ``period`` of it: a year, month, day or hour.
     """
 
     name: str
     schema: StructType
     key: tuple[str, ...] = ()
     time_column: str | None = None
-    shard_hours: int = 24
+    period: str = "day"
 
 
 _METRIC_KEY = ("timestamp", "type", "id")
 
 USERS = ServingTable("user_metadata", schema_of(id="string", name="string", email="string", quota="long"), ("id",))
 WINDOW_METRICS = ServingTable("window_metrics", METRIC, _METRIC_KEY, "timestamp")
-HOURLY_METRICS = ServingTable("hourly_metrics", METRIC, _METRIC_KEY, "timestamp", shard_hours=1)
+HOURLY_METRICS = ServingTable("hourly_metrics", METRIC, _METRIC_KEY, "timestamp", period="hour")
 QUOTA_REPORT = ServingTable(
     "quota_report",
     schema_of(email="string", usage="long", quota="long", timestamp="timestamp"),
@@ -36,7 +36,7 @@ QUOTA_REPORT = ServingTable(
 CORE_TABLES = (USERS, WINDOW_METRICS, HOURLY_METRICS, QUOTA_REPORT)
 
 FINISHED_HOURS = ServingTable(
-    "finished_hours", schema_of(hour_start="timestamp"), ("hour_start",), "hour_start", shard_hours=24 * 365
+    "finished_hours", schema_of(hour_start="timestamp"), ("hour_start",), "hour_start", period="year"
 )
 USER_VERSIONS = ServingTable("user_versions", schema_of(id="string", changed_at="timestamp", update_id="long"), ("id",))
 USER_STATUS = ServingTable(

@@ -25,6 +25,16 @@ class Folder:
         matches = self._system.globStatus(self._to_path(self._path, pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
+    def has_data_file(self) -> bool:
+        """Whether Spark would find a file to read under the folder. The search stops at the first."""
+
+        def search(path) -> bool:
+            entries = self._system.listStatus(path)
+            visible = (entry for entry in entries if not entry.getPath().getName().startswith(("_", ".")))
+            return any(entry.isFile() or search(entry.getPath()) for entry in visible)
+
+        return search(self._path)
+
     def size(self) -> int:
         """The bytes that all files under the path take."""
         return self._system.getContentSummary(self._path).getLength()

@@ -1,6 +1,7 @@
 """Parquet tables that are divided into folders by integer columns, such as the hourly archive."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellmeter.functions.clock import HOUR, slot
 from cellmeter.schemas import ARCHIVE, CALENDAR
+from cellmeter.session import overridden
 from cellmeter.sources.files import Folder
 
 Partition = tuple[int | None, ...]
@@ -28,8 +31,25 @@ def partitions_of(rows: DataFrame, columns: Sequence[str] = CALENDAR) -> list[Pa
 
 def in_partitions(partitions: Collection[Partition], columns: Sequence[str] = CALENDAR) -> Column:
     """A filter on partition columns in which null equals null. Spark prunes folders with it."""
-    label = F.concat_ws("/", *(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns))
-    return label.isin(["/".join("" if value is None else str(value) for value in values) for values in partitions])
+    return F.expr(_partition_condition(partitions, columns))
+
+
+def _partition_condition(partitions: Collection[Partition], columns: Sequence[str]) -> str:
+    """SQL with one level of nesting per column. Values under which the same rest is wanted share a branch."""
+    if not partitions or not columns:
+        return "true" if partitions else "false"
+    rests = defaultdict(set)
+    for value, *rest in partitions:
+        rests[value].add(tuple(rest))
+    branches = defaultdict(set)
+    for value, rest in rests.items():
+        branches[_partition_condition(rest, columns[1:])].add(value)
+    return " OR ".join(f"{_one_of(columns[0], values)} AND ({rest})" for rest, values in sorted(branches.items()))
+
+
+def _one_of(column: str, values: set[int | None]) -> str:
+    known = ", ".join(f"{value:d}" for value in sorted(values - {None}))
+    return f"(`{column}` IN ({known or 'NULL'})" + (f" OR `{column}` IS NULL)" if None in values else ")")
 
 
 @dataclass(frozen=True)
@@ -37,12 +57,14 @@ class PartitionedTable:
     """A table with one writer at a time. By default it holds archive rows, by calendar hour.
 
     Every change goes through Spark's writer, which commits the output of successful tasks only.
+    With a ``time_column``, the rows of a folder are written hour by hour, in parallel.
     """
 
     spark: SparkSession
     path: str
     schema: StructType = ARCHIVE
     partition_by: tuple[str, ...] = CALENDAR
+    time_column: str | None = None
 
     def create(self) -> None:
         """Makes the table, without rows, if it is absent."""
@@ -59,6 +81,10 @@ class PartitionedTable:
         spelled = ([level.partition("=")[2] for level in folder.split("/")] for folder in folders)
         return {tuple(None if value == _NULL_FOLDER else int(value) for value in values) for values in spelled}
 
+    def is_empty(self) -> bool:
+        """Whether the table holds no row. Spark writes no file to a partition without rows."""
+        return not Folder(self.spark, self.path).has_data_file()
+
     def append(self, rows: DataFrame) -> None:
         """Adds rows."""
         self._write(rows, "append")
@@ -97,14 +123,19 @@ class PartitionedTable:
         try:
             for prefix in prefixes:
                 spelled = (_NULL_FOLDER if value is None else f"{value:d}" for value in prefix)
-                spec = ", ".join(f"`{column}` = '{value}'" for column, value in zip(self.partition_by, spelled))
-                nulls = ", ".join(["NULL"] * (len(self.schema) - len(prefix)))
-                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
+                fixed = [f"`{column}` = '{value}'" for column, value in zip(self.partition_by, spelled, strict=False)]
+                free = [f"`{column}`" for column in self.partition_by[len(fixed) :]]
+                nothing = f"SELECT {', '.join(['NULL'] * (len(values) + len(free)))} WHERE false"
+                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({', '.join(fixed + free)}) {nothing}")
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        gathered = by_folder(rows.select(*self.schema.names), self.partition_by)
+        rows = rows.select(*self.schema.names)
+        if self.time_column:
+            gathered = by_folder(rows.withColumn("lot", slot(self.time_column, HOUR)), ["lot"]).drop("lot")
+        else:
+            gathered = by_folder(rows, self.partition_by)
         with overridden(rows.sparkSession, PARALLEL_FOLDER_WRITES):
             gathered.write.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
 

@@ -1,9 +1,18 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+import posixpath
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Streams one Parquet file, or a folder along with the files that are added to it."""
+    # A file stream takes a single file only if it is named by a glob.
+    folder, name = posixpath.split(path.rstrip("/"))
+    return spark.readStream.schema(schema).parquet(posixpath.join(folder, f"{{{name}}}"))
 
 
 @dataclass
@@ -21,8 +30,7 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that takes in all of it as one backlog, without a copy."""
-        # A file stream takes a single file only if it is named by a glob.
-        return self.spark.readStream.schema(self.read(name).schema).parquet(self.path(f"{{{name}}}"))
+        return stream_parquet(self.spark, self.path(name), self.read(name).schema)
 
     @cached_property
     def device_messages(self) -> DataFrame:

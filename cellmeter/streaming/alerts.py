@@ -9,6 +9,7 @@ from cellmeter.serving.tables import QUOTA_ALERTS, USERS
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, replay_table, start_query
+from cellmeter.streaming.sinks import batch_writer
 from cellmeter.workspace import Workspace
 
 
@@ -25,14 +26,10 @@ def start_quota_alerts(events: DataFrame, workspace: Workspace) -> Queries:
     sums = charges.groupBy(*USER_HOUR).agg(F.sum("bytes").alias("bytes"))
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        batch = materialize(batch)
-        arrivals = batch.where(F.col("moment").isNotNull())
-        sum_less_arrivals = F.sum(F.when(F.col("moment").isNull(), F.col("bytes")).otherwise(-F.col("bytes")))
-        openings = batch.groupBy(*USER_HOUR).agg(sum_less_arrivals.alias("bytes"))
-        crossings = first_crossings(arrivals.unionByName(openings, True), user_quotas(store.read(USERS)))
+        crossings = first_crossings(materialize(batch), user_quotas(store.read(USERS)))
         store.append_missing(QUOTA_ALERTS, crossings.withColumnRenamed("moment", "alerted_at"))
 
-    writer = charges.unionByName(sums, True).writeStream.outputMode("update").foreachBatch(raise_alerts)
+    writer = batch_writer(charges.unionByName(sums, allowMissingColumns=True), "update", raise_alerts)
     return [start_query(workspace, "quota_alerts", writer)]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellmeter.serving.tables import CLEAN_EVENTS
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, replay_table, start_query
+from cellmeter.streaming.sinks import batch_writer
 from cellmeter.workspace import Workspace
 
 
@@ -21,9 +22,10 @@ def start_clean_events(events: DataFrame, workspace: Workspace) -> Queries:
         distinct = batch.groupBy(*CLEAN_EVENTS.key).agg(F.min("received_at").alias("received_at"))
         workspace.store.append_missing(CLEAN_EVENTS, distinct)
 
-    return [start_query(workspace, "clean_events", events.writeStream.foreachBatch(store_unseen))]
+    return [start_query(workspace, "clean_events", batch_writer(events, "append", store_unseen))]
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Streams the stored events and returns the clean table: one row per distinct event."""
-    return replay_table(start_clean_events, Tables(spark, data_dir), "usage_events", deliveries).store.read(CLEAN_EVENTS)
+    workspace = replay_table(start_clean_events, Tables(spark, data_dir), "usage_events", deliveries)
+    return workspace.store.read(CLEAN_EVENTS)

@@ -16,7 +16,7 @@ from cellmeter.serving.tables import LATE_EVENTS, WINDOW_METRICS
 from cellmeter.sources.replay import by_date
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, checkpoint_of, replay_table, start_query
-from cellmeter.streaming.sinks import AppendOnce
+from cellmeter.streaming.sinks import AppendOnce, batch_writer
 from cellmeter.workspace import Workspace
 
 _NAME = "late_capture"
@@ -27,7 +27,7 @@ class _LateCapture:
     """Splits each batch into late events and window sums, and serves the windows that the batch closes."""
 
     def __init__(self, workspace: Workspace, dimensions: Dimensions):
-        self._workspace = workspace
+        self._sums_folder = f"{checkpoint_of(workspace, _NAME)}/window_sums"
         self._dimensions = dimensions
         self._late_events = AppendOnce(workspace.store, LATE_EVENTS)
         self._metrics = AppendOnce(workspace.store, WINDOW_METRICS)
@@ -37,7 +37,7 @@ class _LateCapture:
         charges = by_dimension(events, ["window_start", "bytes", "timestamp"], self._dimensions)
         charges = charges.withColumnsRenamed({"bytes": "value", "timestamp": "newest"})
         if batch_id > 0:
-            carried, was_closed = self._sums_after(batch_id - 1)
+            carried, was_closed = self._sums_after(events.sparkSession, batch_id - 1)
             self._late_events.write(events.where(was_closed).withColumn("batch_id", F.lit(batch_id).cast("long")))
             charges = charges.unionByName(carried).where(~was_closed)
 
@@ -45,12 +45,12 @@ class _LateCapture:
             F.sum("value").alias("value"), F.max("newest").alias("newest")
         )
         sums.write.mode("overwrite").parquet(self._sums_path(batch_id))
-        sums, is_closed = self._sums_after(batch_id)
+        sums, is_closed = self._sums_after(events.sparkSession, batch_id)
         self._metrics.write(as_metrics(sums.where(is_closed), F.col("window_start"), WINDOW_LABEL))
 
-    def _sums_after(self, batch_id: int) -> tuple[DataFrame, Column]:
+    def _sums_after(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, Column]:
         """The window sums as a batch left them, and the condition for a window to be closed by then."""
-        sums = self._workspace.spark.read.schema(_SUMS).parquet(self._sums_path(batch_id))
+        sums = spark.read.schema(_SUMS).parquet(self._sums_path(batch_id))
         newest = sums.agg(F.max(F.unix_micros("newest"))).first()[0]
         if newest is None:
             return sums, F.lit(False)
@@ -58,12 +58,12 @@ class _LateCapture:
 
     def _sums_path(self, batch_id: int) -> str:
         """Batches take turns on two tables, so a repeated batch finds its predecessor's sums intact."""
-        return f"{checkpoint_of(self._workspace, _NAME)}/window_sums/{batch_id % 2}"
+        return f"{self._sums_folder}/{batch_id % 2}"
 
 
 def start_late_capture(events: DataFrame, workspace: Workspace, dimensions: Dimensions = BY_APP) -> Queries:
     """Counts each event with a timestamp either in its window's total or in the late table, never both."""
-    return [start_query(workspace, _NAME, events.writeStream.foreachBatch(_LateCapture(workspace, dimensions)))]
+    return [start_query(workspace, _NAME, batch_writer(events, "append", _LateCapture(workspace, dimensions)))]
 
 
 def stream_late_event_capture(spark: SparkSession, data_dir: str) -> DataFrame:

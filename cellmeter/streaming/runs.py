@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cellmeter.session import overridden
+from cellmeter.session import SHUFFLE_PARTITIONS, overridden
 from cellmeter.sources.files import Folder
 from cellmeter.sources.replay import Replay, in_equal_spans
 from cellmeter.sources.tables import Tables
@@ -24,7 +24,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
@@ -35,9 +34,11 @@ def start_query(
     conf = workspace.spark.conf
     chosen = {key: conf.get(key, default) for key, default in _STATE_DEFAULTS.items()} | dict(settings or {})
     if workspace.state_partitions:
-        chosen[_SHUFFLE_PARTITIONS] = str(workspace.state_partitions)
+        chosen[SHUFFLE_PARTITIONS] = str(workspace.state_partitions)
+    if workspace.trigger:
+        writer = writer.trigger(**workspace.trigger)
     with overridden(workspace.spark, chosen):
-        return writer.option("checkpointLocation", checkpoint_of(workspace, name)).trigger(**_trigger(workspace)).start()
+        return writer.option("checkpointLocation", checkpoint_of(workspace, name)).start()
 
 
 def checkpoint_of(workspace: Workspace, name: str) -> str:
@@ -45,14 +46,29 @@ def checkpoint_of(workspace: Workspace, name: str) -> str:
     return workspace.path(f"checkpoints/{name}")
 
 
+@contextmanager
+def starting() -> Iterator[Queries]:
+    """Collects the queries of one job. If one of them fails to start, those before it are stopped."""
+    queries: Queries = []
+    try:
+        yield queries
+    except BaseException:
+        _stop(queries)
+        raise
+
+
 @contextmanager
 def running(queries: Queries) -> Iterator[Queries]:
     """Stops the queries when the block ends, however it ends."""
     try:
         yield queries
     finally:
-        for query in queries:
-            query.stop()
+        _stop(queries)
+
+
+def _stop(queries: Queries) -> None:
+    for query in queries:
+        query.stop()
 
 
 def watch(queries: Queries) -> None:
@@ -69,7 +85,7 @@ def workspace_for(tables: Tables, name: str, **streaming) -> Workspace:
     Adaptive execution can't merge the partitions of a stateful stream, and each costs a commit per batch.
     """
     useful = 1 + math.ceil(Folder(tables.spark, tables.path(name)).size() / _LEAST_BYTES_PER_STATE_PARTITION)
-    partitions = min(useful, int(tables.spark.conf.get(_SHUFFLE_PARTITIONS)))
+    partitions = min(useful, int(tables.spark.conf.get(SHUFFLE_PARTITIONS)))
     return Workspace.fresh(tables.spark, state_partitions=partitions, **streaming)
 
 
@@ -89,7 +105,3 @@ def replay_table(job: Job, tables: Tables, name: str, deliveries: Column | int)
     with running(job(replay.stream(), workspace)) as queries:
         replay.feed(queries)
     return workspace
-
-
-def _trigger(workspace: Workspace) -> Mapping[str, str | bool]:
-    return workspace.trigger or {"processingTime": "0 seconds"}

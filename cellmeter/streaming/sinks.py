@@ -4,17 +4,32 @@ A stream that fails after storing a batch and before recording it delivers that
 is restarted. Both sinks here make the second delivery harmless.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmeter.serving.store import ServingStore
 from cellmeter.serving.tables import ServingTable
+from cellmeter.session import overridden
 from cellmeter.streaming.runs import start_query
 from cellmeter.workspace import Workspace
 
 
+def batch_writer(rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hands each micro-batch and its number to a function that runs with adaptive execution.
+
+    Spark turns that off for a stateful stream. But the batch is planned by the time it is handed
+    over, and what is done with it needs skewed joins split and files sized like any batch job.
+    """
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, batch_id)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(handle_adaptively)
+
+
 class AppendOnce:
     """Appends the batches of one run of a stream.
 
@@ -40,12 +55,12 @@ def append_stream(
 ) -> StreamingQuery:
     """Appends each final row of a stream to a table, once."""
     sink = AppendOnce(workspace.store, table)
-    writer = rows.writeStream.outputMode("append").foreachBatch(lambda batch, _: sink.write(batch))
+    writer = batch_writer(rows, "append", lambda batch, _: sink.write(batch))
     return start_query(workspace, name, writer, settings)
 
 
 def upsert_stream(rows: DataFrame, table: ServingTable, workspace: Workspace, name: str) -> StreamingQuery:
     """Keeps a table equal to a streaming aggregate by storing the rows that each batch changes."""
     workspace.store.create(table)
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: workspace.store.upsert(table, batch))
+    writer = batch_writer(rows, "update", lambda batch, _: workspace.store.upsert(table, batch))
     return start_query(workspace, name, writer)

@@ -1,7 +1,6 @@
 """The streaming job: serve byte totals as their windows close, and archive every event by hour."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +9,10 @@ from cellmeter.operators.events import decode_events, to_archive_rows
 from cellmeter.operators.totals import ALLOWANCE, WINDOW, totals_per_window
 from cellmeter.schemas import ALL_DIMENSIONS, CALENDAR, PERIOD_LABEL, Dimensions
 from cellmeter.serving.tables import HOURLY_METRICS, WINDOW_METRICS
-from cellmeter.sources.kafka import Topic
 from cellmeter.sources.partitioned import PARALLEL_FOLDER_WRITES, by_folder
 from cellmeter.sources.replay import by_date
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.clock_guard import MAX_CLOCK_LEAD, has_credible_time
-from cellmeter.streaming.runs import Queries, drain_table, replay_table, start_query, watch
+from cellmeter.streaming.runs import Queries, drain_table, replay_table, start_query, starting
 from cellmeter.streaming.sinks import append_stream
 from cellmeter.workspace import Workspace
 
@@ -45,22 +42,13 @@ def start_archive(events: DataFrame, workspace: Workspace, keep_timestamp: bool
     return [start_query(workspace, "archive", writer, PARALLEL_FOLDER_WRITES)]
 
 
-def start_usage_job(messages: DataFrame, workspace: Workspace, max_clock_lead: timedelta | None = None) -> Queries:
-    """Decodes messages into one stream that totals all dimensions and one that archives.
-
-    With ``max_clock_lead``, events dated further ahead of their arrival are archived but not totalled.
-    """
+def start_usage_job(messages: DataFrame, workspace: Workspace) -> Queries:
+    """Decodes messages into one stream that totals all dimensions and one that archives. It trusts every clock."""
     events = decode_events(messages)
-    counted = events if max_clock_lead is None else events.where(has_credible_time(max_clock_lead))
-    return start_window_totals(counted, workspace) + start_archive(events, workspace)
-
-
-def follow_topic(topic: Topic, workspace: Workspace, max_clock_lead: timedelta | None = MAX_CLOCK_LEAD) -> None:
-    """Feeds the streaming job from a Kafka topic until it is stopped or fails.
-
-    The clock guard is on, since one clock set years ahead would otherwise silence the totals for good.
-    """
-    watch(start_usage_job(topic.stream(workspace.spark), workspace, max_clock_lead))
+    with starting() as queries:
+        queries += start_window_totals(events, workspace)
+        queries += start_archive(events, workspace)
+    return queries
 
 
 def stream_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +56,6 @@ def stream_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drain_table(start_usage_job, Tables(spark, data_dir), "device_messages").store.read(WINDOW_METRICS)
 
 
-def live_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearses ``follow_topic`` without a broker and returns the 5-minute totals served.
-
-    The job subscribes to an empty feed, and the stored messages are then published to it day by day.
-    """
-    job = partial(start_usage_job, max_clock_lead=MAX_CLOCK_LEAD)
-    return replay_table(job, Tables(spark, data_dir), "device_messages", by_date()).store.read(WINDOW_METRICS)
-
-
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5-minute totals that a stream of the stored events serves: all but the windows still open."""
     return drain_table(start_window_totals, Tables(spark, data_dir), "usage_events").store.read(WINDOW_METRICS)
