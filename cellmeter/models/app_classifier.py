@@ -58,10 +58,10 @@ def _app_profiles(examples: DataFrame) -> DataFrame:
 
 def _best_apps(examples: DataFrame, events: DataFrame, profiles: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The best-scoring app among those seen under a key, for each key and size class that the events have."""
-    usage = with_known(examples, *keys).groupBy(*keys, "app").count().join(profiles, "app")
-    wanted = events.select(*keys, "size_class").distinct()
+    usage = with_known(examples, *keys).groupBy(*keys, "app").count()
+    candidates = events.select(*keys, "size_class").distinct().join(usage, keys)
     score = (F.col("count") + F.col("prior")) * F.get("likelihoods", "size_class")
-    return wanted.join(usage, keys).groupBy(*keys, "size_class").agg(_best(score).alias(name))
+    return look_up(candidates, profiles, ["app"]).groupBy(*keys, "size_class").agg(_best(score).alias(name))
 
 
 def _best(score: Column) -> Column:
@@ -72,13 +72,13 @@ def predict_apps(history: DataFrame, events: DataFrame) -> DataFrame:
     """Adds ``predicted_app`` to events, learned from the history's rows that have an app. Null if none has."""
     examples = _with_features(with_known(history, "app"))
     profiles = _app_profiles(examples)
-    by_size = (
+    one_app_per_size = (
         profiles.select("app", "prior", F.posexplode("likelihoods").alias("size_class", "likelihood"))
         .groupBy("size_class")
         .agg(_best(F.col("prior") * F.col("likelihood")).alias("by_size"))
     )
     unscored = _with_features(events)
-    scored = look_up(unscored, by_size, ["size_class"])
+    scored = unscored.join(F.broadcast(one_app_per_size), "size_class", "left")
     for name, keys in {"by_place": ["antenna_id", "day_part"], "by_user": ["id"]}.items():
         scored = look_up(scored, _best_apps(examples, unscored, profiles, keys, name), [*keys, "size_class"])
     winner = F.greatest(F.coalesce("by_user", "by_place"), "by_size")

@@ -5,35 +5,51 @@ work inside each block in parallel, and settle what crosses blocks from a row or
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import MINUTE, SECOND, slot
+
+# A tick holds at most 20,000 different timestamps, however dense a burst of events is.
+TICK = SECOND / 50
+
+
+def time_blocks(time: str) -> list[Column]:
+    """Blocks for an order by time: ticks, within stretches of 30,000 ticks."""
+    return [slot(time, TICK), slot(time, 10 * MINUTE)]
+
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], block: Column | None, carried: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], carried: Sequence[str], blocks: Sequence[Column] = ()
 ) -> DataFrame:
     """Adds ``previous`` and ``following``: the carried columns of the key's adjacent rows, as structs.
 
-    ``block`` must never fall along the order, and rows must then be unique in ``keys`` and
-    ``order_by``. If no key has many rows, pass no block and save a shuffle.
+    ``blocks`` cut the order ever more coarsely, and only the first and last row of a block go on to
+    the next level. Rows must then be unique in ``keys`` and ``order_by``. Without blocks, each key's
+    rows are sorted in one task.
     """
     row = F.struct(*carried)
-    in_block = Window.partitionBy(*keys, F.lit(block)).orderBy(*order_by)
-    linked = rows.withColumns({"previous": F.lag(row).over(in_block), "following": F.lead(row).over(in_block)})
-    if block is None:
-        return linked
-
     at_edge = F.col("previous").isNull() | F.col("following").isNull()
-    along_edges = Window.partitionBy(*keys).orderBy(*order_by)
-    edges = linked.where(at_edge).withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(row).over(along_edges)),
-            "following": F.coalesce("following", F.lead(row).over(along_edges)),
-        }
-    )
-    return linked.where(~at_edge).unionByName(edges)
+    edges = rows.withColumns({"previous": F.lit(None), "following": F.lit(None)})
+
+    def linked_within(*block: Column) -> DataFrame:
+        window = Window.partitionBy(*keys, *block).orderBy(*order_by)
+        return edges.withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(row).over(window)),
+                "following": F.coalesce("following", F.lead(row).over(window)),
+            }
+        )
+
+    settled = []
+    for block in blocks:
+        linked = linked_within(block)
+        settled.append(linked.where(~at_edge))
+        edges = linked.where(at_edge)
+    return reduce(DataFrame.unionByName, settled, linked_within())
 
 
 class Fold(NamedTuple):
@@ -51,25 +67,29 @@ MIN = Fold(F.min, F.least)
 Folds = Mapping[str, tuple[Fold, str]]
 
 
-def fold_preceding(rows: DataFrame, position: Column, block: Column, folds: Folds) -> DataFrame:
-    """Adds, under each name in ``folds``, a fold of a column over all rows at a lower position.
+def fold_preceding(
+    rows: DataFrame, position: Column, block: Column, folds: Folds, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Adds, under each name in ``folds``, a fold of a column over the key's rows at a lower position.
 
-    Positions must be unique and not null. ``block`` must never fall as the position rises, and must
-    take a bounded number of values, because one task orders one summary row per block.
+    Positions must be unique within a key, and neither may be null. ``block`` must never fall as the
+    position rises, and must take a bounded number of values, as one task orders a key's blocks.
+    The rows are read twice, so they should be materialized.
     """
     rows = rows.withColumn("block", block)
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = earlier.partitionBy(*keys).orderBy("block")
+    earlier_rows = earlier.partitionBy(*keys, "block").orderBy(position)
     openings = (
-        rows.groupBy("block")
+        rows.groupBy(*keys, "block")
         .agg(*(fold.aggregate(source).alias(name) for name, (fold, source) in folds.items()))
         .withColumns({name: fold.aggregate(name).over(earlier_blocks) for name, (fold, _) in folds.items()})
     )
-    earlier_rows = Window.partitionBy("block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     folded = {
         name: fold.combine(F.col(name), fold.aggregate(source).over(earlier_rows))
         for name, (fold, source) in folds.items()
     }
-    return rows.join(openings, "block").withColumns(folded).drop("block")
+    return rows.join(openings, [*keys, "block"]).withColumns(folded).drop("block")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], count: int) -> DataFrame:

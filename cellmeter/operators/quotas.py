@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from cellmeter.functions.clock import HOUR, MINUTE, floor_time, slot
 from cellmeter.operators.events import with_hour_start, with_known
 from cellmeter.operators.joins import look_up
+from cellmeter.operators.ordering import SUM, TICK, fold_preceding
 from cellmeter.schemas import PERIOD_LABEL
+from cellmeter.session import materialize
 
 USER_HOUR = ["id", "hour_start"]
 
+_USER_SPAN = [*USER_HOUR, "span"]
 _SEARCH_SPAN = 5 * MINUTE
 
 
@@ -54,8 +57,24 @@ def first_crossings(charges: DataFrame, quotas: DataFrame) -> DataFrame:
     Sums per short span show in which spans the first crossing can lie, and only those are put in order.
     """
     charges = charges.withColumn("span", slot("moment", _SEARCH_SPAN))
-    user_span = [*USER_HOUR, "span"]
-    spans = charges.groupBy(*user_span).agg(
+    candidates = _candidate_spans(charges, quotas)
+    steps = materialize(
+        look_up(charges, candidates, _USER_SPAN, "inner")
+        .groupBy(*candidates.columns, "moment")
+        .agg(F.sum("bytes").alias("bytes"))
+    )
+    return (
+        fold_preceding(steps, F.col("moment"), slot("moment", TICK), {"earlier": (SUM, "bytes")}, _USER_SPAN)
+        .withColumn("usage", F.col("opening") + F.col("earlier") + F.col("bytes"))
+        .where(F.col("usage") > F.col("quota"))
+        .groupBy(*USER_HOUR, "quota", "hour_total")
+        .agg(F.min("moment").alias("moment"), F.min_by("usage", "moment").alias("usage"))
+    )
+
+
+def _candidate_spans(charges: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The spans whose positive charges would take the ``opening`` usage over quota, up to the first that ends over."""
+    spans = charges.groupBy(*_USER_SPAN).agg(
         F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise")
     )
 
@@ -70,7 +89,7 @@ def first_crossings(charges: DataFrame, quotas: DataFrame) -> DataFrame:
     }
     before_charges = F.col("hour_total") - F.col("charged")
     ends_above = F.when(F.col("closing") > F.col("quota"), F.col("span"))
-    candidates = (
+    return (
         spans.join(quotas, "id")
         .withColumns(hour_figures)
         .where(is_charge & (before_charges + F.col("hour_rise") > F.col("quota")))
@@ -79,16 +98,5 @@ def first_crossings(charges: DataFrame, quotas: DataFrame) -> DataFrame:
         .where(F.col("opening") + F.col("rise") > F.col("quota"))
         .withColumn("first_above", F.min(ends_above).over(so_far))
         .where(F.coalesce("first_above", "span") == F.col("span"))
-        .select(*user_span, "quota", "opening", "hour_total")
-    )
-
-    within_span = Window.partitionBy(*user_span).orderBy("moment")
-    return (
-        look_up(charges, candidates, user_span, "inner")
-        .groupBy(*candidates.columns, "moment")
-        .agg(F.sum("bytes").alias("bytes"))
-        .withColumn("usage", F.col("opening") + F.sum("bytes").over(within_span))
-        .where(F.col("usage") > F.col("quota"))
-        .groupBy(*USER_HOUR, "quota", "hour_total")
-        .agg(F.min("moment").alias("moment"), F.min_by("usage", "moment").alias("usage"))
+        .select(*_USER_SPAN, "quota", "opening", "hour_total")
     )

@@ -7,10 +7,10 @@ the greatest ``changed_at`` counts, and on a tie the one logged last. Changes wi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, slot
 from cellmeter.operators.events import with_known
-from cellmeter.operators.ordering import with_neighbours
+from cellmeter.operators.ordering import time_blocks, with_neighbours
 from cellmeter.operators.quotas import user_quotas
+from cellmeter.session import materialize
 
 
 def change_order() -> Column:
@@ -46,7 +46,7 @@ def quota_periods(users: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
     def linked(states: DataFrame, carried: str) -> DataFrame:
-        return with_neighbours(states, ["id"], ["valid_from"], slot("valid_from", HOUR), [carried])
+        return with_neighbours(materialize(states), ["id"], ["valid_from"], [carried], time_blocks("valid_from"))
 
     states = linked(initial.unionByName(changes, allowMissingColumns=True), "state")
     turns = states.where(~F.col("state").eqNullSafe(F.col("previous.state"))).select("id", "valid_from", "state")

@@ -91,7 +91,7 @@ def erase_accounts(history: PartitionedTable, accounts: DataFrame) -> int:
 
 
 def _workspace_with_history(tables: Tables) -> Workspace:
-    workspace = Workspace.fresh(tables.spark)
+    workspace = Workspace.fresh(tables, "usage_archive")
     workspace.history.append(tables.usage_archive)
     return workspace
 

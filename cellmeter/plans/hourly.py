@@ -72,7 +72,7 @@ def _rows_of_hours(archive: DataFrame, hours: Hours) -> DataFrame:
 
 
 def _provisioned_store(tables: Tables) -> ServingStore:
-    store = Workspace.fresh(tables.spark).store
+    store = Workspace.fresh(tables, "usage_archive").store
     provision(store, tables.user_metadata)
     return store
 
@@ -107,7 +107,7 @@ def hourly_backfill_resume(
 def hourly_rerun_upsert(spark: SparkSession, data_dir: str, reruns: int = 2) -> DataFrame:
     """Serves the archive's hourly totals, corrects the hours that the newer events touch, and returns them all."""
     tables = Tables(spark, data_dir)
-    store = Workspace.fresh(spark).store
+    store = Workspace.fresh(tables, "usage_archive").store
     store.create(HOURLY_METRICS)
     store.append(HOURLY_METRICS, totals_per_hour(tables.usage_archive))
     for _ in range(reruns):

@@ -1,6 +1,5 @@
 """All stages in one bounded run: provision, drain the message stream, report on an hour."""
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from cellmeter.plans.hourly import run_hour
 from cellmeter.plans.provisioning import provision
 from cellmeter.serving.tables import QUOTA_REPORT
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import watch, workspace_for
+from cellmeter.streaming.runs import watch
 from cellmeter.streaming.usage import start_usage_job
 from cellmeter.workspace import Workspace
 
@@ -20,7 +19,7 @@ def run_all_stages(messages: DataFrame, users: DataFrame, workspace: Workspace,
     If a stream fails, its error is raised and nothing is reported from the incomplete archive.
     """
     provision(workspace.store, users)
-    watch(start_usage_job(messages, replace(workspace, trigger={"availableNow": True})))
+    watch(start_usage_job(messages, workspace.draining()))
     run_hour(workspace.archive.read(), workspace.store, run_time)
 
 
@@ -29,6 +28,6 @@ def ingest_and_report(
 ) -> DataFrame:
     """Runs all stages on the stored messages and users, and returns the quota report."""
     tables = Tables(spark, data_dir)
-    workspace = workspace_for(tables, "device_messages")
+    workspace = Workspace.fresh(tables, "device_messages")
     run_all_stages(tables.stream("device_messages"), tables.user_metadata, workspace, run_time)
     return workspace.store.read(QUOTA_REPORT)

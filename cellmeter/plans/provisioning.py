@@ -20,8 +20,8 @@ def provision(store: ServingStore, users: DataFrame) -> bool:
 
 def provision_user_dimension(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Provisions an empty store ``runs`` times and returns its user table, which holds the users once."""
-    store = Workspace.fresh(spark).store
-    users = Tables(spark, data_dir).user_metadata
+    tables = Tables(spark, data_dir)
+    store = Workspace.fresh(tables, "user_metadata").store
     for _ in range(runs):
-        provision(store, users)
+        provision(store, tables.user_metadata)
     return store.read(USERS)

@@ -7,7 +7,7 @@ from cellmeter.operators.users import change_order, latest_changes, quota_period
 from cellmeter.plans.provisioning import provision
 from cellmeter.serving.store import ServingStore
 from cellmeter.serving.tables import USER_VERSIONS, USERS
-from cellmeter.session import materialize
+from cellmeter.session import materialize, new_folder
 from cellmeter.sources.tables import Tables
 from cellmeter.workspace import Workspace
 
@@ -30,7 +30,7 @@ def apply_user_changes(store: ServingStore, updates: DataFrame) -> None:
 def user_dimension_merge(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Loads the stored users, applies the change feed in log order, and returns the user table."""
     tables = Tables(spark, data_dir)
-    store = Workspace.fresh(spark).store
+    store = Workspace.fresh(tables, "user_metadata").store
     provision(store, tables.user_metadata)
 
     first, last = tables.user_updates.agg(F.min("update_id"), F.max("update_id")).first()
@@ -46,6 +46,6 @@ def user_quota_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each user's quotas as dated periods, by which past hours can be judged, and returns the table."""
     tables = Tables(spark, data_dir)
     periods = quota_periods(tables.user_metadata, tables.user_updates)
-    path = Workspace.fresh(spark).path("quota_history")
+    path = f"{new_folder(spark)}/quota_history"
     periods.write.parquet(path)
     return spark.read.schema(periods.schema).parquet(path)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cellmeter.operators.events import decode_events
 from cellmeter.schemas import EVENT_FIELDS
+from cellmeter.session import new_folder
 from cellmeter.sources.tables import Tables
-from cellmeter.workspace import Workspace
 
 
 def rejection_reason() -> Column:
@@ -36,5 +36,5 @@ def sort_out_messages(messages: DataFrame, path: str) -> tuple[DataFrame, DataFr
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates the stored messages and lists the rejected ones, each with its reason."""
-    _, quarantine = sort_out_messages(Tables(spark, data_dir).device_messages, Workspace.fresh(spark).path("checked"))
+    _, quarantine = sort_out_messages(Tables(spark, data_dir).device_messages, new_folder(spark))
     return quarantine.select("partition_id", "msg_offset", "reason")

@@ -10,9 +10,8 @@ from cellmeter.functions.numbers import ceil_div
 from cellmeter.functions.sketches import distinct_sketch
 from cellmeter.operators.events import with_hour_start, with_known
 from cellmeter.operators.ordering import top_rows
-from cellmeter.session import materialize
+from cellmeter.session import materialize, new_folder
 from cellmeter.sources.tables import Tables
-from cellmeter.workspace import Workspace
 
 QUANTILE_PERCENTS = (50, 95, 99)
 QUANTILE_ACCURACY = 2000
@@ -102,7 +101,7 @@ def audience_overlaps(archive: DataFrame) -> DataFrame:
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores a summary per antenna and day, and estimates distinct users for every scope from those."""
     summaries = antenna_day_summaries(Tables(spark, data_dir).usage_archive)
-    path = Workspace.fresh(spark).path("antenna_day_users")
+    path = f"{new_folder(spark)}/antenna_day_users"
     summaries.write.parquet(path)
     return active_users_per_scope(spark.read.schema(summaries.schema).parquet(path))
 

@@ -13,7 +13,7 @@ from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 
 _BLOCK_BITS = 10
-_REGION_BITS = 16
+_REGION_BITS = 18
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     stretches = singles.unionByName(blocks.where(~F.col("has_hole")).select(*singles.columns))
 
     region = F.shiftright("first", _REGION_BITS)
-    linked = with_neighbours(stretches, ["partition_id"], ["first"], region, ["first", "first_at"])
+    linked = with_neighbours(stretches, ["partition_id"], ["first"], ["first", "first_at"], [region])
     return linked.where(F.col("following.first") - 1 > F.col("last")).select(
         "partition_id",
         (F.col("last") + 1).alias("first_missing"),

@@ -7,12 +7,12 @@ ten minutes apart, are a handover. Only events with a user, an antenna and a tim
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, micros, micros_between, slot
+from cellmeter.functions.clock import MINUTE, micros, micros_between
 from cellmeter.functions.numbers import total
 from cellmeter.operators.events import with_known
 from cellmeter.operators.graph import connected_components, nearest_origins, page_rank
 from cellmeter.operators.joins import hot_keys, split_hot
-from cellmeter.operators.ordering import with_neighbours
+from cellmeter.operators.ordering import time_blocks, with_neighbours
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 
@@ -34,7 +34,7 @@ def handovers(events: DataFrame) -> DataFrame:
     """One row per handover: ``id, source, target``, and ``bounced`` if the very next event goes back.
 
     Most users' events are simply sorted. Those of the few users with a large share of all events are
-    sorted minute by minute, after events at one time and antenna have been folded into one row. A
+    sorted in short blocks, after events at one time and antenna have been folded into one row. A
     handover into such a repeated row can't bounce, since the next event is its copy.
     """
 
@@ -44,8 +44,8 @@ def handovers(events: DataFrame) -> DataFrame:
     sightings = _located(events).select("id", *_SIGHTING)
     of_busy_users, of_others = split_hot(sightings, ["id"], hot_keys(events, ["id"]))
     folded = of_busy_users.groupBy(*sightings.columns).agg((F.count("*") > 1).alias("repeated"))
-    linked = with_neighbours(folded, ["id"], _SIGHTING, slot("timestamp", MINUTE), _SIGHTING).unionByName(
-        with_neighbours(of_others, ["id"], _SIGHTING, None, _SIGHTING).withColumn("repeated", F.lit(False))
+    linked = with_neighbours(folded, ["id"], _SIGHTING, _SIGHTING, time_blocks("timestamp")).unionByName(
+        with_neighbours(of_others, ["id"], _SIGHTING, _SIGHTING).withColumn("repeated", F.lit(False))
     )
     source = F.col("previous.antenna_id")
     goes_back = ~F.col("repeated") & source.eqNullSafe(F.col("following.antenna_id")) & close_in_time("following")

@@ -101,6 +101,7 @@ def archive_hour_scan(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 3, 6, 19, tzinfo=UTC)
 ) -> DataFrame:
     """Archives all stored events by hour, and reads one hour back from its own folder."""
-    archive = Workspace.fresh(spark).history
-    archive.append(calendar_partitions(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    archive = Workspace.fresh(tables, "usage_events").history
+    archive.append(to_archive_rows(tables.usage_events))
     return hour_slice(archive.read(), moment)

@@ -15,10 +15,14 @@ def schema_of(**columns: str) -> StructType:
 
 TRAFFIC_FIELDS = {"id": "string", "antenna_id": "string", "bytes": "long", "app": "string"}
 EVENT_FIELDS = {"timestamp": "timestamp", **TRAFFIC_FIELDS}
+USER_FIELDS = {"id": "string", "name": "string", "email": "string", "quota": "long"}
 CALENDAR = ("year", "month", "day", "hour")
 
 MESSAGE = schema_of(partition_id="long", msg_offset="long", received_at="timestamp", value="binary")
+RECEIVED_EVENT = schema_of(**EVENT_FIELDS, received_at="timestamp")
 ARCHIVE = schema_of(**TRAFFIC_FIELDS, **dict.fromkeys(CALENDAR, "integer"))
+USER = schema_of(**USER_FIELDS)
+USER_UPDATE = schema_of(update_id="long", changed_at="timestamp", is_deleted="boolean", **USER_FIELDS)
 
 # Metrics are kept in long form: ``type`` names the dimension and ``id`` holds its value.
 METRIC = schema_of(timestamp="timestamp", id="string", value="long", type="string")

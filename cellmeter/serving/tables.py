@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
-from cellmeter.schemas import EVENT_FIELDS, METRIC, schema_of
+from cellmeter.schemas import EVENT_FIELDS, METRIC, RECEIVED_EVENT, USER, schema_of
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class ServingTable:
 
 _METRIC_KEY = ("timestamp", "type", "id")
 
-USERS = ServingTable("user_metadata", schema_of(id="string", name="string", email="string", quota="long"), ("id",))
+USERS = ServingTable("user_metadata", USER, ("id",))
 WINDOW_METRICS = ServingTable("window_metrics", METRIC, _METRIC_KEY, "timestamp")
 HOURLY_METRICS = ServingTable("hourly_metrics", METRIC, _METRIC_KEY, "timestamp", period="hour")
 QUOTA_REPORT = ServingTable(
@@ -56,9 +56,7 @@ QUOTA_ALERTS = ServingTable(
     ("id", "hour_start"),
     "hour_start",
 )
-CLEAN_EVENTS = ServingTable(
-    "clean_events", schema_of(**EVENT_FIELDS, received_at="timestamp"), tuple(EVENT_FIELDS), "timestamp"
-)
+CLEAN_EVENTS = ServingTable("clean_events", RECEIVED_EVENT, tuple(EVENT_FIELDS), "timestamp")
 LATE_EVENTS = ServingTable(
     "late_events",
     schema_of(**EVENT_FIELDS, received_at="timestamp", window_start="timestamp", batch_id="long"),

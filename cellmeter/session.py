@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints that a stream running for months no longer uses.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

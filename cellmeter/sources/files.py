@@ -2,12 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Folder:
     """A path on the file system that its scheme names: HDFS, an object store or local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, _HADOOP_PATH)
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -15,6 +17,9 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def create(self) -> None:
         """Makes the folder and its parents, if they are absent."""
         self._system.mkdirs(self._path)

@@ -20,8 +20,26 @@ Partition = tuple[int | None, ...]
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
 
-# Opening a file costs more than writing a small one, so even a small write to many folders uses all cores.
-PARALLEL_FOLDER_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Spark starts a job to list more folders than this.
+_MAX_LISTED_FOLDERS = 32
+
+_LEAST_TASK_BYTES = 2 << 20
+_USUAL_TASK_BYTES = 64 << 20
+
+
+def write_settings(spark: SparkSession, stored_bytes: int | None = None) -> dict[str, str]:
+    """Settings under which a modest write to many folders still uses all cores.
+
+    Opening a file costs more than filling a small one, so small tasks are not merged. And if the
+    rows are too few to give each core a task of the usual size, a busy folder is split sooner.
+    """
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    if stored_bytes is not None:
+        # Rows take about twice as much in a shuffle as in Parquet, or more.
+        per_core = 2 * stored_bytes // spark.sparkContext.defaultParallelism
+        if per_core < _USUAL_TASK_BYTES:
+            settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(per_core, _LEAST_TASK_BYTES))
+    return settings
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str] = CALENDAR) -> list[Partition]:
@@ -58,6 +76,7 @@ class PartitionedTable:
 
     Every change goes through Spark's writer, which commits the output of successful tasks only.
     With a ``time_column``, the rows of a folder are written hour by hour, in parallel.
+    ``expected_bytes`` is about how much one write stores, if that is known.
     """
 
     spark: SparkSession
@@ -65,15 +84,19 @@ class PartitionedTable:
     schema: StructType = ARCHIVE
     partition_by: tuple[str, ...] = CALENDAR
     time_column: str | None = None
+    expected_bytes: int | None = None
 
     def create(self) -> None:
         """Makes the table, without rows, if it is absent."""
         Folder(self.spark, self.path).create()
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        return rows if partitions is None else rows.where(in_partitions(partitions, self.partition_by))
+        """All rows, or those of the given partitions, without listing the files of the whole table."""
+        reader = self.spark.read.schema(self.schema)
+        if partitions is None:
+            return reader.parquet(self.path)
+        rows = reader.option("basePath", self.path).parquet(*self._folders_around(partitions))
+        return rows.where(in_partitions(partitions, self.partition_by))
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder."""
@@ -122,21 +145,35 @@ class PartitionedTable:
         )
         try:
             for prefix in prefixes:
-                spelled = (_NULL_FOLDER if value is None else f"{value:d}" for value in prefix)
-                fixed = [f"`{column}` = '{value}'" for column, value in zip(self.partition_by, spelled, strict=False)]
+                fixed = [f"`{column}` = '{value}'" for column, value in self._spelled(prefix)]
                 free = [f"`{column}`" for column in self.partition_by[len(fixed) :]]
                 nothing = f"SELECT {', '.join(['NULL'] * (len(values) + len(free)))} WHERE false"
                 self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({', '.join(fixed + free)}) {nothing}")
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
+    def _spelled(self, prefix: Partition) -> list[tuple[str, str]]:
+        """The leading partition columns and their values, as folder names have them."""
+        values = (_NULL_FOLDER if value is None else f"{value:d}" for value in prefix)
+        return list(zip(self.partition_by, values, strict=False))
+
+    def _folders_around(self, partitions: Collection[Partition]) -> list[str]:
+        """The few deepest folders that hold the partitions. A stream's table is known only through its log."""
+        if Folder(self.spark, f"{self.path}/{_SINK_LOG}").exists():
+            return [self.path]
+        prefixes = set(partitions)
+        while len(prefixes) > _MAX_LISTED_FOLDERS:
+            prefixes = {prefix[:-1] for prefix in prefixes}
+        paths = ("/".join([self.path, *map("=".join, self._spelled(prefix))]) for prefix in prefixes)
+        return [path for path in paths if Folder(self.spark, path).exists()] or [self.path]
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names)
         if self.time_column:
             gathered = by_folder(rows.withColumn("lot", slot(self.time_column, HOUR)), ["lot"]).drop("lot")
         else:
             gathered = by_folder(rows, self.partition_by)
-        with overridden(rows.sparkSession, PARALLEL_FOLDER_WRITES):
+        with overridden(rows.sparkSession, write_settings(self.spark, self.expected_bytes)):
             gathered.write.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
 
     def _require_own_layout(self) -> None:
@@ -149,7 +186,7 @@ class PartitionedTable:
             raise ValueError(f"{self.path} is not a table divided by {self.partition_by[0]}: it holds {foreign[0]}")
 
 
-def by_folder(rows: DataFrame, columns: Sequence[str] = CALENDAR) -> DataFrame:
+def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gathers each folder's rows so that it gets few files. Spark splits a large folder over many tasks."""
     return rows.hint("rebalance", *columns)
 

@@ -7,6 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cellmeter.schemas import ARCHIVE, MESSAGE, RECEIVED_EVENT, USER, USER_UPDATE
+
+SCHEMAS = {
+    "device_messages": MESSAGE,
+    "usage_events": RECEIVED_EVENT,
+    "usage_archive": ARCHIVE,
+    "user_metadata": USER,
+    "user_updates": USER_UPDATE,
+}
+
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Streams one Parquet file, or a folder along with the files that are added to it."""
@@ -26,33 +36,33 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream that takes in all of it as one backlog, without a copy."""
-        return stream_parquet(self.spark, self.path(name), self.read(name).schema)
+        return stream_parquet(self.spark, self.path(name), SCHEMAS[name])
 
     @cached_property
     def device_messages(self) -> DataFrame:
-        """The raw topic: ``partition_id, msg_offset, received_at, value``."""
+        """The raw topic, as the broker received it."""
         return self.read("device_messages")
 
     @cached_property
     def usage_events(self) -> DataFrame:
-        """Decoded events: ``timestamp, id, antenna_id, bytes, app, received_at``."""
+        """Decoded events, with the time at which each arrived."""
         return self.read("usage_events")
 
     @cached_property
     def usage_archive(self) -> DataFrame:
-        """Archived events: ``id, antenna_id, bytes, app, year, month, day, hour``."""
+        """Older events, with their calendar hour in place of their timestamp."""
         return self.read("usage_archive")
 
     @cached_property
     def user_metadata(self) -> DataFrame:
-        """The user dimension, which has no key: ``id, name, email, quota`` (bytes per hour)."""
+        """The user dimension before any update. It has no key, and quotas are in bytes per hour."""
         return self.read("user_metadata")
 
     @cached_property
     def user_updates(self) -> DataFrame:
-        """Changes to the users: ``update_id, changed_at, is_deleted, id, name, email, quota``."""
+        """The change feed of the user dimension."""
         return self.read("user_updates")

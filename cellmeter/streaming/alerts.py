@@ -8,8 +8,8 @@ from cellmeter.plans.provisioning import provision
 from cellmeter.serving.tables import QUOTA_ALERTS, USERS
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import Queries, replay_table, start_query
-from cellmeter.streaming.sinks import batch_writer
+from cellmeter.streaming.runs import Queries, replay_table
+from cellmeter.streaming.sinks import handle_batches
 from cellmeter.workspace import Workspace
 
 
@@ -29,8 +29,8 @@ def start_quota_alerts(events: DataFrame, workspace: Workspace) -> Queries:
         crossings = first_crossings(materialize(batch), user_quotas(store.read(USERS)))
         store.append_missing(QUOTA_ALERTS, crossings.withColumnRenamed("moment", "alerted_at"))
 
-    writer = batch_writer(charges.unionByName(sums, allowMissingColumns=True), "update", raise_alerts)
-    return [start_query(workspace, "quota_alerts", writer)]
+    charges_and_sums = charges.unionByName(sums, allowMissingColumns=True)
+    return [handle_batches(charges_and_sums, "update", raise_alerts, workspace, "quota_alerts")]
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from cellmeter.serving.tables import CLEAN_EVENTS
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import Queries, replay_table, start_query
-from cellmeter.streaming.sinks import batch_writer
+from cellmeter.streaming.runs import Queries, replay_table
+from cellmeter.streaming.sinks import handle_batches
 from cellmeter.workspace import Workspace
 
 
@@ -22,7 +22,7 @@ def start_clean_events(events: DataFrame, workspace: Workspace) -> Queries:
         distinct = batch.groupBy(*CLEAN_EVENTS.key).agg(F.min("received_at").alias("received_at"))
         workspace.store.append_missing(CLEAN_EVENTS, distinct)
 
-    return [start_query(workspace, "clean_events", batch_writer(events, "append", store_unseen))]
+    return [handle_batches(events, "append", store_unseen, workspace, "clean_events")]
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

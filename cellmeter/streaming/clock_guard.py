@@ -16,8 +16,8 @@ from cellmeter.schemas import BY_ANTENNA
 from cellmeter.serving.tables import WINDOW_METRICS
 from cellmeter.sources.replay import split_at
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import Queries, replay_table, start_query, starting
-from cellmeter.streaming.sinks import append_stream
+from cellmeter.streaming.runs import Queries, replay_table, starting
+from cellmeter.streaming.sinks import append_stream, file_stream
 from cellmeter.workspace import Workspace
 
 MAX_CLOCK_LEAD = 5 * MINUTE
@@ -36,10 +36,9 @@ def start_guarded_totals(messages: DataFrame, workspace: Workspace, max_lead: ti
 
     reason = F.when(F.col("timestamp").isNull(), "no_timestamp").otherwise("clock_ahead")
     rejected = events.where(~has_credible_time(max_lead)).select(*messages.columns, reason.alias("reason"))
-    quarantine = rejected.writeStream.format("parquet").option("path", workspace.path(CLOCK_QUARANTINE))
     with starting() as queries:
         queries.append(append_stream(totals, WINDOW_METRICS, workspace, "guarded_totals"))
-        queries.append(start_query(workspace, CLOCK_QUARANTINE, quarantine))
+        queries.append(file_stream(rejected, workspace, CLOCK_QUARANTINE))
     return queries
 
 

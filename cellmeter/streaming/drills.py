@@ -15,7 +15,7 @@ from cellmeter.serving.parquet import ParquetStore
 from cellmeter.serving.tables import WINDOW_METRICS, ServingTable
 from cellmeter.sources.replay import Replay, by_date, split_at
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import Job, running, workspace_for
+from cellmeter.streaming.runs import Job, running
 from cellmeter.streaming.usage import start_archive, start_window_totals
 from cellmeter.workspace import Workspace
 
@@ -38,7 +38,7 @@ class _FailsAfterStoring(ParquetStore):
 
 def _run_across_stop(job: Job, tables: Tables, stop_at: datetime) -> Workspace:
     """Runs a job on the events received before a moment, stops it, and resumes it on the rest."""
-    workspace = workspace_for(tables, "device_messages")
+    workspace = Workspace.fresh(tables, "device_messages")
     replay = Replay(tables.device_messages, split_at(stop_at), workspace.path("replay"))
     for delivery in (0, 1):
         with running(job(decode_events(replay.stream()), workspace)) as queries:
@@ -59,7 +59,7 @@ def stream_usage_restart(spark: SparkSession, data_dir: str, stop_at: datetime =
 def stream_sink_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serves 5-minute app totals day by day, through a failure between storing rows and recording that."""
     tables = Tables(spark, data_dir)
-    workspace = workspace_for(tables, "usage_events")
+    workspace = Workspace.fresh(tables, "usage_events")
     replay = Replay(tables.usage_events.drop("id", "antenna_id"), by_date(), workspace.path("replay"))
 
     def run(in_workspace: Workspace) -> None:

@@ -15,8 +15,8 @@ from cellmeter.schemas import BY_APP, WINDOW_LABEL, Dimensions, schema_of
 from cellmeter.serving.tables import LATE_EVENTS, WINDOW_METRICS
 from cellmeter.sources.replay import by_date
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import Queries, checkpoint_of, replay_table, start_query
-from cellmeter.streaming.sinks import AppendOnce, batch_writer
+from cellmeter.streaming.runs import Queries, replay_table
+from cellmeter.streaming.sinks import AppendOnce, checkpoint_of, handle_batches
 from cellmeter.workspace import Workspace
 
 _NAME = "late_capture"
@@ -63,7 +63,7 @@ class _LateCapture:
 
 def start_late_capture(events: DataFrame, workspace: Workspace, dimensions: Dimensions = BY_APP) -> Queries:
     """Counts each event with a timestamp either in its window's total or in the late table, never both."""
-    return [start_query(workspace, _NAME, batch_writer(events, "append", _LateCapture(workspace, dimensions)))]
+    return [handle_batches(events, "append", _LateCapture(workspace, dimensions), workspace, _NAME)]
 
 
 def stream_late_event_capture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,19 @@
-"""Starting, watching and stopping streams, and running a streaming job over a stored table."""
+"""Watching and stopping the streams of a job, and running a job over a stored table."""
 
-import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter.session import SHUFFLE_PARTITIONS, overridden
-from cellmeter.sources.files import Folder
 from cellmeter.sources.replay import Replay, in_equal_spans
 from cellmeter.sources.tables import Tables
 from cellmeter.workspace import Workspace
 
 Queries = list[StreamingQuery]
-Job = Callable[[DataFrame, Workspace], Queries]
-
-# State grows with the users, so unless the session says otherwise it is kept off the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_LEAST_BYTES_PER_STATE_PARTITION = 1 << 20
-
-
-def start_query(
-    workspace: Workspace, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-) -> StreamingQuery:
-    """Starts a stream, or resumes the one that ran under this name in the workspace before."""
-    conf = workspace.spark.conf
-    chosen = {key: conf.get(key, default) for key, default in _STATE_DEFAULTS.items()} | dict(settings or {})
-    if workspace.state_partitions:
-        chosen[SHUFFLE_PARTITIONS] = str(workspace.state_partitions)
-    if workspace.trigger:
-        writer = writer.trigger(**workspace.trigger)
-    with overridden(workspace.spark, chosen):
-        return writer.option("checkpointLocation", checkpoint_of(workspace, name)).start()
-
 
-def checkpoint_of(workspace: Workspace, name: str) -> str:
-    """Where the stream of this name keeps its progress."""
-    return workspace.path(f"checkpoints/{name}")
+# A streaming job starts its queries on a stream, and keeps its tables and progress in a workspace.
+Job = Callable[[DataFrame, Workspace], Queries]
 
 
 @contextmanager
@@ -79,26 +49,16 @@ def watch(queries: Queries) -> None:
             active = [query for query in active if not query.awaitTermination(1)]
 
 
-def workspace_for(tables: Tables, name: str, **streaming) -> Workspace:
-    """A fresh workspace with no more state partitions than a table can fill.
-
-    Adaptive execution can't merge the partitions of a stateful stream, and each costs a commit per batch.
-    """
-    useful = 1 + math.ceil(Folder(tables.spark, tables.path(name)).size() / _LEAST_BYTES_PER_STATE_PARTITION)
-    partitions = min(useful, int(tables.spark.conf.get(SHUFFLE_PARTITIONS)))
-    return Workspace.fresh(tables.spark, state_partitions=partitions, **streaming)
-
-
 def drain_table(job: Job, tables: Tables, name: str) -> Workspace:
     """Runs a job in a fresh workspace over a table, as one backlog in which no event is late."""
-    workspace = workspace_for(tables, name, trigger={"availableNow": True})
+    workspace = Workspace.fresh(tables, name).draining()
     watch(job(tables.stream(name), workspace))
     return workspace
 
 
 def replay_table(job: Job, tables: Tables, name: str, deliveries: Column | int) -> Workspace:
     """Runs a job in a fresh workspace over a table, given each row's delivery or the number of deliveries."""
-    workspace = workspace_for(tables, name)
+    workspace = Workspace.fresh(tables, name)
     rows = tables.read(name)
     delivery = in_equal_spans(rows, deliveries) if isinstance(deliveries, int) else deliveries
     replay = Replay(rows, delivery, workspace.path("replay"))

@@ -1,33 +1,33 @@
-"""Delivering micro-batches to serving tables exactly once.
+"""Starts streams that deliver to files or serving tables exactly once.
 
-A stream that fails after storing a batch and before recording it delivers that batch again when it
-is restarted. Both sinks here make the second delivery harmless.
+A stream is known by its name within a workspace, and starting it again resumes it. If it failed
+after storing a batch and before recording that, it delivers the batch again. Every sink here makes
+the second delivery harmless.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cellmeter.serving.store import ServingStore
 from cellmeter.serving.tables import ServingTable
-from cellmeter.session import overridden
-from cellmeter.streaming.runs import start_query
+from cellmeter.session import SHUFFLE_PARTITIONS, overridden
+from cellmeter.sources.partitioned import by_folder, write_settings
 from cellmeter.workspace import Workspace
 
+Settings = Mapping[str, str]
 
-def batch_writer(rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hands each micro-batch and its number to a function that runs with adaptive execution.
-
-    Spark turns that off for a stateful stream. But the batch is planned by the time it is handed
-    over, and what is done with it needs skewed joins split and files sized like any batch job.
-    """
-
-    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(batch, batch_id)
-
-    return rows.writeStream.outputMode(mode).foreachBatch(handle_adaptively)
+# State grows with the users, so unless the session says otherwise it is kept off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_BYTES_WORTH_A_CORE = 1 << 20
+_BYTES_PER_STATE_PARTITION = 32 << 20
 
 
 class AppendOnce:
@@ -51,16 +51,71 @@ class AppendOnce:
 
 
 def append_stream(
-    rows: DataFrame, table: ServingTable, workspace: Workspace, name: str, settings: Mapping[str, str] | None = None
+    rows: DataFrame, table: ServingTable, workspace: Workspace, name: str, settings: Settings | None = None
 ) -> StreamingQuery:
-    """Appends each final row of a stream to a table, once."""
+    """Appends each final row of a stream to a serving table, once."""
     sink = AppendOnce(workspace.store, table)
-    writer = batch_writer(rows, "append", lambda batch, _: sink.write(batch))
-    return start_query(workspace, name, writer, settings)
+    return handle_batches(rows, "append", lambda batch, _: sink.write(batch), workspace, name, settings)
 
 
 def upsert_stream(rows: DataFrame, table: ServingTable, workspace: Workspace, name: str) -> StreamingQuery:
-    """Keeps a table equal to a streaming aggregate by storing the rows that each batch changes."""
+    """Keeps a serving table equal to a streaming aggregate by storing the rows that each batch changes."""
     workspace.store.create(table)
-    writer = batch_writer(rows, "update", lambda batch, _: workspace.store.upsert(table, batch))
-    return start_query(workspace, name, writer)
+    return handle_batches(rows, "update", lambda batch, _: workspace.store.upsert(table, batch), workspace, name)
+
+
+def file_stream(rows: DataFrame, workspace: Workspace, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Appends a stream without state to the workspace's Parquet folder of that name."""
+    gathered = by_folder(rows, partition_by)
+    writer = gathered.writeStream.format("parquet").partitionBy(*partition_by).option("path", workspace.path(name))
+    return _start(writer, workspace, name, {})
+
+
+def handle_batches(
+    rows: DataFrame,
+    mode: str,
+    handle: Callable[[DataFrame, int], None],
+    workspace: Workspace,
+    name: str,
+    settings: Settings | None = None,
+) -> StreamingQuery:
+    """Hands each micro-batch and its number to a function, which must cope with getting one twice.
+
+    Spark runs a stateful stream with fixed partitions. But the batch is planned by the time it is
+    handed over, so the function gets adaptive execution back, to split skewed joins and size files.
+    """
+    as_batch_job = {
+        "spark.sql.adaptive.enabled": "true",
+        SHUFFLE_PARTITIONS: workspace.spark.conf.get(SHUFFLE_PARTITIONS),
+    }
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with overridden(batch.sparkSession, as_batch_job):
+            handle(batch, batch_id)
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_adaptively)
+    return _start(writer, workspace, name, {**_state_settings(workspace), **(settings or {})})
+
+
+def checkpoint_of(workspace: Workspace, name: str) -> str:
+    """Where the stream of this name keeps its progress."""
+    return workspace.path(f"checkpoints/{name}")
+
+
+def _state_settings(workspace: Workspace) -> Settings:
+    """Each state partition costs a commit per batch, so a stored table gets no more of them than it can fill."""
+    spark, size = workspace.spark, workspace.input_bytes
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    if size is not None:
+        busy_cores = min(2 + size // _BYTES_WORTH_A_CORE, spark.sparkContext.defaultParallelism)
+        useful = max(busy_cores, size // _BYTES_PER_STATE_PARTITION)
+        settings[SHUFFLE_PARTITIONS] = str(min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+    return settings
+
+
+def _start(writer: DataStreamWriter, workspace: Workspace, name: str, settings: Settings) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so these hold for it alone."""
+    if workspace.trigger:
+        writer = writer.trigger(**workspace.trigger)
+    with overridden(workspace.spark, {**write_settings(workspace.spark, workspace.input_bytes), **settings}):
+        return writer.option("checkpointLocation", checkpoint_of(workspace, name)).start()

@@ -9,12 +9,11 @@ from cellmeter.operators.events import decode_events, to_archive_rows
 from cellmeter.operators.totals import ALLOWANCE, WINDOW, totals_per_window
 from cellmeter.schemas import ALL_DIMENSIONS, CALENDAR, PERIOD_LABEL, Dimensions
 from cellmeter.serving.tables import HOURLY_METRICS, WINDOW_METRICS
-from cellmeter.sources.partitioned import PARALLEL_FOLDER_WRITES, by_folder
 from cellmeter.sources.replay import by_date
 from cellmeter.sources.tables import Tables
-from cellmeter.streaming.runs import Queries, drain_table, replay_table, start_query, starting
-from cellmeter.streaming.sinks import append_stream
-from cellmeter.workspace import Workspace
+from cellmeter.streaming.runs import Queries, drain_table, replay_table, starting
+from cellmeter.streaming.sinks import append_stream, file_stream
+from cellmeter.workspace import ARCHIVE_FOLDER, Workspace
 
 
 def start_window_totals(
@@ -37,9 +36,7 @@ def start_hourly_totals(events: DataFrame, workspace: Workspace, allowance: time
 
 def start_archive(events: DataFrame, workspace: Workspace, keep_timestamp: bool = False) -> Queries:
     """Appends every event to the archive under its own hour, however late or odd it is."""
-    rows = by_folder(to_archive_rows(events, keep_timestamp))
-    writer = rows.writeStream.format("parquet").partitionBy(*CALENDAR).option("path", workspace.archive.path)
-    return [start_query(workspace, "archive", writer, PARALLEL_FOLDER_WRITES)]
+    return [file_stream(to_archive_rows(events, keep_timestamp), workspace, ARCHIVE_FOLDER, CALENDAR)]
 
 
 def start_usage_job(messages: DataFrame, workspace: Workspace) -> Queries:

@@ -1,7 +1,7 @@
 """Everything that one installation of the jobs stores, and how its streams are run."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 from cellmeter.serving.parquet import ParquetStore
 from cellmeter.serving.store import ServingStore
 from cellmeter.session import new_folder
+from cellmeter.sources.files import Folder
 from cellmeter.sources.partitioned import PartitionedTable
+from cellmeter.sources.tables import Tables
+
+ARCHIVE_FOLDER = "archive"
 
 
 @dataclass(frozen=True)
@@ -17,25 +21,30 @@ class Workspace:
     """A folder on shared storage for archives and checkpoints, and a store for the serving tables.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; without any, a stream starts a
-    micro-batch as soon as it has data. ``state_partitions`` defaults to the session's shuffle
-    partitions, and is fixed by a stream's first start.
+    micro-batch as soon as it has data. ``input_bytes`` is the size of the input if that is a stored
+    table, and lets streams and writes pick a fitting number of tasks.
     """
 
     spark: SparkSession
     folder: str
     store: ServingStore
     trigger: Mapping[str, str | bool] = field(default_factory=dict)
-    state_partitions: int | None = None
+    input_bytes: int | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str, store: ServingStore | None = None, **streaming) -> Self:
+    def at(cls, spark: SparkSession, folder: str, store: ServingStore | None = None) -> Self:
         """The workspace in a folder. Without a store, the serving tables are kept there too, as Parquet."""
-        return cls(spark, folder, store or ParquetStore(spark, f"{folder}/serving"), **streaming)
+        return cls(spark, folder, store or ParquetStore(spark, f"{folder}/serving"))
 
     @classmethod
-    def fresh(cls, spark: SparkSession, **streaming) -> Self:
-        """An empty workspace in the cluster's shared folder."""
-        return cls.at(spark, new_folder(spark), **streaming)
+    def fresh(cls, tables: Tables, main_input: str) -> Self:
+        """An empty workspace in the cluster's shared folder, for a run over the named table."""
+        size = Folder(tables.spark, tables.path(main_input)).size()
+        return replace(cls.at(tables.spark, new_folder(tables.spark)), input_bytes=size)
+
+    def draining(self) -> Self:
+        """The same workspace, with streams that take in what is waiting and then stop."""
+        return replace(self, trigger={"availableNow": True})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -43,9 +52,9 @@ class Workspace:
     @property
     def archive(self) -> PartitionedTable:
         """What the streaming job appends to. Nothing else may write there."""
-        return PartitionedTable(self.spark, self.path("archive"))
+        return PartitionedTable(self.spark, self.path(ARCHIVE_FOLDER), expected_bytes=self.input_bytes)
 
     @property
     def history(self) -> PartitionedTable:
         """The long-term copy of the archive, which batch jobs keep up."""
-        return PartitionedTable(self.spark, self.path("historical"))
+        return PartitionedTable(self.spark, self.path("historical"), expected_bytes=self.input_bytes)

@@ -61,4 +61,4 @@ def store(request):
 
 @pytest.fixture
 def workspace(spark, tmp_path, parquet_store):
-    return Workspace.at(spark, str(tmp_path), parquet_store, state_partitions=2)
+    return Workspace(spark, str(tmp_path), parquet_store, input_bytes=0)

@@ -66,7 +66,7 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, how):
 def test_neighbours_are_found_across_blocks(spark):
     positions = sorted(random.Random(0).sample(range(400), 100))
     rows = frame(spark, {"key": TEXT, "at": LONG}, itertools.product(["a", None], positions))
-    linked = with_neighbours(rows, ["key"], ["at"], F.shiftright("at", 3), ["at"])
+    linked = with_neighbours(rows, ["key"], ["at"], ["at"], [F.shiftright("at", 3), F.shiftright("at", 5)])
     triples = list(zip([None, *positions], positions, [*positions[1:], None], strict=False))
     assert_rows(linked.select("previous.at", "at", "following.at").toDF("before", "at", "after"), triples * 2)
 
