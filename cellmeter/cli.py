@@ -21,6 +21,7 @@ from cellmeter.plans.users import apply_user_changes
 from cellmeter.schemas import MESSAGE
 from cellmeter.serving.jdbc import JdbcStore
 from cellmeter.session import build_session
+from cellmeter.sources.files import LeftToOwner
 from cellmeter.sources.kafka import Topic
 from cellmeter.sources.partitioned import PartitionedTable
 from cellmeter.sources.tables import stream_parquet
@@ -98,7 +99,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _retain(args: argparse.Namespace) -> None:
-    """Keep the historical table's traffic before a date as daily totals only."""
+    """Sum the historical table's traffic before a date into daily totals, and list the hours that can go."""
     workspace = _workspace(args)
     apply_retention(workspace.history, daily_totals_table(workspace), args.keep_from)
 
@@ -183,4 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("cellmeter").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    args.action(args)
+    try:
+        args.action(args)
+    except LeftToOwner as unfinished:
+        raise SystemExit(str(unfinished)) from None

@@ -1,6 +1,8 @@
 """Upkeep of the historical table: late events, retention and erasure.
 
-Each job rewrites only the hours that it must, and can be run again after a failure at any point.
+Each job rewrites only the hours that it must, and can be repeated.
+Whole hours are dropped only from a table that the same run wrote. For an older table the job does
+everything else, then raises ``LeftToOwner`` with the folders that are to go.
 """
 
 from datetime import date
@@ -45,10 +47,11 @@ def daily_totals_table(workspace: Workspace) -> PartitionedTable:
 
 
 def apply_retention(history: PartitionedTable, daily: PartitionedTable, keep_from: date) -> None:
-    """Adds the hours before ``keep_from`` to the daily totals, then empties them. Rows without a real hour stay.
+    """Adds the hours before ``keep_from`` to the daily totals, then drops them. Rows without a real hour stay.
 
     Each day remembers the time of the newest file that it includes. So a run that stopped between
     the two steps doesn't count those files again, while detail that is appended later is still added.
+    Finish such a run before any other job rewrites those hours, as the new files would count anew.
     """
     daily.create()
     expired = partitions_of(history.read().where(utc_date(calendar_hour()) < keep_from))
@@ -72,7 +75,7 @@ def apply_retention(history: PartitionedTable, daily: PartitionedTable, keep_fro
             F.max("written_at").alias("written_at"),
         )
     )
-    history.empty_partitions(expired)
+    history.drop_partitions(expired)
 
 
 def erase_accounts(history: PartitionedTable, accounts: DataFrame) -> int:
@@ -86,7 +89,7 @@ def erase_accounts(history: PartitionedTable, accounts: DataFrame) -> int:
     hours = {row[: len(CALENDAR)]: row for row in counts.where(F.col("erased") > 0).collect()}
     if hours:
         history.replace_partitions(marked.where(in_partitions(hours) & F.col("erased").isNull()))
-        history.empty_partitions([hour for hour, count in hours.items() if count.erased == count.stored])
+        history.drop_partitions([hour for hour, count in hours.items() if count.erased == count.stored])
     return sum(count.erased for count in hours.values())
 
 

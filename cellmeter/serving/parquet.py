@@ -81,9 +81,9 @@ def _periods(table: ServingTable, hours: Hours) -> set[Partition]:
 
 
 def _rewrite(files: PartitionedTable, content: DataFrame, at_risk: set[Partition]) -> None:
-    """Gives partitions their new content. Those ``at_risk`` may have none, and are then emptied."""
+    """Gives partitions their new content. Those ``at_risk`` may have none, and are then dropped."""
     if at_risk:
         content = materialize(content)
         at_risk = at_risk - set(partitions_of(content, files.partition_by))
     files.replace_partitions(content)
-    files.empty_partitions(at_risk)
+    files.drop_partitions(at_risk)

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_RUN_ID = uuid.uuid4().hex
+
 
 def build_session(app_name: str = "cellmeter", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The master comes from ``spark-submit`` or from ``settings``."""
@@ -33,19 +35,22 @@ def build_session(app_name: str = "cellmeter", settings: Mapping[str, str] | Non
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cellmeter-")
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="cellmeter-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def run_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that belongs to this process alone."""
+    return f"{shared_folder(spark)}/cellmeter-{_RUN_ID}"
 
 
 def new_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/cellmeter-{uuid.uuid4().hex}"
+    """An unused path in this run's folder."""
+    return f"{run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,24 @@
 
 from pyspark.sql import SparkSession
 
+from cellmeter.session import run_folder
+
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
+class LeftToOwner(RuntimeError):
+    """A job has done all but remove folders that this run did not make. Remove them and run it again."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__("\n".join(["to finish, remove these folders, which this run did not make:", *folders]))
+        self.folders = folders
+
+
 class Folder:
     """A path on the file system that its scheme names: HDFS, an object store or local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._to_path = getattr(spark._jvm, _HADOOP_PATH)
         self._path = self._to_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -49,3 +60,14 @@ class Folder:
         destination = self._to_path(target)
         if self._system.exists(destination) or not self._system.rename(self._path, destination):
             raise OSError(f"cannot rename {self._path} to {target}")
+
+    def is_from_this_run(self) -> bool:
+        """Whether the folder lies in the one that this process made for itself."""
+        return self.address().startswith(Folder(self._spark, run_folder(self._spark)).address() + "/")
+
+    def discard(self) -> None:
+        """Removes a folder that this run made. Any other is refused."""
+        if not self.is_from_this_run():
+            raise LeftToOwner([self.address()])
+        if self.exists() and not self._system.delete(self._path, True):
+            raise OSError(f"cannot remove {self._path}")

@@ -1,6 +1,5 @@
 """Parquet tables that are divided into folders by integer columns, such as the hourly archive."""
 
-import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -12,13 +11,14 @@ from pyspark.sql.types import StructType
 from cellmeter.functions.clock import HOUR, slot
 from cellmeter.schemas import ARCHIVE, CALENDAR
 from cellmeter.session import overridden
-from cellmeter.sources.files import Folder
+from cellmeter.sources.files import Folder, LeftToOwner
 
 Partition = tuple[int | None, ...]
 
-# How Spark spells null in a folder name, and where a streaming file sink keeps its log.
+# How Spark spells null in a folder name, and what its streaming and batch writers put beside the data.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
+_WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 # Spark starts a job to list more folders than this.
 _MAX_LISTED_FOLDERS = 32
@@ -74,7 +74,7 @@ def _one_of(column: str, values: set[int | None]) -> str:
 class PartitionedTable:
     """A table with one writer at a time. By default it holds archive rows, by calendar hour.
 
-    Every change goes through Spark's writer, which commits the output of successful tasks only.
+    Rows are added and replaced by Spark's writer, which commits the output of successful tasks only.
     With a ``time_column``, the rows of a folder are written hour by hour, in parallel.
     ``expected_bytes`` is about how much one write stores, if that is known.
     """
@@ -125,37 +125,21 @@ class PartitionedTable:
         self._require_own_layout()
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def empty_partitions(self, partitions: Collection[Partition]) -> None:
-        """Leaves the given partitions without rows.
+    def drop_partitions(self, partitions: Collection[Partition]) -> None:
+        """Removes whole partitions from a table that this run made.
 
-        The DataFrame writer only replaces partitions for which it has rows, so this takes SQL's
-        ``INSERT OVERWRITE ... PARTITION``, on a short-lived external table over the same files.
+        In any other table they stay, and ``LeftToOwner`` names their folders.
         """
-        prefixes = _covering_prefixes(set(partitions), self.partitions()) if partitions else set()
-        if not prefixes:
-            return
-        self._require_own_layout()
-        name = f"cellmeter_{uuid.uuid4().hex}"
-        values = StructType([field for field in self.schema if field.name not in self.partition_by])
-        folders = ", ".join(f"`{column}` STRING" for column in self.partition_by)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({values.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode 'static') "
-            f"PARTITIONED BY ({folders}) LOCATION {{path}}",
-            path=Folder(self.spark, self.path).address(),
-        )
-        try:
-            for prefix in prefixes:
-                fixed = [f"`{column}` = '{value}'" for column, value in self._spelled(prefix)]
-                free = [f"`{column}`" for column in self.partition_by[len(fixed) :]]
-                nothing = f"SELECT {', '.join(['NULL'] * (len(values) + len(free)))} WHERE false"
-                self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({', '.join(fixed + free)}) {nothing}")
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
-
-    def _spelled(self, prefix: Partition) -> list[tuple[str, str]]:
-        """The leading partition columns and their values, as folder names have them."""
+        folders = [Folder(self.spark, self._folder_of(partition)) for partition in partitions]
+        if folders and not Folder(self.spark, self.path).is_from_this_run():
+            raise LeftToOwner(sorted(folder.address() for folder in folders))
+        for folder in folders:
+            folder.discard()
+
+    def _folder_of(self, prefix: Partition) -> str:
+        """The folder for the given values of the leading partition columns."""
         values = (_NULL_FOLDER if value is None else f"{value:d}" for value in prefix)
-        return list(zip(self.partition_by, values, strict=False))
+        return "/".join([self.path, *map("=".join, zip(self.partition_by, values, strict=False))])
 
     def _folders_around(self, partitions: Collection[Partition]) -> list[str]:
         """The few deepest folders that hold the partitions. A stream's table is known only through its log."""
@@ -164,8 +148,7 @@ class PartitionedTable:
         prefixes = set(partitions)
         while len(prefixes) > _MAX_LISTED_FOLDERS:
             prefixes = {prefix[:-1] for prefix in prefixes}
-        paths = ("/".join([self.path, *map("=".join, self._spelled(prefix))]) for prefix in prefixes)
-        return [path for path in paths if Folder(self.spark, path).exists()] or [self.path]
+        return [path for path in map(self._folder_of, prefixes) if Folder(self.spark, path).exists()] or [self.path]
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names)
@@ -181,7 +164,7 @@ class PartitionedTable:
         entries = Folder(self.spark, self.path).find("*")
         if _SINK_LOG in entries:
             raise ValueError(f"{self.path} belongs to a streaming job; copy it to a table of its own first")
-        foreign = [entry for entry in entries if not entry.startswith((f"{self.partition_by[0]}=", "_", "."))]
+        foreign = [entry for entry in entries if not entry.startswith((f"{self.partition_by[0]}=", *_WRITER_FILES))]
         if foreign:
             raise ValueError(f"{self.path} is not a table divided by {self.partition_by[0]}: it holds {foreign[0]}")
 
@@ -189,13 +172,3 @@ class PartitionedTable:
 def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gathers each folder's rows so that it gets few files. Spark splits a large folder over many tasks."""
     return rows.hint("rebalance", *columns)
-
-
-def _covering_prefixes(chosen: set[Partition], stored: set[Partition]) -> set[Partition]:
-    """The fewest prefixes that cover the chosen partitions and no other stored one: a whole day takes one."""
-
-    def prefixes(partition: Partition) -> list[Partition]:
-        return [partition[:depth] for depth in range(1, len(partition) + 1)]
-
-    in_use = {prefix for partition in stored - chosen for prefix in prefixes(partition)}
-    return {next(prefix for prefix in prefixes(partition) if prefix not in in_use) for partition in stored & chosen}

@@ -5,7 +5,7 @@ import pytest
 
 from cellmeter.serving.jdbc import JdbcStore
 from cellmeter.serving.parquet import ParquetStore
-from cellmeter.session import build_session
+from cellmeter.session import build_session, new_folder
 from cellmeter.workspace import Workspace
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -50,8 +50,8 @@ def jdbc_store(spark):
 
 
 @pytest.fixture
-def parquet_store(spark, tmp_path):
-    return ParquetStore(spark, str(tmp_path / "serving"), key_shards=4)
+def parquet_store(spark):
+    return ParquetStore(spark, new_folder(spark), key_shards=4)
 
 
 @pytest.fixture(params=["parquet_store", "jdbc_store"])
@@ -60,5 +60,5 @@ def store(request):
 
 
 @pytest.fixture
-def workspace(spark, tmp_path, parquet_store):
-    return Workspace(spark, str(tmp_path), parquet_store, input_bytes=0)
+def workspace(spark, parquet_store):
+    return Workspace(spark, new_folder(spark), parquet_store, input_bytes=0)

@@ -8,7 +8,7 @@ from cellmeter.sources.tables import Tables
 from cellmeter.sql_definitions import sql_definitions
 from cellmeter.streaming.live import LIVE_VIEWS
 from cellmeter.workspace import Workspace
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import ARCHIVE, assert_rows, frame, rows_of, run_sql
 
 
 @pytest.fixture
@@ -22,9 +22,10 @@ def command(spark, monkeypatch, capsys):
     return run
 
 
-def test_from_provisioning_to_retention(spark, data_dirs, tmp_path, command):
-    tables, workspace = Tables(spark, data_dirs["awkward"]), Workspace.at(spark, str(tmp_path))
-    place = f"--workspace={tmp_path}"
+def test_from_provisioning_to_retention(spark, data_dirs, command):
+    tables = Tables(spark, data_dirs["awkward"])
+    workspace = Workspace.fresh(tables, "device_messages")
+    place = f"--workspace={workspace.folder}"
     for outcome in ("users loaded", "no users loaded"):
         assert command("provision", place, "--users", tables.path("user_metadata")) == outcome
 
@@ -52,6 +53,12 @@ def test_from_provisioning_to_retention(spark, data_dirs, tmp_path, command):
     assert_rows(workspace.history.read().select("day").distinct(), [(12,), (None,)])
 
 
+def test_folders_that_are_not_this_runs_to_remove_are_listed(spark, tmp_path, command):
+    Workspace.at(spark, str(tmp_path)).history.append(frame(spark, ARCHIVE, [("u", "a", 1, "app", 2024, 1, 1, 5)]))
+    with pytest.raises(SystemExit, match="historical/year=2024/month=1/day=1/hour=5"):
+        command("retain", "--workspace", tmp_path, "--keep-from", "2024-01-02")
+
+
 def test_any_listed_report_can_be_run_and_stored(spark, data_dirs, tmp_path, command):
     assert "\nbreach_streaks: " in command("list")
     command("run", "breach_streaks", "--data", data_dirs["awkward"], "--output", tmp_path / "out")

@@ -7,7 +7,10 @@ import pytest
 from cellmeter.plans.compaction import CompactionMismatch, census, compact, compare_censuses
 from cellmeter.plans.history import apply_retention, daily_totals_table, erase_accounts, merge_arrivals
 from cellmeter.schemas import CALENDAR
+from cellmeter.session import run_folder
+from cellmeter.sources.files import Folder, LeftToOwner
 from cellmeter.sources.partitioned import PartitionedTable, in_partitions
+from cellmeter.workspace import Workspace
 from tests.support import ARCHIVE, TEXT, assert_rows, data_files, frame, rows_of
 
 NO_HOUR = (None,) * 4
@@ -48,14 +51,34 @@ def test_a_partition_filter_takes_exactly_the_listed_combinations(spark):
     assert_rows(archive.where(in_partitions(wanted)).select(*CALENDAR), set(wanted))
 
 
-def test_emptying_spares_every_other_partition_whatever_the_path(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "it's 100% here"))
+def test_dropping_spares_every_other_partition_whatever_the_path(spark, workspace):
+    table = PartitionedTable(spark, workspace.path("it's 100% here"))
     kept = [row(1, None), row(3, 0)]
-    emptied = [row(1, 0), row(1, -1), row(2, 0), row(2, 1), ("u", "a", 1, "app", *NO_HOUR)]
-    table.append(frame(spark, ARCHIVE, kept + emptied))
-    table.empty_partitions([stored[4:] for stored in emptied] + [(1999, 1, 1, 1)])
+    dropped = [row(1, 0), row(1, -1), row(2, 0), row(2, 1), ("u", "a", 1, "app", *NO_HOUR)]
+    table.append(frame(spark, ARCHIVE, kept + dropped))
+    table.drop_partitions([stored[4:] for stored in dropped] + [(1999, 1, 1, 1)])
     assert_rows(table.read(), kept)
-    assert spark.catalog.listTables() == []
+
+
+def test_hours_of_an_older_table_are_named_for_their_owner_to_remove(spark, tmp_path):
+    older = Workspace.at(spark, str(tmp_path))
+    older.history.append(frame(spark, ARCHIVE, [row(1, 5), row(2, 0)]))
+    files = data_files(older.history.path)
+    for _ in range(2):
+        with pytest.raises(LeftToOwner) as unfinished:
+            apply_retention(older.history, daily_totals_table(older), date(2024, 1, 2))
+
+    assert unfinished.value.folders == [f"file:{older.history.path}/year=2024/month=1/day=1/hour=5"]
+    assert data_files(older.history.path) == files
+    assert_rows(daily_totals_table(older).read().select("row_count"), [(1,)] * 3)
+
+
+def test_no_folder_outside_this_runs_own_is_discarded(spark):
+    for path in (f"{run_folder(spark)}/../other", f"{run_folder(spark)}-other"):
+        Folder(spark, path).create()
+        with pytest.raises(LeftToOwner):
+            Folder(spark, path).discard()
+        assert Folder(spark, path).exists()
 
 
 def test_merging_arrivals_twice_adds_them_once_and_rewrites_only_their_hours(spark, history):
@@ -85,14 +108,14 @@ def test_retention_counts_each_row_once_through_a_failure_and_late_detail(spark,
     daily = daily_totals_table(workspace)
     kept = [row(2, 0), row(1, 24), row(1, None)]
     history.append(frame(spark, ARCHIVE, [row(1, 0, size=1), row(1, 23, size=2), *kept]))
-    empty_partitions = PartitionedTable.empty_partitions
+    drop_partitions = PartitionedTable.drop_partitions
 
     def fail_halfway(table, partitions):
-        empty_partitions(table, partitions[:1])
+        drop_partitions(table, partitions[:1])
         raise OSError
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "empty_partitions", fail_halfway)
+        patch.setattr(PartitionedTable, "drop_partitions", fail_halfway)
         apply_retention(history, daily, date(2024, 1, 2))
     history.append(frame(spark, ARCHIVE, [row(1, 23, size=4)]))
     apply_retention(history, daily, date(2024, 1, 2))

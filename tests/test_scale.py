@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -96,11 +97,11 @@ def test_top_lists_are_cut_before_the_shuffle(tables):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_consumers(tables.usage_archive)))
 
 
-def test_reading_an_hour_opens_no_other_folder(spark, workspace, tmp_path):
+def test_reading_an_hour_opens_no_other_folder(spark, workspace):
     rows = [("u", "a", 1, "app", 2024, 1, 1, hour) for hour in (9, 10)]
     workspace.history.append(frame(spark, ARCHIVE, rows))
     # A file that is corrupted for the test: opening it would fail the read.
-    (tmp_path / "historical/year=2024/month=1/day=1/hour=9/broken.parquet").write_text("not Parquet at all")
+    Path(workspace.history.path, "year=2024/month=1/day=1/hour=9/broken.parquet").write_text("not Parquet at all")
     assert_rows(hour_slice(workspace.history.read(), at("10:00")), rows[1:])
     assert_rows(workspace.history.read([(2024, 1, 1, 10), (None,) * 4]), rows[1:])
 
