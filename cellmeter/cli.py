@@ -69,7 +69,7 @@ def _hourly(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """Run the hourly job for every archived hour before a time that has not been run yet."""
+    """Run the hourly job for every archived hour before a time that is new or has got late events."""
     workspace = _workspace(args)
     print(f"{backfill(workspace.archive.read(), workspace.store, args.before)} hours stored")
 

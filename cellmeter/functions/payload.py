@@ -16,7 +16,8 @@ _STRICT_JSON = {
     "enableDateTimeParsingFallback": "false",
 }
 _END_MARK = "end of message"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# The closing quote is optional so that a body cut off inside a string is still scanned only once.
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
 
@@ -41,7 +42,7 @@ def whole_object(frame: Column) -> Column:
 
 def mark_strings(text: Column) -> Column:
     """Starts every name and string in a JSON text with a mark, so that ``"7"`` and ``7`` differ when read as text."""
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
 
 
 def unmarked(string: Column) -> Column:

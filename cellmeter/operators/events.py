@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import as_utc, calendar_hour, calendar_parts
+from cellmeter.functions.clock import DAY, as_utc, calendar_hour, calendar_parts
 from cellmeter.functions.payload import body_text, parse_framed, whole_object
 from cellmeter.schemas import CALENDAR, EVENT_FIELDS, TRAFFIC_FIELDS, schema_of
 
+# An event that is dated further than this from its arrival is not late: its clock is wrong.
+MAX_DELAY = 7 * DAY
+
 
 def with_parsed_object(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
     """Adds a JSON text as a struct or map column, which is null unless the text is one whole object."""

@@ -21,8 +21,8 @@ ALLOWANCE = MINUTE
 
 def by_dimension(rows: DataFrame, keep: Sequence[str], dimensions: Dimensions = ALL_DIMENSIONS) -> DataFrame:
     """One row per input row and dimension: the kept columns, ``dimension``, and its value as ``id``."""
-    keys = [F.col(column).cast("string").alias(name) for name, column in dimensions.items()]
-    return rows.select(*keep, *keys).unpivot(list(keep), list(dimensions), "dimension", "id")
+    cells = (cell for name, column in dimensions.items() for cell in (F.lit(name), F.col(column).cast("string")))
+    return rows.select(*keep, F.stack(F.lit(len(dimensions)), *cells).alias("dimension", "id"))
 
 
 def as_metrics(sums: DataFrame, timestamp: Column, label: str) -> DataFrame:

@@ -9,16 +9,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import calendar_of, instant
-from cellmeter.operators.events import hour_slice, with_hour_start
+from cellmeter.functions.clock import HOUR, calendar_of, instant, slot
+from cellmeter.operators.events import hour_slice, to_archive_rows, with_hour_start
 from cellmeter.operators.quotas import find_breaches
 from cellmeter.operators.totals import totals_of_period, totals_per_hour
 from cellmeter.plans.provisioning import provision
 from cellmeter.schemas import CALENDAR
 from cellmeter.serving.store import Hours, ServingStore, hours_of
 from cellmeter.serving.tables import FINISHED_HOURS, HOURLY_METRICS, QUOTA_REPORT, USERS
-from cellmeter.session import cached
+from cellmeter.session import cached, materialize
 from cellmeter.sources.partitioned import in_partitions
+from cellmeter.sources.replay import in_equal_spans
 from cellmeter.sources.tables import Tables
 from cellmeter.workspace import Workspace
 
@@ -43,12 +44,10 @@ def correct_totals(archive: DataFrame, events: DataFrame, store: ServingStore) -
 
 
 def rerun_hours(archive: DataFrame, store: ServingStore, hours: Hours) -> None:
-    """Replaces the totals and breaches of the given hours in one pass, then marks the hours finished."""
-    store.create(FINISHED_HOURS)
+    """Replaces the totals and breaches of the given hours, all in one pass."""
     with cached(totals_per_hour(_rows_of_hours(archive, hours))) as totals:
         store.replace_hours(HOURLY_METRICS, totals, hours)
         store.replace_hours(QUOTA_REPORT, find_breaches(totals, store.read(USERS)), hours)
-        store.append_missing(FINISHED_HOURS, totals.select(F.col("timestamp").alias("hour_start")).distinct())
 
 
 def backfill(
@@ -56,15 +55,18 @@ def backfill(
 ) -> int:
     """Runs the unfinished hours that start before a time, or all, oldest first. Tells how many there were.
 
-    An interruption costs at most one step, whose hours the next run replaces rather than adds.
+    An hour is finished while the archive has as many rows for it as when it was run, so late events
+    bring it up again. An interruption costs at most one step, whose hours the next run replaces.
     """
     store.create(FINISHED_HOURS)
-    archived = with_hour_start(archive.select(*CALENDAR).distinct())
+    archived = with_hour_start(archive.groupBy(*CALENDAR).agg(F.count("*").alias("row_count")))
     due = archived if before is None else archived.where(F.col("hour_start") < instant(before))
-    pending = hours_of(due, "hour_start") - hours_of(store.read(FINISHED_HOURS), "hour_start")
-    for hours in itertools.batched(sorted(pending), step_hours):
-        rerun_hours(archive, store, hours)
-    return len(pending)
+    pending = materialize(due.join(store.read(FINISHED_HOURS), ["hour_start", "row_count"], "anti"))
+    hours = sorted(hours_of(pending, "hour_start"))
+    for step in itertools.batched(hours, step_hours):
+        rerun_hours(archive, store, step)
+        store.upsert(FINISHED_HOURS, pending.where(slot("hour_start", HOUR).between(step[0], step[-1])))
+    return len(hours)
 
 
 def _rows_of_hours(archive: DataFrame, hours: Hours) -> DataFrame:
@@ -104,6 +106,21 @@ def hourly_backfill_resume(
     return store.read(QUOTA_REPORT)
 
 
+def hourly_late_catch_up(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """Archives the stored events as they arrived, backfills after each delivery, and returns all breaches.
+
+    Hours that were reported and then got late events are run again, so the report ends up complete.
+    """
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.fresh(tables, "usage_events")
+    provision(workspace.store, tables.user_metadata)
+    delivery = in_equal_spans(tables.usage_events, deliveries)
+    for number in range(deliveries):
+        workspace.history.append(to_archive_rows(tables.usage_events.where(delivery == number)))
+        backfill(workspace.history.read(), workspace.store)
+    return workspace.store.read(QUOTA_REPORT)
+
+
 def hourly_rerun_upsert(spark: SparkSession, data_dir: str, reruns: int = 2) -> DataFrame:
     """Serves the archive's hourly totals, corrects the hours that the newer events touch, and returns them all."""
     tables = Tables(spark, data_dir)

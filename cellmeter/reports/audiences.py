@@ -64,7 +64,7 @@ def heavy_users(archive: DataFrame, one_in: int = HEAVY_USER_ONE_IN) -> DataFram
     """
     traffic = with_known(archive, "id", "antenna_id").where(F.col("bytes") > 0)
     users = traffic.groupBy("antenna_id", "id").agg(F.sum("bytes").alias("user_bytes"))
-    antennas = traffic.groupBy("antenna_id").agg(F.sum("bytes").alias("antenna_bytes"))
+    antennas = users.groupBy("antenna_id").agg(F.sum("user_bytes").alias("antenna_bytes"))
     return (
         top_rows(users, ["antenna_id"], [F.desc("user_bytes")], one_in)
         .join(antennas, "antenna_id")

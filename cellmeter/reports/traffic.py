@@ -65,16 +65,16 @@ def calendar_rollup(archive: DataFrame) -> DataFrame:
 
 def top_consumers(archive: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The heaviest users, antennas and apps of every hour. Rows without a key still count in the hour's total."""
-    rows = with_hour_start(with_known(archive, "bytes"))
+    ranking = ["hour_start", "dimension"]
     sums = (
-        with_known(by_dimension(rows, ["hour_start", "bytes"]), "id")
-        .groupBy("hour_start", "dimension", "id")
+        by_dimension(with_hour_start(with_known(archive, "bytes")), ["hour_start", "bytes"])
+        .groupBy(*ranking, "id")
         .agg(F.sum("bytes").alias("total_bytes"))
     )
-    leaders = top_rows(sums, ["hour_start", "dimension"], [F.desc("total_bytes"), F.asc("id")], count)
-    hours = rows.groupBy("hour_start").agg(F.sum("bytes").alias("hour_bytes"))
+    leaders = top_rows(sums, ranking, [F.col("id").isNull(), F.desc("total_bytes"), F.asc("id")], count)
+    hours = sums.groupBy(*ranking).agg(F.sum("total_bytes").alias("hour_bytes"))
     hour_share = share(F.col("total_bytes"), F.col("hour_bytes")).alias("hour_share")
-    return leaders.join(hours, "hour_start").select("hour_start", "dimension", "place", "id", "total_bytes", hour_share)
+    return with_known(leaders, "id").join(hours, ranking).select(*ranking, "place", "id", "total_bytes", hour_share)
 
 
 def daily_app_shares(archive: DataFrame) -> DataFrame:

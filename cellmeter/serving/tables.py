@@ -36,7 +36,7 @@ QUOTA_REPORT = ServingTable(
 CORE_TABLES = (USERS, WINDOW_METRICS, HOURLY_METRICS, QUOTA_REPORT)
 
 FINISHED_HOURS = ServingTable(
-    "finished_hours", schema_of(hour_start="timestamp"), ("hour_start",), "hour_start", period="year"
+    "finished_hours", schema_of(hour_start="timestamp", row_count="long"), ("hour_start",), "hour_start", period="year"
 )
 USER_VERSIONS = ServingTable("user_versions", schema_of(id="string", changed_at="timestamp", update_id="long"), ("id",))
 USER_STATUS = ServingTable(

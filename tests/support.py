@@ -90,6 +90,11 @@ def run_sql(statement, data_dir):
         return as_arrow(database.sql(statement).to_arrow_table())
 
 
+def plan_of(rows):
+    """The physical plan: as it was run, if it was."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def data_files(folder):
     """The Parquet files under a folder, by their paths within it."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

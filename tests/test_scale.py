@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,21 +14,31 @@ from pyspark.sql import functions as F
 from cellmeter.catalog import folder_jobs
 from cellmeter.functions.clock import calendar_of
 from cellmeter.functions.numbers import magnitude_band
-from cellmeter.operators.events import decode_events, hour_slice, with_known
+from cellmeter.operators.events import decode_events, hour_slice, to_archive_rows, with_known
 from cellmeter.operators.joins import MIN_HOT_ROWS, hot_keys, look_up, split_hot
 from cellmeter.operators.ordering import SUM, fold_preceding, with_neighbours
 from cellmeter.operators.totals import totals_per_window
 from cellmeter.reports.traffic import top_consumers
 from cellmeter.schemas import BY_APP
 from cellmeter.session import materialize, shared_folder
-from cellmeter.sources.tables import Tables
+from cellmeter.sources.tables import Tables, stream_parquet
 from cellmeter.sql_definitions import sql_definitions
+from cellmeter.streaming.runs import watch
+from cellmeter.streaming.usage import start_archive
 from tests.awkward import awkward_tables
-from tests.support import ARCHIVE, LONG, TEXT, assert_rows, at, frame, rows_of, run_sql, write_tables
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import (
+    ARCHIVE,
+    LONG,
+    TEXT,
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -93,8 +104,11 @@ def test_a_body_is_parsed_once_however_many_fields_are_filtered(tables):
     assert plan_of(with_known(decode_events(tables.device_messages), "id", "bytes")).count("from_json(") == 1
 
 
-def test_top_lists_are_cut_before_the_shuffle(tables):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_consumers(tables.usage_archive)))
+def test_top_lists_take_one_scan_and_are_cut_before_the_shuffle(tables):
+    leaders = top_consumers(tables.usage_archive)
+    leaders.collect()
+    plan = plan_of(leaders)
+    assert re.search(r"WindowGroupLimit.*Partial", plan) and plan.count("FileScan") == 1
 
 
 def test_reading_an_hour_opens_no_other_folder(spark, workspace):
@@ -106,6 +120,19 @@ def test_reading_an_hour_opens_no_other_folder(spark, workspace):
     assert_rows(workspace.history.read([(2024, 1, 1, 10), (None,) * 4]), rows[1:])
 
 
+def test_a_busy_hour_is_archived_by_several_tasks_and_a_quiet_one_by_one(spark, workspace):
+    hour = F.when(F.col("id") % 1000 == 0, at("09:00")).otherwise(at("10:00"))
+    traffic = {"timestamp": hour, "antenna_id": F.lit("a"), "bytes": F.col("id"), "app": F.lit("app")}
+    events = spark.range(0, 200_000, 1, 8).withColumns(traffic).withColumn("id", F.sha2(F.hex("id"), 256))
+    events.write.parquet(workspace.path("events"))
+
+    watch(start_archive(stream_parquet(spark, workspace.path("events"), events.schema), workspace.draining()))
+    workspace.history.append(to_archive_rows(events))
+    for table in (workspace.archive, workspace.history):
+        files = Counter(Path(file).parent.name for file in data_files(table.path))
+        assert files["hour=9"] == 1 and files["hour=10"] > 2
+
+
 def test_tasks_that_die_after_their_last_row_double_nothing(spark, tables, workspace):
     def die_on_first_attempt(batches):
         yield from batches

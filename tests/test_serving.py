@@ -131,7 +131,7 @@ def test_a_backfill_that_fails_before_marking_its_step_resumes_without_doubles(s
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(type(store), "append_missing", lose_connection)
+        patch.setattr(type(store), "upsert", lose_connection)
         backfill(archive, store, step_hours=2)
 
     assert backfill(archive, store) == 3
@@ -140,6 +140,13 @@ def test_a_backfill_that_fails_before_marking_its_step_resumes_without_doubles(s
     assert store.read(HOURLY_METRICS).count() == 12
 
 
+def test_a_backfill_runs_a_finished_hour_again_once_it_gets_late_events(spark, store):
+    provision(store, frame(spark, USERS, ODD_USERS[1:]))
+    backfill(frame(spark, ARCHIVE, TRAFFIC), store)
+    assert backfill(frame(spark, ARCHIVE, [*TRAFFIC, ("0a", "a", 20, "app", 2024, 1, 1, 9)]), store) == 1
+    assert_rows(store.read(QUOTA_REPORT).select("usage"), [(25,), (11,), (12,), (13,)])
+
+
 def test_corrections_leave_the_files_of_other_hours_alone(spark, parquet_store):
     archive = frame(spark, ARCHIVE, TRAFFIC)
     provision(parquet_store, frame(spark, USERS, ODD_USERS))

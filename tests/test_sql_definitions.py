@@ -1,12 +1,13 @@
 """Every job whose result can be stated in SQL returns exactly that, on realistic, awkward and empty tables."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cellmeter.catalog import folder_jobs
 from cellmeter.sql_definitions import sql_definitions
-from tests.support import as_arrow, assert_rows, rows_of, run_sql
+from tests.support import as_arrow, assert_rows, plan_of, rows_of, run_sql
 
 DEFINITIONS = sql_definitions()
 JOBS = folder_jobs()
@@ -17,7 +18,9 @@ def results(request, spark, data_dirs):
     """Runs the selected cases a few at a time, as each is too small to keep the cores busy."""
 
     def run(name, tables):
-        return as_arrow(JOBS[name](spark.newSession(), data_dirs[tables]))
+        result = JOBS[name](spark.newSession(), data_dirs[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+        return as_arrow(result)
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
