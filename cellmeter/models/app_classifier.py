@@ -78,6 +78,7 @@ def predict_apps(history: DataFrame, events: DataFrame) -> DataFrame:
         .agg(_best(F.col("prior") * F.col("likelihood")).alias("by_size"))
     )
     unscored = _with_features(events)
+    # There are only 66 size classes, so this side is always small.
     scored = unscored.join(F.broadcast(one_app_per_size), "size_class", "left")
     for name, keys in {"by_place": ["antenna_id", "day_part"], "by_user": ["id"]}.items():
         scored = look_up(scored, _best_apps(examples, unscored, profiles, keys, name), [*keys, "size_class"])

@@ -7,7 +7,7 @@ the shared folder between passes, so plans stay short and a lost executor costs
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.session import SHUFFLE_PARTITIONS, materialize, overridden
@@ -21,6 +21,31 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("source", "target"), backwards)))
 
 
+class _Routes:
+    """Sends each node's state along its edges, and to the node itself with nulls in the edge's columns.
+
+    So a step reads the state once, and many steps can be chained into a pass without the plan doubling.
+    """
+
+    def __init__(self, nodes: DataFrame, edges: DataFrame):
+        loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+        self._edges = materialize(edges.unionByName(loops, allowMissingColumns=True))
+        self._sent_by = F.col("node") == F.col("source")
+        self._receiver = F.col("target").alias("node")
+        most_tasks = int(nodes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        self._tasks = min(1 + self._edges.count() // _EDGES_PER_TASK, most_tasks)
+
+    def step(self, state: DataFrame, measures: Sequence[Column]) -> DataFrame:
+        """Aggregates what each node receives."""
+        return state.hint("shuffle_hash").join(self._edges, self._sent_by).groupBy(self._receiver).agg(*measures)
+
+    def finish_pass(self, state: DataFrame) -> DataFrame:
+        """Every step has the same known size, so they run as one job instead of being replanned one by one."""
+        fixed_plan = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(self._tasks)}
+        with overridden(state.sparkSession, fixed_plan):
+            return materialize(state)
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Adds ``component``: the least node that a chain of undirected links joins a node to.
 
@@ -54,15 +79,19 @@ def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
     A breadth-first search from all origins at once. On a tie the least origin wins.
     """
     edges = materialize(_both_ways(links))
-    reached = materialize(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
-    hops = 0
-    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
-        hops += 1
-        onward = frontier.join(edges, F.col("node") == F.col("source")).select(
-            F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"), "origin"
-        )
-        nearest = F.min(F.struct("hops", "origin")).alias("nearest")
-        reached = materialize(reached.unionByName(onward).groupBy("node").agg(nearest).select("node", "nearest.*"))
+    nodes = origins.select("node").union(edges.select("source")).distinct()
+    routes = _Routes(nodes, edges.withColumn("length", F.lit(1)))
+    nearest = F.min(F.struct((F.col("hops") + F.zeroifnull("length")).alias("hops"), "origin"))
+    measures = [nearest["hops"].alias("hops"), nearest["origin"].alias("origin")]
+
+    reached = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
+    depth = 0
+    while not reached.where(F.col("hops") == depth).isEmpty():
+        # Most searches are shallow, so passes start short.
+        for _ in range(min(depth + 3, _STEPS_PER_PASS)):
+            reached = routes.step(reached, measures)
+            depth += 1
+        reached = routes.finish_pass(reached)
     return reached
 
 
@@ -77,28 +106,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     is thrown away and plain steps, which always converge, take over.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    flows = edges.join(out_weights, "source").select(
-        F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("out_weight")).alias("passed_on")
-    )
-    # A row from each node to itself takes its current score through the same shuffle as its inflow.
-    flows = materialize(flows.unionByName(nodes.select("node", F.col("node").alias("target")), True))
-    # Every step has the same known size, so a pass runs as one job instead of being replanned after each shuffle.
-    tasks = min(1 + flows.count() // _EDGES_PER_TASK, int(flows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(tasks)}
-
+    passed_on = (damping * F.col("weight") / F.col("out_weight")).alias("passed_on")
+    routes = _Routes(nodes, edges.join(out_weights, "source").select("source", "target", passed_on))
     own = F.sum(F.when(F.col("passed_on").isNull(), F.col("score")))
     inflow = F.sum(F.col("score") * F.coalesce("passed_on", F.lit(0.0)))
     measures = [own.alias("score"), (1 - damping + inflow - own).alias("residual")]
-    receiver = F.col("target").alias("node")
-
-    def with_residual(scores: DataFrame) -> DataFrame:
-        return scores.hint("shuffle_hash").join(flows, "node").groupBy(receiver).agg(*measures)
 
     def advance(state: DataFrame, step_lengths: Sequence[float]) -> tuple[DataFrame, float, float]:
+        """The state after some steps, with its overall residual and the worst one relative to a score."""
         for length in step_lengths:
-            state = with_residual(state.selectExpr("node", f"score + {length!r}D * residual AS score"))
-        with overridden(state.sparkSession, fixed_plan):
-            state = materialize(state)
+            state = routes.step(state.selectExpr("node", f"score + {length!r}D * residual AS score"), measures)
+        state = routes.finish_pass(state)
         error = F.abs("residual")
         overall, worst = state.agg(F.sum(error), F.max(error / F.greatest(F.abs("score"), F.lit(1 - damping)))).first()
         return state, overall or 0.0, worst or 0.0
@@ -106,7 +124,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     angles = (math.pi * (step + 0.5) / _STEPS_PER_PASS for step in range(_STEPS_PER_PASS))
     plain = [1.0] * _STEPS_PER_PASS
     step_lengths = [1 / (1 - damping * math.cos(angle)) for angle in angles]
-    state, overall, worst = advance(with_residual(nodes.select("node", F.lit(1.0).alias("score"))), [])
+    state, overall, worst = advance(routes.step(nodes.select("node", F.lit(1.0).alias("score")), measures), [])
     while worst > tolerance:
         attempt = advance(state, step_lengths)
         if step_lengths is plain or attempt[1] <= overall * damping**_STEPS_PER_PASS:

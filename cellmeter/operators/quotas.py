@@ -19,7 +19,8 @@ _SEARCH_SPAN = 5 * MINUTE
 def find_breaches(totals: DataFrame, users: DataFrame) -> DataFrame:
     """The quota report: one row per user total and user row whose quota it exceeds.
 
-    The user dimension has no key, so an id that stands in two rows can be reported twice.
+    The user dimension has no key, so an id that stands in two rows can be reported twice. Both
+    sides go straight into the join, so adaptive execution splits an id that has very many rows.
     """
     usage = totals.where(F.col("type") == f"user{PERIOD_LABEL}").withColumnRenamed("value", "usage")
     breaches = usage.join(users, "id").where(F.col("usage") > F.col("quota"))

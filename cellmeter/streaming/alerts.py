@@ -21,6 +21,7 @@ def start_quota_alerts(events: DataFrame, workspace: Workspace) -> Queries:
     so the exact arrival that crossed. Quotas are read anew for every batch.
     """
     store = workspace.store
+    store.create(USERS)
     store.create(QUOTA_ALERTS)
     charges = billable_events(events).select(*USER_HOUR, F.col("received_at").alias("moment"), "bytes")
     sums = charges.groupBy(*USER_HOUR).agg(F.sum("bytes").alias("bytes"))

@@ -46,6 +46,12 @@ def test_the_nearest_origin_wins_and_the_least_on_a_tie(spark):
     assert_rows(result, zip("zbcdaefgq", [0, 1, 2, 1, 0, 1, 2, 3, 0], "zzaaaaaaq", strict=True))
 
 
+def test_the_search_has_no_limit_on_its_depth(spark):
+    chain = [str(number) for number in range(60)]
+    result = nearest_origins(nodes_of(spark, ["0"]), links_of(spark, itertools.pairwise(chain)))
+    assert_rows(result, [(node, int(node), "0") for node in chain])
+
+
 def test_page_rank_converges_on_one_way_cycles_with_dead_ends(spark):
     names = list("abcdefgh")
     edges = [("a", "b", 1), ("b", "c", 1), ("c", "d", 1), ("d", "a", 50), ("d", "g", 1), ("e", "a", 2), ("f", "e", 1)]
