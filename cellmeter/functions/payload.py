@@ -15,7 +15,6 @@ _STRICT_JSON = {
     "timestampFormat": "yyyy-MM-dd[['T'][' ']HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
     "enableDateTimeParsingFallback": "false",
 }
-_END_MARK = "end of message"
 # The closing quote is optional so that a body cut off inside a string is still scanned only once.
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
@@ -27,17 +26,17 @@ def body_text(body: Column) -> Column:
 
 
 def parse_framed(text: Column, shape: str) -> Column:
-    """Parses a text as a struct or map, as the first element of an array that a marker object ends."""
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"id":"{_END_MARK}"}}]'))
+    """Parses a text as a struct or map, as the first element of an array whose second is null."""
+    framed = F.concat(F.lit("["), text, F.lit(",null]"))
     return F.from_json(framed, f"array<{shape}>", _STRICT_JSON)
 
 
 def whole_object(frame: Column) -> Column:
     """The object in a parsed frame, or null unless the text was exactly one JSON object.
 
-    The parser reaches the marker in second place only if the object ended where the text did.
+    The parser reaches the null in second place only if the object ended where the text did.
     """
-    return F.when((F.size(frame) == 2) & (F.get(frame, 1)["id"] == _END_MARK), F.get(frame, 0))
+    return F.when((F.size(frame) == 2) & F.get(frame, 1).isNull(), F.get(frame, 0))
 
 
 def mark_strings(text: Column) -> Column:

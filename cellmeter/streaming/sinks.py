@@ -18,8 +18,7 @@ from cellmeter.workspace import Workspace
 
 Settings = Mapping[str, str]
 
-# State grows with the users, so unless the session says otherwise it is kept off the heap.
-_STATE_DEFAULTS = {
+_STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -103,9 +102,14 @@ def checkpoint_of(workspace: Workspace, name: str) -> str:
 
 
 def _state_settings(workspace: Workspace) -> Settings:
-    """Each state partition costs a commit per batch, so a stored table gets no more of them than it can fill."""
+    """State grows with the users, so it is kept off the heap unless the input is small or the session says otherwise.
+
+    Each state partition costs a commit per batch, so a stored table gets no more of them than it can fill.
+    """
     spark, size = workspace.spark, workspace.input_bytes
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    settings = {}
+    if size is None or size > _BYTES_PER_STATE_PARTITION:
+        settings |= {key: spark.conf.get(key, default) for key, default in _STATE_OFF_HEAP.items()}
     if size is not None:
         busy_cores = min(2 + size // _BYTES_WORTH_A_CORE, spark.sparkContext.defaultParallelism)
         useful = max(busy_cores, size // _BYTES_PER_STATE_PARTITION)

@@ -61,4 +61,5 @@ def store(request):
 
 @pytest.fixture
 def workspace(spark, parquet_store):
-    return Workspace(spark, new_folder(spark), parquet_store, input_bytes=0)
+    """A workspace as a live feed has it, so that streams keep their state in RocksDB."""
+    return Workspace.at(spark, new_folder(spark), parquet_store)

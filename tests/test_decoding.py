@@ -56,7 +56,7 @@ def test_names_match_exactly_and_other_values_become_their_json_text(spark):
 
 def test_anything_but_one_whole_object_is_malformed(spark):
     whole = '{"id":"a","bytes":"x","app":"b"}'
-    bodies = [None, "null", "7", f"[{whole}]", whole + whole, whole + "]", whole + ",{}"]
+    bodies = [None, "null", "7", f"[{whole}]"] + [whole + rest for rest in (whole, "]", ",{}", ",{}]", ",7]", ",null")]
     bodies += ["{'id':'a'}", b'{"id":"\xff"}'] + [whole[:length] for length in range(len(whole))]
     assert set(decoded(spark, bodies, "id", "app", "malformed")) == {(None, None, True)}
 
