@@ -47,8 +47,8 @@ def duration(span: timedelta) -> str:
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:
-    """A timestamp moved by a fixed span."""
-    return F.timestamp_micros(F.unix_micros(time) + micros(span))
+    """A timestamp moved by a fixed span, or null if that takes it beyond the range of timestamps."""
+    return F.timestamp_micros(F.try_add(F.unix_micros(time), F.lit(micros(span))))
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:

@@ -11,13 +11,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, MINUTE, duration, floor_time, instant
+from cellmeter.functions.clock import HOUR, floor_time, instant
 from cellmeter.operators.events import with_hour_start, with_known
+from cellmeter.operators.windows import ALLOWANCE, WINDOW, per_window
 from cellmeter.schemas import ALL_DIMENSIONS, PERIOD_LABEL, WINDOW_LABEL, Dimensions
 
-WINDOW = 5 * MINUTE
-ALLOWANCE = MINUTE
-
 
 def by_dimension(rows: DataFrame, keep: Sequence[str], dimensions: Dimensions = ALL_DIMENSIONS) -> DataFrame:
     """One row per input row and dimension: the kept columns, ``dimension``, and its value as ``id``."""
@@ -37,19 +35,10 @@ def totals_per_window(
     allowance: timedelta | None = ALLOWANCE,
     label: str = WINDOW_LABEL,
 ) -> DataFrame:
-    """Totals per epoch-aligned window of event time. Events without a timestamp join no window.
-
-    On a stream, a window closes once an event arrives that is ``allowance`` past its end, and later
-    events for it are dropped; with no allowance it never closes. On a table, every event counts.
-    """
-    if allowance is not None and events.isStreaming:
-        events = events.withWatermark("timestamp", duration(allowance))
-    sums = (
-        by_dimension(events, ["timestamp", "bytes"], dimensions)
-        .groupBy(F.window("timestamp", duration(width)), "dimension", "id")
-        .agg(F.sum("bytes").alias("value"))
-    )
-    return as_metrics(sums, F.col("window.start"), label)
+    """Totals per window of event time. On a stream, events for a window that has closed are dropped."""
+    charges = by_dimension(events, ["timestamp", "bytes"], dimensions)
+    sums = per_window(charges, ["dimension", "id"], [F.sum("bytes").alias("value")], width, allowance=allowance)
+    return as_metrics(sums, F.col("window_start"), label)
 
 
 def totals_per_hour(

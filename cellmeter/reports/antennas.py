@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.clock import DAY, HOUR, SECOND, hour_of_day, micros, micros_between, shifted, slot, utc_date
 from cellmeter.functions.numbers import ceil_div, floor_div, share, total
 from cellmeter.operators.events import MAX_DELAY, with_hour_start, with_known
-from cellmeter.operators.totals import WINDOW
+from cellmeter.operators.windows import WINDOW
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 

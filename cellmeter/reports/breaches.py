@@ -20,8 +20,9 @@ from cellmeter.operators.quotas import (
     hourly_usage,
     user_quotas,
 )
-from cellmeter.operators.totals import WINDOW, totals_per_hour
+from cellmeter.operators.totals import totals_per_hour
 from cellmeter.operators.users import latest_changes
+from cellmeter.operators.windows import WINDOW
 from cellmeter.schemas import BY_USER, EVENT_FIELDS
 from cellmeter.sources.tables import Tables
 

@@ -15,7 +15,7 @@ from cellmeter.functions.numbers import share, total
 from cellmeter.operators.events import with_known
 from cellmeter.operators.joins import look_up
 from cellmeter.operators.ordering import MAX, fold_preceding
-from cellmeter.operators.totals import ALLOWANCE, WINDOW
+from cellmeter.operators.windows import ALLOWANCE, WINDOW
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.clock import HOUR, SECOND, micros, micros_between, utc_date
 from cellmeter.functions.numbers import floor_div, total
 from cellmeter.operators.events import MAX_DELAY, with_known
-from cellmeter.operators.totals import ALLOWANCE
+from cellmeter.operators.windows import ALLOWANCE
 from cellmeter.sources.tables import Tables
 
 

@@ -32,6 +32,7 @@ class JdbcStore(ServingStore):
     ``options`` go to Spark's JDBC source and hold the credentials. ``names`` renames tables, for a
     database that has them already. ``connections`` limits the tasks that read or write at once.
     ``text_length`` makes text columns VARCHAR, for databases that cannot compare their long text type.
+    No indexes are created; large tables should get one on their time column.
     """
 
     spark: SparkSession

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, MINUTE, duration
+from cellmeter.functions.clock import HOUR, MINUTE
 from cellmeter.functions.sketches import distinct_sketch
-from cellmeter.operators.totals import ALLOWANCE, WINDOW, totals_per_window
+from cellmeter.operators.totals import totals_per_window
+from cellmeter.operators.windows import WINDOW, per_window
 from cellmeter.schemas import BY_ANTENNA
 from cellmeter.serving.tables import ANTENNA_AUDIENCE, ANTENNA_LOAD, WINDOW_METRICS
 from cellmeter.sources.tables import Tables
@@ -29,24 +30,17 @@ def start_sliding_load(
     events: DataFrame, workspace: Workspace, width: timedelta = 15 * MINUTE, step: timedelta = WINDOW
 ) -> Queries:
     """Appends each antenna's throughput over the last ``width``, once every ``step``."""
-    load = (
-        events.withWatermark("timestamp", duration(ALLOWANCE))
-        .groupBy(F.window("timestamp", duration(width), duration(step)), "antenna_id")
-        .agg(F.count("*").alias("event_count"), F.sum("bytes").alias("total_bytes"))
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("bits_per_second", F.col("total_bytes") * 8.0 / width.total_seconds())
-    )
+    measures = [F.count("*").alias("event_count"), F.sum("bytes").alias("total_bytes")]
+    throughput = F.col("total_bytes") * 8.0 / width.total_seconds()
+    load = per_window(events, ["antenna_id"], measures, width, step).withColumn("bits_per_second", throughput)
     return [append_stream(load, ANTENNA_LOAD, workspace, "sliding_load")]
 
 
 def start_audience_estimates(events: DataFrame, workspace: Workspace) -> Queries:
     """Appends each antenna's users per closed hour, estimated from a sketch of bounded size."""
-    audience = (
-        events.withWatermark("timestamp", duration(ALLOWANCE))
-        .groupBy(F.window("timestamp", duration(HOUR)), "antenna_id")
-        .agg(F.count("*").alias("event_count"), F.hll_sketch_estimate(distinct_sketch("id", 13)).alias("active_users"))
-        .withColumn("hour_start", F.col("window.start"))
-    )
+    active_users = F.hll_sketch_estimate(distinct_sketch("id", precision=13))
+    measures = [F.count("*").alias("event_count"), active_users.alias("active_users")]
+    audience = per_window(events, ["antenna_id"], measures, HOUR).withColumnRenamed("window_start", "hour_start")
     return [append_stream(audience, ANTENNA_AUDIENCE, workspace, "audience")]
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import floor_time, micros
 from cellmeter.operators.events import with_known
-from cellmeter.operators.totals import ALLOWANCE, WINDOW, as_metrics, by_dimension
+from cellmeter.operators.totals import as_metrics, by_dimension
+from cellmeter.operators.windows import ALLOWANCE, WINDOW
 from cellmeter.schemas import BY_APP, WINDOW_LABEL, Dimensions, schema_of
 from cellmeter.serving.tables import LATE_EVENTS, WINDOW_METRICS
 from cellmeter.sources.replay import by_date

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.functions.clock import HOUR
 from cellmeter.operators.events import decode_events, to_archive_rows
-from cellmeter.operators.totals import ALLOWANCE, WINDOW, totals_per_window
+from cellmeter.operators.totals import totals_per_window
+from cellmeter.operators.windows import ALLOWANCE, WINDOW
 from cellmeter.schemas import ALL_DIMENSIONS, CALENDAR, PERIOD_LABEL, Dimensions
 from cellmeter.serving.tables import HOURLY_METRICS, WINDOW_METRICS
 from cellmeter.sources.replay import by_date

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, duration
+from cellmeter.functions.clock import MINUTE
 from cellmeter.operators.events import with_known
-from cellmeter.operators.totals import ALLOWANCE
+from cellmeter.operators.windows import per_session
 from cellmeter.serving.tables import USER_SESSIONS, USER_STATUS
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, drain_table, replay_table
@@ -21,17 +21,13 @@ _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 def start_sessions(events: DataFrame, workspace: Workspace, gap: timedelta = 10 * MINUTE) -> Queries:
     """Appends each session once it is finished. A pause longer than ``gap`` starts a new one."""
-    sessions = (
-        with_known(events, "id", "timestamp")
-        .withWatermark("timestamp", duration(ALLOWANCE))
-        .groupBy("id", F.session_window("timestamp", duration(gap)))
-        .agg(
-            F.min("timestamp").alias("first_event"),
-            F.max("timestamp").alias("last_event"),
-            F.count("*").alias("event_count"),
-            F.sum("bytes").alias("total_bytes"),
-        )
-    )
+    measures = [
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+        F.count("*").alias("event_count"),
+        F.sum("bytes").alias("total_bytes"),
+    ]
+    sessions = per_session(with_known(events, "id", "timestamp"), ["id"], measures, gap)
     return [append_stream(sessions, USER_SESSIONS, workspace, "sessions", _MERGE_BEFORE_SHUFFLE)]
 
 

@@ -73,7 +73,7 @@ def _events(rng, starts, count):
     for _ in range(count):
         received = _near(rng, at(rng.choice(starts)) + timedelta(minutes=rng.randrange(130)))
         lateness = timedelta(minutes=rng.choice([0] * 8 + [1, 2, 6, 7, 20, 70, 400, 3000, 7 * 1440, -2, -5, -6]))
-        time = rng.choices([received - lateness, None, at("2000-01-01")], [96, 3, 1])[0]
+        time = rng.choices([received - lateness, None, at("2000-01-01"), at("1969-12-31 23:00")], [95, 3, 1, 1])[0]
         rows.append((time, *_traffic(rng), received))
     copies = [(*row[:-1], row[-1] + timedelta(hours=rng.choice([0, 0, 1]))) for row in rng.sample(rows, count // 10)]
     return rows + copies

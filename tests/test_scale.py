@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -121,6 +122,7 @@ def test_reading_an_hour_opens_no_other_folder(spark, workspace):
 
 
 def test_a_busy_hour_is_archived_by_several_tasks_and_a_quiet_one_by_one(spark, workspace):
+    workspace = replace(workspace, input_bytes=0)
     hour = F.when(F.col("id") % 1000 == 0, at("09:00")).otherwise(at("10:00"))
     traffic = {"timestamp": hour, "antenna_id": F.lit("a"), "bytes": F.col("id"), "app": F.lit("app")}
     events = spark.range(0, 200_000, 1, 8).withColumns(traffic).withColumn("id", F.sha2(F.hex("id"), 256))
