@@ -7,7 +7,7 @@ the expected number of rows, one transaction inside the database applies it to t
 
 import itertools
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -45,8 +45,7 @@ class JdbcStore(ServingStore):
     def create(self, table: ServingTable) -> None:
         no_rows = self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema))
         writer = self._writer(no_rows, self._name(table)).mode("ignore")
-        text_columns = [column.name for column in table.schema if column.dataType == StringType()]
-        if self.text_length and text_columns:
+        if text_columns := self._varchar_columns(table.schema):
             types = ", ".join(f"`{name}` VARCHAR({self.text_length})" for name in text_columns)
             writer = writer.option("createTableColumnTypes", types)
         writer.save()
@@ -93,7 +92,7 @@ class JdbcStore(ServingStore):
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """The name of a new table that holds exactly these rows until the block ends."""
-        rows = materialize(rows)
+        rows = materialize(self._refusing_long_text(rows))
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             name = f"staged_{uuid.uuid4().hex}"
@@ -107,12 +106,22 @@ class JdbcStore(ServingStore):
                 self._transact(f"DROP TABLE {name}")
         raise RuntimeError(f"retried tasks doubled staged rows in each of {_STAGING_ATTEMPTS} attempts")
 
+    def _refusing_long_text(self, rows: DataFrame) -> DataFrame:
+        """Fails on text that the database's cast to VARCHAR would silently cut short."""
+        for name in self._varchar_columns(rows.schema):
+            fits = F.zeroifnull(F.length(name)) <= self.text_length
+            rows = rows.where(F.assert_true(fits, f"{name} is longer than {self.text_length} characters").isNull())
+        return rows
+
+    def _varchar_columns(self, columns: Iterable[StructField]) -> list[str]:
+        return [column.name for column in columns if self.text_length and column.dataType == StringType()]
+
     def _insert(self, table: ServingTable, staged: str) -> str:
         values = ", ".join(self._staged_value(column) for column in table.schema)
         return f"INSERT INTO {self._name(table)} ({_column_list(table.schema)}) SELECT {values} FROM {staged} staged"
 
     def _staged_value(self, column: StructField) -> str:
-        if self.text_length and column.dataType == StringType():
+        if self._varchar_columns([column]):
             return f'CAST(staged."{column.name}" AS VARCHAR({self.text_length}))'
         return f'staged."{column.name}"'
 

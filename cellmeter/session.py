@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop the checkpoints that a stream running for months no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each stream runs in a copy of the session. With these, they all share compiled code and keep it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every column costs several calls to the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,13 @@
 """Alerts users as soon as their usage in an hour passes the quota, instead of after the hourly job."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import HOUR
 from cellmeter.operators.quotas import USER_HOUR, billable_events, first_crossings, user_quotas
+from cellmeter.operators.windows import per_window
 from cellmeter.plans.provisioning import provision
 from cellmeter.serving.tables import QUOTA_ALERTS, USERS
 from cellmeter.session import materialize
@@ -13,25 +17,29 @@ from cellmeter.streaming.sinks import handle_batches
 from cellmeter.workspace import Workspace
 
 
-def start_quota_alerts(events: DataFrame, workspace: Workspace) -> Queries:
+def start_quota_alerts(events: DataFrame, workspace: Workspace, allowance: timedelta | None = None) -> Queries:
     """Appends one alert per user and hour, at the first arrival that takes usage above the quota.
 
-    Spark's state holds one sum per user and hour; no event is too late, so it is never dropped. Each
-    batch brings the new sums along with its own events, which gives the usage before the batch and
-    so the exact arrival that crossed. Quotas are read anew for every batch.
+    Spark's state holds one sum per user and hour. Each batch brings the new sums along with its own
+    events, which gives the usage before the batch and so the exact arrival that crossed. Quotas are
+    read anew for every batch.
+
+    Without an allowance no event is too late, and the sums are kept for good. With one, an hour's
+    sum is forgotten that long after its end, and later events are judged by their own batch alone.
     """
     store = workspace.store
     store.create(USERS)
     store.create(QUOTA_ALERTS)
-    charges = billable_events(events).select(*USER_HOUR, F.col("received_at").alias("moment"), "bytes")
-    sums = charges.groupBy(*USER_HOUR).agg(F.sum("bytes").alias("bytes"))
+    billable = billable_events(events)
+    charges = billable.select(*USER_HOUR, F.col("received_at").alias("moment"), "bytes")
+    sums = per_window(billable, ["id"], [F.sum("bytes").alias("bytes")], HOUR, allowance=allowance)
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
         crossings = first_crossings(materialize(batch), user_quotas(store.read(USERS)))
         store.append_missing(QUOTA_ALERTS, crossings.withColumnRenamed("moment", "alerted_at"))
 
-    charges_and_sums = charges.unionByName(sums, allowMissingColumns=True)
-    return [handle_batches(charges_and_sums, "update", raise_alerts, workspace, "quota_alerts")]
+    both = charges.unionByName(sums.withColumnRenamed("window_start", "hour_start"), allowMissingColumns=True)
+    return [handle_batches(both, "update", raise_alerts, workspace, "quota_alerts")]
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

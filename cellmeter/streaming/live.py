@@ -1,10 +1,11 @@
 """The streaming job as it runs without end on a live feed, with any further views beside it."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.operators.events import decode_events
+from cellmeter.operators.events import MAX_DELAY, decode_events
 from cellmeter.serving.tables import WINDOW_METRICS
 from cellmeter.sources.replay import by_date
 from cellmeter.sources.tables import Tables
@@ -19,7 +20,7 @@ from cellmeter.workspace import Workspace
 
 # The streams that can run beside the main job, by the serving table that each keeps up.
 LIVE_VIEWS: dict[str, Job] = {
-    "quota_alerts": start_quota_alerts,
+    "quota_alerts": partial(start_quota_alerts, allowance=MAX_DELAY),
     "user_sessions": start_sessions,
     "user_status": start_user_status,
     "antenna_load": start_sliding_load,

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
 from cellmeter.functions.clock import EPOCH, HOUR
 from cellmeter.plans.hourly import backfill, correct_totals, rerun_hours, run_hour
@@ -79,15 +80,25 @@ def test_replaced_hours_hold_only_the_new_rows_even_if_there_are_none(spark, sto
     assert_rows(store.read(table, []), [])
 
 
-def test_a_failed_database_write_changes_nothing(spark, jdbc_store):
-    store = replace(jdbc_store, text_length=5, names={WINDOW_METRICS.name: "renamed"})
+def test_a_change_that_the_database_refuses_leaves_nothing_behind(spark, jdbc_store):
+    store = replace(jdbc_store, names={WINDOW_METRICS.name: "renamed"})
     store.create(WINDOW_METRICS)
+    admin = spark._jvm.java.sql.DriverManager.getConnection(store.url).createStatement()
+    admin.execute('ALTER TABLE renamed ADD CHECK ("value" > 0)')
     store.append(WINDOW_METRICS, frame(spark, METRICS, metrics(("10:00", "a", 1))))
+
     with pytest.raises(Py4JJavaError):
-        with store._staged(frame(spark, METRICS, [])) as staged:
-            store._transact("DELETE FROM renamed", f"INSERT INTO absent SELECT * FROM {staged}")
+        store.upsert(WINDOW_METRICS, frame(spark, METRICS, metrics(("10:00", "a", -1))))
     assert_rows(store.read(WINDOW_METRICS), metrics(("10:00", "a", 1)))
-    assert store._row_count("sys.systables WHERE tabletype = 'T'") == 1
+    assert not admin.executeQuery("SELECT 1 FROM sys.systables WHERE tablename LIKE 'STAGED%'").next()
+
+
+def test_text_too_long_for_its_column_is_refused_rather_than_cut(spark, jdbc_store):
+    store = replace(jdbc_store, text_length=5)
+    store.create(WINDOW_METRICS)
+    with pytest.raises(SparkRuntimeException, match="id is longer than 5"):
+        store.append(WINDOW_METRICS, frame(spark, METRICS, metrics(("10:00", "sixsix", 1))))
+    assert store.is_empty(WINDOW_METRICS)
 
 
 def test_rows_doubled_by_a_retried_task_never_reach_the_database_table(spark, jdbc_store, monkeypatch):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cellmeter.functions.clock import HOUR, MINUTE
 from cellmeter.plans.ingest import run_all_stages
 from cellmeter.plans.provisioning import provision
 from cellmeter.schemas import BY_APP
@@ -129,6 +130,14 @@ def test_an_alert_comes_with_its_delivery_and_is_never_repeated(spark, workspace
     assert_rows(workspace.store.read(served.QUOTA_ALERTS), [alert])
 
 
+@pytest.mark.parametrize("allowance, alerts", [(HOUR, [(12,)]), (MINUTE, [])])
+def test_an_hours_usage_is_remembered_for_the_allowance(spark, workspace, allowance, alerts):
+    provision(workspace.store, frame(spark, USERS, [("u", None, None, 10)]))
+    replay = replay_of(workspace, [[("10:00", "a", 6), ("11:30", "a", 1)], [("10:30", "a", 6)]])
+    run(partial(start_quota_alerts, allowance=allowance), replay, workspace)
+    assert_rows(workspace.store.read(served.QUOTA_ALERTS).select("usage"), alerts)
+
+
 def test_sending_all_events_again_adds_nothing(workspace, store):
     workspace = replace(workspace, store=store)
     delivery = [("10:00", "a", 1), ("10:00", "a", 1), ("2000-01-01", None, None), (None, "a", 1)]
