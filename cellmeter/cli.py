@@ -38,7 +38,8 @@ def _workspace(args: argparse.Namespace) -> Workspace:
     if not args.jdbc_url:
         return Workspace.at(spark, args.workspace)
     secrets = {option: os.environ[name] for option, name in _JDBC_ENVIRONMENT.items() if name in os.environ}
-    store = JdbcStore(spark, args.jdbc_url, dict(args.jdbc_option) | secrets, dict(args.table_name))
+    options = dict(args.jdbc_option) | secrets
+    store = JdbcStore(spark, args.jdbc_url, options, dict(args.table_name), text_length=args.text_length)
     return Workspace.at(spark, args.workspace, store)
 
 
@@ -140,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     place.add_argument("--jdbc-url", help="database for the serving tables (default: Parquet in the workspace)")
     _add_pairs(place, "--jdbc-option", "option for Spark's JDBC source")
     _add_pairs(place, "--table-name", "a serving table and its name in the database")
+    place.add_argument("--text-length", type=int, help="store text as VARCHAR of this length")
     feed = source.add_mutually_exclusive_group(required=True)
     feed.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     feed.add_argument("--messages", help="Parquet file or folder of stored messages")

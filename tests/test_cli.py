@@ -1,9 +1,12 @@
 """The command line, used as an operator would over the life of a workspace."""
 
+from dataclasses import replace
+
 import pytest
 
 from cellmeter import cli
 from cellmeter.serving import tables as served
+from cellmeter.session import new_folder
 from cellmeter.sources.tables import Tables
 from cellmeter.sql_definitions import sql_definitions
 from cellmeter.streaming.live import LIVE_VIEWS
@@ -53,6 +56,23 @@ def test_from_provisioning_to_retention(spark, data_dirs, command):
     assert_rows(workspace.history.read().select("day").distinct(), [(12,), (None,)])
 
 
+def test_one_command_runs_all_stages_into_a_database_with_its_own_table_names(spark, data_dirs, jdbc_store, command):
+    tables = Tables(spark, data_dirs["awkward"])
+    command(
+        "ingest",
+        f"--workspace={new_folder(spark)}",
+        f"--jdbc-url={jdbc_store.url}",
+        f"--text-length={jdbc_store.text_length}",
+        "--jdbc-option=batchsize=50",
+        "--table-name=quota_report=over_quota",
+        f"--messages={tables.path('device_messages')}",
+        f"--users={tables.path('user_metadata')}",
+        "--at=2024-03-11T19:00",
+    )
+    report = replace(jdbc_store, names={"quota_report": "over_quota"}).read(served.QUOTA_REPORT)
+    assert_rows(report, rows_of(run_sql(sql_definitions()["ingest_and_report"], tables.data_dir)))
+
+
 def test_folders_that_are_not_this_runs_to_remove_are_listed(spark, tmp_path, command):
     Workspace.at(spark, str(tmp_path)).history.append(frame(spark, ARCHIVE, [("u", "a", 1, "app", 2024, 1, 1, 5)]))
     with pytest.raises(SystemExit, match="historical/year=2024/month=1/day=1/hour=5"):

@@ -15,6 +15,7 @@ from cellmeter.serving.tables import CORE_TABLES, FINISHED_HOURS, HOURLY_METRICS
 from cellmeter.serving.tables import USERS as USER_TABLE
 from tests.support import ARCHIVE, EVENTS, METRICS, UPDATES, USERS, assert_rows, at, event, frame, rows_of
 
+# Made up for the tests.
 ODD_USERS = [
     ("0a", "Zoë", " A@example.com", 10),
     ("0a", "Zoë", " A@example.com", 10),
