@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import MINUTE, floor_time, utc_date
 from cellmeter.functions.numbers import share, total
-from cellmeter.operators.events import with_known
+from cellmeter.operators.events import is_dated_near_arrival, with_known
 from cellmeter.operators.quotas import user_quotas
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
@@ -34,8 +34,15 @@ _LEAST_SPREAD = 0.3
 
 
 def user_days(events: DataFrame) -> DataFrame:
-    """The signals per user and UTC date. ``two_place_minutes`` counts the minutes spent at several antennas."""
-    rows = with_known(events, "id", "timestamp").withColumn("usage_date", utc_date("timestamp"))
+    """The signals per user and UTC date. ``two_place_minutes`` counts the minutes spent at several antennas.
+
+    An event without a believable timestamp counts at the time of its arrival.
+    """
+    rows = (
+        with_known(events, "id")
+        .withColumn("timestamp", F.when(is_dated_near_arrival(), F.col("timestamp")).otherwise(F.col("received_at")))
+        .withColumn("usage_date", utc_date("timestamp"))
+    )
     day = ["id", "usage_date"]
     volumes = (
         rows.groupBy(*day, floor_time("timestamp", MINUTE))

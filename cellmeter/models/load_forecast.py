@@ -66,7 +66,7 @@ def _weekend(time: str) -> Column:
 def _ordinary_days(loads: DataFrame) -> list[date]:
     """The days to learn from: not those that hold only a few stray events or half a day's traffic."""
     activity = dict(loads.groupBy(utc_date("hour_start")).count().collect())
-    typical = statistics.median_high(activity.values()) if activity else 0
+    typical = statistics.fmean(activity.values(), weights=activity.values()) if activity else 0
     return sorted(day for day, active_hours in activity.items() if active_hours > 0.6 * typical)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import DAY, as_utc, calendar_hour, calendar_parts
+from cellmeter.functions.clock import DAY, as_utc, calendar_hour, calendar_parts, shifted
 from cellmeter.functions.payload import body_text, parse_framed, whole_object
 from cellmeter.schemas import CALENDAR, EVENT_FIELDS, TRAFFIC_FIELDS, schema_of
 
@@ -38,6 +38,11 @@ def with_known(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
+def is_dated_near_arrival() -> Column:
+    """Whether an event's timestamp is within ``MAX_DELAY`` of the time at which it was received."""
+    return F.col("timestamp").between(shifted("received_at", -MAX_DELAY), shifted("received_at", MAX_DELAY))
+
+
 def to_archive_rows(events: DataFrame, keep_timestamp: bool = False) -> DataFrame:
     """Files events under the UTC year, month, day and hour of their timestamp; all null without one."""
     fields = EVENT_FIELDS if keep_timestamp else TRAFFIC_FIELDS

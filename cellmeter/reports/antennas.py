@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import DAY, HOUR, SECOND, hour_of_day, micros, micros_between, shifted, slot, utc_date
+from cellmeter.functions.clock import DAY, HOUR, SECOND, hour_of_day, micros, micros_between, slot, utc_date
 from cellmeter.functions.numbers import ceil_div, floor_div, share, total
-from cellmeter.operators.events import MAX_DELAY, with_hour_start, with_known
+from cellmeter.operators.events import is_dated_near_arrival, with_hour_start, with_known
 from cellmeter.operators.windows import WINDOW
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
@@ -80,10 +80,9 @@ def silences(events: DataFrame, at_least: timedelta = MIN_SILENCE) -> DataFrame:
     No such stretch fits inside a slot of that length, so each slot's first and last event are all
     that is needed. Events dated more than a week from their arrival are taken to have a wrong clock.
     """
-    earliest, latest = shifted("received_at", -MAX_DELAY), shifted("received_at", MAX_DELAY)
     slots = materialize(
         with_known(events, "antenna_id")
-        .where(F.col("timestamp").between(earliest, latest))
+        .where(is_dated_near_arrival())
         .groupBy("antenna_id", slot("timestamp", at_least).alias("slot"))
         .agg(F.min("timestamp").alias("first_event"), F.max("timestamp").alias("silent_from"))
     )

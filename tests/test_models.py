@@ -55,6 +55,13 @@ def test_the_forecast_ignores_the_held_out_hours(realistic):
     assert_rows(forecasts(without_held_out(realistic.usage_archive)), rows_of(forecasts(realistic.usage_archive)))
 
 
+def test_days_with_only_stray_events_do_not_drag_the_forecast_down(spark):
+    steady = [("u", "a", 1000, "app", 2024, 2, day, hour) for day in (27, 28, 29) for hour in range(24)]
+    strays = [("u", "a", 1, "app", 2024, 2, day, 0) for day in range(5, 25)]
+    forecasts = forecast_loads(frame(spark, ARCHIVE, steady + strays), at("2024-03-01"), hours=3)
+    assert_rows(forecasts.select("forecast_bytes"), [(1000.0,)] * 3)
+
+
 @on_both_tables
 def test_every_user_with_a_quota_gets_a_risk_and_their_true_outcome(spark, data_dirs, tables):
     statement = f"""
@@ -143,9 +150,11 @@ def test_every_user_day_is_scored_from_its_true_signals(spark, data_dirs, tables
     statement = """
         SELECT id, CAST(minute_start AS DATE), CAST(coalesce(sum(bytes), 0) AS BIGINT), count(*), count(DISTINCT app),
                count(DISTINCT antenna_id), count(DISTINCT minute_start) FILTER (places > 1)
-        FROM (SELECT *, date_trunc('minute', make_timestamp(epoch_us("timestamp"))) AS minute_start,
+        FROM (SELECT *, abs(epoch("timestamp") - epoch(received_at)) <= 7 * 86400 AS believable,
+                     make_timestamp(epoch_us(if(believable, "timestamp", received_at))) AS counted_at,
+                     date_trunc('minute', counted_at) AS minute_start,
                      count(DISTINCT antenna_id) OVER (PARTITION BY id, minute_start) AS places FROM usage_events)
-        WHERE id IS NOT NULL AND minute_start IS NOT NULL
+        WHERE id IS NOT NULL
         GROUP BY ALL"""
     scores = abnormal_user_detection(spark, data_dirs[tables])
     assert_rows(scores.select(scores.columns[:7]), rows_of(run_sql(statement, data_dirs[tables])))
