@@ -5,7 +5,7 @@ and are known by now. It is then applied to what is known now.
 """
 
 import logging
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -71,10 +71,10 @@ def _fit_risk(accounts: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def score_breach_risk(archive: DataFrame, users: DataFrame, now: datetime, horizon: timedelta = HORIZON) -> DataFrame:
-    """For every user with a quota: the ``risk`` of a breach within the horizon, and whether the archive shows one."""
-    earlier = now - horizon
-    hours = hourly_usage(archive).where(_between(earlier - LOOKBACK_DAYS * DAY, now + horizon))
+def score_breach_risk(user_hours: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
+    """For every user with a quota: the ``risk`` of a breach within the horizon, and whether their hours show one."""
+    earlier = now - HORIZON
+    hours = user_hours.where(_between(earlier - LOOKBACK_DAYS * DAY, now + HORIZON))
     accounts = materialize(
         with_known(user_quotas(users), "quota")
         .join(hours, "id", "left")
@@ -83,7 +83,7 @@ def score_breach_risk(archive: DataFrame, users: DataFrame, now: datetime, horiz
             _habits(earlier).alias("earlier_habits"),
             _breached(earlier, now).alias("breached_earlier"),
             _habits(now).alias("habits"),
-            _breached(now, now + horizon).alias("breached"),
+            _breached(now, now + HORIZON).alias("breached"),
         )
     )
     return accounts.select("id", "quota", "breached", _fit_risk(accounts).alias("risk"))
@@ -100,6 +100,6 @@ def breach_risk_model(
 ) -> DataFrame:
     """Each user's risk of a breach in the two days from ``now``. Logs how well it ranks on those days."""
     tables = Tables(spark, data_dir)
-    scores = score_breach_risk(tables.usage_archive, tables.user_metadata, now)
+    scores = score_breach_risk(hourly_usage(tables.usage_archive), tables.user_metadata, now)
     log.info("area under the ROC curve on the held-out days: %s", area_under_roc(scores))
     return scores

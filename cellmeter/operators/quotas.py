@@ -22,9 +22,8 @@ def find_breaches(totals: DataFrame, users: DataFrame) -> DataFrame:
     The user dimension has no key, so an id that stands in two rows can be reported twice. Both
     sides go straight into the join, so adaptive execution splits an id that has very many rows.
     """
-    usage = totals.where(F.col("type") == f"user{PERIOD_LABEL}").withColumnRenamed("value", "usage")
-    breaches = usage.join(users, "id").where(F.col("usage") > F.col("quota"))
-    return breaches.select("email", "usage", "quota", "timestamp")
+    breaches = served_usage(totals).join(users, "id").where(F.col("usage") > F.col("quota"))
+    return breaches.select("email", "usage", "quota", F.col("hour_start").alias("timestamp"))
 
 
 def user_quotas(users: DataFrame) -> DataFrame:
@@ -47,6 +46,12 @@ def hourly_usage(archive: DataFrame) -> DataFrame:
     return billable_rows(archive).groupBy(*USER_HOUR).agg(F.sum("bytes").alias("usage"))
 
 
+def served_usage(totals: DataFrame) -> DataFrame:
+    """The rows of ``hourly_usage``, taken from hourly metric rows, which spares a report the scan of the archive."""
+    of_users = with_known(totals, "id", "value").where(F.col("type") == f"user{PERIOD_LABEL}")
+    return of_users.select("id", F.col("timestamp").alias("hour_start"), F.col("value").alias("usage"))
+
+
 def first_crossings(charges: DataFrame, quotas: DataFrame) -> DataFrame:
     """Finds the first moment at which each user's running usage in an hour is above the quota.
 

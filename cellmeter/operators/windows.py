@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import DAY, MINUTE, duration, shifted
 
+# The width of the windows that are served, and how long after its end a window waits for late events.
 WINDOW = 5 * MINUTE
 ALLOWANCE = MINUTE
 

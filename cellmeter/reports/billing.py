@@ -1,4 +1,7 @@
-"""Statements and balances: what each user is told about their usage."""
+"""Statements and balances: what each user is told about their usage.
+
+``user_hours`` is the result of ``hourly_usage`` or ``served_usage``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +15,12 @@ CARRY_LIMIT = 3
 _PAGE_HOURS = 64
 
 
-def monthly_statements(archive: DataFrame, users: DataFrame) -> DataFrame:
+def monthly_statements(user_hours: DataFrame, users: DataFrame) -> DataFrame:
     """Traffic, peak hour and bytes over quota per user and month. Without a quota, the last two are null."""
     over = F.col("usage") > F.col("quota")
     excess = F.when(over, F.col("usage") - F.col("quota")).when(~over, 0)
     return (
-        hourly_usage(archive)
-        .join(user_quotas(users), "id", "left")
+        user_hours.join(user_quotas(users), "id", "left")
         .groupBy("id", month_start("hour_start").alias("month_start"), "quota")
         .agg(
             F.sum("usage").alias("total_bytes"),
@@ -31,7 +33,7 @@ def monthly_statements(archive: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def rollover_ledger(archive: DataFrame, users: DataFrame, carry_limit: int = CARRY_LIMIT) -> DataFrame:
+def rollover_ledger(user_hours: DataFrame, users: DataFrame, carry_limit: int = CARRY_LIMIT) -> DataFrame:
     """Meters each active hour when unused quota carries over, up to ``carry_limit`` times the quota.
 
     Each hour depends on the one before, but any stretch of hours acts on the credit like a single
@@ -58,8 +60,7 @@ def rollover_ledger(archive: DataFrame, users: DataFrame, carry_limit: int = CAR
     hour_number = slot("hour_start", HOUR)
     idle = F.least(F.coalesce(hour_number - F.lag(hour_number).over(by_hour) - 1, F.lit(0)), F.lit(carry_limit))
     pages = (
-        hourly_usage(archive)
-        .join(user_quotas(users).where(quota > 0), "id")
+        user_hours.join(user_quotas(users).where(quota > 0), "id")
         .withColumns({"idle": idle, "page": floor_div(F.row_number().over(by_hour), _PAGE_HOURS)})
         .groupBy("id", "quota", "page")
         .agg(
@@ -95,10 +96,10 @@ def rollover_ledger(archive: DataFrame, users: DataFrame, carry_limit: int = CAR
 def monthly_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's monthly statement of traffic, peak hour and bytes over quota."""
     tables = Tables(spark, data_dir)
-    return monthly_statements(tables.usage_archive, tables.user_metadata)
+    return monthly_statements(hourly_usage(tables.usage_archive), tables.user_metadata)
 
 
 def quota_rollover_balance(spark: SparkSession, data_dir: str, carry_limit: int = CARRY_LIMIT) -> DataFrame:
     """Each user's hourly balance under a tariff in which unused quota carries over."""
     tables = Tables(spark, data_dir)
-    return rollover_ledger(tables.usage_archive, tables.user_metadata, carry_limit)
+    return rollover_ledger(hourly_usage(tables.usage_archive), tables.user_metadata, carry_limit)

@@ -1,7 +1,8 @@
 """Quota breaches in depth: when they happened, how long they lasted, and what caused them.
 
 Each report first sums a user's traffic per hour or shorter slot. What is then ordered per user is
-bounded by the calendar, however many events the user sends.
+bounded by the calendar, however many events the user sends. ``user_hours`` is the result of
+``hourly_usage`` or ``served_usage``.
 """
 
 from datetime import timedelta
@@ -27,16 +28,14 @@ from cellmeter.schemas import BY_USER, EVENT_FIELDS
 from cellmeter.sources.tables import Tables
 
 
-def breaches_by_quota_in_force(archive: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
+def breaches_by_quota_in_force(user_hours: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
     """The hours whose usage is above the quota that applied when they began. A closed account has none."""
     takes_effect = floor_time(shifted("changed_at", HOUR - MICROSECOND), HOUR)
     changes = latest_changes(updates.drop("name", "email").withColumn("hour_start", takes_effect), "hour_start")
     new_terms = F.struct(F.when(~F.col("is_deleted"), F.col("quota")).alias("quota"))
-    timeline = (
-        hourly_usage(archive)
-        .unionByName(user_quotas(users).select("id", F.struct("quota").alias("terms")), allowMissingColumns=True)
-        .unionByName(changes.select(*USER_HOUR, new_terms.alias("terms")), allowMissingColumns=True)
-    )
+    initial = user_quotas(users).select("id", F.struct("quota").alias("terms"))
+    terms = changes.select(*USER_HOUR, new_terms.alias("terms")).unionByName(initial, allowMissingColumns=True)
+    timeline = user_hours.unionByName(terms, allowMissingColumns=True)
     # Nulls sort first: the initial terms have no hour, and an hour's new terms have no usage.
     so_far = Window.partitionBy("id").orderBy("hour_start", "usage").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -84,9 +83,9 @@ def sliding_breaches(events: DataFrame, users: DataFrame, step: timedelta = WIND
     )
 
 
-def incidents(archive: DataFrame, users: DataFrame) -> DataFrame:
+def incidents(user_hours: DataFrame, users: DataFrame) -> DataFrame:
     """One row per run of consecutive hours in which a user was over quota."""
-    breaches = hourly_usage(archive).join(user_quotas(users), "id").where(F.col("usage") > F.col("quota"))
+    breaches = user_hours.join(user_quotas(users), "id").where(F.col("usage") > F.col("quota"))
     # Along a run, the hour and the row number rise together, so their difference names the run.
     run = slot("hour_start", HOUR) - F.row_number().over(Window.partitionBy("id").orderBy("hour_start"))
     return (
@@ -154,7 +153,7 @@ def quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def quota_breaches_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived hour judged by the quota that was in force when it began."""
     tables = Tables(spark, data_dir)
-    return breaches_by_quota_in_force(tables.usage_archive, tables.user_metadata, tables.user_updates)
+    return breaches_by_quota_in_force(hourly_usage(tables.usage_archive), tables.user_metadata, tables.user_updates)
 
 
 def quota_crossing_moment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +171,7 @@ def rolling_hour_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def breach_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive hours over quota joined into one incident, so that the user is notified once."""
     tables = Tables(spark, data_dir)
-    return incidents(tables.usage_archive, tables.user_metadata)
+    return incidents(hourly_usage(tables.usage_archive), tables.user_metadata)
 
 
 def breach_app_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Nothing limits how many of those there are, so usage is never paired with every offer. Both are laid
 out along one line of byte amounts instead, and running totals down that line give the answers.
+``user_hours`` is the result of ``hourly_usage`` or ``served_usage``.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,11 +28,11 @@ def _fold_above(amounts: DataFrame, folds: Folds) -> DataFrame:
     return fold_preceding(amounts, F.col("amount").desc(), -magnitude_band("amount"), folds)
 
 
-def breaches_per_offer(archive: DataFrame, users: DataFrame) -> DataFrame:
+def breaches_per_offer(user_hours: DataFrame, users: DataFrame) -> DataFrame:
     """For each quota on offer, the hours, users and bytes that would be in breach if everybody had it."""
     offers = _offers(users)
     is_peak = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("usage"))) == 1
-    hours = hourly_usage(archive).withColumns({"is_peak": is_peak, "band": magnitude_band("usage")})
+    hours = user_hours.withColumns({"is_peak": is_peak, "band": magnitude_band("usage")})
 
     # Amounts need telling apart only within the bands that hold an offer; there are at most 16,500 of those.
     offer_bands = offers.select(magnitude_band("amount").alias("band"), F.lit(True).alias("fine")).distinct()
@@ -61,10 +62,10 @@ def breaches_per_offer(archive: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def suggest_quotas(archive: DataFrame, users: DataFrame, percent: int = COVERED_PERCENT) -> DataFrame:
+def suggest_quotas(user_hours: DataFrame, users: DataFrame, percent: int = COVERED_PERCENT) -> DataFrame:
     """For each known user with traffic, the smallest offer that covers ``percent`` of their active hours."""
     of_user = Window.partitionBy("id")
-    ranked = hourly_usage(archive).withColumns(
+    ranked = user_hours.withColumns(
         {"active_hours": F.count("*").over(of_user), "position": F.row_number().over(of_user.orderBy("usage"))}
     )
     needs = materialize(
@@ -118,13 +119,13 @@ def traffic_by_percentile(archive: DataFrame) -> DataFrame:
 def quota_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users and hours would be in breach under each quota on offer."""
     tables = Tables(spark, data_dir)
-    return breaches_per_offer(tables.usage_archive, tables.user_metadata)
+    return breaches_per_offer(hourly_usage(tables.usage_archive), tables.user_metadata)
 
 
 def quota_right_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest quota on offer that covers 95% of each user's active hours."""
     tables = Tables(spark, data_dir)
-    return suggest_quotas(tables.usage_archive, tables.user_metadata)
+    return suggest_quotas(hourly_usage(tables.usage_archive), tables.user_metadata)
 
 
 def usage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark drop the checkpoints that a stream running for months no longer uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sketches are small, so a task can hold one per antenna and day instead of sorting its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Each stream runs in a copy of the session. With these, they all share compiled code and keep it.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",

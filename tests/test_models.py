@@ -10,6 +10,7 @@ from cellmeter.models.app_classifier import accuracy, event_app_classifier, pred
 from cellmeter.models.breach_risk import area_under_roc, breach_risk_model, score_breach_risk
 from cellmeter.models.load_forecast import antenna_load_forecast, forecast_error, forecast_loads
 from cellmeter.models.segments import DAY_PARTS, segment_users, user_usage_segments
+from cellmeter.operators.quotas import hourly_usage
 from cellmeter.sources.tables import Tables
 from tests.support import ARCHIVE, EVENTS, USERS, assert_rows, at, event, frame, rows_of, run_sql
 
@@ -76,20 +77,21 @@ def test_every_user_with_a_quota_gets_a_risk_and_their_true_outcome(spark, data_
 
 
 def test_risks_rank_the_held_out_breaches_without_having_seen_them(realistic):
-    scores = score_breach_risk(realistic.usage_archive, realistic.user_metadata, HELD_OUT_FROM)
+    scores = score_breach_risk(hourly_usage(realistic.usage_archive), realistic.user_metadata, HELD_OUT_FROM)
     breached, risk = map(np.array, zip(*rows_of(scores.select("breached", "risk")), strict=True))
     area = np.mean(np.sign(risk[breached, None] - risk[~breached])) / 2 + 0.5
     assert area > 0.8 and area_under_roc(scores) == pytest.approx(area, abs=0.01)
     assert risk.mean() == pytest.approx(breached.mean(), abs=0.05)
 
-    blind = score_breach_risk(without_held_out(realistic.usage_archive), realistic.user_metadata, HELD_OUT_FROM)
+    known = hourly_usage(without_held_out(realistic.usage_archive))
+    blind = score_breach_risk(known, realistic.user_metadata, HELD_OUT_FROM)
     assert_rows(blind.drop("breached"), rows_of(scores.drop("breached")))
 
 
 def test_risk_follows_near_misses_when_nobody_has_breached_yet(spark):
     archive = frame(spark, ARCHIVE, [("close", "a", 99, "app", 2024, 3, 1, 5), ("far", "a", 9, "app", 2024, 3, 1, 5)])
     users = frame(spark, USERS, [(user, None, None, 100) for user in ("close", "far", "idle")])
-    risks = dict(rows_of(score_breach_risk(archive, users, HELD_OUT_FROM).select("id", "risk")))
+    risks = dict(rows_of(score_breach_risk(hourly_usage(archive), users, HELD_OUT_FROM).select("id", "risk")))
     assert 1 > risks["close"] > risks["far"] > risks["idle"] > 0
 
 

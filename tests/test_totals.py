@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE, calendar_of, calendar_parts, slot_start
 from cellmeter.operators.events import hour_slice, to_archive_rows, with_hour_start
-from cellmeter.operators.quotas import find_breaches
+from cellmeter.operators.quotas import find_breaches, hourly_usage, served_usage
 from cellmeter.operators.totals import totals_of_period, totals_per_hour, totals_per_window
 from cellmeter.reports.totals import totals_by_local_hour
 from cellmeter.schemas import BY_APP, PERIOD_LABEL
@@ -59,6 +59,11 @@ def test_windows_add_up_to_the_archived_hours(spark, data_dirs):
     assert_rows(summed, rows_of(totals_per_hour(to_archive_rows(events), BY_APP)))
 
 
+def test_served_totals_give_the_same_user_hours_as_the_archive(spark, data_dirs):
+    archive = Tables(spark, data_dirs["awkward"]).usage_archive
+    assert_rows(served_usage(totals_per_hour(archive)), rows_of(hourly_usage(archive)))
+
+
 def test_a_total_beyond_64_bits_fails_the_job(spark):
     events = frame(spark, EVENTS, [event("10:00", size=2**62)] * 2)
     with pytest.raises(ArithmeticException):
