@@ -126,10 +126,15 @@ class JdbcStore(ServingStore):
         return f'staged."{column.name}"'
 
     def _same_value(self, name: str, column: StructField) -> str:
-        """Null-safe equality, written as plain equalities so that the database can hash or merge on it."""
-        filler = {StringType(): "''", TimestampType(): _hour_literal(0)}.get(column.dataType, "0")
+        """Exact, null-safe equality, written as plain equalities so that the database can hash or merge on it."""
+        if column.dataType == StringType():
+            # Some databases ignore trailing spaces when they compare text, hence the length.
+            aspects = ["COALESCE({}, '')", "COALESCE(LENGTH({}), -1)"]
+        else:
+            filler = _hour_literal(0) if column.dataType == TimestampType() else "0"
+            aspects = [f"COALESCE({{}}, {filler})", "({} IS NULL)"]
         old, new = f'{name}."{column.name}"', self._staged_value(column)
-        return f"COALESCE({old}, {filler}) = COALESCE({new}, {filler}) AND ({old} IS NULL) = ({new} IS NULL)"
+        return " AND ".join(f"{aspect.format(old)} = {aspect.format(new)}" for aspect in aspects)
 
     @contextmanager
     def _statement(self) -> Iterator:

@@ -61,11 +61,12 @@ def test_append_missing_completes_the_copies_in_a_table_without_a_key(spark, sto
     assert_rows(store.read(table), row * 3)
 
 
-def test_upsert_tells_a_null_key_from_an_empty_one(spark, store):
+def test_upsert_tells_null_empty_and_padded_keys_apart(spark, store):
+    kept, changed = metrics(("10:00", "", 2), ("10:05", " ", 3)), metrics(("10:00", None, 7), ("10:05", "", 8))
     store.create(WINDOW_METRICS)
-    store.upsert(WINDOW_METRICS, frame(spark, METRICS, metrics(("10:00", None, 1), ("10:00", "", 2))))
-    store.upsert(WINDOW_METRICS, frame(spark, METRICS, metrics(("10:00", None, 7), ("10:05", "", 8))))
-    assert_rows(store.read(WINDOW_METRICS), metrics(("10:00", None, 7), ("10:00", "", 2), ("10:05", "", 8)))
+    store.upsert(WINDOW_METRICS, frame(spark, METRICS, kept + metrics(("10:00", None, 1))))
+    store.upsert(WINDOW_METRICS, frame(spark, METRICS, changed))
+    assert_rows(store.read(WINDOW_METRICS), kept + changed)
 
 
 @pytest.mark.parametrize("table", [WINDOW_METRICS, HOURLY_METRICS], ids=lambda table: table.period)
