@@ -1,7 +1,8 @@
 """Predicts which users will exceed their quota soon, so that they can be warned.
 
-The model is fitted one horizon back in time: from what was known then, to the breaches that followed
-and are known by now. It is then applied to what is known now.
+The model is fitted at several earlier moments, from what was known then to the breaches that
+followed, and is then applied to what is known now. With a single moment, one unusual evening
+would set the odds for everyone.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import DAY, instant, micros, micros_between
-from cellmeter.functions.numbers import clamp, floor_div, total
+from cellmeter.functions.numbers import clamp, total
 from cellmeter.operators.events import with_known
 from cellmeter.operators.quotas import hourly_usage, user_quotas
 from cellmeter.session import materialize
@@ -22,71 +23,77 @@ from cellmeter.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-HORIZON = 2 * DAY
-LOOKBACK_DAYS = 10
+HORIZON_DAYS = 2
+LOOKBACK_DAYS = 7
 
+# The moments to learn from, in days from now. Each is at least a horizon back, so its outcome is known.
+TRAINING_MOMENTS = (-2, -4, -6)
 
-def _between(start: datetime, end: datetime) -> Column:
-    return (F.col("hour_start") >= instant(start)) & (F.col("hour_start") < instant(end))
 
-
-def _breached(start: datetime, end: datetime) -> Column:
-    return F.count_if(_between(start, end) & (F.col("usage") > F.col("quota"))) > 0
+def _user_days(user_hours: DataFrame, quotas: DataFrame, now: datetime) -> DataFrame:
+    """How hard each user pressed against the quota per ``day``, counted from 0 at ``now``."""
+    day = F.floor(micros_between(instant(now), "hour_start") / micros(DAY))
+    strain = clamp(F.col("usage") / F.greatest("quota", F.lit(1)), 0.0, 10.0)
+    return (
+        user_hours.withColumn("day", day)
+        .where(F.col("hour_start") >= instant(now + (min(TRAINING_MOMENTS) - LOOKBACK_DAYS) * DAY))
+        .where(F.col("hour_start") < instant(now + HORIZON_DAYS * DAY))
+        .join(quotas, "id", "right")
+        .groupBy("id", "quota", "day")
+        .agg(
+            F.count("usage").alias("active_hours"),
+            F.count_if(F.col("usage") > F.col("quota")).alias("breaches"),
+            # Near misses count as fractions of a breach, which steadies the rate of users who rarely breach.
+            F.sum(strain**2 / (1 + strain**2)).alias("near_breaches"),
+            F.sum(F.least(strain, F.lit(1.0))).alias("quotas_used"),
+            F.max(strain).alias("peak_strain"),
+        )
+    )
 
 
-def _habits(now: datetime) -> Column:
-    """Aggregates a user's hours before ``now`` into features. They are defined for a user without traffic too."""
-    known = _between(now - LOOKBACK_DAYS * DAY, now)
-    days_ago = F.when(known, floor_div(micros_between("hour_start", instant(now)) - 1, micros(DAY)).cast("int"))
-    strain = F.when(known, clamp(F.col("usage") / F.greatest("quota", F.lit(1)), 0.0, 10.0))
+def _habits_and_outcomes(days: DataFrame) -> DataFrame:
+    """Per user and ``moment``: features of the days before it, and whether a breach followed."""
+    days_ago = F.col("moment") - F.col("day")
+    known = days_ago.between(1, LOOKBACK_DAYS)
+    coming = days_ago.between(1 - HORIZON_DAYS, 0)
+    has_breach = F.col("breaches") > 0
 
-    def days_with(condition: Column) -> Column:
-        day_bits = F.when(condition, F.call_function("shiftleft", F.lit(1), days_ago))
-        return F.zeroifnull(F.bit_count(F.bit_or(day_bits)))
+    def past(name: str) -> Column:
+        return F.when(known, F.col(name))
 
-    # Near misses count as fractions of a breach, which steadies the rate of users who rarely breach.
-    near_breaches = total(strain**2 / (1 + strain**2))
-    return F.array(
-        F.log(near_breaches + 0.05),
-        F.log(total(F.when(known, F.least(strain, F.lit(1.0)))) + 0.05),
-        F.log(F.zeroifnull(F.max(strain)) + 0.05),
-        F.log1p(days_with(F.col("usage") > F.col("quota"))),
-        F.log1p(days_with(known)),
+    habits = F.array(
+        F.log(total(past("near_breaches")) + 0.05),
+        F.log(total(past("quotas_used")) + 0.05),
+        F.log(F.zeroifnull(F.max(past("peak_strain"))) + 0.05),
+        F.log1p(F.count_if(known & has_breach)),
         F.log1p(F.count_if(known)),
-        F.log1p(F.coalesce(F.min(days_ago), F.lit(LOOKBACK_DAYS))),
+        F.log1p(total(past("active_hours"))),
+        F.log1p(F.coalesce(F.min(F.when(known, days_ago)), F.lit(LOOKBACK_DAYS + 1))),
+    )
+    return (
+        days.withColumn("moment", F.explode(F.lit([0, *TRAINING_MOMENTS])))
+        .groupBy("id", "quota", "moment")
+        .agg(habits.alias("habits"), (F.count_if(coming & has_breach) > 0).alias("breached"))
     )
 
 
-def _fit_risk(accounts: DataFrame) -> Column:
-    """Fits a logistic regression to the earlier habits, and gives its probability for the present ones."""
-    count, breaches = accounts.agg(F.count("*"), F.count_if("breached_earlier")).first()
+def _fit_risk(examples: DataFrame) -> Column:
+    """Fits a logistic regression, and gives its probability as an expression of ``habits``."""
+    count, breaches = examples.agg(F.count("*"), F.count_if("breached")).first()
     if breaches in (0, count):
         # With one outcome there is nothing to fit, so the rate of near breaches is projected forward.
-        return 1 - F.exp(-F.exp(F.col("habits")[0]) * (HORIZON / DAY) / LOOKBACK_DAYS)
-    examples = accounts.select(
-        array_to_vector("earlier_habits").alias("features"), F.col("breached_earlier").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(examples)
+        return 1 - F.exp(-F.exp(F.col("habits")[0]) * HORIZON_DAYS / LOOKBACK_DAYS)
+    labelled = examples.withColumns({"features": array_to_vector("habits"), "label": F.col("breached").cast("double")})
+    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(labelled)
     terms = (F.col("habits")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def score_breach_risk(user_hours: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
     """For every user with a quota: the ``risk`` of a breach within the horizon, and whether their hours show one."""
-    earlier = now - HORIZON
-    hours = user_hours.where(_between(earlier - LOOKBACK_DAYS * DAY, now + HORIZON))
-    accounts = materialize(
-        with_known(user_quotas(users), "quota")
-        .join(hours, "id", "left")
-        .groupBy("id", "quota")
-        .agg(
-            _habits(earlier).alias("earlier_habits"),
-            _breached(earlier, now).alias("breached_earlier"),
-            _habits(now).alias("habits"),
-            _breached(now, now + HORIZON).alias("breached"),
-        )
-    )
-    return accounts.select("id", "quota", "breached", _fit_risk(accounts).alias("risk"))
+    moments = materialize(_habits_and_outcomes(_user_days(user_hours, with_known(user_quotas(users), "quota"), now)))
+    risk = _fit_risk(moments.where(F.col("moment") < 0))
+    return moments.where(F.col("moment") == 0).select("id", "quota", "breached", risk.alias("risk"))
 
 
 def area_under_roc(scores: DataFrame) -> float:
