@@ -7,13 +7,14 @@ the shared folder between passes, so plans stay short and a lost executor costs
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.session import SHUFFLE_PARTITIONS, materialize, overridden
 
 _STEPS_PER_PASS = 14
 _EDGES_PER_TASK = 50_000
+_SALTS = 256
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -46,16 +47,19 @@ class _Routes:
             return materialize(state)
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Adds ``component``: the least node that a chain of undirected links joins a node to.
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node`` that a chain of undirected links joins to a lesser one, with the least of those as ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which about halve every path in each pass.
+    MapReduce and Beyond" (2014), which about halve every path in each pass. A node's edges are
+    salted, so the centre of a huge component is shared among many tasks.
     """
 
     def with_least_neighbour(edges: DataFrame) -> DataFrame:
-        least = edges.groupBy("source").agg(F.min(F.least("source", "target")).alias("least"))
-        return edges.join(least, "source")
+        salted = edges.withColumn("salt", F.pmod(F.xxhash64("target"), F.lit(_SALTS)))
+        shares = salted.groupBy("source", "salt").agg(F.min(F.least("source", "target")).alias("least"))
+        least = shares.withColumn("least", F.min("least").over(Window.partitionBy("source")))
+        return salted.join(least, ["source", "salt"])
 
     def are_stars(edges: DataFrame) -> bool:
         degrees = _both_ways(edges).groupBy("source").agg(F.count("*").alias("degree"), F.min("target").alias("least"))
@@ -68,9 +72,12 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         small = with_least_neighbour(large.select(F.col("target").alias("source"), F.col("least").alias("target")))
         relinked = small.select(F.explode(F.array("source", "target")).alias("source"), F.col("least").alias("target"))
         edges = materialize(relinked.where(downwards).distinct())
+    return edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
+
 
-    centres = edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
-    return nodes.join(centres, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds ``component``: the least node that a chain of undirected links joins a node to, itself included."""
+    return nodes.join(component_labels(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def nearest_origins(origins: DataFrame, links: DataFrame) -> DataFrame:
