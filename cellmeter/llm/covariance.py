@@ -13,11 +13,11 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.operators.joins import look_up
+from cellmeter.operators.joins import BROADCAST_BYTES, look_up
 from cellmeter.session import materialize
 
 MAX_STEPS = 30
-_LOG_DETERMINANT_TOLERANCE = 0.01
+_LOG_DETERMINANT_TOLERANCE = 0.05
 _RINGS_PER_LOG = 16
 _REWEIGHTING_QUANTILE = 0.975
 _FIT = ("cohort", "start")
@@ -41,17 +41,22 @@ def _consistency_factor(share: float, dimensions: int) -> float:
 class _Ellipsoids:
     """Fits tables of ellipsoids to points ``x0, x1, ...``: centres ``m<i>`` and Cholesky factors ``l<i>_<j>``."""
 
-    def __init__(self, min_deviations: Sequence[float]):
+    def __init__(self, min_deviations: Sequence[float], n_cohorts: int):
         self._ridge = [deviation**2 for deviation in min_deviations]
         self._axes = range(len(min_deviations))
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
         self._moments = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self._axes}
         self._moments |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._cells}
+        # Each cohort has two fits of fixed width, so the size of every table of them is known beforehand.
+        self._n_parts = 1 + 2 * n_cohorts * 8 * (len(self._moments) + 4) // BROADCAST_BYTES
+
+    def keep(self, fits: DataFrame) -> DataFrame:
+        return materialize(fits.repartition(self._n_parts))
 
     def _sums(self, points: DataFrame, *keys: str) -> DataFrame:
         return points.groupBy(*keys).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items()))
 
-    def _from_sums(self, sums: DataFrame, share: float) -> DataFrame:
+    def _from_sums(self, sums: DataFrame, share: float, *carried: str) -> DataFrame:
         """The ellipsoids of points that are the innermost ``share`` of their cohort."""
         scale = _consistency_factor(share, len(self._axes))
 
@@ -66,7 +71,7 @@ class _Ellipsoids:
         centre = (f"s{i} / n AS m{i}" for i in self._axes)
         log_determinant = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
         factor = (f"l{i}_{j}" for i, j in self._cells)
-        return sums.selectExpr(*_FIT, *centre, *factor, f"{log_determinant} AS log_determinant")
+        return sums.selectExpr(*_FIT, *carried, *centre, *factor, f"{log_determinant} AS log_determinant")
 
     def starts(self, points: DataFrame) -> DataFrame:
         """Two for each cohort: its plain covariance, and a ball around its mean that no outlier can stretch."""
@@ -78,24 +83,29 @@ class _Ellipsoids:
 
     def measure(self, points: DataFrame, fits: DataFrame, how: str = "inner") -> DataFrame:
         """Adds the ``squared`` distance to each ellipsoid of the point's cohort, by forward substitution."""
-        rows = look_up(points, fits, ["cohort"], how)
+        if self._n_parts == 1:
+            rows = points.join(F.broadcast(fits), "cohort", how)
+        else:
+            rows = look_up(points, fits, ["cohort"], how)
         for i in self._axes:
             remainder = " - ".join([f"x{i} - m{i}", *(f"l{i}_{k} * z{k}" for k in range(i))])
             rows = rows.selectExpr("*", f"({remainder}) / l{i}_{i} AS z{i}")
         return rows.withColumn("squared", F.expr(" + ".join(f"z{i} * z{i}" for i in self._axes)))
 
     def concentrate(self, points: DataFrame, fits: DataFrame, support: float) -> DataFrame:
-        """Refits each ellipsoid to the nearest ``support`` of its points.
+        """Refits each ellipsoid to the nearest ``support`` of its points, and notes its log determinant ``before``.
 
         Instead of being sorted, points are summed in thin rings, of which a fit has a few hundred at
         most. The ring in which the support ends counts in part, which also settles ties.
         """
         ring = F.floor(_RINGS_PER_LOG * F.log1p("squared"))
-        rings = self._sums(self.measure(points, fits).withColumn("ring", ring), *_FIT, "ring")
+        measured = self.measure(points, fits).withColumns({"ring": ring, "before": F.col("log_determinant")})
         fit = Window.partitionBy(*_FIT)
         missing = support * F.sum("n").over(fit) - (F.sum("n").over(fit.orderBy("ring")) - F.col("n"))
-        inner = rings.withColumn("part", F.least(missing / F.col("n"), F.lit(1.0))).where("part > 0").groupBy(*_FIT)
-        return self._from_sums(inner.agg(*(F.expr(f"sum(part * {name}) AS {name}") for name in self._moments)), support)
+        rings = self._sums(measured, *_FIT, "before", "ring")
+        inner = rings.withColumn("part", F.least(missing / F.col("n"), F.lit(1.0))).where("part > 0")
+        sums = inner.groupBy(*_FIT, "before").agg(*(F.expr(f"sum(part * {name}) AS {name}") for name in self._moments))
+        return self._from_sums(sums, support, "before")
 
     def reweight(self, points: DataFrame, fits: DataFrame) -> DataFrame:
         """Refits each cohort to all points that its ellipsoid of least determinant finds ordinary."""
@@ -113,7 +123,6 @@ def robust_distances(points: DataFrame, min_deviations: Sequence[float], support
     share ``support`` of a cohort. ``min_deviations`` are added to its spread along each axis, so that a
     coordinate which is the same in most points does not make every other value an outlier.
     """
-    ellipsoids = _Ellipsoids(min_deviations)
     coordinates = {f"x{i}": F.col("vector")[i] for i in range(len(min_deviations))}
     members = points.withColumns(coordinates).select(F.explode("cohorts").alias("cohort"), *coordinates)
 
@@ -122,10 +131,10 @@ def robust_distances(points: DataFrame, min_deviations: Sequence[float], support
     eligible = look_up(levels, large, ["cohort"], "inner").groupBy("cohorts")
     chosen = materialize(eligible.agg(F.min_by("cohort", "level").alias("cohort")))
 
-    fits = materialize(ellipsoids.starts(members).join(chosen, "cohort", "semi"))
+    ellipsoids = _Ellipsoids(min_deviations, chosen.count())
+    fits = ellipsoids.keep(ellipsoids.starts(members).join(chosen, "cohort", "semi"))
     for _ in range(MAX_STEPS):
-        before = fits.select(*_FIT, F.col("log_determinant").alias("before"))
-        fits = materialize(ellipsoids.concentrate(members, fits, support).join(before, list(_FIT)))
+        fits = ellipsoids.keep(ellipsoids.concentrate(members, fits, support))
         if fits.where(F.abs(F.col("before") - F.col("log_determinant")) > _LOG_DETERMINANT_TOLERANCE).isEmpty():
             break
 

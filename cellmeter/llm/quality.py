@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.covariance import robust_distances
-from cellmeter.llm.expressions import covered, indices, let, matches, span, whole_text
+from cellmeter.llm.expressions import covered, indices, let, span, whole_text
 from cellmeter.llm.tables import Scratch, row_key, stored, with_findings
 
 REPEAT_WINDOW = 5
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# In a text of this many words, chance moves a ratio about as much as texts differ in it anyway.
+_NOISY_WORDS = 15
 _SYMBOL = "[#*$%&|<>]"
 
 # The statistic vector. Logarithms and square roots even out the variance of ratios. Beside each is
@@ -20,6 +22,7 @@ _FEATURES = {
     "sqrt(n_symbols / word_chars)": 0.025,
     "sqrt(n_capitals / word_chars)": 0.04,
     "sqrt(1 - n_letters / word_chars)": 0.06,
+    "sqrt(n_stutters / n_words)": 0.05,
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.12,
 }
@@ -59,6 +62,7 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": characters(_SYMBOL),
             "n_capitals": characters(r"\p{Lu}"),
             "n_letters": F.length(text) - characters(r"[^\p{L}\p{M}]"),
+            "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
@@ -66,7 +70,8 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(matches(text, _WORD), lambda words: let(worded_lines, lambda lines: count(words, lines)))
+    all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    return let(all_words, lambda words: let(worded_lines, lambda lines: count(words, lines)))
 
 
 def judge_quality(
@@ -82,7 +87,8 @@ def judge_quality(
     The base rules fail a text with fewer than ``min_words``, null and empty ones included, or with over
     ``max_repeat_percent`` of its words in repeated windows. Such a text has no distance. Any other is kept
     unless it lies over ``max_distance`` from the minimum-covariance-determinant estimate for its language
-    and source, which holds as long as the share ``support`` of them are sound.
+    and source, which holds as long as the share ``support`` of them are sound. Very short texts, whose
+    ratios are noisy, are allowed somewhat further.
 
     A pair with fewer than ``min_cohort`` such texts is judged by its language, and else by the whole
     corpus; if that is too small as well, the base rules alone decide. A null language or source is a value
@@ -99,6 +105,7 @@ def judge_quality(
         points = counted.where("NOT base_failed").withColumn("vector", F.array(*map(F.expr, _FEATURES)))
         measured = robust_distances(points, list(_FEATURES.values()), support, min_cohort)
         judged = measured.unionByName(counted.where("base_failed"), allowMissingColumns=True)
-        kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
+        limit = max_distance * F.sqrt(1 + F.try_divide(F.lit(_NOISY_WORDS), "n_words"))
+        kept = ~F.col("base_failed") & (F.zeroifnull("distance") <= limit)
         verdicts = stored(judged.select("row", *REPORTED, "base_failed", kept.alias("kept"), "distance").distinct())
     return with_findings(docs, key, verdicts)
