@@ -141,14 +141,18 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000, n_trees: in
     return UrlModel(trees, suffixes, block_rate)
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[Rule], model: UrlModel | None = None, block_from: float = 0.8
+) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for each ``url``.
 
-    The verdict is that of the longest rule that fits, or else blocks if the model finds that likelier than
-    not. Without a model, one is trained on the URLs that the rules label; if there are none it allows all.
+    The verdict is that of the longest rule that fits. Else it blocks from the probability ``block_from`` on,
+    which is high, since rules label only part of the web and doubt should not cost a page. Without a
+    model, one is trained on the URLs that the rules label; if there are none it allows all.
+
     A null URL counts as empty, and is judged by the model. Repeated rows each get the same verdict.
     """
     ruled = apply_rules(pages, rules)
     model = model or train_url_model(ruled.select("url", (F.col("verdict") == "block").alias("blocked")))
-    predicted = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
+    predicted = F.when(F.col("block_probability") >= block_from, "block").otherwise("allow")
     return model.score(ruled).withColumn("verdict", F.coalesce("verdict", predicted))
