@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 SHINGLES_PER_BROADCAST = 4_000_000
 
 # Runs of ASCII letters and digits, and of anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def _words() -> Column:
