@@ -221,4 +221,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
     """The rows that ``group_near_duplicates`` keeps, unchanged, and only one of those equal in id and text."""
     key = unused_name()
     dropped = _group(docs, similarity, shingle_words).where("NOT kept").select(F.col("row").alias(key))
-    return docs.withColumn(key, row_key("text")).dropDuplicates([key]).join(dropped, key, "anti").drop(key)
+    return docs.withColumn(key, row_key("text")).dropDuplicates([key]).join(dropped.hint("merge"), key, "anti").drop(key)

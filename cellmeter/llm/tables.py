@@ -75,10 +75,13 @@ def with_fields(rows: DataFrame, findings: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Adds the columns of ``findings``, which has at most one row per ``row``, to the documents with that key."""
+    """Adds the columns of ``findings``, which has at most one row per ``row``, to the documents with that key.
+
+    They are never broadcast: they grow with the corpus, and their compressed size says little about them.
+    """
     name = unused_name()
     keyed = docs.withColumn(name, key).drop(*(column for column in findings.columns if column != "row"))
-    return keyed.join(findings.withColumnRenamed("row", name), name, "left").drop(name)
+    return keyed.join(findings.withColumnRenamed("row", name).hint("merge"), name, "left").drop(name)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
