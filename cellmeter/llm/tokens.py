@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cellmeter.llm.batches import arrow_function, balanced
 from cellmeter.llm.expressions import whole_text
 
-PIECE_CHARS = 4_096
-BATCH_BYTES = 256 << 10
+PIECE_CHARS = 512
+BATCH_BYTES = 32 << 10
 
 # No token spans a single space between a word and a letter, for tokenizers that split words first.
 _SAFE_SPACE = re.compile(r"(?<=[\w.,;:!?]) (?=[^\W\d_])")
