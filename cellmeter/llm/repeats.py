@@ -182,11 +182,11 @@ def _repeated_ranges(texts: DataFrame, window: int, scratch: Scratch) -> DataFra
     return reduce(DataFrame.unionByName, ranges, _map_stretches(dealt, partial(_search, window=window)))
 
 
-def _merged(ranges: Column) -> Column:
-    """Joins spans that overlap or touch. They are in order, and none lies strictly within another."""
-    starts = F.filter(ranges, lambda this, i: F.coalesce(this["start"] > F.get(ranges, i - 1)["end"], F.lit(True)))
-    ends = F.filter(ranges, lambda this, i: F.coalesce(this["end"] < F.get(ranges, i + 1)["start"], F.lit(True)))
-    return F.zip_with(starts["start"], ends["end"], span)
+def _merged(starts: Column, ends: Column) -> Column:
+    """The union of spans whose starts and ends are each in order. It has a gap wherever all that began have ended."""
+    opening = F.filter(starts, lambda start, rank: (rank == 0) | (start > F.get(ends, rank - 1)))
+    closing = F.filter(ends, lambda end, rank: (rank == F.size(ends) - 1) | (end < F.get(starts, rank + 1)))
+    return F.zip_with(opening, closing, span)
 
 
 def _without(content: Column, spans: Column) -> Column:
@@ -210,9 +210,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         texts = docs.select(_origin(row_key("text"), F.lit(0)), content.alias("bytes"))
         ranges = _repeated_ranges(texts, min_bytes, scratch).select("origin.*", "start", "end")
-        in_document = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-        in_order = ranges.groupBy("row").agg(F.sort_array(F.collect_set(in_document)).alias("ranges"))
-        removals = stored(in_order.select("row", let(F.col("ranges"), _merged).alias("removed_spans")))
+        distinct = F.collect_set(span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
+        starts, ends = F.sort_array(distinct["start"]), F.sort_array(distinct["end"])
+        merged = let(starts, lambda all_starts: let(ends, lambda all_ends: _merged(all_starts, all_ends)))
+        removals = stored(ranges.groupBy("row").agg(merged.alias("removed_spans")))
         scratch.release_shuffles()
 
     spans = F.coalesce("removed_spans", F.array())
