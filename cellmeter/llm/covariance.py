@@ -1,7 +1,7 @@
 """Robust Mahalanobis distances within groups, from minimum-covariance-determinant (MCD) estimates.
 
 This is the concentration method of Rousseeuw and Van Driessen, "A Fast Algorithm for the Minimum
-Covariance Determinant Estimator" (1999), from deterministic starts and with a ridge on the diagonal.
+Covariance Determinant Estimator" (1999), with starts drawn by hash and a ridge on the diagonal.
 All groups are fitted at once. A step only adds up moments, so a huge group is spread like any other,
 and the matrix algebra is written out as column expressions, so there may be any number of groups.
 """
@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from cellmeter.operators.joins import BROADCAST_BYTES, look_up
 from cellmeter.session import materialize
 
+STARTS = 8
 MAX_STEPS = 30
+# Every start gets this many steps, and only the best goes on from there.
+_TRIAL_STEPS = 3
 _LOG_DETERMINANT_TOLERANCE = 0.05
 _RINGS_PER_LOG = 16
 _REWEIGHTING_QUANTILE = 0.975
@@ -47,8 +50,8 @@ class _Ellipsoids:
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
         self._moments = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self._axes}
         self._moments |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._cells}
-        # Each cohort has two fits of fixed width, so the size of every table of them is known beforehand.
-        self._n_parts = 1 + 2 * n_cohorts * 8 * (len(self._moments) + 4) // BROADCAST_BYTES
+        # Fits have a fixed width, so the size of every table of them is known beforehand.
+        self._n_parts = 1 + STARTS * n_cohorts * 8 * (len(self._moments) + 4) // BROADCAST_BYTES
 
     def keep(self, fits: DataFrame) -> DataFrame:
         return materialize(fits.repartition(self._n_parts))
@@ -74,12 +77,12 @@ class _Ellipsoids:
         return sums.selectExpr(*_FIT, *carried, *centre, *factor, f"{log_determinant} AS log_determinant")
 
     def starts(self, points: DataFrame) -> DataFrame:
-        """Two for each cohort: its plain covariance, and a ball around its mean that no outlier can stretch."""
-        plain = self._from_sums(self._sums(points.withColumn("start", F.lit(0)), *_FIT), 1)
-        is_plain = F.col("start") == 0
-        ball = {f"l{i}_{j}": math.sqrt(self._ridge[i]) * (i == j) for i, j in self._cells}
-        both = plain.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
-        return both.withColumns({cell: F.when(is_plain, F.col(cell)).otherwise(value) for cell, value in ball.items()})
+        """For each cohort, ``STARTS`` balls around points of its own. Most of them lie among the sound points."""
+        draw = F.xxhash64("start", *(f"x{i}" for i in self._axes))
+        drawn = points.withColumn("start", F.explode(F.lit(list(range(STARTS))))).groupBy(*_FIT)
+        centres = drawn.agg(*(F.min_by(f"x{i}", draw).alias(f"m{i}") for i in self._axes))
+        ball = (f"{math.sqrt(self._ridge[i]) * (i == j)!r}D AS l{i}_{j}" for i, j in self._cells)
+        return centres.selectExpr("*", *ball, "double('inf') AS log_determinant")
 
     def measure(self, points: DataFrame, fits: DataFrame, how: str = "inner") -> DataFrame:
         """Adds the ``squared`` distance to each ellipsoid of the point's cohort, by forward substitution."""
@@ -108,11 +111,14 @@ class _Ellipsoids:
         return self._from_sums(sums, support, "before")
 
     def reweight(self, points: DataFrame, fits: DataFrame) -> DataFrame:
-        """Refits each cohort to all points that its ellipsoid of least determinant finds ordinary."""
-        by_determinant = Window.partitionBy("cohort").orderBy(F.round("log_determinant", 6), "start")
-        best = fits.withColumn("rank", F.row_number().over(by_determinant)).where("rank = 1")
+        """Refits each ellipsoid to all points that it finds ordinary."""
         is_ordinary = F.col("squared") <= chi_squared_quantile(_REWEIGHTING_QUANTILE, len(self._axes))
-        return self._from_sums(self._sums(self.measure(points, best).where(is_ordinary), *_FIT), _REWEIGHTING_QUANTILE)
+        return self._from_sums(self._sums(self.measure(points, fits).where(is_ordinary), *_FIT), _REWEIGHTING_QUANTILE)
+
+
+def _of_least_determinant(fits: DataFrame) -> DataFrame:
+    by_determinant = Window.partitionBy("cohort").orderBy(F.round("log_determinant", 6), "start")
+    return fits.withColumn("rank", F.row_number().over(by_determinant)).where("rank = 1").drop("rank")
 
 
 def robust_distances(points: DataFrame, min_deviations: Sequence[float], support: float, min_cohort: int) -> DataFrame:
@@ -132,11 +138,15 @@ def robust_distances(points: DataFrame, min_deviations: Sequence[float], support
     chosen = materialize(eligible.agg(F.min_by("cohort", "level").alias("cohort")))
 
     ellipsoids = _Ellipsoids(min_deviations, chosen.count())
-    fits = ellipsoids.keep(ellipsoids.starts(members).join(chosen, "cohort", "semi"))
-    for _ in range(MAX_STEPS):
+    members = look_up(members, chosen.select("cohort").distinct(), ["cohort"], "semi")
+    fits = ellipsoids.starts(members)
+    for _ in range(_TRIAL_STEPS):
         fits = ellipsoids.keep(ellipsoids.concentrate(members, fits, support))
+    fits = _of_least_determinant(fits)
+    for _ in range(MAX_STEPS):
         if fits.where(F.abs(F.col("before") - F.col("log_determinant")) > _LOG_DETERMINANT_TOLERANCE).isEmpty():
             break
+        fits = ellipsoids.keep(ellipsoids.concentrate(members, fits, support))
 
     placed = look_up(points, chosen, ["cohorts"]).withColumns(coordinates)
     measured = ellipsoids.measure(placed, ellipsoids.reweight(members, fits), "left")
