@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.expressions import indices, let, whole_text
-from cellmeter.llm.tables import stored
+from cellmeter.llm.tables import stored, unused_name
 from cellmeter.operators.joins import look_up
 from cellmeter.session import SHUFFLE_PARTITIONS
 
@@ -73,17 +73,15 @@ def mix_sources(
     if temperature <= 0 or not all(0 <= number < math.inf for number in (epochs, *(weights or {}).values())):
         raise ValueError("the temperature must be positive, and epochs and weights finite and not negative")
     rates = repetition_rates(docs, F.octet_length(whole_text()) if size is None else size, weights, temperature, epochs)
-    drawn = docs.select(F.struct("*").alias("doc"), "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
-    uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    counted = look_up(drawn, rates, ["source"], "inner").withColumn("n_copies", poisson_quantile(uniform, F.col("rate")))
+    draw, block = unused_name(), unused_name()
+    drawn = docs.withColumn(draw, F.xxhash64(F.lit(seed), "doc_id", "text")).drop("rate")
+    count = poisson_quantile(F.shiftrightunsigned(draw, 11) / float(1 << 53), F.col("rate"))
+    counted = look_up(drawn, rates, ["source"], "inner").withColumn("n_copies", count)
 
-    blocks = counted.withColumn("block", F.explode(indices(F.ceil(F.col("n_copies") / COPIES_PER_BLOCK))))
+    blocks = counted.withColumn(block, F.explode(indices(F.ceil(F.col("n_copies") / COPIES_PER_BLOCK))))
     if not rates.where(F.col("rate") > COPIES_PER_BLOCK).isEmpty():
         # The few documents of a tiny source with a large weight would otherwise be copied by one task.
-        blocks = blocks.repartition(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "draw", "block")
-    first = F.col("block") * COPIES_PER_BLOCK
+        blocks = blocks.repartition(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), draw, block)
+    first = F.col(block) * COPIES_PER_BLOCK
     copies = blocks.withColumn("copy", F.explode(F.sequence(first, F.least(first + COPIES_PER_BLOCK, "n_copies") - 1)))
-
-    added = ("rate", "n_copies", "copy", "shuffle_key")
-    shuffled = copies.withColumns({"shuffle_key": F.xxhash64("draw", "copy"), "doc": F.col("doc").dropFields(*added)})
-    return shuffled.select("doc.*", *added).orderBy("shuffle_key")
+    return copies.withColumn("shuffle_key", F.xxhash64(draw, "copy")).drop(draw, block).orderBy("shuffle_key")
