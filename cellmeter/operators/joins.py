@@ -1,5 +1,6 @@
 """Joins in which null equals null, and that hold up when one key has a large share of the rows."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ MIN_HOT_ROWS = 2_000
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equal keys, where a null key matches a null key."""
-    renamed = {name: f"right_{name}" for name in on}
+    renamed = {name: f"{name}_{uuid.uuid4().hex}" for name in on}
     same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
