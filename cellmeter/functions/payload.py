@@ -5,16 +5,19 @@ text after the object, and it reads ``"12:00:00"`` as noon today, so a rerun wou
 result. These expressions parse a body once and accept only what has a single meaning.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd[['T'][' ']HH:mm[:ss[.SSSSSSSSS]][XXX][X]]",
-    "enableDateTimeParsingFallback": "false",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No device can know this, so no body can pretend to end early.
+_END_MARK = secrets.token_hex(8)
+
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_ISO_TIME = rf"\A\d{{4}}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_ZONE}?)?\z"
+_UP_TO_A_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+_REPRINTED_DECIMAL = r'\A(-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
 # The closing quote is optional so that a body cut off inside a string is still scanned only once.
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
@@ -26,17 +29,46 @@ def body_text(body: Column) -> Column:
 
 
 def parse_framed(text: Column, shape: str) -> Column:
-    """Parses a text as a struct or map, as the first element of an array whose second is null."""
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    """Parses a text as a map, or a struct with a text ``id``, as the first element of an array whose second marks the end."""
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"id":"{_END_MARK}"}}]'))
     return F.from_json(framed, f"array<{shape}>", _STRICT_JSON)
 
 
 def whole_object(frame: Column) -> Column:
     """The object in a parsed frame, or null unless the text was exactly one JSON object.
 
-    The parser reaches the null in second place only if the object ended where the text did.
+    The parser reaches the mark in second place only if the object ended where the text did.
+    """
+    return F.when(F.get(frame, 1)["id"] == _END_MARK, F.get(frame, 0))
+
+
+def _field(text: Column, name: str, kind: str) -> Column:
+    return F.from_json(text, f"`{name}` {kind}", _STRICT_JSON)[name]
+
+
+def event_time(read: Column, text: Column) -> Column:
+    """The instant in a ``timestamp`` field that was ``read`` as text: an ISO time, UTC by default, or epoch seconds.
+
+    Digits look alike with and without quotes once read, so only for them is the body's ``text`` parsed
+    again. Seconds beyond the range of timestamps give null.
+    """
+    with_seconds = (
+        F.when(F.length(read) == 10, F.concat(read, F.lit("T00:00:00")))
+        .when(F.substring(read, 17, 1) == ":", read)
+        .otherwise(F.overlay(read, F.lit(":00"), 17, 0))
+    )
+    zoned = F.concat(with_seconds, F.when(F.substr(read, F.lit(17)).rlike(_ZONE), "").otherwise("Z"))
+    from_seconds = F.timestamp_micros(F.try_multiply(_field(text, "timestamp", "long"), F.lit(1_000_000)))
+    return F.when(read.rlike(_ISO_TIME), zoned.try_cast("timestamp")).when(read.rlike(r"\A-?\d+\z"), from_seconds)
+
+
+def as_written(read: Column, text: Column, name: str) -> Column:
+    """A field that was ``read`` as text, with a number as the body's ``text`` spells it.
+
+    The parser reprints ``1.50`` as ``1.5``. In that rare case the body is parsed again with its numbers quoted.
     """
-    return F.when((F.size(frame) == 2) & F.get(frame, 1).isNull(), F.get(frame, 0))
+    quoted = F.regexp_replace(text, _UP_TO_A_NUMBER, '$1"$2"')
+    return F.when(read.rlike(_REPRINTED_DECIMAL), _field(quoted, name, "string")).otherwise(read)
 
 
 def mark_strings(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import DAY, as_utc, calendar_hour, calendar_parts, shifted
-from cellmeter.functions.payload import body_text, parse_framed, whole_object
+from cellmeter.functions.payload import as_written, body_text, event_time, parse_framed, whole_object
 from cellmeter.schemas import CALENDAR, EVENT_FIELDS, TRAFFIC_FIELDS, schema_of
 
 # An event that is dated further than this from its arrival is not late: its clock is wrong.
@@ -26,9 +26,14 @@ def decode_events(messages: DataFrame) -> DataFrame:
     A missing or unreadable field is null and leaves the others intact. A body that is not one whole
     JSON object in UTF-8 is malformed, and all its fields are null.
     """
-    shape = schema_of(**EVENT_FIELDS).simpleString()
-    parsed = with_parsed_object(messages, "event", body_text(F.col("value")), shape)
-    return parsed.select(*messages.columns, "event.*", F.col("event").isNull().alias("malformed"))
+    text, event = body_text(F.col("value")), F.col("event")
+    parsed = with_parsed_object(messages, "event", text, schema_of(timestamp="string", **TRAFFIC_FIELDS).simpleString())
+    traffic = (
+        (as_written(event[name], text, name) if kind == "string" else event[name]).alias(name)
+        for name, kind in TRAFFIC_FIELDS.items()
+    )
+    fields = F.struct(event_time(event["timestamp"], text).alias("timestamp"), *traffic)
+    return parsed.select(*messages.columns, F.inline(F.array(fields)), event.isNull().alias("malformed"))
 
 
 def with_known(rows: DataFrame, *columns: str) -> DataFrame:

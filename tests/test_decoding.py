@@ -32,7 +32,13 @@ def test_times_are_read_only_in_forms_with_one_meaning(spark):
         '"2024-01-01T10:00:00.123456789Z"': at("10:00:00.123456"),
         '"2024-01-01T10:00"': at("10:00"),
         '"2024-01-01"': at("00:00"),
+        '"2024-01-01T10:00:00.1234567891+00"': at("10:00:00.123456"),
+        '"2024-01-01T11:00+0100"': at("10:00"),
         "1704103200": at("10:00"),
+        "-1": at("1969-12-31 23:59:59"),
+        **dict.fromkeys(["1704103200000000", "1704103200000000000", "-1704103200000000", "9" * 30]),
+        **dict.fromkeys(['"2024-01-0110:00:00"', '"2024-01-01T 10:00:00"', '"2024-01-01T10:00:00ZZ"']),
+        **dict.fromkeys(['"2024-01-01T24:00:00"', '"2024-01-01T10:00:00."', '"2024-01-01\\n"']),
         **dict.fromkeys(['"1704103200"', "1704103200.5", '"12:00:00"', '"2024"', '"2024-02-30"', '""', "true", "[]"]),
     }
     bodies = [f'{{"timestamp":{written},"id":"a"}}' for written in cases]
@@ -54,9 +60,15 @@ def test_names_match_exactly_and_other_values_become_their_json_text(spark):
     ]
 
 
+def test_numbers_in_text_fields_stay_as_written(spark):
+    bodies = ['{"x":"1\\"2","id":1.50,"app":1e3,"bytes":7}', '{"id":"1.5","y":[-1.0,true],"app":-1E+999}']
+    assert decoded(spark, bodies, "id", "app", "bytes") == [("1.50", "1e3", 7), ("1.5", "-1E+999", None)]
+
+
 def test_anything_but_one_whole_object_is_malformed(spark):
     whole = '{"id":"a","bytes":"x","app":"b"}'
     bodies = [None, "null", "7", f"[{whole}]"] + [whole + rest for rest in (whole, "]", ",{}", ",{}]", ",7]", ",null")]
+    bodies += [whole + rest for rest in (",null]", ",null] junk", ',{"id":null}]')]
     bodies += ["{'id':'a'}", b'{"id":"\xff"}'] + [whole[:length] for length in range(len(whole))]
     assert set(decoded(spark, bodies, "id", "app", "malformed")) == {(None, None, True)}
 
@@ -64,12 +76,14 @@ def test_anything_but_one_whole_object_is_malformed(spark):
 def test_every_message_is_stored_as_valid_or_quarantined_untouched(spark, tmp_path):
     good = '{"timestamp":0,"id":"","antenna_id":"a","bytes":-1,"app":"null","extra":1}'
     bodies = [good, good, b"\xff\x00", good.replace("-1", '"1"'), "{}"]
+    bodies += [good + ",null]", good.replace(":0", ":1710183600000000")]
     valid, quarantine = sort_out_messages(messages(spark, bodies), str(tmp_path / "checked"))
 
     assert_rows(valid.select("msg_offset", "id", "bytes"), [(0, "", -1), (1, "", -1)])
     assert_rows(
         quarantine.select("msg_offset", "value", "reason"),
-        [(2, bodies[2], "malformed"), (3, bodies[3].encode(), "bad_bytes"), (4, b"{}", "bad_timestamp")],
+        [(2, bodies[2], "malformed"), (3, bodies[3].encode(), "bad_bytes"), (4, b"{}", "bad_timestamp")]
+        + [(5, bodies[5].encode(), "malformed"), (6, bodies[6].encode(), "bad_timestamp")],
     )
 
 
@@ -90,7 +104,7 @@ def test_field_kinds_go_by_how_a_value_is_written(spark):
     body = "{" + ",".join(f'"f{index}" : {written}' for index, written in enumerate(kinds)) + ',"id":1,"id":"last"}'
     expected = [(f"f{index}", kind, False) for index, kind in enumerate(kinds.values())] + [("id", "string", True)]
 
-    census = field_census(messages(spark, [body, body, body[:-1]]))
+    census = field_census(messages(spark, [body, body, body[:-1], body + ",null]"]))
     assert_rows(census, [(date(2024, 1, 1), name, kind, 2, NOON, known) for name, kind, known in expected])
 
 

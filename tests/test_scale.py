@@ -102,8 +102,11 @@ def test_only_the_needed_columns_are_read(tables):
     assert "ReadSchema: struct<timestamp:timestamp,bytes:bigint,app:string>" in plan
 
 
-def test_a_body_is_parsed_once_however_many_fields_are_filtered(tables):
-    assert plan_of(with_known(decode_events(tables.device_messages), "id", "bytes")).count("from_json(") == 1
+def test_filters_on_decoded_fields_parse_nothing_again(tables):
+    decoded = decode_events(tables.device_messages)
+    filtered = plan_of(with_known(decoded, "timestamp", "id", "bytes"))
+    assert filtered.count("from_json(ArrayType") == 1
+    assert filtered.count("from_json(") == plan_of(decoded).count("from_json(")
 
 
 def test_top_lists_take_one_scan_and_are_cut_before_the_shuffle(tables):
