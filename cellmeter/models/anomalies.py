@@ -1,17 +1,19 @@
 """Scores each user's day by how unusual it is, to find shared, cloned or abused accounts.
 
-Each signal is compared, on a log scale, with the same user's other days, so a gateway that is always
-busy isn't flagged for it. A user with few other days is compared mostly with everyone else. The
-differences are put in units of their spread over all user days. Only an excess counts: a quiet day
-is no sign of abuse.
+Each signal is compared, on a log scale, with the median of the same user's other days. So a gateway
+that is always busy isn't flagged for it, even if a few of its days hold only late events. A user with
+few other days is compared mostly with everyone else. The differences are put in units of their spread
+over all user days. Only an excess counts: a quiet day is no sign of abuse.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, floor_time, utc_date
+from cellmeter.functions.clock import MINUTE, floor_time, shifted, utc_date
 from cellmeter.functions.numbers import share, total
 from cellmeter.operators.events import is_dated_near_arrival, with_known
+from cellmeter.operators.joins import look_up
+from cellmeter.operators.movement import handovers
 from cellmeter.operators.quotas import user_quotas
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
@@ -33,40 +35,42 @@ _POPULATION_DAYS = 0.5
 _LEAST_SPREAD = 0.3
 
 
-def user_days(events: DataFrame) -> DataFrame:
-    """The signals per user and UTC date. ``two_place_minutes`` counts the minutes spent at several antennas.
+def _two_place_minutes(events: DataFrame) -> DataFrame:
+    """The minutes in which a user jumped, within a minute, between antennas that nobody else is handed over between."""
+    pair = F.xxhash64(F.least("source", "target"), F.greatest("source", "target"))
+    moves = materialize(handovers(events).select("id", "left_at", "arrived_at", pair.alias("pair")))
+    users = moves.groupBy("pair").agg((F.min(F.xxhash64("id")) == F.max(F.xxhash64("id"))).alias("of_one_user"))
+    sudden = moves.where(F.col("arrived_at") <= shifted("left_at", MINUTE))
+    jumps = look_up(sudden, users.where("of_one_user").select("pair"), ["pair"], "semi")
+    minutes = F.count_distinct(floor_time("arrived_at", MINUTE)).alias("two_place_minutes")
+    return jumps.groupBy("id", utc_date("arrived_at").alias("usage_date")).agg(minutes)
 
-    An event without a believable timestamp counts at the time of its arrival.
-    """
+
+def user_days(events: DataFrame) -> DataFrame:
+    """The signals per user and UTC date. An event without a believable timestamp counts at the time of its arrival."""
     rows = (
         with_known(events, "id")
         .withColumn("timestamp", F.when(is_dated_near_arrival(), F.col("timestamp")).otherwise(F.col("received_at")))
         .withColumn("usage_date", utc_date("timestamp"))
     )
     day = ["id", "usage_date"]
-    volumes = (
-        rows.groupBy(*day, floor_time("timestamp", MINUTE))
-        .agg(
-            F.count("*").alias("events"),
-            total("bytes").alias("bytes"),
-            (F.min(_hashed("antenna_id")) != F.max(_hashed("antenna_id"))).alias("in_two_places"),
-        )
-        .groupBy(*day)
-        .agg(
-            F.sum("bytes").alias("total_bytes"),
-            F.sum("events").alias("event_count"),
-            F.count_if("in_two_places").alias("two_place_minutes"),
-        )
-    )
-    variety = rows.groupBy(*day).agg(
-        F.count_distinct("app").alias("app_count"), F.count_distinct("antenna_id").alias("antenna_count")
+    usage = rows.groupBy(*day).agg(
+        total("bytes").alias("total_bytes"),
+        F.count("*").alias("event_count"),
+        F.count_distinct("app").alias("app_count"),
+        F.count_distinct("antenna_id").alias("antenna_count"),
     )
-    return volumes.join(variety, day).select(*day, *SIGNALS.values())
+    return usage.join(_two_place_minutes(rows), day, "left").fillna({"two_place_minutes": 0})
+
+
+def _median_of_others(own: Column, ordered: Column) -> Column:
+    """The median of a sorted array without one copy of ``own``, or null if that leaves nothing."""
 
+    def other(place: Column) -> Column:
+        return F.when(F.get(ordered, place) < own, F.get(ordered, place)).otherwise(F.get(ordered, place + 1))
 
-def _hashed(column: str) -> Column:
-    """A fixed-width stand-in for text, which lets Spark aggregate by hashing instead of sorting."""
-    return F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    size = F.size(ordered)
+    return F.when(size > 1, (other(F.shiftright(size - 2, 1)) + other(F.shiftright(size - 1, 1))) / 2)
 
 
 def score_user_days(events: DataFrame, users: DataFrame, alarm_score: float = ALARM_SCORE) -> DataFrame:
@@ -83,7 +87,8 @@ def score_user_days(events: DataFrame, users: DataFrame, alarm_score: float = AL
     other_days = F.count("*").over(of_user) - 1
 
     def excess(level: Column, mean: float | None) -> Column:
-        evidence = F.sum(level).over(of_user) - level + _POPULATION_DAYS * (mean or 0.0)
+        median = _median_of_others(level, F.sort_array(F.collect_list(level).over(of_user)))
+        evidence = other_days * F.zeroifnull(median) + _POPULATION_DAYS * (mean or 0.0)
         return level - evidence / (other_days + _POPULATION_DAYS)
 
     compared = days.withColumns(dict(zip(SIGNALS, map(excess, levels, population), strict=True)))

@@ -2,10 +2,11 @@
 
 The model is fitted at several earlier moments, from what was known then to the breaches that
 followed, and is then applied to what is known now. With a single moment, one unusual evening
-would set the odds for everyone.
+would set the odds for everyone. What is known is a user's whole history, with older days fading.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,7 +25,7 @@ from cellmeter.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 2
-LOOKBACK_DAYS = 7
+HALF_LIFE_DAYS = 7
 
 # The moments to learn from, in days from now. Each is at least a horizon back, so its outcome is known.
 TRAINING_MOMENTS = (-2, -4, -6)
@@ -36,7 +37,6 @@ def _user_days(user_hours: DataFrame, quotas: DataFrame, now: datetime) -> DataF
     strain = clamp(F.col("usage") / F.greatest("quota", F.lit(1)), 0.0, 10.0)
     return (
         user_hours.withColumn("day", day)
-        .where(F.col("hour_start") >= instant(now + (min(TRAINING_MOMENTS) - LOOKBACK_DAYS) * DAY))
         .where(F.col("hour_start") < instant(now + HORIZON_DAYS * DAY))
         .join(quotas, "id", "right")
         .groupBy("id", "quota", "day")
@@ -51,29 +51,35 @@ def _user_days(user_hours: DataFrame, quotas: DataFrame, now: datetime) -> DataF
     )
 
 
-def _habits_and_outcomes(days: DataFrame) -> DataFrame:
-    """Per user and ``moment``: features of the days before it, and whether a breach followed."""
+def _habits_and_outcomes(days: DataFrame, moments: Sequence[int], half_life_days: float) -> DataFrame:
+    """Per user and ``moment``: features of all days before it, and whether a breach followed.
+
+    Features are daily rates, so that a moment with a short history compares with one that has a long one.
+    A day counts towards that length as far as the network had its usual number of users.
+    """
+    days = days.withColumn("moment", F.explode(F.lit(list(moments))))
     days_ago = F.col("moment") - F.col("day")
-    known = days_ago.between(1, LOOKBACK_DAYS)
-    coming = days_ago.between(1 - HORIZON_DAYS, 0)
+    fading = F.when(days_ago >= 1, 0.5 ** ((days_ago - 1) / half_life_days))
     has_breach = F.col("breaches") > 0
 
-    def past(name: str) -> Column:
-        return F.when(known, F.col(name))
+    active = days.where(days_ago >= 1).groupBy("moment", "day").count()
+    usual_users = F.sum(F.col("count") ** 2) / F.sum("count")
+    lengths = active.groupBy("moment").agg((F.sum(fading * F.col("count")) / usual_users).alias("history_days"))
+
+    def log_rate(amount: Column) -> Column:
+        return F.log(total(fading * amount) / F.greatest("history_days", F.lit(1.0)) + 0.007)
 
     habits = F.array(
-        F.log(total(past("near_breaches")) + 0.05),
-        F.log(total(past("quotas_used")) + 0.05),
-        F.log(F.zeroifnull(F.max(past("peak_strain"))) + 0.05),
-        F.log1p(F.count_if(known & has_breach)),
-        F.log1p(F.count_if(known)),
-        F.log1p(total(past("active_hours"))),
-        F.log1p(F.coalesce(F.min(F.when(known, days_ago)), F.lit(LOOKBACK_DAYS + 1))),
+        *map(log_rate, (F.col("near_breaches"), F.col("quotas_used"), F.col("active_hours"))),
+        *map(log_rate, (has_breach.cast("int"), F.lit(1))),
+        F.log(F.zeroifnull(F.max(fading * F.col("peak_strain"))) + 0.05),
+        F.zeroifnull(F.max(fading)),
     )
+    breached = F.count_if(days_ago.between(1 - HORIZON_DAYS, 0) & has_breach) > 0
     return (
-        days.withColumn("moment", F.explode(F.lit([0, *TRAINING_MOMENTS])))
-        .groupBy("id", "quota", "moment")
-        .agg(habits.alias("habits"), (F.count_if(coming & has_breach) > 0).alias("breached"))
+        days.join(F.broadcast(lengths), "moment", "left")
+        .groupBy("id", "quota", "moment", "history_days")
+        .agg(habits.alias("habits"), breached.alias("breached"))
     )
 
 
@@ -82,17 +88,28 @@ def _fit_risk(examples: DataFrame) -> Column:
     count, breaches = examples.agg(F.count("*"), F.count_if("breached")).first()
     if breaches in (0, count):
         # With one outcome there is nothing to fit, so the rate of near breaches is projected forward.
-        return 1 - F.exp(-F.exp(F.col("habits")[0]) * HORIZON_DAYS / LOOKBACK_DAYS)
+        return 1 - F.exp(-F.exp(F.col("habits")[0]) * HORIZON_DAYS)
     labelled = examples.withColumns({"features": array_to_vector("habits"), "label": F.col("breached").cast("double")})
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(labelled)
     terms = (F.col("habits")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
-def score_breach_risk(user_hours: DataFrame, users: DataFrame, now: datetime) -> DataFrame:
-    """For every user with a quota: the ``risk`` of a breach within the horizon, and whether their hours show one."""
-    moments = materialize(_habits_and_outcomes(_user_days(user_hours, with_known(user_quotas(users), "quota"), now)))
-    risk = _fit_risk(moments.where(F.col("moment") < 0))
+def score_breach_risk(
+    user_hours: DataFrame,
+    users: DataFrame,
+    now: datetime,
+    training_moments: Sequence[int] = TRAINING_MOMENTS,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
+    """For every user with a quota: the ``risk`` of a breach within the horizon, and whether their hours show one.
+
+    The classifier has one example per user and training moment, in days from ``now``. Features use every
+    earlier hour, with a weight that halves every ``half_life_days``.
+    """
+    days = materialize(_user_days(user_hours, with_known(user_quotas(users), "quota"), now))
+    moments = materialize(_habits_and_outcomes(days, [0, *training_moments], half_life_days))
+    risk = _fit_risk(with_known(moments, "history_days").where(F.col("moment") < 0))
     return moments.where(F.col("moment") == 0).select("id", "quota", "breached", risk.alias("risk"))
 
 

@@ -2,109 +2,136 @@
 
 Loads are modelled as ``ln(1 + bytes)``, with 0 for an hour without traffic. A forecast is the
 antenna's level, plus the network's rhythm for that hour of a working or weekend day, plus the
-antenna's own departure from that rhythm. The last is noisy, so only the part of it that the
-day-to-day scatter can't explain is believed.
+antenna's own departures from that rhythm: on all days, and on days of that kind. Departures are
+noisy, so only the part of them that the day-to-day scatter can't explain is believed.
 """
 
 import logging
-import statistics
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import DAY, HOUR, hour_of_day, instant, slot, slot_start, utc_date
-from cellmeter.functions.numbers import total
+from cellmeter.functions.numbers import clamp, total
 from cellmeter.operators.events import with_hour_start, with_known
+from cellmeter.operators.joins import look_up
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 HORIZON_HOURS = 48
-LOOKBACK = 28 * DAY
+HALF_LIFE = 28 * DAY
 _SATURDAY = 5
+# How steeply a day's weight falls with the traffic that the week up to it lacks.
+_STEEPNESS = 10
+_CELL = ["antenna_id", "weekend", "time_of_day"]
 
 
 def forecast_loads(
-    archive: DataFrame, start: datetime, hours: int = HORIZON_HOURS, lookback: timedelta = LOOKBACK
+    archive: DataFrame, start: datetime, hours: int = HORIZON_HOURS, half_life: timedelta = HALF_LIFE
 ) -> DataFrame:
-    """Forecast and actual bytes for the hours from ``start``, for every antenna seen before it."""
+    """Forecast and actual bytes for the hours from ``start``, for every antenna seen before it.
+
+    All earlier days are learned from, with a weight that halves every ``half_life``.
+    """
     loads = materialize(
         with_hour_start(with_known(archive, "antenna_id"))
         .where(F.col("hour_start") < instant(start + hours * HOUR))
         .groupBy("antenna_id", "hour_start")
         .agg(total(F.greatest("bytes", F.lit(0))).alias("actual_bytes"))
     )
-    past = loads.where(F.col("hour_start") < instant(start))
-    days = _ordinary_days(past.where(F.col("hour_start") >= instant(start - lookback)))
-    load = F.when(utc_date("hour_start").isin(days), F.log1p("actual_bytes")).otherwise(0.0)
-    past = past.withColumns({"load": load, "time_of_day": hour_of_day("hour_start"), "weekend": _weekend("hour_start")})
+    past = loads.where(F.col("hour_start") < instant(start)).withColumn("day", utc_date("hour_start"))
+    cells = _expected_loads(materialize(_cells(past, materialize(_day_weights(past, start, half_life)))))
 
-    profiles = materialize(_daily_profiles(past, max(len(days), 1)))
-    usual, by_kind_of_day = _network_rhythm(past, days, profiles.count() // 24)
-    departure = F.col("mean") - F.col("level") - F.get(F.lit(usual), "time_of_day")
-    belief = _believed_part(profiles, departure, len(days))
+    def is_in_cell(hour: Column) -> Column:
+        return (hour % 24 == F.col("time_of_day")) & (_weekend(utc_date(slot_start(hour, HOUR))) == F.col("weekend"))
 
     first_hour = slot(instant(start), HOUR)
-    coming = F.filter(F.sequence(first_hour, first_hour + hours - 1), lambda hour: hour % 24 == F.col("time_of_day"))
-    rhythm = F.get(F.lit(by_kind_of_day), F.col("time_of_day") + 24 * _weekend("hour_start").cast("int"))
-    forecast = F.expm1(F.greatest(F.col("level") + rhythm + belief * departure, F.lit(0.0)))
     return (
-        profiles.withColumn("hour", F.explode(coming))
+        cells.withColumn("hour", F.explode(F.filter(F.sequence(first_hour, first_hour + hours - 1), is_in_cell)))
         .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
+        .withColumn("forecast_bytes", F.expm1(F.greatest("expected", F.lit(0.0))))
         .join(loads, ["antenna_id", "hour_start"], "left")
         .fillna({"actual_bytes": 0})
-        .select("antenna_id", "hour_start", "actual_bytes", forecast.alias("forecast_bytes"))
+        .select("antenna_id", "hour_start", "actual_bytes", "forecast_bytes")
     )
 
 
-def _weekend(time: str) -> Column:
-    return F.weekday(utc_date(time)) >= _SATURDAY
+def _weekend(day: Column | str) -> Column:
+    return F.weekday(day) >= _SATURDAY
 
 
-def _ordinary_days(loads: DataFrame) -> list[date]:
-    """The days to learn from: not those that hold only a few stray events or half a day's traffic."""
-    activity = dict(loads.groupBy(utc_date("hour_start")).count().collect())
-    typical = statistics.fmean(activity.values(), weights=activity.values()) if activity else 0
-    return sorted(day for day, active_hours in activity.items() if active_hours > 0.6 * typical)
+def _day_weights(past: DataFrame, start: datetime, half_life: timedelta) -> DataFrame:
+    """Each ``day`` with the ``coverage`` that shows the archive was running, and a ``weight`` that also counts its age.
 
+    Coverage goes by the busiest day of the week up to it. So a quiet weekend counts in full, while the
+    days before the archive began, which hold only late events and reset clocks, count for next to nothing.
+    """
+    activity = past.groupBy("day").count()
+    typical = activity.agg(F.sum(F.col("count") ** 2) / F.sum("count")).scalar()
+    weeks = activity.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
+    age = F.date_diff(utc_date(instant(start - HOUR)), "day")
+    coverage = F.least(F.max("count") / typical, F.lit(1.0)) ** _STEEPNESS
+    days = weeks.where(age >= 0).groupBy("day").agg(coverage.alias("coverage"))
+    weight = F.col("coverage") * 0.5 ** (age / (half_life / DAY))
+    return days.withColumns({"weight": weight, "weekend": _weekend("day")})
 
-def _daily_profiles(past: DataFrame, day_count: int) -> DataFrame:
-    """24 rows per antenna: the ``mean`` and ``scatter`` of its load at that time of day, and its overall ``level``."""
-    all_day = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("time_of_day")
-    silent = past.select("antenna_id").distinct().select("antenna_id", all_day, F.lit(0.0).alias("load"))
-    mean = F.sum("load") / day_count
-    return (
-        past.select(*silent.columns)
-        .unionByName(silent)
-        .groupBy("antenna_id", "time_of_day")
-        .agg(mean.alias("mean"), (F.sum(F.col("load") ** 2) / day_count - mean**2).alias("scatter"))
-        .withColumn("level", F.avg("mean").over(Window.partitionBy("antenna_id")))
-    )
 
+def _cells(past: DataFrame, days: DataFrame) -> DataFrame:
+    """48 rows per antenna: the weighted ``mean`` and mean ``square`` of its load by kind and time of day.
 
-def _network_rhythm(past: DataFrame, days: list[date], antenna_count: int) -> tuple[list[float], list[float]]:
-    """The mean antenna's load above its level: for the 24 hours of any day; for 24 working, then 24 weekend hours."""
-    cells = past.groupBy("weekend", "time_of_day").sum("load").collect()
-    sums = {(weekend, hour): load for weekend, hour, load in cells}
+    Each also has its kind's total ``weight``, and the number of full ``days`` that this stands for.
+    """
+    load = F.log1p("actual_bytes")
+    seen = look_up(past, days, ["day"], "inner").withColumn("time_of_day", hour_of_day("hour_start"))
+    seen = seen.select(*_CELL, (F.col("weight") * load).alias("mean"), (F.col("weight") * load**2).alias("square"))
+    antennas = past.select("antenna_id").distinct().withColumn("weekend", F.explode(F.lit([False, True])))
+    silent = antennas.withColumn("time_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
 
-    def means(*kinds: bool) -> list[float]:
-        samples = antenna_count * sum((day.weekday() >= _SATURDAY) in kinds for day in days)
-        return [sum(sums.get((kind, hour), 0.0) for kind in kinds) / samples for hour in range(24)] if samples else []
+    kinds = {row[0]: row[1:] for row in days.groupBy("weekend").sum("weight", "coverage").collect()}
+    working, weekend = (F.lit(list(kinds.get(kind, (0.0, 0.0)))) for kind in (False, True))
+    kind = F.when(F.col("weekend"), weekend).otherwise(working)
+    means = (F.zeroifnull(F.try_divide(F.sum(name), kind[0])).alias(name) for name in ("mean", "square"))
+    cells = seen.unionByName(silent, allowMissingColumns=True).groupBy(*_CELL).agg(*means)
+    return cells.withColumns({"weight": kind[0], "days": kind[1]})
 
-    any_day = means(False, True) or [0.0] * 24
-    level = statistics.fmean(any_day)
-    by_kind = (means(False) or any_day) + (means(True) or any_day)
-    return [mean - level for mean in any_day], [mean - level for mean in by_kind]
 
+def _expected_loads(cells: DataFrame) -> DataFrame:
+    """Adds the ``expected`` load of each cell."""
+    both_kinds, antenna = Window.partitionBy("antenna_id", "time_of_day"), Window.partitionBy("antenna_id")
 
-def _believed_part(profiles: DataFrame, departure: Column, day_count: int) -> float:
+    def on_all_days(name: str) -> Column:
+        weighted = F.sum(F.col("weight") * F.col(name)).over(both_kinds)
+        return F.zeroifnull(F.try_divide(weighted, F.sum("weight").over(both_kinds)))
+
+    cells = cells.repartition("antenna_id").withColumns(
+        {
+            "any_mean": on_all_days("mean"),
+            "any_square": on_all_days("square"),
+            "any_days": F.sum("days").over(both_kinds),
+        }
+    )
+    cells = cells.withColumn("level", F.avg("any_mean").over(antenna))
+    # A kind of day that has hardly been seen gets the rhythm of all days.
+    of_kind = F.avg(F.least("days", F.lit(1.0)) * (F.col("mean") - F.col("any_mean"))).alias("of_kind")
+    rhythm = cells.groupBy(_CELL[1:]).agg(F.avg(F.col("any_mean") - F.col("level")).alias("usual"), of_kind)
+    cells = look_up(cells, rhythm, _CELL[1:], "inner")
+
+    departure = F.col("any_mean") - F.col("level") - F.col("usual")
+    belief = cells.agg(_believed_part(departure, "any_mean", "any_square", "any_days")).first()[0]
+    pooled = F.col("level") + F.col("usual") + F.col("of_kind") + belief * departure
+    rest = F.col("mean") - pooled
+    beliefs = dict(cells.groupBy("weekend").agg(_believed_part(rest, "mean", "square", "days")).collect())
+    in_kind = F.when(F.col("weekend"), beliefs.get(True, 0.0)).otherwise(beliefs.get(False, 0.0))
+    return cells.withColumn("expected", pooled + in_kind * rest)
+
+
+def _believed_part(departure: Column, mean: str, square: str, days: str) -> Column:
     """The share of the departures' variance that is more than the sampling noise of so few days."""
-    variance, scatter = profiles.agg(F.avg(departure**2), F.avg("scatter")).first()
-    if not variance or day_count < 2:
-        return 0.0
-    return max(0.0, 1 - scatter / (day_count - 1) / variance)
+    noise = F.when(F.col(days) > 1.5, (F.col(square) - F.col(mean) ** 2) / (F.col(days) - 1))
+    return clamp(F.zeroifnull(1 - F.try_divide(F.avg(noise), F.avg(departure**2))), 0.0, 1.0)
 
 
 def forecast_error(forecasts: DataFrame) -> float | None:

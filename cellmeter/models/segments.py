@@ -16,8 +16,6 @@ SEGMENTS = 5
 # Each quarter of the day, and its first hour.
 DAY_PARTS = {"night_share": 0, "morning_share": 6, "afternoon_share": 12, "evening_share": 18}
 
-_GRID_STEPS = 50
-
 
 def daily_habits(archive: DataFrame) -> DataFrame:
     """The share of each user's rows that falls in each quarter of the day."""
@@ -31,16 +29,16 @@ def daily_habits(archive: DataFrame) -> DataFrame:
 def segment_users(archive: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Adds a k-means ``segment`` to each user's daily habits. Segments are numbered from early to late in the day.
 
-    The centres are learned from the number of users at each point of a fine grid, so the passes of
-    k-means cost the same however many users there are. Each user then joins the nearest centre.
+    The centres are learned from the exact shares, with users whose shares are equal as one weighted point.
+    Each user then joins the nearest centre.
     """
     habits = materialize(daily_habits(archive))
-    grid_point = F.array(*(F.rint(F.col(name) * _GRID_STEPS) / _GRID_STEPS for name in DAY_PARTS))
-    grid = materialize(habits.groupBy(grid_point.alias("point")).agg(F.count("*").alias("users")).orderBy("point"))
-    if grid.count() < 2:
+    distinct = habits.groupBy(F.array(*DAY_PARTS).alias("point")).agg(F.count("*").alias("users"))
+    points = materialize(distinct.orderBy("point"))
+    if points.isEmpty():
         return habits.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, weightCol="users", seed=seed, maxIter=50, tol=2e-3)
-    model = k_means.fit(grid.withColumn("features", array_to_vector("point")))
+    k_means = KMeans(k=segments, weightCol="users", seed=seed, maxIter=50, tol=2e-3, solver="row")
+    model = k_means.fit(points.withColumn("features", array_to_vector("point")))
     centres = sorted(model.clusterCenters(), key=lambda centre: centre.dot(list(DAY_PARTS.values())))
 
     def distance_to(centre: Sequence[float]) -> Column:

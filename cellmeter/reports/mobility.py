@@ -2,62 +2,36 @@
 
 A user's events are ordered by timestamp, then antenna. Two neighbours at different antennas, at most
 ten minutes apart, are a handover. Only events with a user, an antenna and a time take part.
+The graph reports take a stored table of ``handover_counts`` as ``counts``, which spares each the ordering.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE, micros, micros_between
 from cellmeter.functions.numbers import total
-from cellmeter.operators.events import with_known
 from cellmeter.operators.graph import connected_components, nearest_origins, page_rank
-from cellmeter.operators.joins import hot_keys, split_hot
-from cellmeter.operators.ordering import time_blocks, with_neighbours
+from cellmeter.operators.movement import handovers, located
 from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
 
-MAX_HANDOVER_GAP = 10 * MINUTE
 MIN_LINK_HANDOVERS = 3
 
-_SIGHTING = ["timestamp", "antenna_id"]
-
-
-def _located(events: DataFrame) -> DataFrame:
-    return with_known(events, "id", *_SIGHTING)
-
 
 def _antennas(events: DataFrame) -> DataFrame:
-    return _located(events).groupBy(F.col("antenna_id").alias("node")).agg(total("bytes").alias("total_bytes"))
-
+    return located(events).groupBy(F.col("antenna_id").alias("node")).agg(total("bytes").alias("total_bytes"))
 
-def handovers(events: DataFrame) -> DataFrame:
-    """One row per handover: ``id, source, target``, and ``bounced`` if the very next event goes back.
 
-    Most users' events are simply sorted. Those of the few users with a large share of all events are
-    sorted in short blocks, after events at one time and antenna have been folded into one row. A
-    handover into such a repeated row can't bounce, since the next event is its copy.
-    """
-
-    def close_in_time(neighbour: str) -> Column:
-        return F.abs(micros_between("timestamp", f"{neighbour}.timestamp")) <= micros(MAX_HANDOVER_GAP)
-
-    sightings = _located(events).select("id", *_SIGHTING)
-    of_busy_users, of_others = split_hot(sightings, ["id"], hot_keys(events, ["id"]))
-    folded = of_busy_users.groupBy(*sightings.columns).agg((F.count("*") > 1).alias("repeated"))
-    linked = with_neighbours(folded, ["id"], _SIGHTING, _SIGHTING, time_blocks("timestamp")).unionByName(
-        with_neighbours(of_others, ["id"], _SIGHTING, _SIGHTING).withColumn("repeated", F.lit(False))
-    )
-    source = F.col("previous.antenna_id")
-    goes_back = ~F.col("repeated") & source.eqNullSafe(F.col("following.antenna_id")) & close_in_time("following")
-    return linked.where((source != F.col("antenna_id")) & close_in_time("previous")).select(
-        "id", source.alias("source"), F.col("antenna_id").alias("target"), goes_back.alias("bounced")
-    )
+def _edges(events: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """The handovers from ``source`` to ``target`` as ``weight``: from stored ``handover_counts``, or else counted."""
+    if counts is None:
+        return handovers(events).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    return counts.selectExpr("from_antenna AS source", "to_antenna AS target", "handover_count AS weight")
 
 
-def _links(events: DataFrame, min_handovers: int) -> DataFrame:
+def _links(edges: DataFrame, min_handovers: int) -> DataFrame:
     """The pairs of antennas with enough handovers, both directions together."""
     ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    return handovers(events).groupBy(*ends).count().where(F.col("count") >= min_handovers)
+    return edges.groupBy(*ends).agg(F.sum("weight").alias("weight")).where(F.col("weight") >= min_handovers)
 
 
 def handover_counts(events: DataFrame) -> DataFrame:
@@ -73,27 +47,33 @@ def handover_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def coverage_areas(events: DataFrame, min_handovers: int = MIN_LINK_HANDOVERS) -> DataFrame:
+def coverage_areas(
+    events: DataFrame, min_handovers: int = MIN_LINK_HANDOVERS, counts: DataFrame | None = None
+) -> DataFrame:
     """Each antenna's cluster of linked antennas, named after its first member, and that cluster's size."""
-    members = connected_components(materialize(_antennas(events).select("node")), _links(events, min_handovers))
+    links = _links(_edges(events, counts), min_handovers)
+    members = connected_components(materialize(_antennas(events).select("node")), links)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     return members.join(sizes, "component").select(
         F.col("node").alias("antenna_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
 
 
-def antenna_centrality(events: DataFrame) -> DataFrame:
+def antenna_centrality(events: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Each antenna's PageRank, where an antenna passes its score on in proportion to its handovers."""
-    edges = materialize(handovers(events).groupBy("source", "target").agg(F.count("*").alias("weight")))
+    edges = materialize(_edges(events, counts))
     return page_rank(materialize(_antennas(events).select("node")), edges).withColumnRenamed("node", "antenna_id")
 
 
-def offload_routes(events: DataFrame, min_handovers: int = MIN_LINK_HANDOVERS) -> DataFrame:
+def offload_routes(
+    events: DataFrame, min_handovers: int = MIN_LINK_HANDOVERS, counts: DataFrame | None = None
+) -> DataFrame:
     """Each antenna's distance in links to a spare one, which carries less than half the mean bytes."""
     antennas = materialize(_antennas(events))
     count, all_bytes = antennas.agg(F.count("*"), total("total_bytes")).first()
     most_for_spare = (all_bytes - 1) // (2 * max(count, 1))
-    routes = nearest_origins(antennas.where(F.col("total_bytes") <= most_for_spare), _links(events, min_handovers))
+    links = _links(_edges(events, counts), min_handovers)
+    routes = nearest_origins(antennas.where(F.col("total_bytes") <= most_for_spare), links)
     return antennas.join(routes, "node", "left").withColumnsRenamed({"node": "antenna_id", "origin": "nearest_spare"})
 
 

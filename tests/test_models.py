@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import calendar_hour, instant
+from cellmeter.functions.clock import DAY, calendar_hour, instant
 from cellmeter.models.anomalies import abnormal_user_detection, score_user_days
 from cellmeter.models.app_classifier import accuracy, event_app_classifier, predict_apps
 from cellmeter.models.breach_risk import area_under_roc, breach_risk_model, score_breach_risk
@@ -63,6 +63,25 @@ def test_days_with_only_stray_events_do_not_drag_the_forecast_down(spark):
     assert_rows(forecasts.select("forecast_bytes"), [(1000.0,)] * 3)
 
 
+@pytest.mark.parametrize("at_weekends", [20, 0])
+def test_quiet_weekends_are_learned_rather_than_dropped(spark, at_weekends):
+    days = [at("2024-02-19") + day * DAY for day in range(14)]
+    rows = [
+        ("u", f"a{antenna}", 10**6, "app", day.year, day.month, day.day, hour)
+        for day in days
+        for antenna in range(50 if day.weekday() < 5 else at_weekends)
+        for hour in range(8, 20)
+    ]
+    assert forecast_error(forecast_loads(frame(spark, ARCHIVE, rows), HELD_OUT_FROM)) < 0.01
+
+
+def test_breaches_of_weeks_ago_still_raise_the_risk(spark):
+    archive = frame(spark, ARCHIVE, [("old", "a", 500, "app", 2024, 1, 20, 5)])
+    users = frame(spark, USERS, [(user, None, None, 100) for user in ("old", "idle")])
+    risks = dict(rows_of(score_breach_risk(hourly_usage(archive), users, HELD_OUT_FROM).select("id", "risk")))
+    assert risks["old"] > risks["idle"]
+
+
 @on_both_tables
 def test_every_user_with_a_quota_gets_a_risk_and_their_true_outcome(spark, data_dirs, tables):
     statement = f"""
@@ -111,6 +130,12 @@ def test_segments_are_tight_and_users_are_nearest_to_their_own(spark, data_dirs,
     assert own.sum() <= 0.35 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_habits_that_differ_only_slightly_form_two_segments(spark):
+    nights = {"a": 496, "b": 496, "c": 504}
+    rows = [(user, *[None] * 6, 3 if row < night else 9) for user, night in nights.items() for row in range(1000)]
+    assert_rows(segment_users(frame(spark, ARCHIVE, rows)).select("id", "segment"), [("a", 1), ("b", 1), ("c", 0)])
+
+
 def test_users_with_one_habit_form_one_segment(spark):
     archive = frame(spark, ARCHIVE, [(user, None, None, None, None, None, None, 3) for user in "aab"])
     assert_rows(segment_users(archive).select("id", "segment"), [("a", 0), ("b", 0)])
@@ -150,13 +175,23 @@ def test_size_and_place_decide_where_the_user_does_not(spark):
 @on_both_tables
 def test_every_user_day_is_scored_from_its_true_signals(spark, data_dirs, tables):
     statement = """
-        SELECT id, CAST(minute_start AS DATE), CAST(coalesce(sum(bytes), 0) AS BIGINT), count(*), count(DISTINCT app),
-               count(DISTINCT antenna_id), count(DISTINCT minute_start) FILTER (places > 1)
-        FROM (SELECT *, abs(epoch("timestamp") - epoch(received_at)) <= 7 * 86400 AS believable,
-                     make_timestamp(epoch_us(if(believable, "timestamp", received_at))) AS counted_at,
-                     date_trunc('minute', counted_at) AS minute_start,
-                     count(DISTINCT antenna_id) OVER (PARTITION BY id, minute_start) AS places FROM usage_events)
-        WHERE id IS NOT NULL
+        WITH timed AS (
+            SELECT *, abs(epoch("timestamp") - epoch(received_at)) <= 7 * 86400 AS believable,
+                   make_timestamp(epoch_us(if(believable, "timestamp", received_at))) AS seen, seen::DATE AS day
+            FROM usage_events WHERE id IS NOT NULL
+        ), moves AS (
+            SELECT id, day, seen, seen - lag(seen) OVER path AS took,
+                   list_sort([antenna_id, lag(antenna_id) OVER path]) AS pair
+            FROM timed WHERE antenna_id IS NOT NULL WINDOW path AS (PARTITION BY id ORDER BY seen, antenna_id)
+            QUALIFY pair[1] <> pair[2] AND took <= INTERVAL 10 MINUTE
+        ), jumps AS (
+            SELECT id, day, count(DISTINCT date_trunc('minute', seen)) AS jump_minutes FROM moves
+            WHERE took <= INTERVAL 1 MINUTE AND pair IN (SELECT pair FROM moves GROUP BY pair HAVING min(id) = max(id))
+            GROUP BY ALL
+        )
+        SELECT id, day, CAST(coalesce(sum(bytes), 0) AS BIGINT), count(*), count(DISTINCT app),
+               count(DISTINCT antenna_id), coalesce(max(jump_minutes), 0)
+        FROM timed LEFT JOIN jumps USING (id, day)
         GROUP BY ALL"""
     scores = abnormal_user_detection(spark, data_dirs[tables])
     assert_rows(scores.select(scores.columns[:7]), rows_of(run_sql(statement, data_dirs[tables])))
@@ -179,3 +214,21 @@ def test_planted_abuse_stands_out_and_few_other_days_do(spark, realistic):
     suspects = flagged.where(F.col("id").isin("cloned", "bulk")).select("id", F.dayofmonth("usage_date"), "reason")
     assert_rows(suspects, [("cloned", 8, "two_places"), ("bulk", 8, "volume")])
     assert flagged.count() < 0.03 * scores.count()
+
+
+def test_a_steady_gateway_and_ordinary_handovers_raise_no_alarm(spark, realistic):
+    # Made-up accounts: a gateway whose first days hold only late events, and a user on a common route.
+    gateway = [
+        event(f"2024-03-{day:02} 10:00", "gateway", size=10**6)
+        for day in range(1, 11)
+        for _ in range(3000 if day > 3 else 1)
+    ]
+    commuters = [
+        event(f"2024-03-{day:02} 10:{minute:02}", user, "ab"[minute % 2 if day == 8 else minute // 10])
+        for user in ("commuter", "colleague")
+        for day in range(4, 11)
+        for minute in range(20)
+    ]
+    events = realistic.usage_events.union(frame(spark, EVENTS, gateway + commuters))
+    flagged = score_user_days(events, realistic.user_metadata).where("abnormal")
+    assert flagged.where(F.col("id").isin("gateway", "commuter")).isEmpty()
