@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellmeter.session import SHUFFLE_PARTITIONS, materialize, overridden
+from cellmeter.session import SHUFFLE_PARTITIONS, in_session, materialize, private_session, useful_tasks
 
 _STEPS_PER_PASS = 14
 _EDGES_PER_TASK = 50_000
@@ -34,7 +34,9 @@ class _Routes:
         self._sent_by = F.col("node") == F.col("source")
         self._receiver = F.col("target").alias("node")
         most_tasks = int(nodes.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-        self._tasks = min(1 + self._edges.count() // _EDGES_PER_TASK, most_tasks)
+        tasks = min(1 + self._edges.count() // _EDGES_PER_TASK, most_tasks)
+        fixed_plan = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(tasks)}
+        self._fixed_session = private_session(nodes.sparkSession, fixed_plan)
 
     def step(self, state: DataFrame, measures: Sequence[Column]) -> DataFrame:
         """Aggregates what each node receives."""
@@ -42,9 +44,7 @@ class _Routes:
 
     def finish_pass(self, state: DataFrame) -> DataFrame:
         """Every step has the same known size, so they run as one job instead of being replanned one by one."""
-        fixed_plan = {"spark.sql.adaptive.enabled": "false", SHUFFLE_PARTITIONS: str(self._tasks)}
-        with overridden(state.sparkSession, fixed_plan):
-            return materialize(state)
+        return in_session(materialize(in_session(state, self._fixed_session)), state.sparkSession)
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -54,24 +54,25 @@ def component_labels(links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which about halve every path in each pass. A node's edges are
     salted, so the centre of a huge component is shared among many tasks.
     """
+    downwards = F.col("source") > F.col("target")
+    edges = materialize(_both_ways(links).where(downwards))
+    tasks = useful_tasks(edges, _EDGES_PER_TASK)
 
     def with_least_neighbour(edges: DataFrame) -> DataFrame:
         salted = edges.withColumn("salt", F.pmod(F.xxhash64("target"), F.lit(_SALTS)))
         shares = salted.groupBy("source", "salt").agg(F.min(F.least("source", "target")).alias("least"))
-        least = shares.withColumn("least", F.min("least").over(Window.partitionBy("source")))
-        return salted.join(least, ["source", "salt"])
+        least = shares.coalesce(tasks).withColumn("least", F.min("least").over(Window.partitionBy("source")))
+        return salted.join(least.coalesce(tasks), ["source", "salt"]).coalesce(tasks)
 
     def are_stars(edges: DataFrame) -> bool:
         degrees = _both_ways(edges).groupBy("source").agg(F.count("*").alias("degree"), F.min("target").alias("least"))
-        return degrees.where((F.col("degree") > 1) & (F.col("least") < F.col("source"))).isEmpty()
+        return degrees.where((F.col("degree") > 1) & (F.col("least") < F.col("source"))).coalesce(tasks).isEmpty()
 
-    downwards = F.col("source") > F.col("target")
-    edges = materialize(_both_ways(links).where(downwards).distinct())
     while not are_stars(edges):
         large = with_least_neighbour(_both_ways(edges)).where(~downwards)
         small = with_least_neighbour(large.select(F.col("target").alias("source"), F.col("least").alias("target")))
         relinked = small.select(F.explode(F.array("source", "target")).alias("source"), F.col("least").alias("target"))
-        edges = materialize(relinked.where(downwards).distinct())
+        edges = materialize(relinked.where(downwards).distinct().coalesce(tasks))
     return edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
 
 

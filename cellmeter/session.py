@@ -64,6 +64,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def useful_tasks(stored: DataFrame, rows_per_task: int) -> int:
+    """The most tasks that work on a stored table is worth: one per so many rows, and at least one per core."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, 2, stored.count() // rows_per_task)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Caches rows for the actions inside the block. Their lineage stays, so lost blocks are recomputed."""
@@ -74,9 +79,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other settings, which jobs that run meanwhile in the original don't see."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, planned by another session of the same application."""
+    name = f"cellmeter_{uuid.uuid4().hex}"
+    rows.toDF(*rows.columns).createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Applies settings inside the block and restores the session afterwards."""
+    """Applies settings inside the block and restores the session afterwards.
+
+    Other jobs in the session see them meanwhile. For any that could harm those, use a ``private_session``.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
