@@ -42,19 +42,20 @@ def rollover_ledger(user_hours: DataFrame, users: DataFrame, carry_limit: int =
     credit with which a page opens. Idle hours need no rows: they only add quota.
     """
     quota = F.col("quota")
-    no_credit, full_credit = F.lit(0).cast("long"), quota * carry_limit
+    no_credit = F.lit(0).cast("long")
+    full_credit = F.coalesce(F.try_multiply(quota, F.lit(carry_limit)), F.lit(2**63 - 1))
 
     def available(credit: Column, hour: Column) -> Column:
-        return F.least(credit + hour["idle"] * quota, full_credit) + quota
+        return credit + F.least(hour["idle"] * quota, full_credit - credit) + quota
 
     def after_hour(credit: Column, hour: Column) -> Column:
-        return clamp(available(credit, hour) - hour["usage"], no_credit, full_credit)
+        return F.greatest(F.least(F.try_subtract(available(credit, hour), hour["usage"]), full_credit), no_credit)
 
     def with_next_credit(credits: Column, hour: Column) -> Column:
         return F.array_append(credits, after_hour(F.element_at(credits, -1), hour))
 
     def after_page(credit: Column, effect: Column) -> Column:
-        return clamp(credit + effect["change"], effect["low"], effect["high"])
+        return clamp(credit + effect["change"], effect["low"], effect["high"]).cast("long")
 
     by_hour = Window.partitionBy("id").orderBy("hour_start")
     hour_number = slot("hour_start", HOUR)
@@ -65,7 +66,7 @@ def rollover_ledger(user_hours: DataFrame, users: DataFrame, carry_limit: int =
         .groupBy("id", "quota", "page")
         .agg(
             F.sort_array(F.collect_list(F.struct("hour_start", "idle", "usage"))).alias("hours"),
-            F.sum((F.col("idle") + 1) * quota - F.col("usage")).alias("change"),
+            F.sum((F.col("idle") + 1) * quota.cast("decimal(19, 0)") - F.col("usage")).alias("change"),
         )
     )
 

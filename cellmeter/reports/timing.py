@@ -31,18 +31,21 @@ def wrong_clocks(events: DataFrame, tolerance: timedelta = ALLOWANCE) -> DataFra
 
 
 def delivery_delays(events: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFrame:
-    """Per antenna and date of arrival, the events that took longer than the allowance. Reset clocks are left out."""
+    """Per antenna and date of arrival, the dated events that took longer than the allowance.
+
+    All of them count. ``events_over_a_week`` tells how many are so late that a reset clock is the likelier cause.
+    """
     delay = micros_between("timestamp", "received_at")
     slow = delay > micros(allowance)
     return (
-        with_known(events, "antenna_id")
-        .where(delay <= micros(MAX_DELAY))
+        with_known(events, "antenna_id", "timestamp")
         .groupBy("antenna_id", utc_date("received_at").alias("received_date"))
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(slow).alias("slow_events"),
             total(F.when(slow, F.col("bytes"))).alias("slow_bytes"),
             F.count_if(delay > micros(HOUR)).alias("events_over_an_hour"),
+            F.count_if(delay > micros(MAX_DELAY)).alias("events_over_a_week"),
             floor_div(F.max(F.when(slow, delay)), micros(SECOND)).alias("longest_delay_seconds"),
         )
         .withColumn("slow_share", F.col("slow_events") / F.col("event_count"))

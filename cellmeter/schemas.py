@@ -23,6 +23,9 @@ RECEIVED_EVENT = schema_of(**EVENT_FIELDS, received_at="timestamp")
 ARCHIVE = schema_of(**TRAFFIC_FIELDS, **dict.fromkeys(CALENDAR, "integer"))
 USER = schema_of(**USER_FIELDS)
 USER_UPDATE = schema_of(update_id="long", changed_at="timestamp", is_deleted="boolean", **USER_FIELDS)
+ANTENNA_SITE = schema_of(
+    asset_id="long", antenna_id="string", latitude="double", longitude="double", capacity_bytes="long"
+)
 
 # Metrics are kept in long form: ``type`` names the dimension and ``id`` holds its value.
 METRIC = schema_of(timestamp="timestamp", id="string", value="long", type="string")

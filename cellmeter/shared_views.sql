@@ -90,6 +90,15 @@ handovers AS (
     WINDOW path AS (PARTITION BY id ORDER BY ts, antenna_id)
     QUALIFY to_antenna <> from_antenna AND lead(ts) OVER path <= ts + INTERVAL 10 MINUTE
 ),
+placed_sites AS (
+    SELECT * FROM antenna_sites WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+site_distances AS (
+    SELECT a.antenna_id AS here, b.antenna_id AS there,
+           2 * 6371 * asin(sqrt(least(1, sin(radians(b.latitude - a.latitude) / 2) ^ 2 + cos(radians(a.latitude))
+               * cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ^ 2))) AS km
+    FROM placed_sites a JOIN placed_sites b ON a.antenna_id <> b.antenna_id
+),
 antenna_links AS (
     SELECT here, there
     FROM (SELECT from_antenna AS here, to_antenna AS there FROM handovers

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cellmeter.schemas import ARCHIVE, MESSAGE, RECEIVED_EVENT, USER, USER_UPDATE
+from cellmeter.schemas import ANTENNA_SITE, ARCHIVE, MESSAGE, RECEIVED_EVENT, USER, USER_UPDATE
 
 SCHEMAS = {
     "device_messages": MESSAGE,
@@ -15,6 +15,8 @@ SCHEMAS = {
     "usage_archive": ARCHIVE,
     "user_metadata": USER,
     "user_updates": USER_UPDATE,
+    "relay_events": RECEIVED_EVENT,
+    "antenna_sites": ANTENNA_SITE,
 }
 
 
@@ -66,3 +68,13 @@ class Tables:
     def user_updates(self) -> DataFrame:
         """The change feed of the user dimension."""
         return self.read("user_updates")
+
+    @cached_property
+    def relay_events(self) -> DataFrame:
+        """Further decoded events, which came through a second collector."""
+        return self.read("relay_events")
+
+    @cached_property
+    def antenna_sites(self) -> DataFrame:
+        """The antenna inventory: one row per antenna, with its position and its capacity in bytes per hour."""
+        return self.read("antenna_sites")

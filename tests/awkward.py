@@ -36,6 +36,18 @@ ODD_BODIES = [
     b'{"timestamp":1710183600.5,"id":"u2","bytes":9223372036854775808}',
     b'{"timestamp":"2024-03-11T19:00:00Z","id":"u\xff","bytes":5}',
 ]
+# A town across longitude 180 with two antennas on one mast, one at the pole, and sites that can't take part.
+SITES = [
+    ("a1", 10.0, 179.995, 200),
+    ("a2", 10.0, -179.995, 300),
+    ("spare", 10.02, 180.0, 150),
+    ("Spare", 10.02, 180.0, 100),
+    ("unrated", 10.0, 179.996, 0),
+    ("a3", 89.995, 0.0, 50),
+    ("", 89.995, 180.0, 120),
+    ("A1", 179.0, 10.0, 50),
+    ("Ａ", None, 10.0, None),
+]
 
 
 def awkward_tables(seed):
@@ -47,6 +59,8 @@ def awkward_tables(seed):
         "device_messages": _messages(rng),
         "user_metadata": _users(rng),
         "user_updates": _updates(rng),
+        "relay_events": _events(rng, ["2024-03-06 18:30"], 100),
+        "antenna_sites": [(asset, *site) for asset, site in enumerate(SITES)],
     }
 
 

@@ -33,14 +33,20 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Looks the realistic tables up only when they are asked for, so that all other tests run without them."""
+
+    def __missing__(self, name):
+        return os.path.join(os.environ["TEST_DATA_DIR"], {"realistic": "sf0.01", "large": "sf0.1"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of input tables: realistic ones, small ones full of edge cases, and ones without rows."""
-    return {
-        "realistic": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    """Folders of input tables: realistic and large ones, small ones full of edge cases, and ones without rows."""
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture
@@ -61,5 +67,10 @@ def store(request):
 
 @pytest.fixture
 def workspace(spark, parquet_store):
-    """A workspace as a live feed has it, so that streams keep their state in RocksDB."""
     return Workspace.at(spark, new_folder(spark), parquet_store)
+
+
+@pytest.fixture
+def lasting(spark, tmp_path):
+    """A workspace outside this run's own folder, as an earlier process would have left it."""
+    return Workspace.at(spark, str(tmp_path / "lasting"))

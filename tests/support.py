@@ -19,6 +19,9 @@ ARCHIVE = pa.schema(
 USERS = pa.schema({"id": TEXT, "name": TEXT, "email": TEXT, "quota": LONG})
 UPDATES = pa.schema([("update_id", LONG), ("changed_at", TIME), ("is_deleted", pa.bool_()), *USERS])
 METRICS = pa.schema({"timestamp": TIME, "id": TEXT, "value": LONG, "type": TEXT})
+SITES = pa.schema(
+    {"asset_id": LONG, "antenna_id": TEXT, "latitude": pa.float64(), "longitude": pa.float64(), "capacity_bytes": LONG}
+)
 
 TABLES = {
     "device_messages": MESSAGES,
@@ -26,6 +29,8 @@ TABLES = {
     "usage_archive": ARCHIVE,
     "user_metadata": USERS,
     "user_updates": UPDATES,
+    "relay_events": EVENTS,
+    "antenna_sites": SITES,
 }
 
 
@@ -73,7 +78,8 @@ def assert_rows(result, expected):
         return
 
     def exact_part(row):
-        return repr([value for value in row if not isinstance(value, float)])
+        exact = (value for value in row if not isinstance(value, float))
+        return repr([value.isoformat() if isinstance(value, datetime) else value for value in exact])
 
     def floats(rows):
         return [value for row in sorted(rows, key=exact_part) for value in row if isinstance(value, float)]
