@@ -10,22 +10,23 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter.catalog import folder_jobs
-from cellmeter.functions.clock import EPOCH, HOUR, as_utc
+from cellmeter.functions.clock import DAY, HOUR, hour_number
 from cellmeter.operators.users import closed_accounts
 from cellmeter.plans.compaction import compact
-from cellmeter.plans.history import apply_retention, daily_totals_table, erase_accounts
+from cellmeter.plans.history import KEEP_DETAIL, apply_retention, daily_totals_table, erase_accounts, run_upkeep
 from cellmeter.plans.hourly import backfill, rerun_hours
 from cellmeter.plans.ingest import run_all_stages
 from cellmeter.plans.provisioning import provision
 from cellmeter.plans.users import apply_user_changes
 from cellmeter.schemas import MESSAGE
 from cellmeter.serving.jdbc import JdbcStore
+from cellmeter.serving.parquet import ParquetStore
+from cellmeter.serving.tables import ALL_TABLES
 from cellmeter.session import build_session
-from cellmeter.sources.files import LeftToOwner
 from cellmeter.sources.kafka import Topic
 from cellmeter.sources.partitioned import PartitionedTable
 from cellmeter.sources.tables import stream_parquet
-from cellmeter.streaming.live import LIVE_VIEWS, start_live_job
+from cellmeter.streaming.live import LIVE_VIEWS, from_newest, start_live_job
 from cellmeter.streaming.runs import watch
 from cellmeter.workspace import Workspace
 
@@ -60,13 +61,16 @@ def _stream(args: argparse.Namespace) -> None:
     """Serve 5-minute totals and archive every event, until stopped."""
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
     workspace = replace(_workspace(args), trigger=trigger)
-    watch(start_live_job(_messages(workspace.spark, args), workspace, args.view))
+    messages = _messages(workspace.spark, args)
+    if args.skip_backlog and args.messages:
+        messages = from_newest(messages, workspace.spark.read.schema(MESSAGE).parquet(args.messages), workspace)
+    watch(start_live_job(messages, workspace, args.view, None if args.alert_hours is None else args.alert_hours * HOUR))
 
 
 def _hourly(args: argparse.Namespace) -> None:
     """Serve one archived hour's totals and breaches, in place of any that are stored for it."""
     workspace = _workspace(args)
-    rerun_hours(workspace.archive.read(), workspace.store, [(as_utc(args.at) - EPOCH) // HOUR])
+    rerun_hours(workspace.archived_hour(args.at), workspace.store, [hour_number(args.at)])
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -100,7 +104,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _retain(args: argparse.Namespace) -> None:
-    """Sum the historical table's traffic before a date into daily totals, and list the hours that can go."""
+    """Sum the historical table's traffic before a date into daily totals, and drop its detail."""
     workspace = _workspace(args)
     apply_retention(workspace.history, daily_totals_table(workspace), args.keep_from)
 
@@ -112,6 +116,23 @@ def _erase(args: argparse.Namespace) -> None:
     print(f"{erase_accounts(workspace.history, accounts)} rows erased")
 
 
+def _upkeep(args: argparse.Namespace) -> None:
+    """Add new events to the historical table, erase closed accounts, and roll up expired detail."""
+    workspace = _workspace(args)
+    events, updates = map(workspace.spark.read.parquet, (args.events, args.updates))
+    run_upkeep(workspace, events, updates, args.at, args.keep_days * DAY)
+
+
+def _leftovers(args: argparse.Namespace) -> None:
+    """List the files and folders that no table uses any more, for their owner to remove."""
+    workspace = _workspace(args)
+    paths = workspace.history.left_to_owner()
+    if isinstance(workspace.store, ParquetStore):
+        paths += [path for table in ALL_TABLES for path in workspace.store.left_to_owner(table)]
+    for path in paths:
+        print(path)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs and reports that run on a folder of stored tables."""
     for name, job in sorted(folder_jobs().items()):
@@ -164,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", default="1 minute", help="time between micro-batches (default: %(default)s)")
     stream.add_argument("--once", action="store_true", help="take in what is waiting, then stop")
     stream.add_argument("--view", action="append", default=[], choices=LIVE_VIEWS, help="a further table to keep up")
+    stream.add_argument("--skip-backlog", action="store_true", help="start a folder feed at its newest messages")
+    stream.add_argument("--alert-hours", type=float, help="how long alerts remember an hour (default: for good)")
     command("hourly", _hourly, place, hour)
     command("backfill", _backfill, place).add_argument(
         "--before", required=True, type=datetime.fromisoformat, help="the first hour that may still be filling"
@@ -174,6 +197,10 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, place).add_argument("--to", required=True, help="folder that does not exist yet")
     command("retain", _retain, place).add_argument("--keep-from", required=True, type=date.fromisoformat)
     command("erase", _erase, place, updates)
+    upkeep = command("upkeep", _upkeep, place, updates, hour)
+    upkeep.add_argument("--events", required=True, help="Parquet table of decoded events")
+    upkeep.add_argument("--keep-days", type=int, default=KEEP_DETAIL.days, help="of detail (default: %(default)s)")
+    command("leftovers", _leftovers, place)
     command("list", _list)
     run = command("run", _run)
     run.add_argument("name", choices=sorted(folder_jobs()), metavar="NAME")
@@ -186,7 +213,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("cellmeter").setLevel(logging.INFO)
     args = _parser().parse_args(arguments)
-    try:
-        args.action(args)
-    except LeftToOwner as unfinished:
-        raise SystemExit(str(unfinished)) from None
+    args.action(args)

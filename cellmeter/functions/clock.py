@@ -24,6 +24,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def hour_number(moment: datetime) -> int:
+    """The hour that holds a moment, counted from the epoch."""
+    return (as_utc(moment) - EPOCH) // HOUR
+
+
 def calendar_of(hour: int) -> tuple[int, int, int, int]:
     """The year, month, day and hour of an hour counted from the epoch, also beyond Python's year 9999."""
     cycles, rest = divmod(hour, _HOURS_IN_400_YEARS)

@@ -29,7 +29,7 @@ def body_text(body: Column) -> Column:
 
 
 def parse_framed(text: Column, shape: str) -> Column:
-    """Parses a text as a map, or a struct with a text ``id``, as the first element of an array whose second marks the end."""
+    """Parses a text as the first element of an array whose second marks the end. The shape must take a text ``id``."""
     framed = F.concat(F.lit("["), text, F.lit(f',{{"id":"{_END_MARK}"}}]'))
     return F.from_json(framed, f"array<{shape}>", _STRICT_JSON)
 

@@ -1,34 +1,40 @@
-"""Upkeep of the historical table: late events, retention and erasure.
+"""Upkeep of the historical table: new and late events, retention and erasure.
 
-Each job rewrites only the hours that it must, and can be repeated.
-Whole hours are dropped only from a table that the same run wrote. For an older table the job does
-everything else, then raises ``LeftToOwner`` with the folders that are to go.
+Each job rewrites only the hours that it must, starts from what is stored alone, and can be repeated.
+Files that have to go from an older table are retired rather than removed; see ``drop_files``.
 """
 
-from datetime import date
+import uuid
+from collections.abc import Sequence
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import calendar_hour, utc_date
+from cellmeter.functions.clock import DAY, EPOCH, as_utc, calendar_hour, instant, micros, utc_date
 from cellmeter.operators.events import to_archive_rows
 from cellmeter.operators.joins import look_up
 from cellmeter.operators.totals import by_dimension
 from cellmeter.operators.users import closed_accounts
 from cellmeter.schemas import CALENDAR, schema_of
-from cellmeter.sources.partitioned import PartitionedTable, in_partitions, partitions_of
+from cellmeter.sources.partitioned import Partition, PartitionedTable, in_partitions, partition_of, partitions_of
 from cellmeter.sources.tables import Tables
 from cellmeter.workspace import Workspace
 
+UPKEEP_RUNS = (datetime(2024, 3, 6, tzinfo=UTC), datetime(2024, 3, 13, tzinfo=UTC))
+KEEP_DETAIL = 7 * DAY
+
 _DAY = CALENDAR[:3]
-_DAILY_TOTALS = schema_of(
-    dimension="string",
-    id="string",
-    row_count="long",
-    total_bytes="long",
-    written_at="timestamp",
-    **dict.fromkeys(_DAY, "integer"),
-)
+_DAILY_FIELDS = {"row_count": "long", "total_bytes": "long", "rollup": "string", **dict.fromkeys(_DAY, "integer")}
+
+
+class UnfinishedRetention(RuntimeError):
+    """Rewriting hours now could count them twice in the daily totals. Run the retention again first."""
+
+
+def _require_finished_retention(history: PartitionedTable) -> None:
+    if history.note("rollup").read():
+        raise UnfinishedRetention(f"a retention run on {history.path} was interrupted; repeat it first")
 
 
 def merge_arrivals(history: PartitionedTable, settled: DataFrame, arrivals: DataFrame) -> None:
@@ -37,45 +43,61 @@ def merge_arrivals(history: PartitionedTable, settled: DataFrame, arrivals: Data
     Equal rows may be separate events, so the table can't tell what it has merged before. The hours
     are rebuilt from their two sources instead, which makes a repeat harmless.
     """
+    _require_finished_retention(history)
     touched = in_partitions(partitions_of(arrivals))
     history.replace_partitions(settled.where(touched).unionByName(arrivals))
 
 
 def daily_totals_table(workspace: Workspace) -> PartitionedTable:
-    """Where traffic past retention is kept, as totals per day, dimension and key."""
-    return PartitionedTable(workspace.spark, workspace.path("daily_totals"), _DAILY_TOTALS, _DAY)
+    """A place for traffic past retention, as totals per day, dimension and key."""
+    schema = schema_of(dimension="string", id="string", **_DAILY_FIELDS)
+    return PartitionedTable(workspace.spark, workspace.path("daily_totals"), schema, _DAY)
 
 
-def apply_retention(history: PartitionedTable, daily: PartitionedTable, keep_from: date) -> None:
-    """Adds the hours before ``keep_from`` to the daily totals, then drops them. Rows without a real hour stay.
+def daily_network_table(workspace: Workspace) -> PartitionedTable:
+    """A place for traffic past retention, as totals per day, antenna and app. It names no user, so needs no erasure."""
+    schema = schema_of(antenna_id="string", app="string", **_DAILY_FIELDS)
+    return PartitionedTable(workspace.spark, workspace.path("daily_network_totals"), schema, _DAY)
 
-    Each day remembers the time of the newest file that it includes. So a run that stopped between
-    the two steps doesn't count those files again, while detail that is appended later is still added.
-    Finish such a run before any other job rewrites those hours, as the new files would count anew.
-    """
+
+def _finish_rollup(history: PartitionedTable, daily: PartitionedTable) -> None:
+    """Carries out the rollup that the table has a note of, from wherever it stopped."""
     daily.create()
-    expired = partitions_of(history.read().where(utc_date(calendar_hour()) < keep_from))
-    if not expired:
+    planned = history.note("rollup").read()
+    if not planned:
         return
-    rolled_up = daily.read({hour[: len(_DAY)] for hour in expired})
-    one_mark_per_day = F.broadcast(rolled_up.groupBy(*_DAY).agg(F.max("written_at").alias("included_through")))
-    detail = (
-        history.read(expired)
-        .withColumn("written_at", F.col("_metadata.file_modification_time"))
-        .join(one_mark_per_day, list(_DAY), "left")
-        .where(F.col("included_through").isNull() | (F.col("written_at") > F.col("included_through")))
-    )
-    additions = by_dimension(detail, [*_DAY, "written_at", "bytes"]).withColumnRenamed("bytes", "total_bytes")
-    daily.replace_partitions(
-        rolled_up.unionByName(additions.withColumn("row_count", F.lit(1)))
-        .groupBy(*_DAY, "dimension", "id")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("total_bytes").alias("total_bytes"),
-            F.max("written_at").alias("written_at"),
-        )
-    )
-    history.drop_partitions(expired)
+    days = {file: partition_of(file)[: len(_DAY)] for file in planned["files"]}
+    done = partitions_of(daily.read(set(days.values())).where(F.col("rollup") == planned["id"]), _DAY)
+    if due := set(days.values()).difference(done):
+        detail = history.read_files([file for file, day in days.items() if day in due])
+        keys = [name for name in daily.schema.names if name not in _DAILY_FIELDS]
+        keyed = by_dimension(detail, [*_DAY, "bytes"]) if "dimension" in keys else detail
+        additions = keyed.select(*_DAY, *keys, F.lit(1).alias("row_count"), F.col("bytes").alias("total_bytes"))
+        groups = daily.read(due).drop("rollup").unionByName(additions).groupBy(*_DAY, *keys)
+        totals = groups.agg(*(F.sum(name).alias(name) for name in ("row_count", "total_bytes")))
+        daily.replace_partitions(totals.withColumn("rollup", F.lit(planned["id"])))
+    history.drop_files(planned["files"])
+    history.note("rollup").write(None)
+
+
+def apply_retention(history: PartitionedTable, daily: PartitionedTable, keep_from: date | datetime) -> None:
+    """Adds the hours that start before ``keep_from`` to the daily totals, then drops them. Unreal hours stay.
+
+    A run first notes the files that it will add, and stamps each day with its id. So the next run can
+    finish an interrupted one without counting a file twice, and still adds detail that came since.
+    """
+    limit = as_utc(keep_from if isinstance(keep_from, datetime) else datetime.combine(keep_from, time()))
+
+    def is_expired(hour: Partition) -> bool:
+        try:
+            return None not in hour and datetime(*hour, tzinfo=UTC) < limit
+        except ValueError:
+            return False
+
+    _finish_rollup(history, daily)
+    if files := history.files(set(filter(is_expired, history.partitions()))):
+        history.note("rollup").write({"id": uuid.uuid4().hex, "files": files})
+        _finish_rollup(history, daily)
 
 
 def erase_accounts(history: PartitionedTable, accounts: DataFrame) -> int:
@@ -83,6 +105,7 @@ def erase_accounts(history: PartitionedTable, accounts: DataFrame) -> int:
 
     A pass over the id column finds the hours concerned; the files of all other hours stay as they are.
     """
+    _require_finished_retention(history)
     ids = accounts.select("id", F.lit(True).alias("erased")).dropna().distinct()
     marked = look_up(history.read(), ids, ["id"])
     counts = marked.groupBy(*CALENDAR).agg(F.count("erased").alias("erased"), F.count("*").alias("stored"))
@@ -93,6 +116,35 @@ def erase_accounts(history: PartitionedTable, accounts: DataFrame) -> int:
     return sum(count.erased for count in hours.values())
 
 
+def run_upkeep(
+    workspace: Workspace, events: DataFrame, updates: DataFrame, now: datetime, keep_detail: timedelta = KEEP_DETAIL
+) -> None:
+    """Takes in the events received since the last run, erases closed accounts, and rolls up expired detail.
+
+    Only events and updates from before ``now`` are seen. The table notes up to when it has the events.
+    """
+    history, daily = workspace.history, daily_network_table(workspace)
+    history.create()
+    _finish_rollup(history, daily)
+
+    intake = history.note("intake")
+    new = events.where(F.col("received_at") < instant(now))
+    if (last_run := history.appended_through(intake)) is not None:
+        new = new.where(F.col("received_at") >= F.timestamp_micros(F.lit(last_run)))
+    history.append_once(to_archive_rows(new), micros(as_utc(now) - EPOCH), intake)
+
+    erase_accounts(history, closed_accounts(updates.where(F.col("changed_at") < instant(now))))
+    apply_retention(history, daily, now - keep_detail)
+
+
+def traffic_by_tier(workspace: Workspace) -> DataFrame:
+    """Rows and bytes per date, antenna and app: what is still kept as detail, and what only as daily totals."""
+    days = workspace.history.read().groupBy(utc_date(calendar_hour()).alias("usage_date"), "antenna_id", "app")
+    detail = days.agg(F.count("*").alias("row_count"), F.sum("bytes").alias("total_bytes"))
+    daily = daily_network_table(workspace).read().withColumn("usage_date", F.make_date(*_DAY))
+    return detail.select(F.lit("detail").alias("tier"), "*").union(daily.select(F.lit("daily"), *detail.columns))
+
+
 def _workspace_with_history(tables: Tables) -> Workspace:
     workspace = Workspace.fresh(tables, "usage_archive")
     workspace.history.append(tables.usage_archive)
@@ -125,3 +177,12 @@ def archive_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _workspace_with_history(tables).history
     erase_accounts(history, closed_accounts(tables.user_updates))
     return history.read()
+
+
+def archive_upkeep_job(spark: SparkSession, data_dir: str, runs: Sequence[datetime] = UPKEEP_RUNS) -> DataFrame:
+    """Runs the weekly upkeep on a historical table that holds the archive, and summarises both tiers."""
+    tables = Tables(spark, data_dir)
+    workspace = _workspace_with_history(tables)
+    for now in runs:
+        run_upkeep(workspace, tables.usage_events, tables.user_updates, now)
+    return traffic_by_tier(workspace)

@@ -20,7 +20,7 @@ def run_all_stages(messages: DataFrame, users: DataFrame, workspace: Workspace,
     """
     provision(workspace.store, users)
     watch(start_usage_job(messages, workspace.draining()))
-    run_hour(workspace.archive.read(), workspace.store, run_time)
+    run_hour(workspace.archived_hour(run_time), workspace.store, run_time)
 
 
 def ingest_and_report(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import calendar_parts, instant, month_start
 from cellmeter.functions.numbers import total
-from cellmeter.operators.events import hour_slice, to_archive_rows, with_hour_start, with_known
+from cellmeter.operators.events import to_archive_rows, with_hour_start, with_known
 from cellmeter.operators.totals import totals_of_period, totals_per_hour, totals_per_window
 from cellmeter.schemas import BY_ANTENNA, BY_APP, BY_USER
 from cellmeter.sources.tables import Tables
@@ -102,6 +102,6 @@ def archive_hour_scan(
 ) -> DataFrame:
     """Archives all stored events by hour, and reads one hour back from its own folder."""
     tables = Tables(spark, data_dir)
-    archive = Workspace.fresh(tables, "usage_events").history
-    archive.append(to_archive_rows(tables.usage_events))
-    return hour_slice(archive.read(), moment)
+    workspace = Workspace.fresh(tables, "usage_events")
+    workspace.archive.append(to_archive_rows(tables.usage_events))
+    return workspace.archived_hour(moment)

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from cellmeter.functions.clock import calendar_of
-from cellmeter.serving.store import Hours, ServingStore, as_changes
+from cellmeter.serving.store import Hours, ServingStore, as_changes, hour_runs, hours_of
 from cellmeter.serving.tables import ServingTable
 from cellmeter.session import materialize
 
 _DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+# Java doesn't discover the driver in a jar that is added with --jars, so Spark has to be told its class.
+_DRIVER_CLASSES = {"jdbc:postgresql:": "org.postgresql.Driver"}
 _ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _STAGING_ATTEMPTS = 3
 
@@ -42,6 +44,11 @@ class JdbcStore(ServingStore):
     connections: int = 8
     text_length: int | None = None
 
+    def spark_options(self) -> dict[str, str]:
+        """What Spark's JDBC source is given. The ``driver`` class follows from the URL unless ``options`` name one."""
+        known = {"driver": name for prefix, name in _DRIVER_CLASSES.items() if self.url.startswith(prefix)}
+        return {**_DEFAULT_OPTIONS, **known, **self.options}
+
     def create(self, table: ServingTable) -> None:
         no_rows = self.spark.range(0).select(*(F.lit(None).cast(c.dataType).alias(c.name) for c in table.schema))
         writer = self._writer(no_rows, self._name(table)).mode("ignore")
@@ -57,25 +64,28 @@ class JdbcStore(ServingStore):
             self.url,
             self._name(table),
             predicates=[f"({when}) AND ({ids})" for ids in slices],
-            properties={**_DEFAULT_OPTIONS, **self.options},
+            properties=self.spark_options(),
         )
         return stored.toDF(*(name.lower() for name in stored.columns)).select(*map(_loaded, table.schema))
 
     def append(self, table: ServingTable, rows: DataFrame) -> None:
-        with self._staged(rows.select(*table.schema.names)) as staged:
+        with self._staged(materialize(rows.select(*table.schema.names))) as staged:
             self._transact(self._insert(table, staged))
 
     def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         name = self._name(table)
-        with self._staged(as_changes(table, rows, deleted)) as staged:
+        changes = materialize(as_changes(table, rows, deleted))
+        # No index serves the null-safe comparison of keys, so the changes' hours narrow the search first.
+        when = _in_hours(table.time_column, hours_of(changes, table.time_column)) if table.time_column else "1 = 1"
+        with self._staged(changes) as staged:
             same_key = " AND ".join(self._same_value(name, table.schema[column]) for column in table.key)
             self._transact(
-                f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {staged} staged WHERE {same_key})",
+                f"DELETE FROM {name} WHERE ({when}) AND EXISTS (SELECT 1 FROM {staged} staged WHERE {same_key})",
                 f'{self._insert(table, staged)} WHERE staged."stays" = 1',
             )
 
     def replace_hours(self, table: ServingTable, rows: DataFrame, hours: Hours) -> None:
-        with self._staged(rows.select(*table.schema.names)) as staged:
+        with self._staged(materialize(rows.select(*table.schema.names))) as staged:
             self._transact(
                 f"DELETE FROM {self._name(table)} WHERE {_in_hours(table.time_column, hours)}",
                 self._insert(table, staged),
@@ -85,14 +95,14 @@ class JdbcStore(ServingStore):
         return self.names.get(table.name, table.name)
 
     def _writer(self, rows: DataFrame, name: str) -> DataFrameWriter:
-        options = {**_DEFAULT_OPTIONS, **self.options, "url": self.url, "dbtable": name}
+        options = {**self.spark_options(), "url": self.url, "dbtable": name}
         storable = rows.select(*map(_storable, rows.schema))
         return storable.write.format("jdbc").option("numPartitions", self.connections).options(**options)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """The name of a new table that holds exactly these rows until the block ends."""
-        rows = materialize(self._refusing_long_text(rows))
+        """The name of a new table that holds exactly these materialized rows until the block ends."""
+        rows = self._refusing_long_text(rows)
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             name = f"staged_{uuid.uuid4().hex}"
@@ -189,10 +199,8 @@ def _hour_literal(hour: int) -> str:
 def _in_hours(column: str, hours: Hours) -> str:
     """A condition with one range per run of consecutive hours, which an index on the column can serve."""
     conditions = [f'"{column}" IS NULL'] if None in hours else []
-    numbered = enumerate(sorted(hour for hour in hours if hour is not None))
-    for _, run in itertools.groupby(numbered, key=lambda pair: pair[1] - pair[0]):
-        span = [hour for _, hour in run]
-        conditions.append(f'"{column}" >= {_hour_literal(span[0])} AND "{column}" < {_hour_literal(span[-1] + 1)}')
+    for run in hour_runs(hours):
+        conditions.append(f'"{column}" >= {_hour_literal(run.start)} AND "{column}" < {_hour_literal(run.stop)}')
     return " OR ".join(conditions) or "1 = 0"
 
 

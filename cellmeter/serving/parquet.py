@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,12 +12,59 @@ from cellmeter.schemas import CALENDAR, schema_of
 from cellmeter.serving.store import Hours, ServingStore, as_changes, in_hours
 from cellmeter.serving.tables import ServingTable
 from cellmeter.session import materialize
-from cellmeter.sources.partitioned import Partition, PartitionedTable, partitions_of
+from cellmeter.sources.files import Folder, own_name
+from cellmeter.sources.partitioned import Partition, PartitionedTable, partition_of, partitions_of
+
+# The table's files are rewritten only once its changes have grown to this share of their size.
+_REWRITE_SHARE = 0.25
+
+
+class _Changes:
+    """The upserts that a table's files don't reflect yet: one folder each, and a note that lists them, oldest first."""
+
+    def __init__(self, table: ServingTable, files: PartitionedTable):
+        self._table = table
+        self._spark = files.spark
+        self._folder = files.bookkeeping("changes")
+        self._note = files.note("pending")
+        self.pending: list[str] = self._note.read() or []
+
+    def latest(self) -> DataFrame:
+        """For each key, the rows of the last upsert that named it. A deletion is a row with ``stays`` 0."""
+        schema = StructType([*self._table.schema]).add("stays", "integer")
+        rows = self._spark.read.schema(schema).parquet(*map(self._path, self.pending))
+        age = F.array_position(F.lit(self.pending), F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        rank = F.rank().over(Window.partitionBy(*self._table.key).orderBy(F.desc("age")))
+        return rows.withColumn("age", age).withColumn("rank", rank).where("rank = 1").select(*schema.names)
+
+    def size(self) -> int:
+        return sum(Folder(self._spark, self._path(name)).size() for name in self.pending)
+
+    def add(self, changes: DataFrame, replacing_all: bool = False) -> None:
+        name = own_name()
+        changes.hint("rebalance").write.parquet(self._path(name))
+        self.keep_only([name] if replacing_all else [*self.pending, name])
+
+    def keep_only(self, names: list[str]) -> None:
+        self._note.write(names)
+        spent = (Folder(self._spark, self._path(name)) for name in set(self.pending).difference(names))
+        for folder in filter(Folder.is_from_this_run, spent):
+            folder.discard()
+        self.pending = names
+
+    def spent(self) -> list[str]:
+        return [self._path(name) for name in Folder(self._spark, self._folder).find("*") if name not in self.pending]
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}"
 
 
 @dataclass(frozen=True)
 class ParquetStore(ServingStore):
-    """Divides each table into folders, so that a change reads and rewrites only those it touches.
+    """Keeps each table as files in folders, and its upserts as changes beside them, which reads apply.
+
+    So an upsert costs what its own rows cost. After ``max_pending`` of them the changes are merged, or,
+    if they have grown large, worked into the folders that they touch.
 
     A table with a time column is divided by the calendar. Any other has ``key_shards`` folders, by
     a hash of its key; that number must stay the same for the life of the store.
@@ -26,40 +73,71 @@ class ParquetStore(ServingStore):
     spark: SparkSession
     folder: str
     key_shards: int = 16
+    max_pending: int = 16
 
     def create(self, table: ServingTable) -> None:
         self._files(table).create()
 
     def read(self, table: ServingTable, hours: Hours | None = None) -> DataFrame:
-        if hours is None:
-            return self._files(table).read().select(*table.schema.names)
-        rows = self._files(table).read(_periods(table, hours))
-        return rows.where(in_hours(table.time_column, hours)).select(*table.schema.names)
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if hours is None else rows.where(in_hours(table.time_column, hours))
+
+        files = self._files(table)
+        rows = wanted(files.read(None if hours is None else _periods(table, hours))).select(*table.schema.names)
+        changes = _Changes(table, files)
+        return _changed(rows, wanted(changes.latest()), table) if changes.pending else rows
 
     def is_empty(self, table: ServingTable) -> bool:
-        return self._files(table).is_empty()
+        files = self._files(table)
+        return self.read(table).isEmpty() if _Changes(table, files).pending else files.is_empty()
 
     def append(self, table: ServingTable, rows: DataFrame) -> None:
-        self._files(table).append(self._with_folder(table, rows))
+        self._files(table).append(self._with_folder(table, self._after_compaction(table, rows)))
 
     def upsert(self, table: ServingTable, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         files = self._files(table)
-        changes = materialize(self._with_folder(table, as_changes(table, rows, deleted)))
-        gains_rows = {row[:-1]: row[-1] for row in changes.groupBy(*files.partition_by).agg(F.max("stays")).collect()}
-        content = changes.where(F.col("stays") == 1).drop("stays")
-        if not files.is_empty():
-            kept = join_null_safe(files.read(gains_rows), changes.select(*table.key), table.key, "anti")
-            content = content.unionByName(kept)
-        _rewrite(files, content, {partition for partition, gains in gains_rows.items() if not gains})
+        changes = _Changes(table, files)
+        if not changes.pending and files.is_empty():
+            files.append(self._with_folder(table, rows.select(*table.schema.names)))
+            return
+        changes.add(as_changes(table, rows, deleted))
+        if len(changes.pending) >= self.max_pending:
+            if changes.size() >= _REWRITE_SHARE * Folder(self.spark, files.path).size():
+                self.compact(table)
+            else:
+                changes.add(changes.latest(), replacing_all=True)
+
+    def compact(self, table: ServingTable) -> None:
+        """Works the pending changes into the table's files. If that is cut short, they still apply on top."""
+        files = self._files(table)
+        changes = _Changes(table, files)
+        if changes.pending:
+            latest = materialize(self._with_folder(table, changes.latest()))
+            gains = {row[:-1]: row[-1] for row in latest.groupBy(*files.partition_by).agg(F.max("stays")).collect()}
+            _rewrite(files, _changed(files.read(gains), latest, table), {part for part in gains if not gains[part]})
+            changes.keep_only([])
+
+    def left_to_owner(self, table: ServingTable) -> list[str]:
+        """The files and folders that the table no longer uses, but that an earlier run made."""
+        files = self._files(table)
+        return files.left_to_owner() + _Changes(table, files).spent()
 
     def replace_hours(self, table: ServingTable, rows: DataFrame, hours: Hours) -> None:
         files = self._files(table)
-        stored = _periods(table, hours) & files.partitions()
+        rows = self._after_compaction(table, rows)
+        stored = set(map(partition_of, files.files(_periods(table, hours))))
         content = self._with_folder(table, rows.select(*table.schema.names))
         if stored and table.period != "hour":
             content = content.unionByName(files.read(stored).where(~in_hours(table.time_column, hours)))
         _rewrite(files, content, stored)
 
+    def _after_compaction(self, table: ServingTable, rows: DataFrame) -> DataFrame:
+        """Rows to write to the files, where older changes must not hide them. They may come from the table itself."""
+        if _Changes(table, self._files(table)).pending:
+            rows = materialize(rows)
+            self.compact(table)
+        return rows
+
     def _files(self, table: ServingTable) -> PartitionedTable:
         columns = _folder_columns(table)
         schema = StructType([*table.schema, *schema_of(**dict.fromkeys(columns, "integer"))])
@@ -71,6 +149,11 @@ class ParquetStore(ServingStore):
         return rows.withColumn("shard", F.pmod(F.hash(*table.key), F.lit(self.key_shards)))
 
 
+def _changed(rows: DataFrame, changes: DataFrame, table: ServingTable) -> DataFrame:
+    untouched = join_null_safe(rows, changes.select(*table.key), table.key, "anti")
+    return untouched.unionByName(changes.where("stays = 1").drop("stays"))
+
+
 def _folder_columns(table: ServingTable) -> tuple[str, ...]:
     return CALENDAR[: CALENDAR.index(table.period) + 1] if table.time_column else ("shard",)
 

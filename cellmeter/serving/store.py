@@ -1,12 +1,13 @@
 """What the jobs need from a store of serving tables, be it a database or a folder of Parquet files."""
 
+import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import HOUR, slot
+from cellmeter.functions.clock import HOUR, micros, slot
 from cellmeter.operators.joins import join_null_safe
 from cellmeter.serving.tables import ServingTable
 from cellmeter.session import cached
@@ -20,10 +21,24 @@ def hours_of(rows: DataFrame, time: Column | str) -> set[int | None]:
     return {hour for (hour,) in rows.select(slot(time, HOUR)).distinct().collect()}
 
 
-def in_hours(time: Column | str, hours: Hours) -> Column:
-    """Whether a timestamp lies in one of the hours. Never null."""
-    hour = slot(time, HOUR)
-    return F.when(hour.isNull(), None in hours).otherwise(hour.isin([known for known in hours if known is not None]))
+def hour_runs(hours: Hours) -> list[range]:
+    """The known hours as runs of consecutive ones."""
+    numbered = enumerate(sorted(set(hours) - {None}))
+    runs = ([hour for _, hour in run] for _, run in itertools.groupby(numbered, key=lambda pair: pair[1] - pair[0]))
+    return [range(run[0], run[-1] + 1) for run in runs]
+
+
+def in_hours(column: str, hours: Hours) -> Column:
+    """Whether a timestamp lies in one of the hours. Never null. It is written as ranges, which reach the scan."""
+
+    def bound(offset: int) -> str:
+        return f"timestamp_micros({min(max(offset, -(2**63)), 2**63 - 1)}L)"
+
+    ranges = (
+        f"`{column}` BETWEEN {bound(run.start * micros(HOUR))} AND {bound(run.stop * micros(HOUR) - 1)}"
+        for run in hour_runs(hours)
+    )
+    return F.expr(f"`{column}` IS {'NULL OR' if None in hours else 'NOT NULL AND'} ({' OR '.join(ranges) or 'false'})")
 
 
 def as_changes(table: ServingTable, rows: DataFrame, deleted: DataFrame | None) -> DataFrame:

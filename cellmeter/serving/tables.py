@@ -56,7 +56,7 @@ QUOTA_ALERTS = ServingTable(
     ("id", "hour_start"),
     "hour_start",
 )
-CLEAN_EVENTS = ServingTable("clean_events", RECEIVED_EVENT, tuple(EVENT_FIELDS), "timestamp")
+CLEAN_EVENTS = ServingTable("clean_events", RECEIVED_EVENT, tuple(EVENT_FIELDS), "timestamp", period="hour")
 LATE_EVENTS = ServingTable(
     "late_events",
     schema_of(**EVENT_FIELDS, received_at="timestamp", window_start="timestamp", batch_id="long"),
@@ -76,3 +76,16 @@ ANTENNA_AUDIENCE = ServingTable(
     ("hour_start", "antenna_id"),
     "hour_start",
 )
+
+ALL_TABLES = (
+    *CORE_TABLES,
+    FINISHED_HOURS,
+    USER_VERSIONS,
+    USER_STATUS,
+    USER_SESSIONS,
+    QUOTA_ALERTS,
+    CLEAN_EVENTS,
+    LATE_EVENTS,
+    ANTENNA_LOAD,
+    ANTENNA_AUDIENCE,
+)

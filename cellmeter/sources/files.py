@@ -1,18 +1,25 @@
 """The few file system calls that the library needs, on any storage that Spark can reach."""
 
+import json
+import uuid
+from contextlib import suppress
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 from cellmeter.session import run_folder
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_OWN_PREFIX = uuid.uuid4().hex
+
 
+def own_name() -> str:
+    """A name for a new folder anywhere, by which this process, and no other, knows it for its own."""
+    return f"{_OWN_PREFIX}-{uuid.uuid4().hex[:12]}"
 
-class LeftToOwner(RuntimeError):
-    """A job has done all but remove folders that this run did not make. Remove them and run it again."""
 
-    def __init__(self, folders: list[str]):
-        super().__init__("\n".join(["to finish, remove these folders, which this run did not make:", *folders]))
-        self.folders = folders
+class NotOurs(RuntimeError):
+    """A job was about to remove something that this run did not make."""
 
 
 class Folder:
@@ -45,12 +52,24 @@ class Folder:
         """Whether Spark would find a file to read under the folder. The search stops at the first."""
 
         def search(path) -> bool:
-            entries = self._system.listStatus(path)
-            visible = (entry for entry in entries if not entry.getPath().getName().startswith(("_", ".")))
-            return any(entry.isFile() or search(entry.getPath()) for entry in visible)
+            return any(entry.isFile() or search(entry.getPath()) for entry in self._visible_entries(path))
 
         return search(self._path)
 
+    def read_bytes(self) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, content: bytes) -> None:
+        stream = self._system.create(self._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def size(self) -> int:
         """The bytes that all files under the path take."""
         return self._system.getContentSummary(self._path).getLength()
@@ -61,13 +80,56 @@ class Folder:
         if self._system.exists(destination) or not self._system.rename(self._path, destination):
             raise OSError(f"cannot rename {self._path} to {target}")
 
+    def move_data_into(self, target: str) -> None:
+        """Moves the data files to the same places under another folder. If that is cut short, a repeat finishes it."""
+
+        def move(source, destination) -> None:
+            for entry in self._visible_entries(source):
+                place = self._to_path(destination, entry.getPath().getName())
+                if entry.isDirectory() and self._system.exists(place):
+                    move(entry.getPath(), place)
+                elif not self._system.exists(place) and not self._system.rename(entry.getPath(), place):
+                    raise OSError(f"cannot move {entry.getPath()} to {place}")
+
+        if self.exists():
+            move(self._path, self._to_path(target))
+
     def is_from_this_run(self) -> bool:
-        """Whether the folder lies in the one that this process made for itself."""
-        return self.address().startswith(Folder(self._spark, run_folder(self._spark)).address() + "/")
+        """Whether this process named the path, or it lies in the folder that this process made for itself."""
+        own_folder = Folder(self._spark, run_folder(self._spark)).address()
+        return self._path.getName().startswith(_OWN_PREFIX) or self.address().startswith(f"{own_folder}/")
 
     def discard(self) -> None:
-        """Removes a folder that this run made. Any other is refused."""
+        """Removes a folder or file that this run made. Any other is refused."""
         if not self.is_from_this_run():
-            raise LeftToOwner([self.address()])
+            raise NotOurs(self.address())
         if self.exists() and not self._system.delete(self._path, True):
             raise OSError(f"cannot remove {self._path}")
+
+    def _visible_entries(self, path) -> list:
+        return [entry for entry in self._system.listStatus(path) if entry.getPath().getName()[0] not in "_."]
+
+
+class Note:
+    """A small JSON value in a folder, which a job leaves for its next run. It has one writer at a time.
+
+    Two files take turns, so a write that is cut short leaves the value as it was.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = [Folder(spark, f"{folder}/{turn}.json") for turn in range(2)]
+
+    def read(self) -> Any:
+        """The last value written, or None."""
+        return self._latest()[1]
+
+    def write(self, value: Any) -> None:
+        number = self._latest()[0] + 1
+        self._files[number % 2].write_bytes(json.dumps([number, value]).encode())
+
+    def _latest(self) -> list:
+        entries = [[-1, None]]
+        for file in filter(Folder.exists, self._files):
+            with suppress(json.JSONDecodeError):
+                entries.append(json.loads(file.read_bytes()))
+        return max(entries)

@@ -1,8 +1,9 @@
 """Parquet tables that are divided into folders by integer columns, such as the hourly archive."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,17 @@ from pyspark.sql.types import StructType
 from cellmeter.functions.clock import HOUR, slot
 from cellmeter.schemas import ARCHIVE, CALENDAR
 from cellmeter.session import overridden
-from cellmeter.sources.files import Folder, LeftToOwner
+from cellmeter.sources.files import Folder, Note, own_name
+
+log = logging.getLogger(__name__)
 
 Partition = tuple[int | None, ...]
 
 # How Spark spells null in a folder name, and what its streaming and batch writers put beside the data.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _SINK_LOG = "_spark_metadata"
-_WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+_BOOKKEEPING = "_cellmeter"
+_WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging", _BOOKKEEPING)
 
 # Spark starts a job to list more folders than this.
 _MAX_LISTED_FOLDERS = 32
@@ -47,6 +51,12 @@ def partitions_of(rows: DataFrame, columns: Sequence[str] = CALENDAR) -> list[Pa
     return [tuple(row) for row in rows.select(*columns).distinct().collect()]
 
 
+def partition_of(path: str) -> Partition:
+    """The partition of a folder or file, from its path within a table."""
+    values = (level.partition("=")[2] for level in path.split("/") if "=" in level)
+    return tuple(None if value == _NULL_FOLDER else int(value) for value in values)
+
+
 def in_partitions(partitions: Collection[Partition], columns: Sequence[str] = CALENDAR) -> Column:
     """A filter on partition columns in which null equals null. Spark prunes folders with it."""
     return F.expr(_partition_condition(partitions, columns))
@@ -94,24 +104,68 @@ class PartitionedTable:
         """All rows, or those of the given partitions, without listing the files of the whole table."""
         reader = self.spark.read.schema(self.schema)
         if partitions is None:
-            return reader.parquet(self.path)
-        rows = reader.option("basePath", self.path).parquet(*self._folders_around(partitions))
-        return rows.where(in_partitions(partitions, self.partition_by))
+            rows = reader.parquet(self.path)
+        elif folders := self._folders_around(partitions):
+            rows = reader.option("basePath", self.path).parquet(*folders)
+            rows = rows.where(in_partitions(partitions, self.partition_by))
+        else:
+            rows = reader.parquet()
+        retired = self._retired()
+        return rows.where(~self._in_files(retired)) if retired else rows
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The rows of some of the table's ``files``."""
+        return self.read(set(map(partition_of, files))).where(self._in_files(files))
+
+    def files(self, partitions: Collection[Partition]) -> list[str]:
+        """The files that hold the rows of some partitions, by their paths within the table."""
+        return sorted(self._stored_files(set(partitions)).difference(self._retired()))
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder."""
-        folders = Folder(self.spark, self.path).find("/".join(f"{column}=*" for column in self.partition_by))
-        spelled = ([level.partition("=")[2] for level in folder.split("/")] for folder in folders)
-        return {tuple(None if value == _NULL_FOLDER else int(value) for value in values) for values in spelled}
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        return set(map(partition_of, Folder(self.spark, self.path).find(pattern)))
 
     def is_empty(self) -> bool:
         """Whether the table holds no row. Spark writes no file to a partition without rows."""
-        return not Folder(self.spark, self.path).has_data_file()
+        return self.read().isEmpty() if self._retired() else not Folder(self.spark, self.path).has_data_file()
+
+    def bookkeeping(self, name: str) -> str:
+        """A path that belongs to the table and is copied with it, but that readers of its rows don't see."""
+        return f"{self.path}/{_BOOKKEEPING}/{name}"
+
+    def note(self, name: str) -> Note:
+        return Note(self.spark, self.bookkeeping(name))
 
     def append(self, rows: DataFrame) -> None:
         """Adds rows."""
         self._write(rows, "append")
 
+    def appended_through(self, progress: Note) -> int | None:
+        """The position of the last ``append_once`` with this note. If that was interrupted, it is completed first."""
+        last = progress.read()
+        if last is None:
+            return None
+        staged = Folder(self.spark, self.bookkeeping(last["staged"]))
+        staged.move_data_into(self.path)
+        if staged.is_from_this_run():
+            staged.discard()
+        return last["position"]
+
+    def append_once(self, rows: DataFrame, position: int, progress: Note) -> None:
+        """Adds the rows that take a feed up to ``position``, unless the table has got that far already.
+
+        They are written aside, noted in ``progress`` and only then moved in. So every file in a partition
+        counts, and a reader needs no log of all writes to tell which do.
+        """
+        reached = self.appended_through(progress)
+        if reached is None or reached < position:
+            self._require_own_layout()
+            staged = f"staged/{own_name()}"
+            replace(self, path=self.bookkeeping(staged)).append(rows)
+            progress.write({"position": position, "staged": staged})
+            self.appended_through(progress)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replaces everything that the table holds."""
         self._require_own_layout()
@@ -126,15 +180,43 @@ class PartitionedTable:
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
-        """Removes whole partitions from a table that this run made.
+        """Takes whole partitions out of the table, as ``drop_files`` does."""
+        if partitions:
+            self.drop_files(self.files(partitions))
+
+    def drop_files(self, files: Collection[str]) -> None:
+        """Takes files out of the table. They are removed only if this run made the table.
 
-        In any other table they stay, and ``LeftToOwner`` names their folders.
+        In any other they are noted as retired, so that no read sees them, and are ``left_to_owner``.
         """
-        folders = [Folder(self.spark, self._folder_of(partition)) for partition in partitions]
-        if folders and not Folder(self.spark, self.path).is_from_this_run():
-            raise LeftToOwner(sorted(folder.address() for folder in folders))
-        for folder in folders:
-            folder.discard()
+        if Folder(self.spark, self.path).is_from_this_run():
+            for file in files:
+                Folder(self.spark, f"{self.path}/{file}").discard()
+        elif files:
+            self.note("retired").write(sorted({*self._retired_and_stored(), *files}))
+            log.warning("%d files of %s are retired, and left for its owner to remove", len(files), self.path)
+
+    def left_to_owner(self) -> list[str]:
+        """The retired files that are still there. Until they are removed, other tools can read them."""
+        return [f"{self.path}/{file}" for file in sorted(self._retired_and_stored())]
+
+    def _retired(self) -> list[str]:
+        return self.note("retired").read() or []
+
+    def _retired_and_stored(self) -> set[str]:
+        retired = self._retired()
+        return self._stored_files(set(map(partition_of, retired))).intersection(retired)
+
+    def _stored_files(self, partitions: set[Partition]) -> set[str]:
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        folders = self._folders_around(partitions)
+        addresses = reader.parquet(*folders).inputFiles() if folders else []
+        files = ("/".join(address.split("/")[-len(self.partition_by) - 1 :]) for address in addresses)
+        return {file for file in files if partition_of(file) in partitions}
+
+    def _in_files(self, files: Collection[str]) -> Column:
+        """Spark settles this filter when it lists the files, and opens no others."""
+        return F.substring_index("_metadata.file_path", "/", -len(self.partition_by) - 1).isin(*files)
 
     def _folder_of(self, prefix: Partition) -> str:
         """The folder for the given values of the leading partition columns."""
@@ -142,13 +224,13 @@ class PartitionedTable:
         return "/".join([self.path, *map("=".join, zip(self.partition_by, values, strict=False))])
 
     def _folders_around(self, partitions: Collection[Partition]) -> list[str]:
-        """The few deepest folders that hold the partitions. A stream's table is known only through its log."""
+        """The few deepest folders that hold the partitions. A file sink's table is known only through its log."""
         if Folder(self.spark, f"{self.path}/{_SINK_LOG}").exists():
             return [self.path]
         prefixes = set(partitions)
         while len(prefixes) > _MAX_LISTED_FOLDERS:
             prefixes = {prefix[:-1] for prefix in prefixes}
-        return [path for path in map(self._folder_of, prefixes) if Folder(self.spark, path).exists()] or [self.path]
+        return [path for path in map(self._folder_of, prefixes) if Folder(self.spark, path).exists()]
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows = rows.select(*self.schema.names)
@@ -163,7 +245,7 @@ class PartitionedTable:
         """Keeps a mistyped path from costing anyone their files."""
         entries = Folder(self.spark, self.path).find("*")
         if _SINK_LOG in entries:
-            raise ValueError(f"{self.path} belongs to a streaming job; copy it to a table of its own first")
+            raise ValueError(f"{self.path} belongs to a streaming file sink; copy it to a table of its own first")
         foreign = [entry for entry in entries if not entry.startswith((f"{self.partition_by[0]}=", *_WRITER_FILES))]
         if foreign:
             raise ValueError(f"{self.path} is not a table divided by {self.partition_by[0]}: it holds {foreign[0]}")

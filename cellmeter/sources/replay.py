@@ -57,6 +57,10 @@ class Replay:
         """The stream of published rows."""
         return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._inbox)
 
+    def published(self) -> DataFrame:
+        """The rows that have been published so far."""
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._inbox)
+
     def feed(self, queries: Sequence[StreamingQuery], through: int | None = None) -> None:
         """Lets running queries catch up, then delivers what is waiting, up to the number ``through``."""
         self._catch_up(queries)

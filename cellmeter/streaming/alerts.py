@@ -10,13 +10,21 @@ from cellmeter.operators.quotas import USER_HOUR, billable_events, first_crossin
 from cellmeter.operators.windows import per_window
 from cellmeter.plans.provisioning import provision
 from cellmeter.serving.tables import QUOTA_ALERTS, USERS
-from cellmeter.session import materialize
+from cellmeter.session import cached
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, replay_table
 from cellmeter.streaming.sinks import handle_batches
 from cellmeter.workspace import Workspace
 
 
+def _quotas_within_reach(charges: DataFrame, users: DataFrame) -> DataFrame:
+    """The quotas of only those users whom a batch can take over theirs, if all its corrections come last."""
+    corrections = F.least("bytes", F.lit(0))
+    peak = F.sum(F.when(F.col("moment").isNull(), F.col("bytes")).otherwise(-corrections))
+    peaks = charges.groupBy(F.col("id").alias("charged"), "hour_start").agg(peak.alias("peak"))
+    return user_quotas(users.join(peaks, (F.col("id") == F.col("charged")) & (F.col("peak") > F.col("quota")), "semi"))
+
+
 def start_quota_alerts(events: DataFrame, workspace: Workspace, allowance: timedelta | None = None) -> Queries:
     """Appends one alert per user and hour, at the first arrival that takes usage above the quota.
 
@@ -35,8 +43,9 @@ def start_quota_alerts(events: DataFrame, workspace: Workspace, allowance: timed
     sums = per_window(billable, ["id"], [F.sum("bytes").alias("bytes")], HOUR, allowance=allowance)
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        crossings = first_crossings(materialize(batch), user_quotas(store.read(USERS)))
-        store.append_missing(QUOTA_ALERTS, crossings.withColumnRenamed("moment", "alerted_at"))
+        with cached(batch):
+            crossings = first_crossings(batch, _quotas_within_reach(batch, store.read(USERS)))
+            store.append_missing(QUOTA_ALERTS, crossings.withColumnRenamed("moment", "alerted_at"))
 
     both = charges.unionByName(sums.withColumnRenamed("window_start", "hour_start"), allowMissingColumns=True)
     return [handle_batches(both, "update", raise_alerts, workspace, "quota_alerts")]

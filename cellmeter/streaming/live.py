@@ -1,26 +1,34 @@
 """The streaming job as it runs without end on a live feed, with any further views beside it."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellmeter.operators.events import MAX_DELAY, decode_events
+from cellmeter.functions.clock import instant
+from cellmeter.operators.events import decode_events
 from cellmeter.serving.tables import WINDOW_METRICS
-from cellmeter.sources.replay import by_date
+from cellmeter.sources.files import Note
+from cellmeter.sources.replay import Replay, by_date
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.alerts import start_quota_alerts
 from cellmeter.streaming.antennas import start_audience_estimates, start_sliding_load
 from cellmeter.streaming.clean_events import start_clean_events
 from cellmeter.streaming.clock_guard import has_credible_time
-from cellmeter.streaming.runs import Job, Queries, replay_table, starting
+from cellmeter.streaming.runs import Job, Queries, running, starting
+from cellmeter.streaming.sinks import checkpoint_of
 from cellmeter.streaming.usage import start_archive, start_window_totals
 from cellmeter.streaming.users import start_sessions, start_user_status
 from cellmeter.workspace import Workspace
 
+SUBSCRIBE_AT = datetime(2024, 3, 11, 1, tzinfo=UTC)
+_BACKLOG = -(2**31)
+
 # The streams that can run beside the main job, by the serving table that each keeps up.
 LIVE_VIEWS: dict[str, Job] = {
-    "quota_alerts": partial(start_quota_alerts, allowance=MAX_DELAY),
+    "quota_alerts": start_quota_alerts,
     "user_sessions": start_sessions,
     "user_status": start_user_status,
     "antenna_load": start_sliding_load,
@@ -29,25 +37,48 @@ LIVE_VIEWS: dict[str, Job] = {
 }
 
 
-def start_live_job(messages: DataFrame, workspace: Workspace, views: Sequence[str] = ()) -> Queries:
+def from_newest(feed: DataFrame, waiting: DataFrame, workspace: Workspace) -> DataFrame:
+    """Subscribes to a folder feed as to a topic: without the messages that are ``waiting`` at the first start.
+
+    The newest offset of each topic partition is noted in the workspace then, so a restart skips nothing.
+    """
+    subscription = Note(workspace.spark, checkpoint_of(workspace, "subscription"))
+    if subscription.read() is None:
+        subscription.write(waiting.groupBy("partition_id").agg(F.max("msg_offset")).collect())
+    is_newer = (f"(partition_id != {partition} OR msg_offset > {offset})" for partition, offset in subscription.read())
+    return feed.where(" AND ".join(is_newer) or "true")
+
+
+def start_live_job(
+    messages: DataFrame, workspace: Workspace, views: Sequence[str] = (), alert_allowance: timedelta | None = None
+) -> Queries:
     """Starts the window totals, the archive and the named views on a feed such as ``Topic.stream``.
 
     The archive gets every event. The rest sit behind the clock guard, since one clock that is set
-    years ahead would otherwise silence them for good.
+    years ahead would otherwise silence them for good. Quota alerts remember every hour's usage unless
+    they are given an ``alert_allowance``.
     """
+    jobs = LIVE_VIEWS | {"quota_alerts": partial(start_quota_alerts, allowance=alert_allowance)}
     events = decode_events(messages)
     credible = events.where(has_credible_time()).drop("value")
     with starting() as queries:
         queries += start_archive(events, workspace)
-        for start in (start_window_totals, *(LIVE_VIEWS[name] for name in views)):
+        for start in (start_window_totals, *(jobs[name] for name in views)):
             queries += start(credible, workspace)
     return queries
 
 
-def live_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_topic_ingest(spark: SparkSession, data_dir: str, subscribe_at: datetime = SUBSCRIBE_AT) -> DataFrame:
     """Rehearses the live job without a broker and returns the 5-minute totals that it served.
 
-    The job subscribes to an empty feed, and the stored messages are then published to it day by day.
+    The feed already holds the messages from before ``subscribe_at`` when the job subscribes to its newest
+    offsets. The rest are then published day by day.
     """
-    workspace = replay_table(start_live_job, Tables(spark, data_dir), "device_messages", by_date())
+    tables = Tables(spark, data_dir)
+    workspace = Workspace.fresh(tables, "device_messages")
+    delivery = F.when(F.col("received_at") < instant(subscribe_at), _BACKLOG).otherwise(by_date())
+    replay = Replay(tables.device_messages, delivery, workspace.path("replay"))
+    replay.feed([], through=_BACKLOG)
+    with running(start_live_job(from_newest(replay.stream(), replay.published(), workspace), workspace)) as queries:
+        replay.feed(queries)
     return workspace.store.read(WINDOW_METRICS)

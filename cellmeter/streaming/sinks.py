@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cellmeter.serving.store import ServingStore
 from cellmeter.serving.tables import ServingTable
 from cellmeter.session import SHUFFLE_PARTITIONS, overridden
-from cellmeter.sources.partitioned import by_folder, write_settings
+from cellmeter.sources.files import Note
+from cellmeter.sources.partitioned import PartitionedTable, by_folder, write_settings
 from cellmeter.workspace import Workspace
 
 Settings = Mapping[str, str]
@@ -25,8 +26,6 @@ _STATE_OFF_HEAP = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_BYTES_WORTH_A_CORE = 1 << 20
-_BYTES_PER_STATE_PARTITION = 32 << 20
 
 
 class AppendOnce:
@@ -63,6 +62,14 @@ def upsert_stream(rows: DataFrame, table: ServingTable, workspace: Workspace, na
     return handle_batches(rows, "update", lambda batch, _: workspace.store.upsert(table, batch), workspace, name)
 
 
+def table_stream(rows: DataFrame, table: PartitionedTable, workspace: Workspace, name: str) -> StreamingQuery:
+    """Appends a stream without state to a table of which each partition can be read by itself."""
+    progress = Note(workspace.spark, f"{checkpoint_of(workspace, name)}/appended")
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: table.append_once(batch, batch_id, progress))
+    table.create()
+    return _start(writer, workspace, name, {})
+
+
 def file_stream(rows: DataFrame, workspace: Workspace, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Appends a stream without state to the workspace's Parquet folder of that name."""
     gathered = by_folder(rows, partition_by)
@@ -102,19 +109,15 @@ def checkpoint_of(workspace: Workspace, name: str) -> str:
 
 
 def _state_settings(workspace: Workspace) -> Settings:
-    """State grows with the users, so it is kept off the heap unless the input is small or the session says otherwise.
+    """State grows with the users, so it is kept off the heap unless the session says otherwise.
 
-    Each state partition costs a commit per batch, so a stored table gets no more of them than it can fill.
+    It has the session's number of shuffle partitions. Each costs a commit per batch, so a single machine
+    whose session names no number gets one per core.
     """
-    spark, size = workspace.spark, workspace.input_bytes
-    settings = {}
-    if size is None or size > _BYTES_PER_STATE_PARTITION:
-        settings |= {key: spark.conf.get(key, default) for key, default in _STATE_OFF_HEAP.items()}
-    if size is not None:
-        busy_cores = min(2 + size // _BYTES_WORTH_A_CORE, spark.sparkContext.defaultParallelism)
-        useful = max(busy_cores, size // _BYTES_PER_STATE_PARTITION)
-        settings[SHUFFLE_PARTITIONS] = str(min(useful, int(spark.conf.get(SHUFFLE_PARTITIONS))))
-    return settings
+    spark = workspace.spark
+    one_machine = spark.sparkContext.master.startswith("local")
+    partitions = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if one_machine else {}
+    return {key: spark.conf.get(key, default) for key, default in (_STATE_OFF_HEAP | partitions).items()}
 
 
 def _start(writer: DataStreamWriter, workspace: Workspace, name: str, settings: Settings) -> StreamingQuery:

@@ -1,5 +1,10 @@
-WITH credible AS (
-    SELECT *, CAST(received_at AS DATE) AS received_date FROM message_keys WHERE ts <= received_at + INTERVAL 5 MINUTE
+WITH backlog AS (
+    SELECT partition_id, max(msg_offset) AS newest FROM messages WHERE received_at < '2024-03-11 01:00' GROUP BY ALL
+),
+credible AS (
+    SELECT *, CAST(received_at AS DATE) AS received_date
+    FROM message_keys LEFT JOIN backlog USING (partition_id)
+    WHERE ts <= received_at + INTERVAL 5 MINUTE AND (newest IS NULL OR msg_offset > newest)
 ),
 deliveries AS (
     SELECT received_date,

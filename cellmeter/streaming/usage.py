@@ -1,5 +1,6 @@
 """The streaming job: serve byte totals as their windows close, and archive every event by hour."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from cellmeter.functions.clock import HOUR
 from cellmeter.operators.events import decode_events, to_archive_rows
 from cellmeter.operators.totals import totals_per_window
 from cellmeter.operators.windows import ALLOWANCE, WINDOW
-from cellmeter.schemas import ALL_DIMENSIONS, CALENDAR, PERIOD_LABEL, Dimensions
+from cellmeter.schemas import ALL_DIMENSIONS, PERIOD_LABEL, Dimensions
 from cellmeter.serving.tables import HOURLY_METRICS, WINDOW_METRICS
 from cellmeter.sources.replay import by_date
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, drain_table, replay_table, starting
-from cellmeter.streaming.sinks import append_stream, file_stream
+from cellmeter.streaming.sinks import append_stream, table_stream
 from cellmeter.workspace import ARCHIVE_FOLDER, Workspace
 
 
@@ -37,7 +38,8 @@ def start_hourly_totals(events: DataFrame, workspace: Workspace, allowance: time
 
 def start_archive(events: DataFrame, workspace: Workspace, keep_timestamp: bool = False) -> Queries:
     """Appends every event to the archive under its own hour, however late or odd it is."""
-    return [file_stream(to_archive_rows(events, keep_timestamp), workspace, ARCHIVE_FOLDER, CALENDAR)]
+    rows = to_archive_rows(events, keep_timestamp)
+    return [table_stream(rows, replace(workspace.archive, schema=rows.schema), workspace, ARCHIVE_FOLDER)]
 
 
 def start_usage_job(messages: DataFrame, workspace: Workspace) -> Queries:

@@ -1,25 +1,31 @@
 """Live views of the users, for billing and support. They use the events that have a user and a time."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.functions.clock import MINUTE
+from cellmeter.functions.clock import MINUTE, SECOND, shifted
 from cellmeter.operators.events import with_known
-from cellmeter.operators.windows import per_session
+from cellmeter.operators.windows import ALLOWANCE, per_session
 from cellmeter.serving.tables import USER_SESSIONS, USER_STATUS
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, drain_table, replay_table
 from cellmeter.streaming.sinks import append_stream, upsert_stream
 from cellmeter.workspace import Workspace
 
+SESSION_GAP = 10 * MINUTE
+_WATERMARK_STEP = SECOND / 1000
+
 # Session state is partitioned by user. Each task first merges its own events into sessions, so even
 # a gateway account reaches its partition as a few rows per task.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def start_sessions(events: DataFrame, workspace: Workspace, gap: timedelta = 10 * MINUTE) -> Queries:
+def start_sessions(
+    events: DataFrame, workspace: Workspace, gap: timedelta = SESSION_GAP, allowance: timedelta = ALLOWANCE
+) -> Queries:
     """Appends each session once it is finished. A pause longer than ``gap`` starts a new one."""
     measures = [
         F.min("timestamp").alias("first_event"),
@@ -27,7 +33,7 @@ def start_sessions(events: DataFrame, workspace: Workspace, gap: timedelta = 10
         F.count("*").alias("event_count"),
         F.sum("bytes").alias("total_bytes"),
     ]
-    sessions = per_session(with_known(events, "id", "timestamp"), ["id"], measures, gap)
+    sessions = per_session(with_known(events, "id", "timestamp"), ["id"], measures, gap, allowance)
     return [append_stream(sessions, USER_SESSIONS, workspace, "sessions", _MERGE_BEFORE_SHUFFLE)]
 
 
@@ -47,8 +53,15 @@ def start_user_status(events: DataFrame, workspace: Workspace) -> Queries:
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the stored events and returns the finished usage sessions."""
-    return drain_table(start_sessions, Tables(spark, data_dir), "usage_events").store.read(USER_SESSIONS)
+    """Streams the stored events and returns the finished usage sessions.
+
+    Spark's watermark has only milliseconds, and no later event will come to close a session that it just
+    misses. So it runs one step ahead, and the exact last timestamp settles the boundary.
+    """
+    tables = Tables(spark, data_dir)
+    workspace = drain_table(partial(start_sessions, allowance=ALLOWANCE - _WATERMARK_STEP), tables, "usage_events")
+    newest = with_known(tables.usage_events, "id").agg(F.max("timestamp")).scalar()
+    return workspace.store.read(USER_SESSIONS).where(shifted("last_event", SESSION_GAP + ALLOWANCE) <= newest)
 
 
 def stream_user_last_seen(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.functions.clock import calendar_of, hour_number
 from cellmeter.serving.parquet import ParquetStore
 from cellmeter.serving.store import ServingStore
 from cellmeter.session import new_folder
@@ -22,7 +24,7 @@ class Workspace:
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; without any, a stream starts a
     micro-batch as soon as it has data. ``input_bytes`` is the size of the input if that is a stored
-    table, and lets streams and writes pick a fitting number of tasks.
+    table, and lets writes pick a fitting number of tasks.
     """
 
     spark: SparkSession
@@ -54,6 +56,10 @@ class Workspace:
         """What the streaming job appends to. Nothing else may write there."""
         return PartitionedTable(self.spark, self.path(ARCHIVE_FOLDER), expected_bytes=self.input_bytes)
 
+    def archived_hour(self, moment: datetime) -> DataFrame:
+        """The archive's rows for the UTC hour that holds a moment. No other hour's folder is listed."""
+        return self.archive.read([calendar_of(hour_number(moment))])
+
     @property
     def history(self) -> PartitionedTable:
         """The long-term copy of the archive, which batch jobs keep up."""

@@ -75,8 +75,15 @@ def test_one_command_runs_all_stages_into_a_database_with_its_own_table_names(sp
 
 def test_folders_that_are_not_this_runs_to_remove_are_listed(spark, tmp_path, command):
     Workspace.at(spark, str(tmp_path)).history.append(frame(spark, ARCHIVE, [("u", "a", 1, "app", 2024, 1, 1, 5)]))
-    with pytest.raises(SystemExit, match="historical/year=2024/month=1/day=1/hour=5"):
-        command("retain", "--workspace", tmp_path, "--keep-from", "2024-01-02")
+    command("retain", "--workspace", tmp_path, "--keep-from", "2024-01-02")
+    assert "historical/year=2024/month=1/day=1/hour=5" in command("leftovers", "--workspace", tmp_path)
+
+
+def test_upkeep_starts_a_historical_table_from_events(spark, data_dirs, lasting, command):
+    tables = Tables(spark, data_dirs["awkward"])
+    inputs = "--events", tables.path("usage_events"), "--updates", tables.path("user_updates")
+    command("upkeep", "--workspace", lasting.folder, *inputs, "--at", "2024-03-12", "--keep-days", 2)
+    assert_rows(lasting.history.read().select("day").distinct(), [(10,), (None,)])
 
 
 def test_any_listed_report_can_be_run_and_stored(spark, data_dirs, tmp_path, command):

@@ -1,17 +1,26 @@
 """The historical table: overwrites, late events, retention, erasure and compaction."""
 
+import shutil
 from datetime import date
 
 import pytest
 
 from cellmeter.plans.compaction import CompactionMismatch, census, compact, compare_censuses
-from cellmeter.plans.history import apply_retention, daily_totals_table, erase_accounts, merge_arrivals
+from cellmeter.plans.history import (
+    UnfinishedRetention,
+    apply_retention,
+    daily_totals_table,
+    erase_accounts,
+    merge_arrivals,
+    run_upkeep,
+    traffic_by_tier,
+)
 from cellmeter.schemas import CALENDAR
 from cellmeter.session import run_folder
-from cellmeter.sources.files import Folder, LeftToOwner
+from cellmeter.sources.files import Folder, Note, NotOurs
 from cellmeter.sources.partitioned import PartitionedTable, in_partitions
 from cellmeter.workspace import Workspace
-from tests.support import ARCHIVE, TEXT, assert_rows, data_files, frame, rows_of
+from tests.support import ARCHIVE, EVENTS, TEXT, UPDATES, assert_rows, at, data_files, event, frame, rows_of
 
 NO_HOUR = (None,) * 4
 
@@ -60,23 +69,67 @@ def test_dropping_spares_every_other_partition_whatever_the_path(spark, workspac
     assert_rows(table.read(), kept)
 
 
-def test_hours_of_an_older_table_are_named_for_their_owner_to_remove(spark, tmp_path):
-    older = Workspace.at(spark, str(tmp_path))
-    older.history.append(frame(spark, ARCHIVE, [row(1, 5), row(2, 0)]))
-    files = data_files(older.history.path)
+def test_hours_of_an_older_table_are_retired_and_named_for_their_owner(spark, lasting):
+    lasting.history.append(frame(spark, ARCHIVE, [row(1, 5), row(2, 0)]))
+    files = data_files(lasting.history.path)
     for _ in range(2):
-        with pytest.raises(LeftToOwner) as unfinished:
-            apply_retention(older.history, daily_totals_table(older), date(2024, 1, 2))
-
-    assert unfinished.value.folders == [f"file:{older.history.path}/year=2024/month=1/day=1/hour=5"]
-    assert data_files(older.history.path) == files
-    assert_rows(daily_totals_table(older).read().select("row_count"), [(1,)] * 3)
+        apply_retention(lasting.history, daily_totals_table(lasting), date(2024, 1, 2))
+
+    (left,) = lasting.history.left_to_owner()
+    assert left.startswith(f"{lasting.history.path}/year=2024/month=1/day=1/hour=5/")
+    assert data_files(lasting.history.path) == files
+    assert_rows(lasting.history.read(), [row(2, 0)])
+    assert_rows(daily_totals_table(lasting).read().select("row_count"), [(1,)] * 3)
+
+
+def test_retaining_erasing_copying_and_retaining_again_counts_each_row_once(spark, lasting, tmp_path):
+    rows = [row(1, 5, size=5), row(1, 5, "gone", 2), row(2, 0, "gone"), row(2, 1)]
+    lasting.history.append(frame(spark, ARCHIVE, rows))
+    apply_retention(lasting.history, daily_totals_table(lasting), date(2024, 1, 2))
+    assert erase_accounts(lasting.history, frame(spark, {"id": TEXT}, [("gone",)])) == 1
+
+    copy = Workspace.at(spark, str(shutil.copytree(lasting.folder, tmp_path / "copy", copy_function=shutil.copy)))
+    copy.history.append(frame(spark, ARCHIVE, [row(1, 5, size=10)]))
+    apply_retention(copy.history, daily_totals_table(copy), date(2024, 1, 2))
+    assert_rows(copy.history.read(), [row(2, 1)])
+    by_app = daily_totals_table(copy).read().where("dimension = 'app'")
+    assert_rows(by_app.select("row_count", "total_bytes"), [(3, 17)])
+    assert compact(copy.history, copy.archive).count() == 1
+
+
+@pytest.mark.parametrize("failing", [None, (Folder, "move_data_into"), (PartitionedTable, "drop_files")])
+def test_upkeep_counts_nothing_twice_through_repeats_and_failures(spark, lasting, monkeypatch, failing):
+    lasting.history.append(frame(spark, ARCHIVE, [row(1, 0, "leaver", 1), row(5, 0, "leaver", 2)]))
+    events = [event("2024-01-09", size=4), event("2024-01-01", size=8, received="2024-01-10")]
+    events = frame(spark, EVENTS, [*events, event(None, size=16, received="2024-01-02")])
+    updates = frame(spark, UPDATES, [(1, at("2024-01-10"), True, "leaver", None, None, None)])
+    if failing:
+        with monkeypatch.context() as patch, pytest.raises(TypeError):
+            patch.setattr(*failing, None)
+            run_upkeep(lasting, events, updates, at("2024-01-10"))
+    for now in ("2024-01-10", "2024-01-15", "2024-01-15"):
+        run_upkeep(lasting, events, updates, at(now))
+
+    assert_rows(
+        traffic_by_tier(lasting).drop("antenna_id", "app"),
+        [("daily", date(2024, 1, 1), 2, 9), ("detail", date(2024, 1, 9), 1, 4), ("detail", None, 1, 16)],
+    )
+
+
+def test_a_note_that_was_cut_short_keeps_its_earlier_value(spark, tmp_path):
+    note = Note(spark, str(tmp_path))
+    assert note.read() is None
+    for value in ({"a": 1}, None, ["b"]):
+        note.write(value)
+        assert note.read() == value
+    Folder(spark, f"{tmp_path}/1.json").write_bytes(b'[3, ["c"')
+    assert note.read() == ["b"]
 
 
 def test_no_folder_outside_this_runs_own_is_discarded(spark):
     for path in (f"{run_folder(spark)}/../other", f"{run_folder(spark)}-other"):
         Folder(spark, path).create()
-        with pytest.raises(LeftToOwner):
+        with pytest.raises(NotOurs):
             Folder(spark, path).discard()
         assert Folder(spark, path).exists()
 
@@ -108,15 +161,17 @@ def test_retention_counts_each_row_once_through_a_failure_and_late_detail(spark,
     daily = daily_totals_table(workspace)
     kept = [row(2, 0), row(1, 24), row(1, None)]
     history.append(frame(spark, ARCHIVE, [row(1, 0, size=1), row(1, 23, size=2), *kept]))
-    drop_partitions = PartitionedTable.drop_partitions
+    drop_files = PartitionedTable.drop_files
 
-    def fail_halfway(table, partitions):
-        drop_partitions(table, partitions[:1])
+    def fail_halfway(table, files):
+        drop_files(table, files[:1])
         raise OSError
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "drop_partitions", fail_halfway)
+        patch.setattr(PartitionedTable, "drop_files", fail_halfway)
         apply_retention(history, daily, date(2024, 1, 2))
+    with pytest.raises(UnfinishedRetention):
+        erase_accounts(history, frame(spark, {"id": TEXT}, [("u",)]))
     history.append(frame(spark, ARCHIVE, [row(1, 23, size=4)]))
     apply_retention(history, daily, date(2024, 1, 2))
     files = data_files(workspace.folder)

@@ -11,9 +11,29 @@ from cellmeter.plans.hourly import backfill, correct_totals, rerun_hours, run_ho
 from cellmeter.plans.provisioning import provision
 from cellmeter.plans.users import apply_user_changes
 from cellmeter.serving.jdbc import JdbcStore
-from cellmeter.serving.tables import CORE_TABLES, FINISHED_HOURS, HOURLY_METRICS, QUOTA_REPORT, WINDOW_METRICS
+from cellmeter.serving.tables import (
+    CLEAN_EVENTS,
+    CORE_TABLES,
+    FINISHED_HOURS,
+    HOURLY_METRICS,
+    QUOTA_REPORT,
+    WINDOW_METRICS,
+)
 from cellmeter.serving.tables import USERS as USER_TABLE
-from tests.support import ARCHIVE, EVENTS, METRICS, UPDATES, USERS, assert_rows, at, event, frame, rows_of
+from tests.support import (
+    ARCHIVE,
+    EVENTS,
+    METRICS,
+    UPDATES,
+    USERS,
+    assert_rows,
+    at,
+    data_files,
+    event,
+    frame,
+    plan_of,
+    rows_of,
+)
 
 # Made up for the tests.
 ODD_USERS = [
@@ -185,3 +205,55 @@ def test_deleting_the_only_user_leaves_the_table_empty(spark, store):
     provision(store, frame(spark, USERS, ODD_USERS[:2]))
     apply_user_changes(store, frame(spark, UPDATES, [(1, at("12:00"), True, "0a", None, None, None)]))
     assert rows_of(store.read(USER_TABLE)) == [] and store.is_empty(USER_TABLE)
+
+
+def test_a_lasting_store_stops_serving_a_withdrawn_breach_and_a_deleted_user(spark, lasting):
+    store = lasting.store
+    provision(store, frame(spark, USERS, ODD_USERS[:1]))
+    backfill(frame(spark, ARCHIVE, TRAFFIC[:2]), store)
+    for due in (1, 0):
+        assert backfill(frame(spark, ARCHIVE, [*TRAFFIC[:2], ("0a", "a", -5, "app", 2024, 1, 1, 10)]), store) == due
+    assert store.is_empty(QUOTA_REPORT) and len(store.left_to_owner(QUOTA_REPORT)) == 1
+
+    apply_user_changes(store, frame(spark, UPDATES, [(1, at("12:00"), True, "0a", None, None, None)]))
+    assert store.is_empty(USER_TABLE)
+    store.compact(USER_TABLE)
+    assert store.is_empty(USER_TABLE) and len(store.left_to_owner(USER_TABLE)) == 1
+
+
+def test_small_upserts_rewrite_no_other_row_and_can_be_repeated(spark, parquet_store):
+    store = replace(parquet_store, max_pending=3)
+    users = {str(number): (str(number), f"name {number**7}", None, 1) for number in range(20_000)}
+    provision(store, frame(spark, USERS, users.values()))
+    files = data_files(store.folder)
+    for user, quota in [("1", 2), ("2", 3), ("2", 3), ("1", 4), ("new", 5), ("1", 6)]:
+        users[user] = (user, None, None, quota)
+        store.upsert(USER_TABLE, frame(spark, USERS, [users[user]]))
+
+    added = [f"{store.folder}/{file}" for file in data_files(store.folder) - files]
+    assert files < data_files(store.folder) and spark.read.parquet(*added).count() == 4
+    assert_rows(store.read(USER_TABLE), users.values())
+    store.append(USER_TABLE, frame(spark, USERS, [users["1"]]))
+    assert_rows(store.read(USER_TABLE), [*users.values(), users["1"]])
+
+
+def test_reading_some_hours_lists_their_folders_and_pushes_their_ranges_down(spark, parquet_store):
+    events = [event(f"{clock}:30") for clock in (10, 11, 12, 13)]
+    parquet_store.append(CLEAN_EVENTS, frame(spark, EVENTS, events))
+    wanted = parquet_store.read(CLEAN_EVENTS, [hour("10:00"), hour("11:00"), hour("13:00")])
+    assert len(wanted.inputFiles()) == 3
+    assert "GreaterThanOrEqual(timestamp" in plan_of(wanted).partition("PushedFilters")[2]
+    assert_rows(wanted, events[:2] + events[3:])
+
+
+def test_a_database_upsert_searches_only_the_hours_of_its_rows(spark, jdbc_store, monkeypatch):
+    commands = []
+    monkeypatch.setattr(JdbcStore, "_transact", lambda self, *issued: commands.extend(issued))
+    jdbc_store.upsert(WINDOW_METRICS, frame(spark, METRICS, metrics(("10:05", "a", 1))))
+    assert """WHERE ("timestamp" >= CAST('2024-01-01 10:00:00' AS TIMESTAMP) AND "timestamp" <""" in commands[0]
+
+
+def test_the_jdbc_class_follows_from_the_url_unless_it_is_given(spark):
+    url = "jdbc:postgresql://db.example.com/usage"
+    assert JdbcStore(spark, url).spark_options()["driver"] == "org.postgresql.Driver"
+    assert JdbcStore(spark, url, {"driver": "other"}).spark_options()["driver"] == "other"

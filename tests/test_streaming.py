@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,19 +14,21 @@ from cellmeter.plans.ingest import run_all_stages
 from cellmeter.plans.provisioning import provision
 from cellmeter.schemas import BY_APP
 from cellmeter.serving import tables as served
+from cellmeter.sources.files import Folder, Note
 from cellmeter.sources.replay import Replay
 from cellmeter.sources.tables import Tables
 from cellmeter.sql_definitions import sql_definitions
+from cellmeter.streaming import drills
 from cellmeter.streaming.alerts import start_quota_alerts, stream_quota_alerts
 from cellmeter.streaming.antennas import start_live_windows, stream_live_windows
 from cellmeter.streaming.clean_events import start_clean_events, stream_deduplicate_events
 from cellmeter.streaming.clock_guard import CLOCK_QUARANTINE, start_guarded_totals
 from cellmeter.streaming.late_events import start_late_capture
-from cellmeter.streaming.live import start_live_job
-from cellmeter.streaming.runs import running
-from cellmeter.streaming.usage import start_archive, start_window_totals
-from cellmeter.streaming.users import start_sessions, start_user_status, stream_user_last_seen
-from tests.support import EVENTS, MESSAGES, USERS, assert_rows, at, event, frame, rows_of, run_sql
+from cellmeter.streaming.live import from_newest, start_live_job
+from cellmeter.streaming.runs import drain_table, running
+from cellmeter.streaming.usage import start_archive, start_usage_job, start_window_totals
+from cellmeter.streaming.users import start_sessions, start_user_status, stream_user_last_seen, stream_user_sessions
+from tests.support import EVENTS, MESSAGES, USERS, assert_rows, at, event, frame, rows_of, run_sql, write_tables
 
 # Each delivery's events, as time, app and bytes.
 DELIVERIES = [
@@ -209,3 +212,64 @@ def test_a_job_that_cannot_start_leaves_no_stream_or_setting_behind(spark, data_
     with pytest.raises(KeyError):
         start_live_job(Tables(spark, data_dirs["awkward"]).stream("device_messages"), workspace, ["no such view"])
     assert not spark.streams.active and spark.conf.getAll == settings
+
+
+def message_feed(workspace, *times):
+    """One message a minute from noon on, each with one of the times, and its offset as its bytes."""
+    rows = [
+        (0, offset, at(f"12:{offset:02}"), json.dumps({"timestamp": time, "bytes": offset}).encode())
+        for offset, time in enumerate(times)
+    ]
+    return replay_by_arrival(workspace, frame(workspace.spark, MESSAGES, rows))
+
+
+def test_a_time_in_nanoseconds_closes_no_window(workspace):
+    run(start_usage_job, message_feed(workspace, 1710183600 * 10**9, "2024-01-01 12:00", "2024-01-01 12:06"), workspace)
+    assert_rows(workspace.store.read(served.WINDOW_METRICS).select("timestamp", "value"), [(at("12:00"), 1)] * 3)
+
+
+def test_a_subscription_skips_the_backlog_at_its_first_start_only(workspace):
+    replay = message_feed(workspace, *["2024-01-01 12:00"] * 5)
+
+    def subscribe(feed, workspace):
+        return start_live_job(from_newest(feed, replay.published(), workspace), workspace)
+
+    replay.feed([], through=1)
+    run(subscribe, replay, workspace, through=2)
+    replay.feed([], through=3)
+    run(subscribe, replay, workspace)
+    assert_rows(workspace.archive.read().select("bytes"), [(2,), (3,), (4,)])
+
+
+@pytest.mark.parametrize("failing", [(Note, "write"), (Folder, "move_data_into"), (Folder, "discard")])
+def test_the_archive_keeps_a_batch_once_wherever_its_commit_fails(workspace, monkeypatch, failing):
+    replay = replay_of(workspace, [[("10:00", "a", 1), ("11:00", "a", 2)], [("10:30", "a", 4)]])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(*failing, None)
+        run(start_archive, replay, workspace)
+    run(start_archive, replay, workspace)
+
+    assert_rows(workspace.archive.read().select("bytes"), [(1,), (2,), (4,)])
+    assert [len(workspace.archived_hour(at(time)).inputFiles()) for time in ("10:59", "11:00", "12:00")] == [2, 1, 0]
+
+
+def test_the_replay_drill_does_fail_once(spark, data_dirs, monkeypatch):
+    starts = []
+
+    def counted(*arguments):
+        starts.append(type(arguments[1].store).__name__)
+        return start_window_totals(*arguments)
+
+    monkeypatch.setattr(drills, "start_window_totals", counted)
+    drills.stream_sink_replay(spark, data_dirs["awkward"])
+    assert starts == ["_FailsAfterStoring", "ParquetStore"]
+
+
+def test_sessions_of_a_backlog_are_finished_to_the_microsecond(spark, tmp_path):
+    events = [event("10:00:00.000500", "due"), event("10:00:00.000501", "open"), event("10:11:00.000500", "last")]
+    assert_rows(stream_user_sessions(spark, write_tables(tmp_path, usage_events=events)).select("id"), [("due",)])
+
+
+def test_even_a_small_run_keeps_its_state_off_the_heap(spark, data_dirs):
+    workspace = drain_table(app_totals, Tables(spark, data_dirs["awkward"]), "usage_events")
+    assert any(Path(workspace.folder).rglob("*.changelog"))
