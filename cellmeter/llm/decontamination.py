@@ -49,7 +49,8 @@ def _postings(docs: DataFrame, shingles: DataFrame, window_words: int) -> DataFr
     The benchmark's hashes are broadcast in blocks of bounded size, and each block costs one scan.
     """
     widths, total = shingles.agg(F.collect_set("width"), F.count_distinct("shingle")).first()
-    positions = docs.select(row_key("text"), _words()).select("*", F.posexplode_outer("words").alias("position", "word"))
+    worded = docs.select(row_key("text"), _words())
+    positions = worded.select("*", F.posexplode_outer("words").alias("position", "word"))
     hashes = [
         F.when(F.col("position") + width <= F.size("words"), _shingle_hash("words", "position", width))
         for width in widths or [SHINGLE_WORDS]

@@ -6,7 +6,11 @@ import numpy as np
 
 
 def minimize(
-    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, rate: float, floor: float | np.ndarray = -np.inf
+    gradient: Callable[[np.ndarray], np.ndarray],
+    start: np.ndarray,
+    steps: int,
+    rate: float,
+    floor: float | np.ndarray = -np.inf,
 ) -> np.ndarray:
     """Descends with Adam at a falling rate, and keeps the parameters at or above ``floor``."""
     parameters, mean, square = start, 0.0, 0.0

@@ -101,9 +101,9 @@ WORDINGS = (
     "This work is licensed under {}.",
     "Content is available under {} unless otherwise noted.",
     "Use of this source code is governed by {} that can be found in the LICENSE file.",
-    "This is free software: you can redistribute it and/or modify it under the terms of {} as published by its authors.",
+    "This is free software: you can redistribute it and/or modify it under the terms of {} as published.",
 )
-VERSIONS = ("", "", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 3", ", Version 2.0", " or any later version")
+VERSIONS = ("", "", " 2.0", " 3.0", " 4.0", " 4.0 International", ", version 3", ", Version 2.0", " or any later one")
 
 # Sentences that use the words of notices, but grant or reserve nothing.
 LOOK_ALIKES = (

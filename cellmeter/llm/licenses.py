@@ -26,7 +26,9 @@ MIN_TEMPLATE_MATCH = 0.8
 
 # A paragraph ends at a blank line, or with a line that ends a sentence; other line breaks only wrap it.
 _PARAGRAPH_BREAK = r"(?<=[.!?])[ \t\r]*\n|\n[ \t\r]*\n"
-_MAY_BE_A_NOTICE = r"(?i)licen[sc]|lizenz|copyright|rights|permi[st]|domain|commons|\bcc|gpl|mpl-|bsd|apache|reserv|réserv|vorbehalt"
+_MAY_BE_A_NOTICE = (
+    r"(?i)licen[sc]|lizenz|copyright|rights|permi[st]|domain|commons|\bcc|gpl|mpl-|bsd|apache|r[eé]serv|vorbehalt"
+)
 _LONGEST_EXAMPLE = 2_000
 _EXAMPLES_PER_CLASS = 160
 _SHRINKAGE = 2e-5
@@ -79,7 +81,8 @@ class LicenseModel:
         probabilities = _softmax(_SparseRows(paragraphs, self.vocabulary).times(self.weights))
         for number in np.flatnonzero(probabilities[:, 0] < 0.5).tolist():
             best = 1 + probabilities[number, 1:].argmax()
-            probability, match = probabilities[number, best], self._template_match(self.classes[best], paragraphs[number])
+            probability = probabilities[number, best]
+            match = self._template_match(self.classes[best], paragraphs[number])
             is_confirmed = probability >= min_probability and match >= MIN_TEMPLATE_MATCH
             yield number, self.classes[best] if is_confirmed else UNKNOWN, float(probability), match
 
@@ -112,9 +115,13 @@ def train_license_model(background: Sequence[str] = (), families: Mapping[str, F
 
     A fifth of the examples is held out to calibrate the probabilities, by scaling all weights alike.
     """
-    texts = {name: [*(n.removeprefix("the ") for n in family.names), *family.notices] for name, family in families.items()}
+    texts = {
+        label: [*(name.removeprefix("the ") for name in family.names), *family.notices]
+        for label, family in families.items()
+    }
     names = [*OTHER_NAMES, *(name for family in families.values() for name in family.names)]
-    spoken = [*itertools.chain(*texts.values()), *LOOK_ALIKES, *VERSIONS, *(w.format(n) for w in WORDINGS for n in names)]
+    sentences = (wording.format(name) for wording in WORDINGS for name in names)
+    spoken = itertools.chain(*texts.values(), LOOK_ALIKES, VERSIONS, sentences)
     vocabulary = {ngram: number for number, ngram in enumerate(Counter(itertools.chain(*map(_ngrams, spoken))), 1)}
     classes = [ORDINARY, UNKNOWN, *families]
 
@@ -123,7 +130,8 @@ def train_license_model(background: Sequence[str] = (), families: Mapping[str, F
         return _SparseRows(paragraphs, vocabulary), np.array(labels)[:, None] == classes
 
     examples = _examples(families, background, random.Random(0))
-    (held_rows, held_truth), (rows, truth) = encoded(examples[: len(examples) // 5]), encoded(examples[len(examples) // 5 :])
+    held_rows, held_truth = encoded(examples[: len(examples) // 5])
+    rows, truth = encoded(examples[len(examples) // 5 :])
     cells = (rows.features[:, None] * len(classes) + np.arange(len(classes))).ravel()
 
     def gradient(weights: np.ndarray) -> np.ndarray:

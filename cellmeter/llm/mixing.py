@@ -28,7 +28,8 @@ def poisson_quantile(probability: Column, rate: Column) -> Column:
         def step(state: Column, count: Column) -> Column:
             mass = state["mass"] + state["term"]
             below = state["below"] + (mass <= limit).cast("long")
-            return F.struct((state["term"] * rate / (count + 1)).alias("term"), mass.alias("mass"), below.alias("below"))
+            next_term = state["term"] * rate / (count + 1)
+            return F.struct(next_term.alias("term"), mass.alias("mass"), below.alias("below"))
 
         start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("mass"), least.alias("below"))
         return F.aggregate(F.sequence(least, F.ceil(rate + spread)), start, step)

@@ -94,7 +94,9 @@ PARSERS = {
         leftwards=_house,
     ),
     "iban": Parser(
-        ["iban"], rf"(?i:iban){_LABEL}([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b", _is_iban
+        ["iban"],
+        rf"(?i:iban){_LABEL}([A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b",
+        _is_iban,
     ),
     "account": Parser(["account", "acct"], rf"(?i:account|acct\.?){_LABEL}([0-9](?:[ -]?[0-9])++)", _has_digits(8, 17)),
     "ssn": Parser(

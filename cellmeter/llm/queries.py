@@ -67,10 +67,16 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark, and a digest of those items' ids."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    return find_contamination(read_table(spark, data_dir, "documents"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",

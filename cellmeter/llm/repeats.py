@@ -132,7 +132,8 @@ def _map_stretches(stretches: DataFrame, function: Callable[..., Iterator[dict]]
         rows = itertools.chain.from_iterable(map(python_values, batches))
         return map(pa.record_batch, function(rows, to_arrow_type(origin_type.toNullable())))
 
-    return stretches.mapInArrow(apply, ", ".join([f"origin {origin_type.simpleString()}, start int, end int", *more_columns]))
+    columns = [f"origin {origin_type.simpleString()}", "start int", "end int", *more_columns]
+    return stretches.mapInArrow(apply, ", ".join(columns))
 
 
 def _origin(row: Column, offset: Column) -> Column:

@@ -62,7 +62,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     distinct = scratch.store(labelled.groupBy("toxic", "draw", "size").agg(F.min("doc_id").alias("doc_id")))
 
     fitting = distinct.where(F.col("size") <= max_bytes // 2)
-    clean, toxic = (fitting.where(F.col("toxic") == label).orderBy("draw").limit(max_documents // 2) for label in (0, 1))
+    classes = (fitting.where(F.col("toxic") == label) for label in (0, 1))
+    clean, toxic = (rows.orderBy("draw").limit(max_documents // 2) for rows in classes)
     drawn = clean.union(toxic).withColumn("bytes", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
     drawn = scratch.store(drawn.where(F.col("bytes") <= max_bytes // 2).select("doc_id", "draw", "toxic"))
 
@@ -84,18 +85,20 @@ def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
     if not chance or chance == 1:
         return []
     share = F.col("toxic") / F.col("documents")
-    evidence = F.col("documents") * (share * F.ln(share / chance) + F.zeroifnull((1 - share) * F.ln((1 - share) / (1 - chance))))
+    divergence = share * F.ln(share / chance) + F.zeroifnull((1 - share) * F.ln((1 - share) / (1 - chance)))
+    evidence = F.col("documents") * divergence
     strongest = counts.where(share > chance).orderBy(evidence.desc(), "word").limit(max_words)
     return [row.word for row in strongest.collect()]
 
 
 def _fit(sample: DataFrame, vocabulary: list[str]) -> ToxicityModel:
-    """Maximises the noisy-or likelihood. The sample arrives as the vocabulary numbers in each sentence, without text."""
+    """Maximises the noisy-or likelihood. Of the sample, only the vocabulary numbers in each sentence are fetched."""
     numbers = {word: number for number, word in enumerate(vocabulary)}
 
     def encode(texts: Iterable[str]) -> Iterator[tuple[int, list[list[int]]]]:
         for text in texts:
-            found = [sorted(map(numbers.get, numbers.keys() & _words(sentence))) for sentence in _SENTENCE.findall(text)]
+            known = (numbers.keys() & _words(sentence) for sentence in _SENTENCE.findall(text))
+            found = [sorted(map(numbers.get, words)) for words in known]
             yield found.count([]), [words for words in found if words]
 
     bag = arrow_function(lambda: encode, "n_plain int, sentences array<array<int>>")("text")

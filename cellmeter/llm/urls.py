@@ -102,7 +102,7 @@ def _with_features(rows: DataFrame, suffixes: DataFrame, block_rate: float, name
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees with the statistics of at most ``MAX_SUFFIXES`` suffixes. It has no trees if it saw one class only."""
+    """Boosted trees, or none if training had one class only, and the statistics of up to ``MAX_SUFFIXES`` suffixes."""
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
@@ -125,7 +125,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000, n_trees: in
     """
     examples = stored(labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna().distinct())
     block_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    per_suffix = examples.select("label", F.explode(F.array(*_suffixes(F.col("url")))).alias("suffix")).groupBy("suffix")
+    per_suffix = examples.withColumn("suffix", F.explode(F.array(*_suffixes(F.col("url"))))).groupBy("suffix")
     counts = per_suffix.agg(F.count("*").alias("urls"), F.sum("label").alias("blocked"))
     commonest = counts.where(F.col("urls") >= _PRIOR_URLS).orderBy(F.desc("urls"), "suffix").limit(MAX_SUFFIXES)
     smoothed_rate = (F.col("blocked") + _PRIOR_URLS * block_rate) / (F.col("urls") + _PRIOR_URLS)
@@ -135,8 +135,8 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000, n_trees: in
 
     features = unused_name()
     sample = examples.orderBy(F.xxhash64("url"), "label").limit(max_examples)
-    learner = GBTClassifier(featuresCol=features, predictionCol="", maxIter=n_trees, maxDepth=depth, stepSize=0.3, seed=0)
-    learner.setMinInstancesPerNode(5).setRawPredictionCol("").setProbabilityCol(unused_name())
+    learner = GBTClassifier(maxIter=n_trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
+    learner.setFeaturesCol(features).setProbabilityCol(unused_name()).setPredictionCol("").setRawPredictionCol("")
     trees = learner.fit(stored(_with_features(sample, suffixes, block_rate, features).drop("url")))
     return UrlModel(trees, suffixes, block_rate)
 
