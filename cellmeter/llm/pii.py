@@ -7,6 +7,7 @@ anchor to the bounds of a value and validate it. No parser reads text that has n
 import re
 import string
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 import ahocorasick
@@ -48,9 +49,18 @@ def _has_digits(least: int, most: int) -> Callable[[str], bool]:
     return lambda value: least <= len(_digits(value)) <= most
 
 
-def _local_part(text: str, anchor: int, floor: int) -> int | None:
+def _is_ascii_local(sign: str) -> bool:
+    return sign in _LOCAL_PART
+
+
+def _is_international_local(sign: str) -> bool:
+    """Only scripts with case count, as the others may not put a space before an address."""
+    return sign in _LOCAL_PART or sign.lower() != sign.upper()
+
+
+def _local_part(text: str, anchor: int, floor: int, belongs: Callable[[str], bool] = _is_ascii_local) -> int | None:
     start = anchor
-    while start > floor and text[start - 1] in _LOCAL_PART:
+    while start > floor and belongs(text[start - 1]):
         start -= 1
     return start if start < anchor else None
 
@@ -78,6 +88,14 @@ PARSERS = {
     "ip": Parser(string.digits, r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip),
     "card": Parser(string.digits, "[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": Parser(["+"], r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(9, 15)),
+    # The greedy forms above run on into a number that follows, and then fail their check. These stop in time.
+    "adjoined_card": Parser(
+        string.digits, r"(?<![\w.])(?:[0-9]{13,19}|[3-6][0-9]{3}(?:[ -][0-9]{4}){3})(?!\w)", _is_card
+    ),
+    "adjoined_phone": Parser(["+"], r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])"),
+    "international_email": Parser(
+        ["@"], r"@[\w-]++(?:\.[\w-]++)++", leftwards=partial(_local_part, belongs=_is_international_local)
+    ),
     "spelled_email": Parser(
         [" [at]", " (at)", "[at]", "(at)"],
         r"(?i) ?[\[(]at[\])] ?[a-z0-9-]++(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]++)++",
@@ -112,7 +130,7 @@ PARSERS = {
     "access_key": Parser(["akia", "ghp_"], r"\b(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})\b"),
 }
 
-# The kinds that are told by their form alone, without a cue.
+# The plainest kinds. A value that is one of these is not reported again as another.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -153,7 +171,9 @@ class Scanner:
                     read_to[kind] = span.end
                     if PARSERS[kind].is_valid(text[span.start : span.end]):
                         found[kind].append(span)
-        return [span for spans in found.values() for span in spans]
+        base = [span for kind in BASE_KINDS for span in found.pop(kind)]
+        known = {(span.start, span.end) for span in base}
+        return base + [span for spans in found.values() for span in spans if (span.start, span.end) not in known]
 
     def redact(self, text: str) -> str:
         """Replaces each value by its kind in brackets. Values that overlap become one, named after the first."""

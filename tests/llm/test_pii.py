@@ -22,6 +22,9 @@ def test_base_kinds_are_the_leftmost_valid_matches_of_their_patterns(text):
     "text, redacted",
     [
         ("mailto:jo.doe+x@mail.example.com.", "mailto:[EMAIL]."),
+        ("4111111111111111 4111 1111 1111 1111", "[ADJOINED_CARD] [ADJOINED_CARD]"),
+        ("+1 (555) 010-0199 192.168.100.200", "[ADJOINED_PHONE] [IP]"),
+        ("an zoë@bücher.example", "an [INTERNATIONAL_EMAIL]"),
         ("jo [at] example [dot] com", "[SPELLED_EMAIL]"),
         ("Phone: (555) 010-0199!", "Phone: [LOCAL_PHONE]!"),
         ("at 12 Long Acre Road, Town", "at [ADDRESS], Town"),
