@@ -3,16 +3,17 @@
 This is the concentration method of Rousseeuw and Van Driessen, "A Fast Algorithm for the Minimum
 Covariance Determinant Estimator" (1999), with starts drawn by hash and a ridge on the diagonal.
 All groups are fitted at once. A step only adds up moments, so a huge group is spread like any other,
-and the matrix algebra is written out as column expressions, so there may be any number of groups.
+and the matrix algebra is done in column expressions, so there may be any number of groups.
 """
 
 import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.llm.expressions import indices
 from cellmeter.operators.joins import BROADCAST_BYTES, look_up
 from cellmeter.session import materialize
 
@@ -21,7 +22,7 @@ MAX_STEPS = 30
 # Every start gets this many steps, and only the best goes on from there.
 _TRIAL_STEPS = 3
 _LOG_DETERMINANT_TOLERANCE = 0.05
-_RINGS_PER_LOG = 16
+_RINGS_PER_LOG = 10
 _REWEIGHTING_QUANTILE = 0.975
 _FIT = ("cohort", "start")
 
@@ -41,17 +42,39 @@ def _consistency_factor(share: float, dimensions: int) -> float:
     return share / NormalDist(1 - variance, math.sqrt(variance)).cdf(root)
 
 
+def _cell(row: int, column: int) -> int:
+    """The place of a cell in a lower triangle that is stored row by row."""
+    return row * (row + 1) // 2 + column
+
+
+def _cholesky(covariance: Column, ridge: Sequence[float]) -> Column:
+    """The Cholesky factor of a covariance with ``ridge`` added to its diagonal. Both are lower triangles."""
+    # For each cell: where its row starts, where the row of its column starts, and its column.
+    cells = F.array(*(F.lit([_cell(i, 0), _cell(j, 0), j]) for i in range(len(ridge)) for j in range(i + 1)))
+
+    def with_next_cell(factor: Column, cell: Column) -> Column:
+        row, pivot_row, column = cell[0], cell[1], cell[2]
+        products = F.transform(indices(column), lambda k: factor[row + k] * factor[pivot_row + k])
+        rest = F.aggregate(products, covariance[row + column], lambda left, product: left - product)
+        on_diagonal = F.sqrt(F.greatest(rest, F.lit(0.0)) + F.lit(list(ridge))[column])
+        below = rest / factor[pivot_row + column]
+        return F.array_append(factor, F.when(row == pivot_row, on_diagonal).otherwise(below))
+
+    return F.aggregate(cells, F.array().cast("array<double>"), with_next_cell)
+
+
 class _Ellipsoids:
-    """Fits tables of ellipsoids to points ``x0, x1, ...``: centres ``m<i>`` and Cholesky factors ``l<i>_<j>``."""
+    """Fits tables of ellipsoids, each a ``centre`` and a Cholesky ``factor``, to points ``x0, x1, ...``."""
 
     def __init__(self, min_deviations: Sequence[float], n_cohorts: int):
-        self._ridge = [deviation**2 for deviation in min_deviations]
         self._axes = range(len(min_deviations))
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
+        self._ball = F.lit([float(min_deviations[i]) * (i == j) for i, j in self._cells])
+        self._factor = _cholesky(F.col("covariance"), [float(deviation) ** 2 for deviation in min_deviations])
         self._moments = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self._axes}
         self._moments |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self._cells}
         # Fits have a fixed width, so the size of every table of them is known beforehand.
-        self._n_parts = 1 + STARTS * n_cohorts * 8 * (len(self._moments) + 4) // BROADCAST_BYTES
+        self._n_parts = 1 + STARTS * n_cohorts * 8 * (len(self._moments) + 10) // BROADCAST_BYTES
 
     def keep(self, fits: DataFrame) -> DataFrame:
         return materialize(fits.repartition(self._n_parts))
@@ -62,27 +85,21 @@ class _Ellipsoids:
     def _from_sums(self, sums: DataFrame, share: float, *carried: str) -> DataFrame:
         """The ellipsoids of points that are the innermost ``share`` of their cohort."""
         scale = _consistency_factor(share, len(self._axes))
-
-        def remainder(i: int, j: int) -> str:
-            covariance = f"{scale!r}D * (s{i}_{j} / n - s{i} / n * s{j} / n)"
-            return " - ".join([covariance, *(f"l{i}_{k} * l{j}_{k}" for k in range(j))])
-
-        for j in self._axes:
-            pivot = f"sqrt(greatest({remainder(j, j)}, 0D) + {self._ridge[j]!r}D)"
-            below = (f"({remainder(i, j)}) / {pivot} AS l{i}_{j}" for i in self._axes[j + 1 :])
-            sums = sums.selectExpr("*", f"{pivot} AS l{j}_{j}", *below)
-        centre = (f"s{i} / n AS m{i}" for i in self._axes)
-        log_determinant = " + ".join(f"2 * ln(l{i}_{i})" for i in self._axes)
-        factor = (f"l{i}_{j}" for i, j in self._cells)
-        return sums.selectExpr(*_FIT, *carried, *centre, *factor, f"{log_determinant} AS log_determinant")
+        centre = ", ".join(f"s{i} / n" for i in self._axes)
+        covariance = ", ".join(f"{scale!r}D * (s{i}_{j} - s{i} * s{j} / n) / n" for i, j in self._cells)
+        log_determinant = " + ".join(f"2 * ln(factor[{_cell(i, i)}])" for i in self._axes)
+        return (
+            sums.selectExpr(*_FIT, *carried, f"array({centre}) AS centre", f"array({covariance}) AS covariance")
+            .select(*_FIT, *carried, "centre", self._factor.alias("factor"))
+            .withColumn("log_determinant", F.expr(log_determinant))
+        )
 
     def starts(self, points: DataFrame) -> DataFrame:
         """For each cohort, ``STARTS`` balls around points of its own. Most of them lie among the sound points."""
         draw = F.xxhash64("start", *(f"x{i}" for i in self._axes))
-        drawn = points.withColumn("start", F.explode(F.lit(list(range(STARTS))))).groupBy(*_FIT)
-        centres = drawn.agg(*(F.min_by(f"x{i}", draw).alias(f"m{i}") for i in self._axes))
-        ball = (f"{math.sqrt(self._ridge[i]) * (i == j)!r}D AS l{i}_{j}" for i, j in self._cells)
-        return centres.selectExpr("*", *ball, "double('inf') AS log_determinant")
+        drawn = points.withColumn("start", F.explode(F.lit(list(range(STARTS))))).withColumn("draw", draw)
+        centres = drawn.groupBy(*_FIT).agg(F.array(*(F.min_by(f"x{i}", "draw") for i in self._axes)).alias("centre"))
+        return centres.withColumns({"factor": self._ball, "log_determinant": F.lit(math.inf)})
 
     def measure(self, points: DataFrame, fits: DataFrame, how: str = "inner") -> DataFrame:
         """Adds the ``squared`` distance to each ellipsoid of the point's cohort, by forward substitution."""
@@ -91,8 +108,8 @@ class _Ellipsoids:
         else:
             rows = look_up(points, fits, ["cohort"], how)
         for i in self._axes:
-            remainder = " - ".join([f"x{i} - m{i}", *(f"l{i}_{k} * z{k}" for k in range(i))])
-            rows = rows.selectExpr("*", f"({remainder}) / l{i}_{i} AS z{i}")
+            remainder = " - ".join([f"x{i} - centre[{i}]", *(f"factor[{_cell(i, k)}] * z{k}" for k in range(i))])
+            rows = rows.selectExpr("*", f"({remainder}) / factor[{_cell(i, i)}] AS z{i}")
         return rows.withColumn("squared", F.expr(" + ".join(f"z{i} * z{i}" for i in self._axes)))
 
     def concentrate(self, points: DataFrame, fits: DataFrame, support: float) -> DataFrame:
@@ -113,7 +130,9 @@ class _Ellipsoids:
     def reweight(self, points: DataFrame, fits: DataFrame) -> DataFrame:
         """Refits each ellipsoid to all points that it finds ordinary."""
         is_ordinary = F.col("squared") <= chi_squared_quantile(_REWEIGHTING_QUANTILE, len(self._axes))
-        return self._from_sums(self._sums(self.measure(points, fits).where(is_ordinary), *_FIT), _REWEIGHTING_QUANTILE)
+        # Grouped rather than filtered: the optimizer would unfold the whole substitution into a filter's condition.
+        sums = self._sums(self.measure(points, fits).withColumn("is_ordinary", is_ordinary), *_FIT, "is_ordinary")
+        return self._from_sums(self.keep(sums).where("is_ordinary"), _REWEIGHTING_QUANTILE)
 
 
 def _of_least_determinant(fits: DataFrame) -> DataFrame:
@@ -138,8 +157,7 @@ def robust_distances(points: DataFrame, min_deviations: Sequence[float], support
     chosen = materialize(eligible.agg(F.min_by("cohort", "level").alias("cohort")))
 
     ellipsoids = _Ellipsoids(min_deviations, chosen.count())
-    members = look_up(members, chosen.select("cohort").distinct(), ["cohort"], "semi")
-    fits = ellipsoids.starts(members)
+    fits = ellipsoids.starts(members).join(chosen, "cohort", "semi")
     for _ in range(_TRIAL_STEPS):
         fits = ellipsoids.keep(ellipsoids.concentrate(members, fits, support))
     fits = _of_least_determinant(fits)
