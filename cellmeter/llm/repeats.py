@@ -175,7 +175,7 @@ def _repeated_ranges(texts: DataFrame, window: int, scratch: Scratch) -> DataFra
         stretches = scratch.store(equal_pieces.agg(F.min("origin").alias("origin"), F.count("*").alias("members")))
         whole = crowded.select(digest, "origin", F.lit(0).alias("start"), F.length("bytes").alias("end"))
         copied = join_groups(whole, stretches.where("members > 1").select(digest, "members"), "digest")
-        ranges.append(copied.select("origin", "start", "end"))
+        ranges.append(scratch.store(copied.select("origin", "start", "end")))
     else:
         searched.append(stretches)
 
