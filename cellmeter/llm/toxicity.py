@@ -80,9 +80,10 @@ def _telling_words(sample: DataFrame, max_words: int) -> list[str]:
     uses = sample.select("toxic", F.explode_outer(distinct_words("text")).alias("word"))
     uses = uses.where(F.length("word") <= _LONGEST_WORD)
     counts = uses.groupBy("word").agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic"))
-    # Longer documents have more words, so chance is judged by text rather than by documents.
-    chance = sample.agg(F.try_divide(F.sum(F.length("text") * F.col("toxic")), F.sum(F.length("text")))).first()[0]
-    if not chance or chance == 1:
+    # By chance, a rare word follows the toxic share of the text, and a common one that of the documents.
+    share_of_text = F.try_divide(F.sum(F.length("text") * F.col("toxic")), F.sum(F.length("text")))
+    chance = sample.agg(F.greatest(share_of_text, F.avg("toxic"))).first()[0]
+    if chance == 1:
         return []
     share = F.col("toxic") / F.col("documents")
     divergence = share * F.ln(share / chance) + F.zeroifnull((1 - share) * F.ln((1 - share) / (1 - chance)))
