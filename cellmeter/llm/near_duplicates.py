@@ -36,6 +36,7 @@ _DOCUMENT_LOAD = 2_000
 # A pair is verified unless its estimate is this many standard errors short of the threshold.
 _STANDARD_ERRORS = 5
 _LINKS_PER_BATCH = 10_000
+_DOCUMENTS_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ class _Likeness:
         for probe in np.flatnonzero(is_probe):
             others = np.flatnonzero(~is_probe & (components != components[probe]))
             estimates, buckets = estimate_similarity(registers[probe], sizes[probe], registers[others], sizes[others])
-            likely = others[estimates + _STANDARD_ERRORS * np.sqrt((threshold * (1 - threshold) + 0.01) / buckets) >= threshold]
+            standard_errors = np.sqrt(max(threshold * (1 - threshold), 0.01) / buckets)
+            likely = others[estimates + _STANDARD_ERRORS * standard_errors >= threshold]
             if len(likely):
                 joined = np.unique(components[likely[self._are_alike(full_set(probe), list(map(full_set, likely)))]])
                 yield from ((int(components[probe]), other) for other in joined.tolist())
@@ -87,7 +89,7 @@ class _Likeness:
         tiles = itertools.groupby(itertools.chain.from_iterable(map(python_values, batches)), itemgetter("tile"))
         links = itertools.chain.from_iterable(self.links_in_tile(list(tile)) for _, tile in tiles)
         for some in itertools.batched(links, _LINKS_PER_BATCH):
-            yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some, strict=True)], ["source", "target"])
+            yield pa.record_batch(list(np.array(some, np.int64).T), ["source", "target"])
 
 
 def _of_text(function: Callable[[Iterable[bytes]], Iterable], returns: str) -> Column:
@@ -112,7 +114,8 @@ def _compare(seats: DataFrame, candidates: DataFrame, likeness: _Likeness, scrat
     tile = F.when(is_probe, F.xxhash64("meeting", own_part, "part")).otherwise(F.xxhash64("meeting", "part", own_part))
     placed = join_groups(seats, scratch.store(meetings.dropna()), "meeting").withColumn("part", facing_part)
     tiles = placed.select(tile.alias("tile"), "node", "component", "is_probe").join(candidates, "node")
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(likeness.links, "source long, target long")
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    return scratch.store(in_order.mapInArrow(likeness.links, "source long, target long"))
 
 
 def _shared_keys(rows: DataFrame, key: str, value: str, scratch: Scratch) -> DataFrame:
@@ -144,7 +147,8 @@ def _without_loners(members: DataFrame, candidates: DataFrame, likeness: _Likene
     held = texts.select("component", F.explode_outer(_of_text(likeness.shingles, "array<long>")).alias("shingle"))
     held = scratch.store(held.distinct())
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("component"))
-    tally = held.select("component", F.lit(1).alias("n")).union(holders.where("holders = 1").select("component", F.lit(-1)))
+    held_alone = holders.where("holders = 1").select("component", F.lit(-1).alias("n"))
+    tally = held_alone.union(held.select("component", F.lit(1)))
     common = scratch.store(tally.groupBy("component").agg(F.sum("n").alias("common")))
     too_few = F.col("common") * likeness.threshold.denominator < F.col("n_shingles") * likeness.threshold.numerator
     loners = look_up(crowd, common, ["component"]).where(too_few)
@@ -170,7 +174,7 @@ def _components(texts: DataFrame, sketches: DataFrame, likeness: _Likeness, scra
     buckets = scratch.store(_shared_keys(bands, "bucket", "node", scratch))
     scratch.release_shuffles()
 
-    candidates = originals.join(buckets.select("node").distinct(), "node", "semi").dropDuplicates(["row"])
+    candidates = nodes.join(buckets.select("node").distinct(), "node", "semi").dropDuplicates(["row"])
     candidates = candidates.join(texts.dropDuplicates(["row"]), "row").select("node", "n_shingles", "registers", "text")
     candidates = scratch.store(candidates)
     scratch.release_shuffles()
@@ -195,8 +199,10 @@ def _group(docs: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     sketch = _of_text(likeness.sketches, "n_shingles long, fingerprint binary, registers binary, bands array<long>")
     with Scratch(docs.sparkSession) as scratch:
         sketches = scratch.store(texts.select("row", sketch.alias("sketch")).select("row", "sketch.*"))
+        scratch.size_like(sketches, _DOCUMENTS_PER_TASK)
         components = _components(texts, sketches, likeness, scratch)
-        rows = sketches.select("row", "n_shingles").distinct().join(components, F.col("row.doc_id") == F.col("node"), "left")
+        distinct = sketches.select("row", "n_shingles").distinct()
+        rows = distinct.join(components, F.col("row.doc_id") == F.col("node"), "left")
         component_id = F.coalesce("component", "row.doc_id").alias("component_id")
         groups = stored(rows.select("row", "n_shingles", component_id, F.isnull("component").alias("kept")))
         scratch.release_shuffles()
@@ -221,4 +227,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words
     """The rows that ``group_near_duplicates`` keeps, unchanged, and only one of those equal in id and text."""
     key = unused_name()
     dropped = _group(docs, similarity, shingle_words).where("NOT kept").select(F.col("row").alias(key))
-    return docs.withColumn(key, row_key("text")).dropDuplicates([key]).join(dropped.hint("merge"), key, "anti").drop(key)
+    distinct = docs.withColumn(key, row_key("text")).dropDuplicates([key])
+    return distinct.join(dropped.hint("merge"), key, "anti").drop(key)

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.session import new_folder
+from cellmeter.session import new_folder, useful_tasks
 from cellmeter.sources.files import Folder
 
 MAX_HOT_GROUPS = 10_000
@@ -40,6 +40,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._path = new_folder(spark)
+        self._tasks: int | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -47,8 +48,13 @@ class Scratch:
     def __exit__(self, *error) -> None:
         Folder(self._spark, self._path).discard()
 
+    def size_like(self, table: DataFrame, rows_per_task: int) -> None:
+        """Writes the following tables, which grow with this stored one, with no more tasks than it is worth."""
+        self._tasks = useful_tasks(table, rows_per_task)
+
     def store(self, rows: DataFrame) -> DataFrame:
-        return _write_and_reread(rows, f"{self._path}/{uuid.uuid4().hex}")
+        gathered = rows.coalesce(self._tasks) if self._tasks else rows
+        return _write_and_reread(gathered, f"{self._path}/{uuid.uuid4().hex}")
 
     def release_shuffles(self) -> None:
         """Lets Spark drop the shuffle files of finished steps, which it does only after a garbage collection."""
@@ -59,7 +65,8 @@ class Scratch:
 def row_key(*columns: str) -> Column:
     """Identifies a document by its id and a hash of ``columns``, since ids may be null or repeat."""
     content = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-    return F.struct("doc_id", content.alias("content")).alias("row")
+    # Nullable, as it is when read back from a table. Else joins would cast the key, and shuffle again.
+    return F.struct("doc_id", content.try_cast("long").alias("content")).alias("row")
 
 
 def unused_name() -> str:
