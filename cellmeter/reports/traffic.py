@@ -26,39 +26,34 @@ def calendar_rollup(archive: DataFrame) -> DataFrame:
 
     Distinct users don't add up, and counting them for eight groupings would shuffle the users eight
     times. Here a user is counted in the hour of their first appearance in each period. Those counts
-    do add up, so every grouping comes from one small table of hours and apps.
+    do add up, so every grain comes from one small table of hours and apps. Appearances are put in
+    order per user and app, so even the busiest user's windows have one row an hour.
     """
-    hour = F.col("hour_start")
-    groupings = {f"first_{grain}_{all_apps}": (grain, all_apps) for grain in _GRAINS for all_apps in (False, True)}
+    hour, before = F.col("hour_start"), F.col("before")
+    scope = ["all_apps", "app"]
 
-    def is_first(grain: str, all_apps: bool) -> Column:
-        before = F.col("last_active" if all_apps else "last_in_app")
+    def is_first(grain: str) -> Column:
         period = _GRAINS[grain]
         return F.col("id").isNotNull() & (before.isNull() | (period(before) != period(hour)))
 
-    def grouping(users: str, grain: str, all_apps: bool) -> Column:
-        return F.struct(
-            F.lit(grain).alias("grain"),
-            _GRAINS[grain](hour).alias("period_start"),
-            F.lit(all_apps).alias("all_apps"),
-            F.when(F.lit(not all_apps), F.col("app")).alias("app"),
-            F.col(users).alias("active_users"),
-        )
+    def at_grain(grain: str) -> Column:
+        users = F.col(f"first_in_{grain}").alias("active_users")
+        return F.struct(F.lit(grain).alias("grain"), _GRAINS[grain](hour).alias("period_start"), users)
 
     sums = [F.sum(name).alias(name) for name in ("row_count", "total_bytes")]
     cells = (
         with_hour_start(archive)
-        .groupBy("id", "hour_start", "app")
+        .withColumn("all_apps", F.explode(F.lit([False, True])))
+        .withColumn("app", F.when(~F.col("all_apps"), F.col("app")))
+        .groupBy("id", *scope, hour)
         .agg(F.count("*").alias("row_count"), F.sum("bytes").alias("total_bytes"))
-        .withColumn("last_active", F.lag(hour).over(Window.partitionBy("id").orderBy(hour, "app")))
-        .withColumn("last_in_app", F.lag(hour).over(Window.partitionBy("id", "app").orderBy(hour)))
-        .groupBy("hour_start", "app")
-        .agg(*sums, *(F.count_if(is_first(*key)).alias(name) for name, key in groupings.items()))
+        .withColumn("before", F.lag(hour).over(Window.partitionBy("id", *scope).orderBy(hour)))
+        .groupBy(*scope, hour)
+        .agg(*sums, *(F.count_if(is_first(grain)).alias(f"first_in_{grain}") for grain in _GRAINS))
     )
-    every_grouping = F.inline(F.array(*(grouping(name, *key) for name, key in groupings.items())))
     return (
-        cells.select("row_count", "total_bytes", every_grouping)
-        .groupBy("grain", "period_start", "all_apps", "app")
+        cells.select(*scope, "row_count", "total_bytes", F.inline(F.array(*map(at_grain, _GRAINS))))
+        .groupBy("grain", "period_start", *scope)
         .agg(*sums, F.sum("active_users").alias("active_users"))
     )
 
