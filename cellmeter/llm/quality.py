@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.llm.covariance import robust_distances
-from cellmeter.llm.expressions import covered, indices, let, span, whole_text
+from cellmeter.llm.expressions import covered, let, span, whole_text
 from cellmeter.llm.tables import Scratch, row_key, stored, with_findings
 
 REPEAT_WINDOW = 5
@@ -21,22 +21,30 @@ _FEATURES = {
     "ln(word_chars / n_words)": 0.06,
     "sqrt(n_symbols / word_chars)": 0.025,
     "sqrt(n_capitals / word_chars)": 0.04,
-    "sqrt(1 - n_letters / word_chars)": 0.06,
+    "sqrt(n_non_letters / word_chars)": 0.06,
     "sqrt(n_stutters / n_words)": 0.05,
     "sqrt(n_dup_lines / n_lines)": 0.12,
     "sqrt(n_repeat_words / n_words)": 0.12,
 }
 
 
+def _window_hashes(runs: Column, width: int = 1) -> Column:
+    """A hash of each window, from the runs of ``width`` words. Each pass joins two runs, and so doubles the width."""
+    step = min(width, REPEAT_WINDOW - width)
+    if not step:
+        return runs
+    count = F.greatest(F.size(runs) - step, F.lit(0))
+    wider = F.zip_with(F.slice(runs, 1, count), F.slice(runs, 1 + step, count), lambda a, b: F.xxhash64(a, b))
+    return let(wider, lambda hashes: _window_hashes(hashes, width + step))
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that the text has more than once. Windows are compared by 64-bit hash."""
 
-    def window_hash(start: Column) -> Column:
-        return F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW)))
-
     def in_twins(ordered: Column) -> Column:
         def has_twin(window: Column, rank: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, rank - 1)["hash"], F.get(ordered, rank + 1)["hash"])
+            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
+            return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
         starts = F.sort_array(F.filter(ordered, has_twin)["start"])
         return covered(F.transform(starts, lambda start: span(start, start + REPEAT_WINDOW)))
@@ -46,22 +54,22 @@ def _repeated_words(words: Column) -> Column:
         all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(windows), in_twins))
 
-    return let(F.transform(indices(F.size(words) - REPEAT_WINDOW + 1), window_hash), count)
+    return let(_window_hashes(words), count)
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over a text that is not null. Only lines that have a word count as lines."""
 
-    def characters(pattern: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"{pattern}+", ""))
+    def count(words: Column, lines: Column, marks: Column) -> Column:
+        def characters(pattern: str) -> Column:
+            return F.length(marks) - F.length(F.regexp_replace(marks, f"{pattern}+", ""))
 
-    def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": characters(_SYMBOL),
             "n_capitals": characters(r"\p{Lu}"),
-            "n_letters": F.length(text) - characters(r"[^\p{L}\p{M}]"),
+            "n_non_letters": characters(r"[^\p{L}\p{M}\x09-\x0D]"),
             "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -69,9 +77,13 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    all_words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
-    return let(all_words, lambda words: let(worded_lines, lambda lines: count(words, lines)))
+    parts = F.struct(
+        F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "").alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        # Characters are classed only in the small part of the text that is neither a space nor a to z.
+        F.regexp_replace(text, "[a-z ]+", "").alias("marks"),
+    )
+    return let(parts, lambda part: count(part["words"], part["lines"], part["marks"]))
 
 
 def judge_quality(

@@ -1,12 +1,14 @@
 """Text statistics against brute force, and robust distances against the distribution that the points came from."""
 
 import random
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cellmeter.llm import covariance
+from cellmeter.llm import covariance, quality
+from cellmeter.llm.expressions import whole_text
 from cellmeter.llm.quality import REPORTED, judge_quality
 from tests.llm.brute_force import text_statistics
 from tests.llm.support import DOCUMENTS, documents, in_order, prose, words
@@ -25,6 +27,14 @@ def test_statistics_and_base_rules_match_brute_force(spark):
     assert in_order(judge_quality(documents(spark, texts), min_cohort=1_000), *REPORTED, "base_failed") == expected
 
 
+def test_capitals_and_non_letters_are_counted_in_any_script(spark):
+    texts = ["".join(random.Random(seed).choices("az AZ\t\n.7éÉΣσ漢😀\u0301\xa0", k=seed)) for seed in range(60)]
+    classes = [[unicodedata.category(char) for char in text if char not in " \t\n"] for text in texts]
+    expected = [(kinds.count("Lu"), sum(kind[0] not in "LM" for kind in kinds)) for kinds in classes]
+    counted = documents(spark, texts).withColumn("counts", quality.text_statistics(whole_text()))
+    assert in_order(counted.select("doc_id", "counts.*"), "n_capitals", "n_non_letters") == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [covariance.BROADCAST_BYTES, 200])
 def test_a_third_of_outliers_does_not_bend_the_estimate(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(covariance, "BROADCAST_BYTES", broadcast_bytes)
