@@ -12,6 +12,7 @@ from cellmeter.sources.tables import Tables
 from tests.support import assert_rows, at, event, rows_of, write_tables
 
 KM_PER_DEGREE = 6371 * math.pi / 180
+FIRST_DAY = date(2024, 1, 1)
 
 
 @pytest.fixture
@@ -110,6 +111,176 @@ def test_a_user_counts_once_in_each_period_and_app(report):
     )
 
 
+def test_a_user_counts_once_per_app_and_the_null_app_is_not_all_apps(report):
+    archive = [usage(1), usage(2, hour=1), usage(4, app=None), usage(8, user="v", app=None)]
+    rollup = report("usage_calendar_rollup", usage_archive=archive).where("grain = 'day'")
+    assert_rows(
+        rollup.select("all_apps", "app", "row_count", "total_bytes", "active_users"),
+        [(False, "app", 2, 3, 1), (False, None, 2, 12, 2), (True, None, 4, 15, 2)],
+    )
+
+
+def test_lift_compares_the_share_of_an_app_at_an_antenna_with_its_share_overall(report):
+    archive = [usage(30), usage(10, app="mail"), usage(60, antenna="b", app="mail", user=None), usage(-5, user="v")]
+    assert_rows(
+        report("antenna_app_mix", usage_archive=archive),
+        [("a", "app", 30, 1, 0.75, 2.5), ("a", "mail", 10, 1, 0.25, 0.25 / 0.7), ("b", "mail", 60, 0, 1.0, 1 / 0.7)],
+    )
+
+
+def test_the_earliest_of_equally_busy_hours_is_the_busy_hour(report):
+    archive = [usage(3, 5), usage(5, 5, user="v"), usage(8, 9), usage(4, 10), usage(None, 7, antenna="b")]
+    assert_rows(
+        report("antenna_busy_hour", usage_archive=archive),
+        [("a", FIRST_DAY, 5, 8, 2, 20, 0.4), ("b", FIRST_DAY, 7, 0, 1, 0, None)],
+    )
+
+
+def test_a_silence_needs_six_full_hours_and_may_be_ongoing(report):
+    events = [event("00:00"), event("06:00"), event("11:59:59"), event("18:00", antenna="b")]
+    assert_rows(
+        report("antenna_silence_gaps", usage_events=[*events, event("2000-01-01", received="01:00")]),
+        [("a", at("00:00"), at("06:00"), 21_600, False), ("a", at("11:59:59"), at("18:00"), 21_601, True)],
+    )
+
+
+def test_a_heavy_user_has_a_twentieth_of_the_antenna(report):
+    archive = [usage(92), usage(5, user="v"), usage(3, user="w"), usage(500, user=None), usage(-5, user="v")]
+    assert_rows(report("approx_heavy_users", usage_archive=archive), [("a", "u", 100, 92), ("a", "v", 100, 5)])
+
+
+def test_a_statement_adds_up_the_excess_and_has_none_without_a_quota(report):
+    archive = [usage(10), usage(15, 1), usage(15, 2), usage(7, user="stranger")]
+    assert_rows(
+        report("monthly_usage_statement", usage_archive=archive, user_metadata=users(u=10) + users(u=99)),
+        [
+            ("u", FIRST_DAY, 10, 40, 3, 15, at("01:00"), 2, 10),
+            ("stranger", FIRST_DAY, None, 7, 1, 7, at("00:00"), None, None),
+        ],
+    )
+
+
+def test_the_top_app_is_decisive_if_the_others_fit_the_quota(report):
+    archive = [usage(10, app=None), usage(10), usage(8, 1, app="b"), usage(8, 1, app="a"), usage(4, 1)]
+    assert_rows(
+        report("breach_app_attribution", usage_archive=archive, user_metadata=users(u=10)),
+        [("u", at("00:00"), 20, 10, "app", 10, 0.5, True), ("u", at("01:00"), 20, 10, "a", 8, 0.4, False)],
+    )
+
+
+def test_a_breach_is_false_if_only_copies_cause_it(report):
+    events = [event("00:10", size=6), event("00:10", size=6, received="03:00"), event("02:00", size=50)]
+    assert_rows(
+        report(
+            "duplicate_event_overcount", usage_events=events + [event("01:10", size=11)] * 3, user_metadata=users(u=10)
+        ),
+        [("u", at("00:00"), 1, 12, 6, True), ("u", at("01:00"), 2, 33, 11, False)],
+    )
+
+
+def test_an_hour_is_judged_by_the_quota_at_its_start(report):
+    updates = [(1, at("00:30"), False, "u", None, None, 7), (2, at("02:00"), True, "u", None, None, None)]
+    archive = [usage(8, hour) for hour in range(3)]
+    assert_rows(
+        report("quota_breaches_as_of", usage_archive=archive, user_metadata=users(u=5), user_updates=updates),
+        [("u", at("00:00"), 8, 5), ("u", at("01:00"), 8, 7)],
+    )
+
+
+def test_a_rolling_hour_catches_a_breach_across_two_calendar_hours(report):
+    events = [event("10:50", size=6), event("11:10", size=6)]
+    assert_rows(
+        report("rolling_hour_breaches", usage_events=events, user_metadata=users(u=10)),
+        [("u", 10, 8, 12, at("10:15"), True)],
+    )
+
+
+def test_offsets_are_missing_only_between_messages_of_one_partition(report):
+    places = [(0, 5, "01:00"), (0, 6, "02:00"), (0, 10, "03:00"), (1, 8, "04:00")]
+    messages = [(partition, offset, at(time), None) for partition, offset, time in places]
+    assert_rows(report("message_offset_audit", device_messages=messages), [(0, 7, 9, 3, at("02:00"), at("03:00"))])
+
+
+def test_late_traffic_is_dropped_once_its_window_has_closed(report):
+    events = [event("10:00", size=1), event("10:20", size=2), event("10:04", size=4, received="10:30")]
+    lost, spared = (1, 5, 15), (60, 360, 1440)
+    assert_rows(
+        report("lateness_allowance_loss", usage_events=events),
+        [(minutes, 1, 4, 1 / 3) for minutes in lost] + [(minutes, 0, 0, 0.0) for minutes in spared],
+    )
+    assert_rows(report("window_total_reconciliation", usage_events=events), [(at("10:00"), "a", 7, 1, 4, 2, 1)])
+
+
+def test_completeness_lists_empty_hours_and_rows_without_a_real_hour(report):
+    archive = [usage(-1, user=None), usage(None, app=None, antenna=""), usage(1, hour=24)]
+    empty = [(at(f"{hour:02}:00"), 0, 0, 0, 0, 0, 0) for hour in range(1, 24)]
+    assert_rows(
+        report("archive_hour_completeness", usage_archive=archive),
+        [(at("00:00"), 2, 1, 0, 1, 1, 1), (None, 1, 0, 0, 0, 0, 0), *empty],
+    )
+
+
+def test_the_audit_names_each_problem_of_each_user(report):
+    # The addresses are made up for this test.
+    dimension = [("u", None, "a@example.org", 1), ("u", None, " ", 0), ("v", None, " A@example.org", None)]
+    assert_rows(
+        report("user_dimension_audit", user_metadata=[*dimension, (None, None, "a@example.org", 1)]),
+        [("u", "repeated_id", 2), ("u", "conflicting_quota", 2), ("u", "nonpositive_quota", 1)]
+        + [("u", "missing_email", 1), ("u", "shared_email", 1), ("v", "shared_email", 1), ("v", "missing_quota", 1)]
+        + [(None, "null_id", 1)],
+    )
+
+
+def test_traffic_and_users_are_matched_by_exact_id(report):
+    archive = [usage(1), usage(2, user="U"), usage(None, user=None)]
+    assert_rows(
+        report("user_traffic_mismatches", usage_archive=archive, user_metadata=users(u=1, idle=1) * 2),
+        [("U", "unknown_user", 1, 2), (None, "no_id", 1, None), ("idle", "no_traffic", 0, None)],
+    )
+
+
+def test_the_suggested_quota_covers_nineteen_of_twenty_hours(report):
+    archive = [usage(hour + 1, hour) for hour in range(20)] + [usage(99, user="v")]
+    assert_rows(
+        report("quota_right_sizing", usage_archive=archive, user_metadata=users(u=5, v=19, w=20)),
+        [("u", 5, 20, 19, 19), ("v", 19, 1, 99, None)],
+    )
+
+
+def test_concentration_adds_up_shares_from_the_heaviest_user_down(report):
+    archive = [usage(10), usage(70, user="v"), usage(20, user="w"), usage(900, user=None)]
+    assert_rows(
+        report("usage_concentration", usage_archive=archive),
+        [(34, 1, 70, 70, 70, 0.7), (67, 1, 20, 20, 20, 0.9), (100, 1, 10, 10, 10, 1.0)],
+    )
+
+
+def test_the_combined_view_counts_each_side_of_the_cut_over_from_one_table(report):
+    archive = [("u", "a", 1, "app", 2024, 3, 3, 23), ("u", "a", 2, "app", 2024, 3, 4, 0)]
+    events = [event("2024-03-03 23:59", size=4), event("2024-03-04 00:00", size=8)]
+    assert_rows(
+        report("combined_usage_view", usage_archive=archive, usage_events=events), [(date(2024, 3, 1), "u", 1, 8, 9)]
+    )
+
+
+def test_growth_is_against_the_same_weekday_also_for_the_null_app(report):
+    archive = [usage(10, app=None), usage(15, day=8, app=None), usage(5, day=8)]
+    week_later = date(2024, 1, 8)
+    assert_rows(
+        report("app_share_trend", usage_archive=archive),
+        [(FIRST_DAY, None, 10, 1.0, None, None), (week_later, None, 15, 0.75, 10, 0.5)]
+        + [(week_later, "app", 5, 0.25, None, None)],
+    )
+
+
+def test_unnamed_traffic_takes_no_place_but_counts_in_the_share(report):
+    archive = [usage(1, user=name) for name in "abcdefghijk"] + [usage(9, user=None)]
+    assert_rows(
+        report("hourly_top_consumers", usage_archive=archive).where("dimension = 'user'"),
+        [(at("00:00"), "user", place, name, 1, 0.05) for place, name in enumerate("abcdefghij", 1)],
+    )
+
+
 def test_stored_handover_counts_give_the_same_clusters_as_the_events(spark, data_dirs):
     events = Tables(spark, data_dirs["awkward"]).usage_events
     assert_rows(coverage_areas(events, 20, handover_counts(events)), rows_of(coverage_areas(events, 20)))
