@@ -7,14 +7,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cellmeter.llm.batches import balanced
-from cellmeter.llm.tokens import count_tokens
+from cellmeter.llm.tokens import PIECE_CHARS, count_tokens
 from tests.llm.support import documents, in_order, prose, vocabulary
 
 FRAGMENTS = [*"    .,!\n\t1_Σİ😀\u0301\xa0\x1c", "word", "It", "'s", "'ll", "漢字", "<|endoftext|>", "<s>", "\u2581"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_cutting_at_every_safe_space_changes_no_count(spark, name):
+@pytest.mark.parametrize("piece_chars", [1, PIECE_CHARS])
+def test_cutting_at_every_safe_space_changes_no_count(spark, name, piece_chars):
     path = vocabulary(name)
     texts = ["".join(random.Random(seed).choices(FRAGMENTS, k=60)) for seed in range(400)]
     texts += [prose(20_000, 0), "x" * 3_000, "", " "]
@@ -22,7 +23,7 @@ def test_cutting_at_every_safe_space_changes_no_count(spark, name):
         encodings = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     else:
         encodings = SentencePieceProcessor(model_file=path).encode(texts)
-    counted = count_tokens(documents(spark, [*texts, None]).coalesce(2), path, piece_chars=1)
+    counted = count_tokens(documents(spark, [*texts, None]).coalesce(2), path, piece_chars)
     assert in_order(counted, "n_tokens") == [(len(encoding),) for encoding in [*encodings, []]]
 
 
