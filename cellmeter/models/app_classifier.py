@@ -18,7 +18,7 @@ from cellmeter.functions.clock import hour_of_day, instant
 from cellmeter.functions.numbers import floor_div
 from cellmeter.operators.events import with_known
 from cellmeter.operators.joins import look_up
-from cellmeter.session import materialize
+from cellmeter.session import materialize, useful_tasks
 from cellmeter.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 _SIZE_CLASSES = 66
 _SIZE_SMOOTHING = 0.1
 _PRIOR_EVENTS = 2.0
+_EXAMPLES_PER_TASK = 250_000
 
 
 def _with_features(events: DataFrame) -> DataFrame:
@@ -56,12 +57,16 @@ def _app_profiles(examples: DataFrame) -> DataFrame:
     )
 
 
-def _best_apps(examples: DataFrame, events: DataFrame, profiles: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """The best-scoring app among those seen under a key, for each key and size class that the events have."""
+def _with_best_app(events: DataFrame, examples: DataFrame, profiles: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``best``: the best-scoring app among those seen under an event's key, or null if none was."""
+    case = [*keys, "size_class"]
+    tasks = useful_tasks(examples, _EXAMPLES_PER_TASK)
     usage = with_known(examples, *keys).groupBy(*keys, "app").count()
-    candidates = events.select(*keys, "size_class").distinct().join(usage, keys)
+    candidates = events.select(*case).distinct().repartition(tasks, *keys).join(usage.repartition(tasks, *keys), keys)
     score = (F.col("count") + F.col("prior")) * F.get("likelihoods", "size_class")
-    return look_up(candidates, profiles, ["app"]).groupBy(*keys, "size_class").agg(_best(score).alias(name))
+    # Spark sorts the candidates to find the best, so they shed their apps' likelihoods first.
+    scores = look_up(candidates, profiles, ["app"]).select(*case, "app", score.alias("score"))
+    return look_up(events, scores.groupBy(*case).agg(_best(F.col("score")).alias("best")), case)
 
 
 def _best(score: Column) -> Column:
@@ -77,12 +82,13 @@ def predict_apps(history: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("size_class")
         .agg(_best(F.col("prior") * F.col("likelihood")).alias("by_size"))
     )
-    unscored = _with_features(events)
+    # Stored, so that events meet their users once however often the predictions are read.
+    by_user = materialize(_with_best_app(_with_features(events), examples, profiles, ["id"]))
+    of_unknown_users = by_user.where(F.col("best").isNull()).drop("best")
+    by_place = _with_best_app(of_unknown_users, examples, profiles, ["antenna_id", "day_part"])
     # There are only 66 size classes, so this side is always small.
-    scored = unscored.join(F.broadcast(one_app_per_size), "size_class", "left")
-    for name, keys in {"by_place": ["antenna_id", "day_part"], "by_user": ["id"]}.items():
-        scored = look_up(scored, _best_apps(examples, unscored, profiles, keys, name), [*keys, "size_class"])
-    winner = F.greatest(F.coalesce("by_user", "by_place"), "by_size")
+    scored = with_known(by_user, "best").unionByName(by_place).join(F.broadcast(one_app_per_size), "size_class", "left")
+    winner = F.greatest("best", "by_size")
     return scored.select(*events.columns, winner["app"].alias("predicted_app"))
 
 

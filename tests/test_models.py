@@ -10,9 +10,11 @@ from cellmeter.models.app_classifier import accuracy, event_app_classifier, pred
 from cellmeter.models.breach_risk import area_under_roc, breach_risk_model, score_breach_risk
 from cellmeter.models.load_forecast import antenna_load_forecast, forecast_error, forecast_loads
 from cellmeter.models.segments import DAY_PARTS, segment_users, user_usage_segments
+from cellmeter.operators import joins
 from cellmeter.operators.quotas import hourly_usage
+from cellmeter.session import materialize
 from cellmeter.sources.tables import Tables
-from tests.support import ARCHIVE, EVENTS, USERS, assert_rows, at, event, frame, rows_of, run_sql
+from tests.support import ARCHIVE, EVENTS, USERS, assert_rows, at, event, frame, plan_of, rows_of, run_sql
 
 HELD_OUT_FROM = at("2024-03-02")
 HOURS = """(SELECT *, TRY(make_timestamp(year, month, day, hour, 0, 0)) AS hour_start FROM usage_archive
@@ -172,6 +174,20 @@ def test_size_and_place_decide_where_the_user_does_not(spark):
     assert_rows(predict_apps(events, events).select("predicted_app"), [(None,)] * 3)
 
 
+def test_the_classifier_sorts_no_likelihoods_and_looks_events_up_once(spark, data_dirs, monkeypatch):
+    steps = []
+
+    def recorded(rows):
+        steps.extend(plan_of(rows).splitlines())
+        return materialize(rows)
+
+    monkeypatch.setattr(joins, "materialize", recorded)
+    predictions = event_app_classifier(spark, data_dirs["awkward"])
+    choices = [step for step in steps if "partial_max" in step]
+    assert choices and not any("likelihoods" in step for step in choices)
+    assert "FileScan" not in plan_of(predictions)
+
+
 @on_both_tables
 def test_every_user_day_is_scored_from_its_true_signals(spark, data_dirs, tables):
     statement = """
