@@ -25,8 +25,11 @@ from cellmeter.operators.totals import totals_per_hour
 from cellmeter.operators.users import latest_changes
 from cellmeter.operators.windows import WINDOW
 from cellmeter.schemas import BY_USER, EVENT_FIELDS
+from cellmeter.session import useful_tasks
 from cellmeter.sources.tables import Tables
 
+_EVENTS_PER_TASK = 250_000
+
 
 def breaches_by_quota_in_force(user_hours: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
     """The hours whose usage is above the quota that applied when they began. A closed account has none."""
@@ -58,27 +61,43 @@ def crossing_moments(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def sliding_breaches(events: DataFrame, users: DataFrame, step: timedelta = WINDOW) -> DataFrame:
-    """Per user, the 60-minute windows over quota, where a window starts every ``step``, which divides an hour."""
+    """Per user, the 60-minute windows over quota, where a window starts every ``step``, which divides an hour.
+
+    A sliding window's usage changes only where a slot enters or leaves it. A running sum over these
+    edges judges all windows from one edge to the next at once, so none needs a row of its own.
+    """
     steps_per_hour = HOUR // step
     slotted = billable_events(events).withColumn("slot", slot("timestamp", step))
     slots = slotted.groupBy("id", "slot").agg(F.sum("bytes").alias("bytes"))
-    # Slots are spread over their windows after the last shuffle, so the copies never cross the network.
-    windows = (
-        slots.repartition("id")
-        .join(user_quotas(users), "id")
-        .withColumn("start", F.explode(F.sequence(F.col("slot") - (steps_per_hour - 1), "slot")))
-        .groupBy("id", "quota", "start")
-        .agg(F.sum("bytes").alias("usage"))
+    enters = F.struct((F.col("slot") - (steps_per_hour - 1)).alias("start"), F.lit(1).alias("sign"))
+    leaves = F.struct((F.col("slot") + 1).alias("start"), F.lit(-1).alias("sign"))
+    # Both sides are dealt out, or the join would go back to the session's fixed number of partitions.
+    tasks = useful_tasks(events, _EVENTS_PER_TASK)
+    edges = (
+        slots.repartition(tasks, "id")
+        .join(user_quotas(users).repartition(tasks, "id"), "id")
+        .select("id", "quota", "bytes", F.inline(F.array(enters, leaves)))
+    )
+    in_order = Window.partitionBy("id", "quota").orderBy("start", "sign")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    runs = edges.withColumns(
+        {
+            # Summed as decimals, so that only a window's own usage can overflow, and no step on the way to it.
+            "usage": F.sum(F.col("bytes").cast("decimal(19, 0)") * F.col("sign")).over(so_far),
+            "slots": F.sum("sign").over(so_far),
+            "windows": F.lead("start").over(in_order) - F.col("start"),
+        }
     )
     earliest_peak = F.max_by("start", F.struct("usage", -F.col("start")))
+    steps_to_full_hour = F.pmod(-F.col("start"), F.lit(steps_per_hour))
     return (
-        windows.where(F.col("usage") > F.col("quota"))
+        runs.where((F.col("windows") > 0) & (F.col("slots") > 0) & (F.col("usage") > F.col("quota")))
         .groupBy("id", "quota")
         .agg(
-            F.count("*").alias("breaching_windows"),
-            F.max("usage").alias("peak_usage"),
+            F.sum("windows").alias("breaching_windows"),
+            F.max("usage").cast("long").alias("peak_usage"),
             slot_start(earliest_peak, step).alias("peak_start"),
-            F.every(F.col("start") % steps_per_hour != 0).alias("missed_by_hourly"),
+            F.every(steps_to_full_hour >= F.col("windows")).alias("missed_by_hourly"),
         )
     )
 

@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from cellmeter.catalog import folder_jobs
+from cellmeter.functions.clock import MICROSECOND
+from cellmeter.reports import breaches
 from cellmeter.reports.mobility import coverage_areas, handover_counts
 from cellmeter.session import in_session, private_session
 from cellmeter.sources.tables import Tables
-from tests.support import assert_rows, at, event, rows_of, write_tables
+from tests.support import EVENTS, USERS, assert_rows, at, event, frame, plan_of, rows_of, write_tables
 
 KM_PER_DEGREE = 6371 * math.pi / 180
 FIRST_DAY = date(2024, 1, 1)
@@ -195,6 +197,26 @@ def test_a_rolling_hour_catches_a_breach_across_two_calendar_hours(report):
     )
 
 
+def test_rolling_hours_count_corrections_and_no_window_without_events(report):
+    events = [event("10:00", "idle", size=0), event("11:00", "idle", size=0), event("14:00", "idle", size=0)]
+    events += [event("10:05", "u", size=11), event("10:30", "u", size=-(2**63))]
+    assert_rows(
+        report("rolling_hour_breaches", usage_events=events, user_metadata=users(idle=-1, u=10)),
+        [("idle", -1, 36, 0, at("09:05"), False), ("u", 10, 5, 11, at("09:10"), True)],
+    )
+
+
+def test_rolling_hours_need_no_row_per_window_and_get_tasks_by_their_events(spark, monkeypatch):
+    events = frame(spark, EVENTS, [event("10:50"), event("11:10")] * 150)
+    quotas = frame(spark, USERS, users(u=200))
+    assert_rows(
+        breaches.sliding_breaches(events, quotas, step=MICROSECOND),
+        [("u", 200, 40 * 60 * 10**6, 300, at("10:10:00.000001"), True)],
+    )
+    monkeypatch.setattr(breaches, "_EVENTS_PER_TASK", 1)
+    assert plan_of(breaches.sliding_breaches(events, quotas)).count(", 300), REPARTITION_BY_NUM") == 2
+
+
 def test_offsets_are_missing_only_between_messages_of_one_partition(report):
     places = [(0, 5, "01:00"), (0, 6, "02:00"), (0, 10, "03:00"), (1, 8, "04:00")]
     messages = [(partition, offset, at(time), None) for partition, offset, time in places]
