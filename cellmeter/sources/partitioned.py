@@ -29,19 +29,27 @@ _MAX_LISTED_FOLDERS = 32
 
 _LEAST_TASK_BYTES = 2 << 20
 _USUAL_TASK_BYTES = 64 << 20
+# Clustered rows are many times larger in memory than in a file or a shuffle, and a task sorts all that it reads.
+_CLUSTERED_TASK_BYTES = 16 << 20
 
 
-def write_settings(spark: SparkSession, stored_bytes: int | None = None) -> dict[str, str]:
+def write_settings(
+    spark: SparkSession, stored_bytes: int | None = None, task_bytes: int | None = None
+) -> dict[str, str]:
     """Settings under which a modest write to many folders still uses all cores.
 
     Opening a file costs more than filling a small one, so small tasks are not merged. And if the
     rows are too few to give each core a task of the usual size, a busy folder is split sooner.
+    With ``task_bytes``, no task reads much more than that from files or from a shuffle.
     """
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    if task_bytes is not None:
+        settings["spark.sql.files.maxPartitionBytes"] = str(task_bytes)
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(task_bytes)
     if stored_bytes is not None:
         # Rows take about twice as much in a shuffle as in Parquet, or more.
         per_core = 2 * stored_bytes // spark.sparkContext.defaultParallelism
-        if per_core < _USUAL_TASK_BYTES:
+        if per_core < (task_bytes or _USUAL_TASK_BYTES):
             settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(max(per_core, _LEAST_TASK_BYTES))
     return settings
 
@@ -87,6 +95,7 @@ class PartitionedTable:
     Rows are added and replaced by Spark's writer, which commits the output of successful tasks only.
     With a ``time_column``, the rows of a folder are written hour by hour, in parallel.
     ``expected_bytes`` is about how much one write stores, if that is known.
+    ``cluster_by`` names columns whose values recur. Rows that agree in them are shuffled and stored side by side.
     """
 
     spark: SparkSession
@@ -95,6 +104,7 @@ class PartitionedTable:
     partition_by: tuple[str, ...] = CALENDAR
     time_column: str | None = None
     expected_bytes: int | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def create(self) -> None:
         """Makes the table, without rows, if it is absent."""
@@ -233,12 +243,15 @@ class PartitionedTable:
         return [path for path in map(self._folder_of, prefixes) if Folder(self.spark, path).exists()]
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows = rows.select(*self.schema.names)
+        rows, task_bytes = rows.select(*self.schema.names), None
+        if self.cluster_by:
+            rows, task_bytes = _clustered(rows, self.partition_by, self.cluster_by), _CLUSTERED_TASK_BYTES
+            options["compression"] = "zstd"
         if self.time_column:
             gathered = by_folder(rows.withColumn("lot", slot(self.time_column, HOUR)), ["lot"]).drop("lot")
         else:
             gathered = by_folder(rows, self.partition_by)
-        with overridden(rows.sparkSession, write_settings(self.spark, self.expected_bytes)):
+        with overridden(rows.sparkSession, write_settings(self.spark, self.expected_bytes, task_bytes)):
             gathered.write.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
 
     def _require_own_layout(self) -> None:
@@ -251,6 +264,19 @@ class PartitionedTable:
             raise ValueError(f"{self.path} is not a table divided by {self.partition_by[0]}: it holds {foreign[0]}")
 
 
+def _clustered(rows: DataFrame, folder: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Within each task, puts the rows of a folder that agree in the columns side by side, where they compress well.
+
+    They are sorted by one number made of their hashes, which is faster than by text. A collision only costs space.
+    """
+    bits = 63 // (len(columns) + 1)
+    place = F.lit(0).cast("long")
+    for hashed in (F.xxhash64(*folder), *map(F.xxhash64, columns)):
+        place = F.shiftleft(place, bits) + F.shiftrightunsigned(hashed, 64 - bits)
+    # A generator stops the optimizer from dropping a sort that is followed by a shuffle.
+    return rows.sortWithinPartitions(place).select(F.inline(F.array(F.struct("*"))))
+
+
 def by_folder(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gathers each folder's rows so that it gets few files. Spark splits a large folder over many tasks."""
     return rows.hint("rebalance", *columns)

@@ -63,4 +63,6 @@ class Workspace:
     @property
     def history(self) -> PartitionedTable:
         """The long-term copy of the archive, which batch jobs keep up."""
-        return PartitionedTable(self.spark, self.path("historical"), expected_bytes=self.input_bytes)
+        return PartitionedTable(
+            self.spark, self.path("historical"), expected_bytes=self.input_bytes, cluster_by=("antenna_id", "id", "app")
+        )

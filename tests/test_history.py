@@ -1,8 +1,10 @@
 """The historical table: overwrites, late events, retention, erasure and compaction."""
 
+import itertools
 import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellmeter.plans.compaction import CompactionMismatch, census, compact, compare_censuses
@@ -144,6 +146,17 @@ def test_merging_arrivals_twice_adds_them_once_and_rewrites_only_their_hours(spa
     assert untouched < data_files(history.path)
 
 
+def test_merged_rows_that_are_alike_travel_and_are_stored_side_by_side(spark, history):
+    rows = [(f"user {n % 7}", f"antenna {n % 3}", n, f"app {n % 2}", 2024, 1, 1, n % 5) for n in range(2100)]
+    merge_arrivals(history, frame(spark, ARCHIVE, []), frame(spark, ARCHIVE, rows).coalesce(1))
+
+    assert_rows(history.read(), rows)
+    assert len(data_files(history.path)) == 5
+    for file in data_files(history.path):
+        stored = rows_of(pq.ParquetFile(f"{history.path}/{file}").read(["antenna_id", "id", "app"]))
+        assert len(list(itertools.groupby(stored))) == len(set(stored)) == 42
+
+
 def test_erasure_empties_whole_hours_and_leaves_unconcerned_ones_alone(spark, history):
     kept = [row(1, 1), row(1, 2, None), row(1, 2, "GONE")]
     history.append(frame(spark, ARCHIVE, [*kept, row(1, 2, "gone"), row(1, 3, "gone"), ("gone", "a", 1, "", *NO_HOUR)]))
