@@ -38,6 +38,11 @@ def split_hot(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> tuple[DataF
     return rows.join(hot, is_hot, "semi"), rows.join(hot, is_hot, "anti")
 
 
+def fits_broadcast(lookup: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``look_up`` sends this lookup to every task, and so leaves all rows where they are."""
+    return lookup.select(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= broadcast_bytes
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -47,7 +52,7 @@ def look_up(
     they are and meet their bounded number of lookup rows by broadcast, and only the rest are shuffled.
     """
     lookup = materialize(lookup)
-    if lookup.select(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0] <= broadcast_bytes:
+    if fits_broadcast(lookup, broadcast_bytes):
         return join_null_safe(rows, F.broadcast(lookup), on, how)
 
     hot = hot_keys(rows, on)

@@ -181,13 +181,14 @@ class PartitionedTable:
         self._require_own_layout()
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, gather: bool = True) -> None:
         """Replaces the partitions that the rows fall in and leaves the files of all others alone.
 
         The rows may be computed from the table itself: they are swapped in once all are written.
+        If they come from its files without a shuffle, they lie by folder already, so ``gather`` can be off.
         """
         self._require_own_layout()
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", gather, partitionOverwriteMode="dynamic")
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Takes whole partitions out of the table, as ``drop_files`` does."""
@@ -242,18 +243,21 @@ class PartitionedTable:
             prefixes = {prefix[:-1] for prefix in prefixes}
         return [path for path in map(self._folder_of, prefixes) if Folder(self.spark, path).exists()]
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, gather: bool = True, **options: str) -> None:
         rows, task_bytes = rows.select(*self.schema.names), None
         if self.cluster_by:
-            rows, task_bytes = _clustered(rows, self.partition_by, self.cluster_by), _CLUSTERED_TASK_BYTES
-            options["compression"] = "zstd"
-        if self.time_column:
-            gathered = by_folder(rows.withColumn("lot", slot(self.time_column, HOUR)), ["lot"]).drop("lot")
-        else:
-            gathered = by_folder(rows, self.partition_by)
+            task_bytes, options["compression"] = _CLUSTERED_TASK_BYTES, "zstd"
+        gathered = self._gathered(rows) if gather else rows
         with overridden(rows.sparkSession, write_settings(self.spark, self.expected_bytes, task_bytes)):
             gathered.write.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if self.cluster_by:
+            rows = _clustered(rows, self.partition_by, self.cluster_by)
+        if self.time_column:
+            return by_folder(rows.withColumn("lot", slot(self.time_column, HOUR)), ["lot"]).drop("lot")
+        return by_folder(rows, self.partition_by)
+
     def _require_own_layout(self) -> None:
         """Keeps a mistyped path from costing anyone their files."""
         entries = Folder(self.spark, self.path).find("*")

@@ -6,7 +6,9 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from cellmeter.operators.joins import BROADCAST_BYTES
 from cellmeter.plans.compaction import CompactionMismatch, census, compact, compare_censuses
 from cellmeter.plans.history import (
     UnfinishedRetention,
@@ -19,6 +21,7 @@ from cellmeter.plans.history import (
 )
 from cellmeter.schemas import CALENDAR
 from cellmeter.session import run_folder
+from cellmeter.sources import partitioned
 from cellmeter.sources.files import Folder, Note, NotOurs
 from cellmeter.sources.partitioned import PartitionedTable, in_partitions
 from cellmeter.workspace import Workspace
@@ -170,6 +173,25 @@ def test_erasure_empties_whole_hours_and_leaves_unconcerned_ones_alone(spark, hi
     assert untouched < files == data_files(history.path) and len(files) == 2
 
 
+@pytest.mark.parametrize(("more_accounts", "shuffles"), [(0, 0), (BROADCAST_BYTES // 1000, 1)])
+def test_erasure_shuffles_rows_into_their_hours_only_if_they_left_them(
+    spark, history, monkeypatch, more_accounts, shuffles
+):
+    kept = [row(1, hour, f"user {n}") for hour in range(3) for n in range(20)]
+    history.append(frame(spark, ARCHIVE, kept + [row(1, hour, "gone") for hour in range(3)]))
+    others = spark.range(more_accounts).select(F.lpad(F.col("id").cast("string"), 1000, "0"))
+    gathered, by_folder = [], partitioned.by_folder
+
+    def recorded(rows, columns):
+        gathered.append(rows)
+        return by_folder(rows, columns)
+
+    monkeypatch.setattr(partitioned, "by_folder", recorded)
+    assert erase_accounts(history, frame(spark, {"id": TEXT}, [("gone",)]).union(others)) == 3
+    assert_rows(history.read(), kept)
+    assert len(gathered) == shuffles and len(data_files(history.path)) == 3
+
+
 def test_retention_counts_each_row_once_through_a_failure_and_late_detail(spark, workspace, history, monkeypatch):
     daily = daily_totals_table(workspace)
     kept = [row(2, 0), row(1, 24), row(1, None)]
