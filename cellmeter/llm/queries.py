@@ -49,13 +49,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).select(
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of what is left.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, even those too short to be removed.
+    """
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, report_words=51).select(
         "doc_id",
         _n_bytes(),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

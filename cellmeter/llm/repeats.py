@@ -6,28 +6,34 @@ thus falls into overlapping *pieces*, one per run of windows with the same ancho
 anchor brings all copies of a window into one suffix array. Hashes only route; the bytes decide.
 
 Whole texts and pieces alike are *stretches*: rows of ``bytes`` and their ``origin``, a document and an offset.
+Lengths and offsets count *symbols* of ``unit`` bytes each: a text's own bytes, or the 64-bit hashes of its words.
 """
 
 import itertools
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from cellmeter.llm.batches import balanced, python_values
+from cellmeter.llm.batches import arrow_function, balanced, python_values
 from cellmeter.llm.expressions import covered, let, span, whole_text
 from cellmeter.llm.suffix_array import sort_suffixes
 from cellmeter.llm.tables import Scratch, join_groups, row_key, stored, with_findings
 
 MAX_PIECES_PER_ANCHOR = 200
-_BLOCK_BYTES = 96 << 10
+_BLOCK_SYMBOLS = 96 << 10
+_WORD_HASH_BYTES = 8
 _ODD_MULTIPLIERS = np.random.default_rng(0).integers(1 << 64, size=64, dtype=np.uint64) | np.uint64(1)
 
+_Encoder = Callable[[bytes], bytes]
+
 
 def _doublings(width: int) -> Iterator[int]:
     """The shifts by which ranges of one element are joined, pair by pair, into ranges of ``width``."""
@@ -37,8 +43,8 @@ def _doublings(width: int) -> Iterator[int]:
         reached += shift
 
 
-def _substring_hashes(block: bytes, width: int) -> np.ndarray:
-    hashes = (np.frombuffer(block, np.uint8) + np.uint64(1)) * _ODD_MULTIPLIERS[-1]
+def _substring_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
+    hashes = (symbols + np.uint64(1)) * _ODD_MULTIPLIERS[-1]
     for shift, multiplier in zip(_doublings(width), _ODD_MULTIPLIERS, strict=False):
         hashes = hashes[:-shift] * multiplier + hashes[shift:]
     return hashes.view(np.int64)
@@ -56,12 +62,12 @@ def _ranges(firsts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray
 
 
 class _Block:
-    """Stretches, or their parts after the first ``skip`` bytes, laid end to end. Each has at least one window."""
+    """Stretches, or their parts after the first ``skip`` symbols, laid end to end. Each has at least one window."""
 
-    def __init__(self, stretches: list[dict], window: int):
+    def __init__(self, stretches: list[dict], window: int, unit: int):
         self._stretches = stretches
         self._window = window
-        lengths = np.array([len(stretch["bytes"]) for stretch in stretches])
+        lengths = np.array([len(stretch["bytes"]) // unit for stretch in stretches])
         self.bytes = b"".join(stretch["bytes"] for stretch in stretches)
         self.offsets = np.cumsum(lengths) - lengths
         self.n_windows = lengths - window + 1
@@ -76,7 +82,7 @@ class _Block:
         return firsts[counts > 0], counts[counts > 0]
 
     def locate(self, firsts: np.ndarray, counts: np.ndarray, origin_type: pa.DataType) -> dict[str, pa.Array]:
-        """For runs of windows: the ``origin`` of their stretch, and the ``start`` and ``end`` of their bytes in it."""
+        """For runs of windows: the ``origin`` of their stretch, and their ``start`` and ``end`` in it."""
         owners = self.offsets.searchsorted(firsts, "right") - 1
         starts = firsts + (np.array([stretch.get("skip", 0) for stretch in self._stretches]) - self.offsets)[owners]
         return {
@@ -86,20 +92,25 @@ class _Block:
         }
 
 
-def _cut(stretches: Iterable[dict], origin_type: pa.DataType, window: int, slack: int) -> Iterator[dict]:
-    """Locates the pieces of stretches, for anchors that are ``slack`` bytes shorter than a window.
+def _cut(
+    stretches: Iterable[dict], origin_type: pa.DataType, window: int, slack: int, unit: int, encode: _Encoder | None
+) -> Iterator[dict]:
+    """Locates the pieces of stretches, for anchors that are ``slack`` symbols shorter than a window.
 
     No piece is as long as two windows. ``recurs`` marks an anchor that was seen twice nearby, as in a
     periodic piece that repeats itself.
     """
+    if encode:
+        stretches = (stretch | {"bytes": encode(stretch["bytes"])} for stretch in stretches)
+    part_bytes = (_BLOCK_SYMBOLS + window - 1) * unit
     parts = (
-        {"origin": stretch["origin"], "skip": skip, "bytes": stretch["bytes"][skip : skip + _BLOCK_BYTES + window - 1]}
+        {"origin": stretch["origin"], "skip": skip, "bytes": stretch["bytes"][skip * unit : skip * unit + part_bytes]}
         for stretch in stretches
-        for skip in range(0, len(stretch["bytes"]) - window + 1, _BLOCK_BYTES)
+        for skip in range(0, len(stretch["bytes"]) // unit - window + 1, _BLOCK_SYMBOLS)
     )
-    for batch in balanced(parts, _BLOCK_BYTES, lambda part: len(part["bytes"])):
-        block = _Block(batch, window)
-        hashes = _substring_hashes(block.bytes, window - slack)
+    for batch in balanced(parts, _BLOCK_SYMBOLS * unit, lambda part: len(part["bytes"])):
+        block = _Block(batch, window, unit)
+        hashes = _substring_hashes(np.frombuffer(block.bytes, f"<u{unit}"), window - slack)
         least = _sliding_minimum(hashes, slack + 1)
         run_firsts, run_counts = block.runs(least)
         n_pieces = -(-run_counts // window)
@@ -112,14 +123,24 @@ def _cut(stretches: Iterable[dict], origin_type: pa.DataType, window: int, slack
         yield block.locate(firsts, counts, origin_type) | {"anchor": anchors, "recurs": recurs}
 
 
-def _search(pieces: Iterable[dict], origin_type: pa.DataType, window: int) -> Iterator[dict]:
-    """Locates the runs of windows that equal a neighbour in their suffix array. Pieces come in order of anchor."""
+def _search(pieces: Iterable[dict], origin_type: pa.DataType, window: int, unit: int) -> Iterator[dict]:
+    """Locates the runs of windows that equal a neighbour in their suffix array. Pieces come in order of anchor.
+
+    Equal pieces are repeats as they stand, and one stands for them all in the array.
+    """
     groups = (list(group) for _, group in itertools.groupby(pieces, itemgetter("anchor")))
-    for batch in balanced(groups, _BLOCK_BYTES, lambda group: sum(len(piece["bytes"]) for piece in group)):
-        block = _Block([piece for group in batch for piece in group], window)
-        order, common = sort_suffixes(block.bytes, _ranges(block.offsets, block.n_windows), window)
-        is_repeated = np.zeros(len(block.bytes), bool)
-        is_repeated[order[:-1][common == window]] = is_repeated[order[1:][common == window]] = True
+    for batch in balanced(groups, _BLOCK_SYMBOLS * unit, lambda group: sum(len(piece["bytes"]) for piece in group)):
+        members = [piece for group in batch for piece in group]
+        n_equal = Counter(piece["bytes"] for piece in members)
+        if copies := [piece for piece in members if n_equal[piece["bytes"]] > 1]:
+            copied = _Block(copies, window, unit)
+            yield copied.locate(copied.offsets, copied.n_windows, origin_type)
+
+        block = _Block(list({piece["bytes"]: piece for piece in members}.values()), window, unit)
+        order, common = sort_suffixes(block.bytes, _ranges(block.offsets, block.n_windows) * unit, window * unit)
+        equals_next = common == window * unit
+        is_repeated = np.zeros(len(block.bytes) // unit, bool)
+        is_repeated[order[:-1][equals_next] // unit] = is_repeated[order[1:][equals_next] // unit] = True
         firsts, counts = block.runs(is_repeated)
         yield block.locate(firsts[is_repeated[firsts]], counts[is_repeated[firsts]], origin_type)
 
@@ -140,22 +161,30 @@ def _origin(row: Column, offset: Column) -> Column:
     return F.struct(row.alias("row"), offset.alias("offset")).alias("origin")
 
 
-def _shared_pieces(stretches: DataFrame, window: int, slack: int, scratch: Scratch) -> DataFrame:
-    """The pieces whose ``anchor`` occurs twice, as only they can hold a repeat, with its number of ``members``."""
-    cut = partial(_cut, window=window, slack=slack)
+def _shared_pieces(
+    stretches: DataFrame, window: int, slack: int, unit: int, encode: _Encoder | None, scratch: Scratch
+) -> DataFrame:
+    """The pieces whose ``anchor`` occurs twice, as only they can hold a repeat, with its number of ``members``.
+
+    ``encode`` turns stretches that are still plain text into symbols. They are shuffled as text, which is smaller.
+    """
+    cut = partial(_cut, window=window, slack=slack, unit=unit, encode=encode)
     places = scratch.store(_map_stretches(stretches.select("origin", "bytes"), cut, "anchor long", "recurs boolean"))
     anchors = places.groupBy("anchor").agg(F.count("*").alias("members"), F.bool_or("recurs").alias("recurs"))
     shared = scratch.store(anchors.where("members > 1 OR recurs").drop("recurs"))
     wanted = join_groups(places, shared, "anchor").groupBy("origin")
     wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "end", "anchor", "members"))).alias("places"))
 
-    pieces = stretches.select("origin", "bytes").join(wanted, "origin").select("origin", "bytes", F.inline("places"))
+    holders = stretches.select("origin", "bytes").join(wanted, "origin")
+    if encode:
+        holders = holders.withColumn("bytes", arrow_function(lambda: partial(map, encode), "binary")(F.col("bytes")))
+    pieces = holders.select("origin", "bytes", F.inline("places"))
     origin = _origin(F.col("origin.row"), F.col("origin.offset") + F.col("start"))
-    content = F.substring("bytes", F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes")
+    content = F.substring("bytes", F.col("start") * unit + 1, (F.col("end") - F.col("start")) * unit).alias("bytes")
     return scratch.store(pieces.select(origin, content, "anchor", "members"))
 
 
-def _repeated_ranges(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, window: int, unit: int, encode: _Encoder | None, scratch: Scratch) -> DataFrame:
     """Rows of ``origin``, ``start`` and ``end`` that together cover exactly the repeated windows.
 
     An anchor with too many pieces for one array belongs to a passage that many documents share. Its equal
@@ -164,8 +193,9 @@ def _repeated_ranges(texts: DataFrame, window: int, scratch: Scratch) -> DataFra
     """
     stretches, searched, ranges = texts, [], []
     digest = F.sha2("bytes", 256).alias("digest")
+    length = (F.length("bytes") / unit).cast("int")
     for slack in sorted({window * 2 // 3, window // 12, window // 100, 0}, reverse=True):
-        pieces = _shared_pieces(stretches, window, slack, scratch)
+        pieces = _shared_pieces(stretches, window, slack, unit, encode if stretches is texts else None, scratch)
         scratch.release_shuffles()
         searched.append(pieces.where(F.col("members") <= MAX_PIECES_PER_ANCHOR))
         crowded = pieces.where(F.col("members") > MAX_PIECES_PER_ANCHOR)
@@ -173,14 +203,14 @@ def _repeated_ranges(texts: DataFrame, window: int, scratch: Scratch) -> DataFra
             break
         equal_pieces = crowded.groupBy("anchor", "bytes")
         stretches = scratch.store(equal_pieces.agg(F.min("origin").alias("origin"), F.count("*").alias("members")))
-        whole = crowded.select(digest, "origin", F.lit(0).alias("start"), F.length("bytes").alias("end"))
+        whole = crowded.select(digest, "origin", F.lit(0).alias("start"), length.alias("end"))
         copied = join_groups(whole, stretches.where("members > 1").select(digest, "members"), "digest")
         ranges.append(scratch.store(copied.select("origin", "start", "end")))
     else:
         searched.append(stretches)
 
     dealt = reduce(DataFrame.unionByName, searched).drop("members").repartition("anchor").sortWithinPartitions("anchor")
-    return reduce(DataFrame.unionByName, ranges, _map_stretches(dealt, partial(_search, window=window)))
+    return reduce(DataFrame.unionByName, ranges, _map_stretches(dealt, partial(_search, window=window, unit=unit)))
 
 
 def _merged(starts: Column, ends: Column) -> Column:
@@ -190,39 +220,59 @@ def _merged(starts: Column, ends: Column) -> Column:
     return F.zip_with(opening, closing, span)
 
 
+def _repeated_spans(docs: DataFrame, window: int, unit: int = 1, encode: _Encoder | None = None) -> DataFrame:
+    """The maximal ``spans`` of symbols that repeated windows cover, for each document ``row`` that has any."""
+    with Scratch(docs.sparkSession) as scratch:
+        texts = docs.select(_origin(row_key("text"), F.lit(0)), whole_text().cast("binary").alias("bytes"))
+        ranges = _repeated_ranges(texts, window, unit, encode, scratch).select("origin.*", "start", "end")
+        distinct = F.collect_set(span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
+        starts, ends = F.sort_array(distinct["start"]), F.sort_array(distinct["end"])
+        merged = let(starts, lambda all_starts: let(ends, lambda all_ends: _merged(all_starts, all_ends)))
+        found = stored(ranges.groupBy("row").agg(merged.alias("spans")))
+        scratch.release_shuffles()
+    return found
+
+
+def _word_hashes(text: bytes) -> bytes:
+    return b"".join(map(xxhash.xxh3_64_digest, text.split()))
+
+
 def _without(content: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
     return F.array_join(gaps, "").cast("binary")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, report_words: int | None = None) -> DataFrame:
     """Removes each byte that lies in a string of ``min_bytes`` which also starts elsewhere, in any document.
 
     Every occurrence goes, the first too. Matches may overlap but never cross documents. Adds
     ``removed_spans`` (maximal runs, as byte offsets with exclusive end), ``n_removed``, ``kept_bytes``, and
     ``kept_text``, in which a character that a cut has split is U+FFFD.
 
+    A passage of many short words can stay below ``min_bytes``. With ``report_words``, a second search adds
+    ``n_repeated_words``: the words of the input that lie in a run of that many which also starts elsewhere, removed
+    or not. Words are split at ASCII white space, keep their case and are compared by 64-bit hash.
+
     A null text counts as empty. Repeated rows are copies of each other. Texts of any length are read whole.
     """
     if min_bytes < 1:
         raise ValueError("a repeat needs at least one byte")
+    if report_words is not None and report_words < 1:
+        raise ValueError("a reported repeat needs at least one word")
     content = whole_text().cast("binary")
-    with Scratch(docs.sparkSession) as scratch:
-        texts = docs.select(_origin(row_key("text"), F.lit(0)), content.alias("bytes"))
-        ranges = _repeated_ranges(texts, min_bytes, scratch).select("origin.*", "start", "end")
-        distinct = F.collect_set(span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end")))
-        starts, ends = F.sort_array(distinct["start"]), F.sort_array(distinct["end"])
-        merged = let(starts, lambda all_starts: let(ends, lambda all_ends: _merged(all_starts, all_ends)))
-        removals = stored(ranges.groupBy("row").agg(merged.alias("removed_spans")))
-        scratch.release_shuffles()
-
+    findings = _repeated_spans(docs, min_bytes).withColumnRenamed("spans", "removed_spans")
     spans = F.coalesce("removed_spans", F.array())
-    cut = with_findings(docs, row_key("text"), removals).withColumns(
-        {
-            "removed_spans": spans,
-            "n_removed": covered(spans),
-            "kept_bytes": let(content, lambda whole: _without(whole, spans)),
-        }
-    )
+    added = {
+        "removed_spans": spans,
+        "n_removed": covered(spans),
+        "kept_bytes": let(content, lambda whole: _without(whole, spans)),
+    }
+    if report_words is not None:
+        passages = _repeated_spans(docs, report_words, _WORD_HASH_BYTES, _word_hashes)
+        counts = passages.select("row", covered(F.col("spans")).alias("n_repeated_words"))
+        findings = findings.join(counts, "row", "full")
+        added["n_repeated_words"] = F.coalesce("n_repeated_words", F.lit(0))
+
+    cut = with_findings(docs, row_key("text"), findings).withColumns(added)
     return cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))

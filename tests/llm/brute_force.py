@@ -34,6 +34,14 @@ def without_repeats(texts, width):
         yield [run.span() for run in re.finditer(b"x+", marks)], kept
 
 
+def repeated_words(texts, width):
+    """For each text: how many of its words lie in a run of ``width`` words that occurs twice."""
+    windows = [runs(tuple(re.findall(WORD, text or "")), width) for text in texts]
+    counts = Counter(window for own in windows for window in own)
+    for own in windows:
+        yield len({start + step for start, window in enumerate(own) if counts[window] > 1 for step in range(width)})
+
+
 def shingles(text):
     words = tuple(re.findall(WORD, lower(text)))
     return set(runs(words, min(5, len(words)))) if words else set()

@@ -11,8 +11,8 @@ import pytest
 import corpus_pipeline
 from cellmeter.llm import queries
 from tests.llm import brute_force
-from tests.llm.support import in_order
-from tests.support import assert_rows, rows_of
+from tests.llm.support import DOCUMENTS, in_order
+from tests.support import arrow_table, assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,9 +43,20 @@ def test_the_digest_of_what_repeats_leave(spark, folder):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), remains, strict=True)
     ]
+    counts = brute_force.repeated_words(texts.values(), 51)
+    expected = [(*row, count) for row, count in zip(expected, counts, strict=True)]
     assert_rows(queries.repeated_passages(spark, folder), expected)
 
 
+def test_a_repeat_of_over_50_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, at = (" ".join(f"{letter}{place}" for place in range(count)) for letter, count in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over} four", f"five {at} six", f"seven {at} eight"]
+    rows = [(place, text, "en", "web", len(text)) for place, text in enumerate(texts)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), tmp_path / "documents.parquet")
+    report = queries.repeated_passages(spark, str(tmp_path))
+    assert in_order(report, "n_removed", "n_repeated_words") == [(0, 51), (0, 51), (0, 0), (0, 0)]
+
+
 def test_the_digest_of_personal_data(spark, folder):
     def digest(spans):
         counts = (sum(kind == wanted for kind, *_ in spans) for wanted in brute_force.PII_PATTERNS)

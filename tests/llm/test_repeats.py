@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from cellmeter.llm import repeats
 from cellmeter.llm.suffix_array import sort_suffixes
-from tests.llm.brute_force import without_repeats
-from tests.llm.support import documents, in_order, prose
+from tests.llm.brute_force import repeated_words, without_repeats
+from tests.llm.support import documents, in_order, prose, words
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -50,3 +50,26 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch, w
     fragments = [*"a" * 9, *"b" * 9, "c", "common passage"]
     texts = ["".join(rng.choices(fragments, k=rng.randrange(60))) for _ in range(150)]
     assert_matches_brute_force(spark, [*texts, "?"], width)
+
+
+def count_repeated_words(spark, texts, width):
+    counted = repeats.remove_repeats(documents(spark, texts), report_words=width)
+    return [count for (count,) in in_order(counted, "n_repeated_words")]
+
+
+def test_repeated_words_are_counted_whatever_their_length_and_spacing(spark):
+    passage, split, twice, long = words(51, 1), words(60, 2), words(55, 3), words(120_000, 4)
+    texts = [" ".join(passage), "\t\r\n ".join(passage), " ".join(passage).upper(), "\u00a0".join(passage)]
+    texts += map(" ".join, [split, split[:30], split[30:], [*twice, "|", *twice], long, long[90_000:110_000]])
+    texts += [None, "", " \n", "z" * 1_000, "a " * 51, "b " * 52]
+    expected = [51, 51, 0, 0, 0, 0, 0, 110, 20_000, 20_000, 0, 0, 0, 0, 0, 52]
+    assert count_repeated_words(spark, texts, 51) == expected
+
+
+@pytest.mark.parametrize("width", [1, 14])
+def test_crowded_anchors_are_split_without_losing_a_repeated_word(spark, monkeypatch, width):
+    monkeypatch.setattr(repeats, "MAX_PIECES_PER_ANCHOR", 3)
+    rng = random.Random(width)
+    fragments = [*"a" * 9, *"b" * 9, "c", " ".join("commonpassages")]
+    texts = [*(" ".join(rng.choices(fragments, k=rng.randrange(60))) for _ in range(150)), "?"]
+    assert count_repeated_words(spark, texts, width) == list(repeated_words(texts, width))
