@@ -91,6 +91,13 @@ class ParquetStore(ServingStore):
         files = self._files(table)
         return self.read(table).isEmpty() if _Changes(table, files).pending else files.is_empty()
 
+    def unused_hours(self, table: ServingTable, hours: Hours) -> set[int | None]:
+        files = self._files(table)
+        if _Changes(table, files).pending:
+            return set()
+        stored = set(map(partition_of, files.files(_periods(table, hours))))
+        return {hour for hour in hours if stored.isdisjoint(_periods(table, [hour]))}
+
     def append(self, table: ServingTable, rows: DataFrame) -> None:
         self._files(table).append(self._with_folder(table, self._after_compaction(table, rows)))
 

@@ -41,6 +41,11 @@ def in_hours(column: str, hours: Hours) -> Column:
     return F.expr(f"`{column}` IS {'NULL OR' if None in hours else 'NOT NULL AND'} ({' OR '.join(ranges) or 'false'})")
 
 
+def _hour_is_among(column: str, hours: set[int | None]) -> Column:
+    """Like ``in_hours``, for rows in memory: one look-up each, however scattered the hours are."""
+    return F.when(F.col(column).isNull(), None in hours).otherwise(slot(column, HOUR).isin(hours - {None}))
+
+
 def as_changes(table: ServingTable, rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
     """The rows to store and the keys to delete in one DataFrame, with ``stays`` 1 for the former and 0 for the rest."""
     changes = rows.select(*table.schema.names, F.lit(1).alias("stays"))
@@ -76,18 +81,30 @@ class ServingStore(ABC):
         """Whether the table holds no row."""
         return self.read(table).isEmpty()
 
+    def unused_hours(self, table: ServingTable, hours: Hours) -> set[int | None]:
+        """Those of the hours for which the store can tell, without reading a row, that the table has none."""
+        return set()
+
     def append_missing(self, table: ServingTable, rows: DataFrame) -> None:
         """Adds the rows that are not stored yet, so repeating it, even after half a write, doubles nothing.
 
         Rows are known by their key; in a table without one, by all columns and their number of copies.
-        Only the hours that the rows touch are read.
+        Only the hours that the rows touch are read, and rows of ``unused_hours`` need no comparison.
         """
         if self.is_empty(table):
             self.append(table, rows)
             return
         with cached(rows.select(*table.schema.names)) as offered:
-            stored = self.read(table, hours_of(offered, table.time_column) if table.time_column else None)
-            if table.key:
-                self.append(table, join_null_safe(offered, stored.select(*table.key), table.key, "anti"))
+            hours = hours_of(offered, table.time_column) if table.time_column else None
+            if hours and (unused := self.unused_hours(table, hours)):
+                in_unused = _hour_is_among(table.time_column, unused)
+                missing = self._missing(table, offered.where(~in_unused), hours - unused)
+                self.append(table, offered.where(in_unused).unionByName(missing))
             else:
-                self.append(table, offered.exceptAll(stored))
+                self.append(table, self._missing(table, offered, hours))
+
+    def _missing(self, table: ServingTable, rows: DataFrame, hours: Hours | None) -> DataFrame:
+        stored = self.read(table, hours)
+        if table.key:
+            return join_null_safe(rows, stored.select(*table.key), table.key, "anti")
+        return rows.exceptAll(stored)

@@ -101,6 +101,22 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled(rows, metric="shuffleRecordsWritten"):
+    """Computes the rows and adds up a metric of their shuffles, apart from those that fill a cache."""
+
+    def below(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply(metric).value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder):
     """The Parquet files under a folder, by their paths within it."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

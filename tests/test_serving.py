@@ -20,6 +20,7 @@ from cellmeter.serving.tables import (
     WINDOW_METRICS,
 )
 from cellmeter.serving.tables import USERS as USER_TABLE
+from cellmeter.session import overridden
 from tests.support import (
     ARCHIVE,
     EVENTS,
@@ -33,6 +34,7 @@ from tests.support import (
     frame,
     plan_of,
     rows_of,
+    shuffled,
 )
 
 # Made up for the tests.
@@ -81,6 +83,38 @@ def test_append_missing_completes_the_copies_in_a_table_without_a_key(spark, sto
     assert_rows(store.read(table), row * 3)
 
 
+def test_only_the_rows_of_stored_hours_are_shuffled_for_comparison(spark, parquet_store, monkeypatch):
+    stored, late = [event("10:00")], [event("10:30")]
+    new = [event("11:00", size=size) for size in range(100)]
+    parquet_store.append(CLEAN_EVENTS, frame(spark, EVENTS, stored))
+
+    appended = []
+    monkeypatch.setattr(type(parquet_store), "append", lambda _, __, rows: appended.append(shuffled(rows)))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        parquet_store.append_missing(CLEAN_EVENTS, frame(spark, EVENTS, stored + late + new))
+    assert appended == [len(stored) + len(stored + late)]
+
+
+@pytest.mark.parametrize("table", [WINDOW_METRICS, HOURLY_METRICS, replace(HOURLY_METRICS, key=())])
+def test_append_missing_treats_nulls_and_copies_alike_in_stored_and_new_hours(spark, store, table):
+    stored, timeless = metrics(("23:59:59.999999", None, 1)), [(None, None, None, None)]
+    copies = metrics(("23:00", "", 2), ("2024-01-02 00:00", None, 3), ("1969-12-31 23:59", "a", None)) * 2
+    later = metrics(("2024-01-03 00:00", "a", 4))
+    store.create(table)
+    for rows in (stored, [], stored + timeless, stored + copies, timeless + later, later):
+        store.append_missing(table, frame(spark, METRICS, rows))
+    assert_rows(store.read(table), stored + timeless + copies + later)
+
+
+def test_append_missing_sees_an_hour_that_only_an_upsert_has_filled(spark, store):
+    first, second = metrics(("10:00", "a", 1)), metrics(("11:00", "a", 2))
+    store.create(HOURLY_METRICS)
+    store.append(HOURLY_METRICS, frame(spark, METRICS, first))
+    store.upsert(HOURLY_METRICS, frame(spark, METRICS, second))
+    store.append_missing(HOURLY_METRICS, frame(spark, METRICS, second))
+    assert_rows(store.read(HOURLY_METRICS), first + second)
+
+
 def test_upsert_tells_null_empty_and_padded_keys_apart(spark, store):
     kept, changed = metrics(("10:00", "", 2), ("10:05", " ", 3)), metrics(("10:00", None, 7), ("10:05", "", 8))
     store.create(WINDOW_METRICS)
