stream_quota_alerts: cut each batch to the hours within reach first

Symptom: Every batch was scanned three times, parts of it were computed twice, and five-minute sums were shuffled twice for all users.
Evidence: Two scans in one plan raced to fill the batch's cache and read 885,522 of 2,450,000 events again; the sums per span made 133 of 228 MB of shuffle.
Fix: One pass finds the users and hours that can pass their quota and a second keeps their events; the search for the crossing sees only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 738 s, shuffle 2.45 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.75 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2847 -> 2382 s, shuffle 23.04 -> 13.31 GB, spill 0.00 -> 0.00 GB, read 47.77 -> 38.13 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 776 -> 771 s, shuffle 2.29 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -2,15 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR
+from cellmeter.operators.joins import look_up
 from cellmeter.operators.quotas import USER_HOUR, billable_events, first_crossings, user_quotas
 from cellmeter.operators.windows import per_window
 from cellmeter.plans.provisioning import provision
 from cellmeter.serving.tables import QUOTA_ALERTS, USERS
-from cellmeter.session import cached
+from cellmeter.session import cached, materialize
 from cellmeter.sources.tables import Tables
 from cellmeter.streaming.runs import Queries, replay_table
 from cellmeter.streaming.sinks import handle_batches
@@ -18,11 +19,21 @@ from cellmeter.workspace import Workspace
 
 
 def _quotas_within_reach(charges: DataFrame, users: DataFrame) -> DataFrame:
-    """The quotas of only those users whom a batch can take over theirs, if all its corrections come last."""
-    corrections = F.least("bytes", F.lit(0))
-    peak = F.sum(F.when(F.col("moment").isNull(), F.col("bytes")).otherwise(-corrections))
-    peaks = charges.groupBy(F.col("id").alias("charged"), "hour_start").agg(peak.alias("peak"))
-    return user_quotas(users.join(peaks, (F.col("id") == F.col("charged")) & (F.col("peak") > F.col("quota")), "semi"))
+    """The ``quota`` of each user and hour that a batch can take over it, if all its corrections come last.
+
+    An hour whose sum is forgotten has no known peak, so it is kept whenever its user is within reach.
+    """
+    is_sum, corrections = F.col("moment").isNull(), F.least("bytes", F.lit(0))
+    peak = F.sum(F.when(is_sum, F.col("bytes")).otherwise(-corrections))
+    within_reach = F.col("peak") > F.col("quota")
+    return (
+        charges.groupBy(*USER_HOUR)
+        .agg(peak.alias("peak"), F.bool_or(is_sum).alias("has_sum"))
+        .join(user_quotas(users), "id")
+        .withColumn("user_within_reach", F.bool_or(within_reach).over(Window.partitionBy("id")))
+        .where(F.when(F.col("has_sum"), within_reach).otherwise(F.col("user_within_reach")))
+        .select(*USER_HOUR, "quota")
+    )
 
 
 def start_quota_alerts(events: DataFrame, workspace: Workspace, allowance: timedelta | None = None) -> Queries:
@@ -44,7 +55,10 @@ def start_quota_alerts(events: DataFrame, workspace: Workspace, allowance: timed
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
         with cached(batch):
-            crossings = first_crossings(batch, _quotas_within_reach(batch, store.read(USERS)))
+            # Each step reads the batch once. Two reads in one plan would race to fill the cache and both compute it.
+            quotas = _quotas_within_reach(batch, store.read(USERS))
+            at_risk = materialize(look_up(batch, quotas, USER_HOUR, "inner"))
+            crossings = first_crossings(at_risk.drop("quota"), user_quotas(at_risk))
             store.append_missing(QUOTA_ALERTS, crossings.withColumnRenamed("moment", "alerted_at"))
 
     both = charges.unionByName(sums.withColumnRenamed("window_start", "hour_start"), allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cellmeter.functions.clock import HOUR, MINUTE
+from cellmeter.operators.quotas import first_crossings
 from cellmeter.plans.ingest import run_all_stages
 from cellmeter.plans.provisioning import provision
 from cellmeter.schemas import BY_APP
@@ -28,7 +29,19 @@ from cellmeter.streaming.live import from_newest, start_live_job
 from cellmeter.streaming.runs import drain_table, running
 from cellmeter.streaming.usage import start_archive, start_usage_job, start_window_totals
 from cellmeter.streaming.users import start_sessions, start_user_status, stream_user_last_seen, stream_user_sessions
-from tests.support import EVENTS, MESSAGES, USERS, assert_rows, at, event, frame, rows_of, run_sql, write_tables
+from tests.support import (
+    EVENTS,
+    MESSAGES,
+    USERS,
+    assert_rows,
+    at,
+    event,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 
 # Each delivery's events, as time, app and bytes.
 DELIVERIES = [
@@ -141,6 +154,49 @@ def test_an_hours_usage_is_remembered_for_the_allowance(spark, workspace, allowa
     assert_rows(workspace.store.read(served.QUOTA_ALERTS).select("usage"), alerts)
 
 
+def test_alerts_read_a_batch_once_per_step_and_search_only_the_hours_within_reach(spark, workspace, monkeypatch):
+    provision(workspace.store, frame(spark, USERS, [("u", None, None, 10), ("v", None, None, 10)]))
+    usage = [("10:00", "u", 11), ("11:00", "u", 10), ("10:00", "v", 1)]
+    events = frame(spark, EVENTS, [event(time, user, size=size, received="12:00") for time, user, size in usage])
+    checkpoint, reads, searched = type(events).checkpoint, [], set()
+
+    def counted(rows):
+        reads.append(plan_of(rows).count("InMemoryTableScan"))
+        return checkpoint(rows)
+
+    def noted(charges, quotas):
+        searched.update(rows_of(charges.select("id", "hour_start")))
+        return first_crossings(charges, quotas)
+
+    monkeypatch.setattr(type(events), "checkpoint", counted)
+    monkeypatch.setattr("cellmeter.streaming.alerts.first_crossings", noted)
+    run(start_quota_alerts, replay_by_arrival(workspace, events), workspace)
+    assert [count for count in reads if count] == [1, 1]
+    assert searched == {("u", at("10:00"))}
+
+
+def test_alerts_skip_nulls_count_copies_and_outlast_corrections(spark, tmp_path):
+    quotas = [("twice", 10), ("twice", 10), ("twice", None), ("undone", 10), ("", -1), ("free", None), (None, 0)]
+    events = [event("10:00", user, size=99) for user in ("free", "unknown", None)]
+    events += [event("10:00", "twice", size=6)] * 2 + [event("10:00", "", size=0)]
+    events += [event("10:00", "undone", size=None), event(None, "undone", size=99, received="10:00")]
+    events += [event("10:40", "undone", size=11), event("10:50", "undone", size=-11)]
+    users = [(user, None, None, quota) for user, quota in quotas]
+    folder = write_tables(tmp_path, usage_events=events, user_metadata=users)
+    assert_rows(
+        stream_quota_alerts(spark, folder).drop("hour_start"),
+        [("twice", at("10:00"), 12, 10), ("", at("10:00"), 0, -1), ("undone", at("10:40"), 11, 10)],
+    )
+
+
+def test_a_forgotten_hour_of_a_user_within_reach_is_judged_by_its_batch(spark, workspace):
+    provision(workspace.store, frame(spark, USERS, [("u", None, None, 10)]))
+    replay = replay_of(workspace, [[("10:00", "a", 6), ("11:30", "a", 1)], [("10:30", "a", 12), ("11:31", "a", 10)]])
+    run(partial(start_quota_alerts, allowance=MINUTE), replay, workspace)
+    alerts = workspace.store.read(served.QUOTA_ALERTS)
+    assert_rows(alerts.select("hour_start", "usage"), [(at("10:00"), 12), (at("11:00"), 11)])
+
+
 def test_sending_all_events_again_adds_nothing(workspace, store):
     workspace = replace(workspace, store=store)
     delivery = [("10:00", "a", 1), ("10:00", "a", 1), ("2000-01-01", None, None), (None, "a", 1)]
