@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from cellmeter.functions.clock import DAY, floor_time, midnight, month_start, utc_date
 from cellmeter.functions.numbers import share, total
 from cellmeter.operators.events import with_hour_start, with_known
+from cellmeter.operators.joins import hot_keys
 from cellmeter.operators.ordering import top_rows
 from cellmeter.operators.totals import by_dimension
+from cellmeter.session import SHUFFLE_PARTITIONS
 from cellmeter.sources.tables import Tables
 
 TOP_COUNT = 10
@@ -19,6 +21,34 @@ _GRAINS = {
     "month": lambda hour: midnight(month_start(hour)),
     "all": lambda hour: F.lit(None).cast("timestamp"),
 }
+_SCOPE = ["all_apps", "app"]
+
+
+def _appearances(archive: DataFrame) -> DataFrame:
+    """Users' hourly traffic, under its app and again under all apps, with their previous row's hour as ``before``.
+
+    One shuffled row serves both scopes, so its ``all_apps`` stays null until the user's rows are in one task.
+    A hot user's rows get their scopes at once, and each scope has a ``lane`` of its own with one row an hour.
+    """
+    all_apps, both = F.col("all_apps"), F.lit([False, True])
+    app_of_scope = F.when(all_apps, None).otherwise(F.col("app"))
+    # The rows double after the shuffle, so it takes twice the tasks to keep their sorts at the usual size.
+    tasks = 2 * int(archive.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    usage = (
+        with_hour_start(archive)
+        .join(hot_keys(archive, ["id"]), F.xxhash64("id") == F.col("hot_key"), "left")
+        .withColumn("all_apps", F.explode_outer(F.when(F.col("hot_key").isNotNull(), both)))
+        .withColumn("app", app_of_scope)
+        .groupBy("id", *_SCOPE, "hour_start")
+        .agg(F.count("*").alias("row_count"), F.sum("bytes").alias("total_bytes"))
+    )
+    return (
+        usage.withColumn("lane", F.when(all_apps.isNotNull(), F.hash(*_SCOPE)))
+        .repartition(tasks, "id", "lane")
+        .withColumn("all_apps", F.explode(F.when(all_apps.isNull(), both).otherwise(F.array(all_apps))))
+        .withColumn("app", app_of_scope)
+        .withColumn("before", F.lag("hour_start").over(Window.partitionBy("id", "lane", *_SCOPE).orderBy("hour_start")))
+    )
 
 
 def calendar_rollup(archive: DataFrame) -> DataFrame:
@@ -26,11 +56,9 @@ def calendar_rollup(archive: DataFrame) -> DataFrame:
 
     Distinct users don't add up, and counting them for eight groupings would shuffle the users eight
     times. Here a user is counted in the hour of their first appearance in each period. Those counts
-    do add up, so every grain comes from one small table of hours and apps. Appearances are put in
-    order per user and app, so even the busiest user's windows have one row an hour.
+    do add up, so every grain comes from one small table of hours and apps.
     """
     hour, before = F.col("hour_start"), F.col("before")
-    scope = ["all_apps", "app"]
 
     def is_first(grain: str) -> Column:
         period = _GRAINS[grain]
@@ -42,18 +70,13 @@ def calendar_rollup(archive: DataFrame) -> DataFrame:
 
     sums = [F.sum(name).alias(name) for name in ("row_count", "total_bytes")]
     cells = (
-        with_hour_start(archive)
-        .withColumn("all_apps", F.explode(F.lit([False, True])))
-        .withColumn("app", F.when(~F.col("all_apps"), F.col("app")))
-        .groupBy("id", *scope, hour)
-        .agg(F.count("*").alias("row_count"), F.sum("bytes").alias("total_bytes"))
-        .withColumn("before", F.lag(hour).over(Window.partitionBy("id", *scope).orderBy(hour)))
-        .groupBy(*scope, hour)
+        _appearances(archive)
+        .groupBy(*_SCOPE, hour)
         .agg(*sums, *(F.count_if(is_first(grain)).alias(f"first_in_{grain}") for grain in _GRAINS))
     )
     return (
-        cells.select(*scope, "row_count", "total_bytes", F.inline(F.array(*map(at_grain, _GRAINS))))
-        .groupBy("grain", "period_start", *scope)
+        cells.select(*_SCOPE, "row_count", "total_bytes", F.inline(F.array(*map(at_grain, _GRAINS))))
+        .groupBy("grain", "period_start", *_SCOPE)
         .agg(*sums, F.sum("active_users").alias("active_users"))
     )
 

@@ -20,7 +20,7 @@ from cellmeter.operators.events import decode_events, hour_slice, to_archive_row
 from cellmeter.operators.joins import MIN_HOT_ROWS, hot_keys, look_up, split_hot
 from cellmeter.operators.ordering import SUM, fold_preceding, with_neighbours
 from cellmeter.operators.totals import totals_per_window
-from cellmeter.reports.traffic import top_consumers
+from cellmeter.reports.traffic import _appearances, calendar_rollup, top_consumers, usage_calendar_rollup
 from cellmeter.schemas import BY_APP
 from cellmeter.session import materialize, shared_folder
 from cellmeter.sources.tables import Tables, stream_parquet
@@ -39,6 +39,7 @@ from tests.support import (
     plan_of,
     rows_of,
     run_sql,
+    shuffled,
     write_tables,
 )
 
@@ -116,6 +117,32 @@ def test_top_lists_take_one_scan_and_are_cut_before_the_shuffle(tables):
     assert re.search(r"WindowGroupLimit.*Partial", plan) and plan.count("FileScan") == 1
 
 
+def test_the_rollup_shuffles_no_second_copy_of_a_user_for_all_apps(spark):
+    rows = [(f"user{number}", "a", 1, "app", 2024, 1, 1, 0) for number in range(1000)]
+    assert 2 * len(rows) <= shuffled(calendar_rollup(frame(spark, ARCHIVE, rows))) < 3 * len(rows)
+
+
+def test_the_rollup_spreads_a_hot_user_over_tasks(spark):
+    cells = itertools.product(range(MIN_HOT_ROWS // 20), range(24))
+    rows = [("hot", "a", 1, f"app{app}", 2024, 1, 1, hour) for app, hour in cells]
+    placed = _appearances(frame(spark, ARCHIVE, rows)).select(F.spark_partition_id(), "before")
+    assert max(Counter(task for task, _ in rows_of(placed)).values()) < len(rows) / 4
+
+
+def test_the_rollup_treats_nulls_and_copies_alike_for_hot_and_other_users(spark, tmp_path):
+    hours = [(2024, 1, 31, 22), (2024, 1, 31, 23), (2024, 2, 1, 0), (2024, 2, 2, 0), (2024, 2, 30, 0), (None,) * 4]
+    traffic = [(5, "app"), (-7, "App"), (None, ""), (3, None)]
+    copies = {"hot": MIN_HOT_ROWS // 20, None: MIN_HOT_ROWS // 20, "twice": 2, "": 1}
+    rows = [
+        (user, "a", size, app, *hour)
+        for user, hour, (size, app) in itertools.product(copies, hours, traffic)
+        for _ in range(copies[user])
+    ]
+    folder = write_tables(tmp_path, usage_archive=[*rows, ("once", "a", None, None, *hours[2])])
+    expected = run_sql(sql_definitions()["usage_calendar_rollup"], folder)
+    assert_rows(usage_calendar_rollup(spark, folder), rows_of(expected))
+
+
 def test_reading_an_hour_opens_no_other_folder(spark, workspace):
     rows = [("u", "a", 1, "app", 2024, 1, 1, hour) for hour in (9, 10)]
     workspace.history.append(frame(spark, ARCHIVE, rows))
